@@ -1,0 +1,82 @@
+"""A Bloom filter of keys that is itself a table, so that it can outgrow any one machine.
+
+A key belongs to one block of eight 64-bit words and sets one bit in each (Putze, Sanders and
+Singler, "Cache-, hash- and space-efficient Bloom filters", 2007). Building the filter is a
+grouping by block, and probing it a join.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tidelog.functions.rows import quoted
+from tidelog.sources.folders import Folder
+from tidelog.sources.state import Journal
+
+_WORDS = [f"word_{number}" for number in range(8)]
+
+# With its number a block takes 72 bytes, so 1.8 bytes per key. About 0.3% of absent keys pass.
+_KEYS_PER_BLOCK = 40
+# Up to 0.6 MB on top make that share negligible for small tables.
+_SPARE_BLOCKS = 8192
+
+
+@dataclass(frozen=True)
+class KeyFilter:
+    """A stored summary of a table's keys that can tell for certain that a key is absent."""
+
+    folder: Folder
+    key: Sequence[str]
+    blocks: int
+
+    @classmethod
+    def build(cls, rows: DataFrame, key: Sequence[str], folder: Folder) -> KeyFilter:
+        made = cls(folder, list(key), rows.count() // _KEYS_PER_BLOCK + _SPARE_BLOCKS)
+        words = (F.bit_or(_bit(number)).alias(word) for number, word in enumerate(_WORDS))
+        made._located(rows).groupBy("_block").agg(*words).write.parquet((folder / "blocks").path)
+        Journal(folder / "shape").append(key=made.key, blocks=made.blocks)
+        return made
+
+    @classmethod
+    def load(cls, folder: Folder) -> KeyFilter:
+        shape = Journal(folder / "shape").last()
+        if shape is None:
+            raise FileNotFoundError(f"{folder.path} holds no complete key filter")
+        return cls(folder, shape["key"], shape["blocks"])
+
+    def size_bytes(self) -> int:
+        return self.folder.size_bytes()
+
+    def summarize_absent(
+        self, rows: DataFrame, *figures: Column, broadcast_bytes: int = 32 * 2**20
+    ) -> DataFrame:
+        """Aggregate, per key, those rows whose key is certainly not in the filter.
+
+        A small filter is broadcast and discards nearly all rows before the shuffle. A large one
+        is joined after the aggregation, when a frequent key has shrunk to one row.
+        """
+        schema = ", ".join(f"{name} bigint" for name in ("_block", *_WORDS))
+        blocks = self.folder.spark.read.schema(schema).parquet((self.folder / "blocks").path)
+        if self.size_bytes() <= broadcast_bytes:
+            return self._absent(rows, F.broadcast(blocks)).groupBy(*self.key).agg(*figures)
+        return self._absent(rows.groupBy(*self.key).agg(*figures), blocks)
+
+    def _absent(self, rows: DataFrame, blocks: DataFrame) -> DataFrame:
+        unset = [F.col(word).bitwiseAND(_bit(number)) == 0 for number, word in enumerate(_WORDS)]
+        probed = self._located(rows).join(blocks, "_block", "left")
+        return probed.where(F.coalesce(F.greatest(*unset), F.lit(True))).select(*rows.columns)
+
+    def _located(self, rows: DataFrame) -> DataFrame:
+        key = ", ".join(map(quoted, self.key))
+        return rows.selectExpr(
+            "*", f"pmod(xxhash64({key}), {self.blocks}) AS _block", f"xxhash64(1, {key}) AS _bits"
+        )
+
+
+def _bit(word_no: int) -> Column:
+    """The key's bit in a word, chosen by that word's six bits of a second hash."""
+    return F.expr(f"shiftleft(1L, CAST(shiftright(_bits, {6 * word_no}) & 63 AS int))")

@@ -1,0 +1,88 @@
+"""Counts and sums per group that are kept up to date by adding rows and taking rows back."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, DoubleType, LongType, StructField, StructType
+
+from tidelog.functions.numbers import is_finite
+from tidelog.sources.batches import KeyedTable
+from tidelog.sources.folders import Folder
+
+# A sum of doubles doesn't recover from a NaN, an infinity or a huge value that is later taken
+# back. So ordinary amounts are summed as decimals, and each other kind is tracked on its own. A
+# NaN counts as both infinities, whose sum it is.
+_ORDINARY_BELOW = 1e16
+_EXACT = DecimalType(38, 10)
+_PARTS = [
+    StructField("rows", LongType()),
+    StructField("ordinary_sum", _EXACT),
+    StructField("huge_rows", LongType()),
+    StructField("huge_sum", DoubleType()),
+    StructField("plus_infinities", LongType()),
+    StructField("minus_infinities", LongType()),
+]
+
+
+class RunningTotals:
+    """A stored summary with the number of `rows` and the `total` of one column per group.
+
+    Null is a group like any other, and a null amount counts as 0.
+    """
+
+    def __init__(self, folder: Folder, group: StructField, amount: str) -> None:
+        self.group = group.name
+        self.amount = amount
+        self._table = KeyedTable(folder, StructType([group, *_PARTS]), [group.name])
+
+    def last_batch(self) -> int | None:
+        return self._table.last_batch()
+
+    def book(self, entries: DataFrame, batch_id: int) -> None:
+        """Add the entries whose `sign` is 1 and take back those whose `sign` is -1.
+
+        Only the groups that the entries touch are written. Repeating a batch changes nothing.
+        """
+        if self._table.holds(batch_id):
+            return
+        changes = entries.select(self.group, *self._parts(), F.lit(True).alias("_touched"))
+        both = changes.unionByName(self._table.read(before=batch_id), allowMissingColumns=True)
+        sums = (F.sum(part.name).alias(part.name) for part in _PARTS)
+        updated = both.groupBy(self.group).agg(*sums, F.bool_or("_touched").alias("_touched"))
+        self._table.upsert(updated.where("_touched"), batch_id)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The groups that have rows, now or before a batch."""
+        total = F.col("ordinary_sum").cast("double")
+        for count, value in (
+            ("huge_rows", F.col("huge_sum")),
+            ("plus_infinities", float("inf")),
+            ("minus_infinities", float("-inf")),
+        ):
+            total += F.when(F.col(count) > 0, value).otherwise(0)
+        groups = self._table.read(before).where("rows > 0")
+        return groups.select(self.group, "rows", total.alias("total"))
+
+    def _parts(self) -> list[Column]:
+        amount, sign = F.col(self.amount), F.col("sign")
+        is_ordinary = F.abs(amount) < _ORDINARY_BELOW
+        is_huge = ~is_ordinary & is_finite(amount)
+        values = [
+            sign,
+            F.when(is_ordinary, sign * amount),
+            F.when(is_huge, sign),
+            F.when(is_huge, sign * amount),
+            F.when(F.isnan(amount) | (amount == float("inf")), sign),
+            F.when(F.isnan(amount) | (amount == float("-inf")), sign),
+        ]
+        return [
+            F.coalesce(value, F.lit(0)).cast(part.dataType).alias(part.name)
+            for value, part in zip(values, _PARTS, strict=True)
+        ]
+
+
+def replacement_entries(moves: DataFrame, new: Column, old: Column) -> DataFrame:
+    """Entries that add the struct `new` and take back the struct `old`; either may be null."""
+    signed = F.array(
+        *(F.struct(row.alias("row"), F.lit(sign).alias("sign")) for row, sign in ((new, 1), (old, -1)))
+    )
+    return moves.select(F.inline(signed)).where(F.isnotnull("row")).select("row.*", "sign")

@@ -1,0 +1,142 @@
+"""Folders on whatever file system Spark can reach, and scratch space among them."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import time
+import uuid
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_DIR_SETTING = "spark.checkpoint.dir"
+
+
+class Folder:
+    """A folder that knows whether this run made it.
+
+    Only `new_child` gives a folder that counts as made here, along with everything below it.
+    `remove` refuses all others, so no job can delete a path that was handed to it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._made_here = False
+
+    def __repr__(self) -> str:
+        return f"Folder({self.path!r})"
+
+    def __truediv__(self, name: str) -> Folder:
+        if name in ("", ".", "..") or "/" in name:
+            raise ValueError(f"{name!r} is not the name of an entry in a folder")
+        child = Folder(self.spark, f"{self.path}/{name}")
+        child._made_here = self._made_here
+        return child
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @property
+    def made_here(self) -> bool:
+        return self._made_here
+
+    def new_child(self, label: str) -> Folder:
+        """Make a folder with a name that was never used before."""
+        child = self / f"{label}_{uuid.uuid4().hex}"
+        if not self._files.mkdirs(child._location):
+            raise OSError(f"could not create {child.path}")
+        child._made_here = True
+        return child
+
+    def exists(self) -> bool:
+        return self._files.exists(self._location)
+
+    def names(self) -> list[str]:
+        """The sorted names of the entries; none if the folder is missing."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+
+    def size_bytes(self) -> int:
+        return self._files.getContentSummary(self._location).getLength()
+
+    def move_to(self, destination: Folder) -> None:
+        """Rename, without ever replacing what is at the destination."""
+        if destination.exists():
+            raise FileExistsError(destination.path)
+        self._files.mkdirs(destination._location.getParent())
+        if not self._files.rename(self._location, destination._location):
+            raise OSError(f"could not move {self.path} to {destination.path}")
+
+    def remove(self, *, at_exit: bool = False) -> None:
+        """Delete a folder that this run made, now or when the application ends."""
+        if not self._made_here:
+            raise PermissionError(f"{self.path} was not made by this run and is not removed")
+        if at_exit:
+            self._files.deleteOnExit(self._location)
+        else:
+            self._files.delete(self._location, True)
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open((self / name)._location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Add a small file that appears whole or not at all."""
+        draft = self / f".draft_{uuid.uuid4().hex}"
+        stream = self._files.create(draft._location, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        draft.move_to(self / name)
+
+    def stamp_in_order(self, names: list[str]) -> None:
+        """Give files rising modification times, which is the order a file stream reads them in."""
+        first = int(time.time() * 1000) - len(names)
+        for step, name in enumerate(names):
+            self._files.setTimes((self / name)._location, first + step, -1)
+
+    @cached_property
+    def _location(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _files(self):
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+def scratch(spark: SparkSession, label: str) -> Folder:
+    """A new folder on the cluster's shared storage that lasts until the application ends."""
+    folder = Folder(spark, _shared_dir(spark)).new_child(f"tidelog_{label}")
+    folder.remove(at_exit=True)
+    return folder
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Write rows to shared scratch space and read them back.
+
+    This cuts the lineage in a way that survives the loss of executors, freezes the rows against
+    later changes of their source, and tells Spark their true size, so that a join broadcasts
+    them exactly if they are small.
+    """
+    path = (scratch(rows.sparkSession, label) / "rows").path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _shared_dir(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    shared = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()
+    if shared:
+        return shared
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"set {SHARED_DIR_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tidelog_"))
+    return context.getCheckpointDir()

@@ -1,0 +1,45 @@
+"""The Spark type under which a database column is replicated."""
+
+from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StringType,
+    TimestampType,
+)
+
+# The keys are the type codes of the JDBC standard (java.sql.Types).
+_BY_CODE = {
+    -7: BooleanType(),  # BIT
+    -6: ShortType(),  # TINYINT, which is unsigned in some databases
+    -5: LongType(),  # BIGINT
+    -4: BinaryType(),  # LONGVARBINARY
+    -3: BinaryType(),  # VARBINARY
+    -2: BinaryType(),  # BINARY
+    4: IntegerType(),  # INTEGER
+    5: ShortType(),  # SMALLINT
+    6: DoubleType(),  # FLOAT
+    7: FloatType(),  # REAL
+    8: DoubleType(),  # DOUBLE
+    16: BooleanType(),  # BOOLEAN
+    91: DateType(),  # DATE
+    93: TimestampType(),  # TIMESTAMP
+    2004: BinaryType(),  # BLOB
+    2014: TimestampType(),  # TIMESTAMP_WITH_TIMEZONE
+}
+_DECIMAL_CODES = (2, 3)  # NUMERIC, DECIMAL
+_MAX_PRECISION = 38
+
+
+def spark_type(code: int, precision: int, scale: int) -> DataType:
+    """Text stands in, without loss, for types Spark lacks: JSON, UUID, unbounded decimals."""
+    if code in _DECIMAL_CODES and 0 < precision <= _MAX_PRECISION and 0 <= scale <= precision:
+        return DecimalType(precision, scale)
+    return _BY_CODE.get(code, StringType())
