@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidelog.functions.numbers import is_finite
 from tidelog.functions.times import HOUR_MS, floor_div
-from tidelog.sources.folders import scratch
+from tidelog.sources.folders import materialize, scratch
 
 _FEATURE_SLOTS = 2**15
 
@@ -20,44 +20,48 @@ _PRIOR_PRECISION = 2.0
 def score_visits(visits: DataFrame, from_ms: int) -> DataFrame:
     """Learn from the visits created before a time and `score` the later ones from 0 to 1.
 
-    The model is a logistic regression on what the till knows at the time of the visit. Ids are
-    hashed into a fixed number of weights, so no dictionary is built and nothing is shuffled.
+    The model is a logistic regression on what the till knows at the time of the visit. Visits
+    that look alike are counted into one weighted example, so the table is read once and the
+    passes of the training don't grow with it. Ids are hashed into a fixed number of weights.
     """
-    label = (F.col("is_fraud") != 0).cast("double")
-    training = visits.where(F.col("created_at") < from_ms).withColumn("label", label)
-    scored = visits.where(F.col("created_at") >= from_ms)
-    rows, fraud_share = training.agg(F.count("*"), F.avg("label")).first()
-    if not rows or fraud_share in (0, 1):
-        return scored.select("id", F.lit(fraud_share or 0.0).alias("score"), "is_fraud")
+    signals = _signals()
+    columns = [signal.alias(name) for name, signal in signals.items()]
+    label = (F.col("is_fraud") != 0).cast("double").alias("label")
+    earlier = visits.where(F.col("created_at") < from_ms)
+    examples = materialize(earlier.groupBy(label, *columns).count(), "examples")
+    later = visits.where(F.col("created_at") >= from_ms).select("id", "is_fraud", *columns)
 
+    per_label = dict(examples.groupBy("label").agg(F.sum("count")).collect())
+    if len(per_label) < 2:
+        return later.select("id", F.lit(max(per_label, default=0.0)).alias("score"), "is_fraud")
+
+    hasher = FeatureHasher(numFeatures=_FEATURE_SLOTS, inputCols=list(signals), outputCol="features")
     learner = LogisticRegression(
-        regParam=_PRIOR_PRECISION / rows, standardization=False, maxIter=30, tol=1e-4
+        weightCol="count",
+        regParam=_PRIOR_PRECISION / sum(per_label.values()),
+        standardization=False,
+        maxIter=30,
+        tol=1e-4,
     )
     # A model fresh from training holds on to the session, which can't always be sent to executors.
     # One that is read from storage doesn't.
     stored = (scratch(visits.sparkSession, "fraud") / "model").path
-    learner.fit(_with_features(training, "label")).save(stored)
-    model = LogisticRegressionModel.load(stored)
+    learner.fit(hasher.transform(examples)).save(stored)
+    predictions = LogisticRegressionModel.load(stored).transform(hasher.transform(later))
     score = vector_to_array(F.col("probability"))[1]
-    predictions = model.transform(_with_features(scored, "id", "is_fraud"))
     return predictions.select("id", score.alias("score"), "is_fraud")
 
 
-def _with_features(visits: DataFrame, *keep: str) -> DataFrame:
-    def log_amount(amount: Column) -> Column:
-        return F.when(is_finite(amount) & (amount > 0), F.log1p(amount)).otherwise(0.0)
+def _signals() -> dict[str, Column]:
+    def magnitude(amount: Column) -> Column:
+        return F.when(is_finite(amount) & (amount > 0), F.round(4 * F.log1p(amount)) / 4).otherwise(0)
 
-    hour = F.pmod(floor_div(F.col("created_at"), HOUR_MS), F.lit(24))
-    signals = {
-        "receipt": log_amount(F.col("receipt")),
+    return {
+        "receipt": magnitude(F.col("receipt")),
         "unpaid": ~F.coalesce(F.col("receipt") > 0, F.lit(False)),
-        "extra_points": log_amount(F.col("points") - F.col("receipt")),
-        "hour": hour.cast("string"),
+        "extra_points": magnitude(F.col("points") - F.col("receipt")),
+        "hour": F.pmod(floor_div(F.col("created_at"), HOUR_MS), F.lit(24)).cast("string"),
         "has_order": F.isnotnull("order_id"),
         "sync_mechanism": F.col("sync_mechanism"),
-        "is_bulk_points": F.col("is_bulk_points"),
         "cashier_id": F.col("cashier_id"),
     }
-    hasher = FeatureHasher(numFeatures=_FEATURE_SLOTS, inputCols=list(signals), outputCol="features")
-    described = visits.select(*keep, *(value.alias(name) for name, value in signals.items()))
-    return hasher.transform(described).select(*keep, "features")

@@ -1,11 +1,14 @@
 """How well the syncs and the change feed are doing."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.functions.times import utc_date
-from tidelog.operators.delta import fill_version
+from tidelog.operators.delta import change_time, fill_version
 from tidelog.operators.neighbours import with_neighbours
+from tidelog.operators.ranking import POSITION, number_all
 from tidelog.operators.sketches import PERCENTILE_ACCURACY
 from tidelog.sources.folders import materialize
 from tidelog.spec import BATCH_ID, TableSpec
@@ -54,6 +57,65 @@ def daily_lag(runs: DataFrame, log: DataFrame, spec: TableSpec) -> DataFrame:
     return days.withColumns(percentiles).drop("lags")
 
 
+def outages(runs: DataFrame, log: DataFrame) -> DataFrame:
+    """Every stretch of consecutive failed runs, with the run that ended it, if one has.
+
+    `partial_rows` were left behind by the failed runs, and `backlog_rows` were written by the
+    run that recovered.
+    """
+    written = log.groupBy(F.col(BATCH_ID).alias("run_id")).count()
+    started = F.unix_millis("started_at")
+    timed = runs.join(written, "run_id", "left").select(
+        "run_id",
+        started.alias("started_ms"),
+        (F.col("outcome") == "ok").alias("is_ok"),
+        F.coalesce("count", F.lit(0)).alias("rows"),
+    )
+    ordered = number_all(timed, [F.asc("started_ms"), F.asc("run_id")])
+    ordered = ordered.withColumnRenamed(POSITION, "turn")
+    # Within a stretch, a run's place among all runs and among the failed ones rise in step.
+    stretches = (
+        number_all(ordered.where("NOT is_ok"), [F.asc("turn")])
+        .groupBy((F.col("turn") - F.col(POSITION)).alias("stretch"))
+        .agg(
+            F.min_by("run_id", "turn").alias("first_run_id"),
+            F.min("started_ms").alias("failing_from"),
+            F.count("*").alias("failed_runs"),
+            F.sum("rows").alias("partial_rows"),
+            (F.max("turn") + 1).alias("turn"),
+        )
+    )
+    return stretches.join(ordered, "turn", "left").selectExpr(
+        "first_run_id",
+        "failing_from",
+        "failed_runs",
+        "partial_rows",
+        "run_id AS recovery_run_id",
+        "started_ms - failing_from AS outage_ms",
+        "rows AS backlog_rows",
+    )
+
+
+def lookback_tradeoffs(messages: DataFrame, spec: TableSpec, lookbacks_ms: Sequence[int]) -> DataFrame:
+    """For each lookback, how many changes committed more than that after their own change time.
+
+    A sync that runs in between can raise the mark past such a change. So these are the changes
+    `at_risk` of being lost with that lookback; all others are safe from it.
+    """
+    writes = usable_changes(messages, spec.schema).where(F.col("op") != DELETE)
+    changes = writes.select(*spec.key, "ts_ms", change_time(spec).alias("changed")).dropna().distinct()
+    delay = F.col("ts_ms") - F.col("changed")
+    options = (
+        F.struct(
+            F.lit(lookback).cast("long").alias("lookback_ms"),
+            F.count("*").alias("changes"),
+            F.count_if(delay > lookback).alias("at_risk"),
+        )
+        for lookback in lookbacks_ms
+    )
+    return changes.agg(F.array(*options).alias("options")).select(F.inline("options"))
+
+
 def feed_gaps(messages: DataFrame, spec: TableSpec) -> DataFrame:
     """The events that don't follow from their key's previous one, so that a message was lost."""
     before = f"before_{spec.version}"

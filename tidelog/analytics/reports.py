@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidelog.operators.neighbours import with_neighbours
 from tidelog.operators.ranking import POSITION, top, top_per_group
 from tidelog.schemas import VISITS
 from tidelog.spec import MONTH
@@ -44,6 +45,25 @@ def recently_updated(visits: DataFrame, limit: int = 3) -> DataFrame:
     return recent.select("phone_number", POSITION, "id", "points", "updated_at")
 
 
+def repeated_scans(visits: DataFrame, within_ms: int) -> DataFrame:
+    """Visits that repeat the one before of the same customer, cashier and amount within moments.
+
+    Such a purchase was most likely scanned twice and earned its points twice. As the two scans
+    have different ids, resolving versions doesn't merge them.
+    """
+    purchase = ["customer_id", "cashier_id", "receipt"]
+    scans = visits.select("id", *purchase, "points", "created_at").dropna(
+        subset=["receipt", "created_at"]
+    )
+    linked = with_neighbours(
+        scans, purchase, F.col("created_at"), carry=["id", "created_at"], then_by=["id"]
+    )
+    gap = F.col("created_at") - F.col("previous.created_at")
+    return linked.where(gap <= within_ms).select(
+        "id", F.col("previous.id").alias("earlier_id"), *purchase, "points", gap.alias("gap_ms")
+    )
+
+
 def balances(visits: DataFrame) -> DataFrame:
     """Per customer and store, the points earned, those left to spend and those that lapsed."""
 

@@ -48,7 +48,7 @@ def with_segments(habits: DataFrame, segments: int = 4) -> DataFrame:
         .select(array_to_vector(F.col("centre")).alias("features"), "customers")
     )
     cells = materialize(cells, "cells")
-    if cells.isEmpty():
+    if cells.count() < 2:
         return habits.withColumn("segment", F.lit(0))
 
     starts = (

@@ -63,7 +63,8 @@ def purge(source: DataFrame, log: VersionLog, show: Sequence[str] = ()) -> DataF
     key = list(log.spec.key)
     orphans = materialize(reconcile.orphans(source, log.read(), log.spec, show), "orphans")
     months = _distinct_months(orphans)
-    log.replace_months(months, log.read_months(months).join(orphans, key, "left_anti"))
+    kept = log.read_months(months).join(orphans, key, "left_anti")
+    log.replace_months(months, kept, gather=False)
     logger.info("%s: purged hard deletes from %d months", log.spec.name, len(months))
     return orphans.select(*key, *show, F.col("stored_rows").alias("rows_removed"))
 

@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.jobs.sync import Source, SyncResult, append_delta, read_delta, starting_position, sync
-from tidelog.operators.delta import as_stored, change_time, changed_between, created_in, select_delta
+from tidelog.operators.delta import (
+    as_stored,
+    change_time,
+    changed_between,
+    created_in,
+    marks,
+    select_delta,
+)
 from tidelog.operators.reconcile import compare_checksums, current_fingerprints
 from tidelog.sources.folders import materialize
 from tidelog.sources.monthly import Written
@@ -32,9 +39,14 @@ def resync(source: Source, target: VersionLog, mode: str) -> SyncResult:
 
 
 def rebuild_months(source: DataFrame, target: VersionLog, months: Collection[int]) -> Written:
-    """Make the given months hold exactly the source's rows. A retry adds nothing."""
+    """Make the given months hold exactly the source's rows. A retry adds nothing.
+
+    The next sync still starts from the old mark, since the other months are no newer than that.
+    """
+    position = target.position()
+    target.holds.hold(position.mark)
     rows = as_stored(source.where(created_in(target.spec, months)), target.spec)
-    return target.replace_months(months, as_batch(rows, target.position().next_batch))
+    return target.replace_months(months, as_batch(rows, position.next_batch))
 
 
 @dataclass(frozen=True)
@@ -55,20 +67,21 @@ def backfill(
     """
     spec, record = target.spec, progress.last()
     if record is None:
-        months = sorted(month for (month,) in source.select(spec.month()).distinct().collect())
-        batch_id, maybe_begun = target.position().next_batch, None
-        progress.append(batch_id=batch_id, finished=[], pending=months)
-        finished, pending = [], months
+        newest = dict(marks(source.withColumn(MONTH, spec.month()), spec, MONTH).collect())
+        # Months that are done can change again while later ones load. Syncs must not pass that by.
+        target.holds.hold(max(newest.values(), default=0))
+        batch_id, finished, pending = target.position().next_batch, [], sorted(newest)
+        progress.append(batch_id=batch_id, finished=finished, pending=pending)
     else:
         batch_id, finished, pending = record["batch_id"], record["finished"], record["pending"]
-        maybe_begun = pending[0] if pending else None
+    maybe_begun = pending[0] if record and pending else None
 
     for month in pending[:max_months]:
         rows = as_stored(source.where(created_in(spec, [month])), spec)
         if month == maybe_begun:
             arrived = target.read_batch(batch_id).where(F.col(MONTH) == month)
             rows = rows.join(arrived, list(spec.key), "left_anti")
-        written = target.append_batch(rows, batch_id)
+        written = target.append(as_batch(rows, batch_id), gather=False)
         finished, pending = [*finished, month], pending[1:]
         progress.append(batch_id=batch_id, finished=finished, pending=pending)
         logger.info("%s: backfilled %d with %d rows", spec.name, month, written.rows)
@@ -114,8 +127,9 @@ def catch_up(
         last_ms, next_ms = backlog.agg(
             F.max(F.when(changed < until_ms, changed)), F.min(F.when(changed >= until_ms, changed))
         ).first()
-        with target.open_writes.writing_from(position):
-            written = target.append_batch(select_delta(backlog, spec, from_ms, until_ms), batch_id)
+        hold = target.holds.hold(position)
+        written = target.append_batch(select_delta(backlog, spec, from_ms, until_ms), batch_id)
+        hold.remove()
         number = record["steps"] + len(steps) + 1
         progress.append(steps=number, position=until_ms)
         steps.append(CatchUpStep(number, from_ms, last_ms, written.rows, batch_id))
@@ -123,10 +137,10 @@ def catch_up(
     return steps
 
 
-def prepare_migration(source: DataFrame, old: Target, new: Target) -> Written:
+def prepare_migration(source: DataFrame, old: Target, new: Target) -> SyncResult:
     """Fill a new target with the source rows that changed below the old target's mark."""
     history = select_delta(source, new.spec, None, starting_position(old).mark)
-    return new.append_batch(history, new.position().next_batch)
+    return append_delta(history, new, Position(0, new.position().next_batch))
 
 
 def dual_write(source: Source, old: Target, new: Target) -> SyncResult:

@@ -67,17 +67,18 @@ def sync(
 
 
 def starting_position(target: Target) -> Position:
-    """The target's position, set back to the mark of any append that didn't finish."""
-    position, interrupted = target.position(), target.open_writes.lowest_mark()
-    if interrupted is None:
+    """The target's position, set back if a hold says that it is incomplete below its mark."""
+    position, held = target.position(), target.holds.lowest()
+    if held is None or held >= position.mark:
         return position
-    logger.warning("An earlier append to %s didn't finish; resuming from its mark", target.spec.name)
-    return Position(min(position.mark, interrupted), position.next_batch)
+    logger.info("%s: starting from the held mark %d", target.spec.name, held)
+    return Position(held, position.next_batch)
 
 
 def read_delta(source: Source, spec: TableSpec, from_ms: int) -> DataFrame:
-    rows = source.split_for(spec, from_ms) if isinstance(source, DatabaseSource) else source
-    return select_delta(rows, spec, from_ms)
+    if isinstance(source, DatabaseSource):
+        return source.read_delta(spec, from_ms)
+    return select_delta(source, spec, from_ms)
 
 
 def append_delta(
@@ -86,7 +87,7 @@ def append_delta(
     """Append the changes since `position.mark`, so that a failure can be made good."""
     written = Written()
     if not delta.isEmpty():
-        with target.open_writes.writing_from(position.mark):
+        with target.holds.appending_from(position.mark):
             written = target.append_batch(delta, position.next_batch, chunk_rows)
     logger.info("%s: wrote %d rows from mark %d", target.spec.name, written.rows, position.mark)
     reached = max(position.mark, written.newest_version) if written.rows else position.mark
@@ -99,19 +100,16 @@ def sync_per_group(source: DataFrame, target: VersionLog, by: str) -> tuple[Sync
     A group that was paused or is new catches up from its own position. Also returns the `mark`
     that applied to each group the target knew; all others started from 0.
     """
-    spec = target.spec
-    own_marks = marks(target.read(), spec, by)
-    interrupted = target.open_writes.lowest_mark()
-    if interrupted is not None:
-        own_marks = own_marks.withColumn("mark", F.least("mark", F.lit(interrupted)))
+    spec, held = target.spec, F.lit(target.holds.lowest())
+    own_marks = marks(target.read(), spec, by).withColumn("mark", F.least("mark", held))
     own_marks = materialize(own_marks, "marks")
-
     changed = source.join(own_marks.withColumnRenamed("mark", "_mark"), by, "left").where(
         change_time(spec) >= F.coalesce("_mark", F.lit(0))
     )
-    oldest = changed.agg(F.least(F.min(change_time(spec)), F.lit(interrupted))).first()[0]
+    # Should this append die, every group goes back to the oldest change that it was to copy.
     position = target.position()
-    start = Position(position.mark if oldest is None else oldest, position.next_batch)
+    oldest = changed.agg(F.least(F.min(change_time(spec)), held, F.lit(position.mark))).first()[0]
+    start = Position(oldest, position.next_batch)
     return append_delta(as_stored(changed, spec), target, start), own_marks
 
 

@@ -18,7 +18,7 @@ def with_neighbours(
     key: Sequence[str],
     time_ms: Column,
     carry: Sequence[str],
-    deduplicate: Callable[[DataFrame], DataFrame],
+    deduplicate: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     then_by: Sequence[str] = (),
 ) -> DataFrame:
     """Order each key's rows by time and add `previous`, `next` and `sequence_no`.

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tidelog.functions.rows import fingerprint, label_list, quoted
 from tidelog.functions.times import DAY_MS, HOUR_MS, month_start, window_start
-from tidelog.operators.delta import as_stored, change_time, fill_version
+from tidelog.operators.conform import conform
+from tidelog.operators.delta import as_stored, change_time, fill_version, select_delta
 from tidelog.operators.versions import current_rows, newest
 from tidelog.spec import BATCH_ID, MONTH, TableSpec
 
@@ -146,9 +147,8 @@ def lost_changes(
 
     Returns the key, the columns in `show`, the `change_time` and a `reason`.
     """
-    passed = source.withColumn("change_time", change_time(spec)).where(
-        F.isnull("change_time") | (F.col("change_time") < mark)
-    )
+    timed = conform(source, spec).withColumn("change_time", change_time(spec))
+    passed = timed.where(F.isnull("change_time") | (F.col("change_time") < mark))
     pairs = compare_fingerprints(
         fingerprints(fill_version(passed, spec), spec, *show, "change_time"),
         current_fingerprints(log, spec),
@@ -166,6 +166,42 @@ def lost_changes(
     return lost.select(*spec.key, *show, "change_time", reason.alias("reason"))
 
 
+def delta_effects(source: DataFrame, log: DataFrame, spec: TableSpec, mark: int) -> DataFrame:
+    """Per creation month, what a sync from `mark` would append and what that would do.
+
+    Its `delta_rows` split into `new_keys`, `updates`, `rereads` that equal the current row, and
+    `outranked` rows that would lose to a higher stored version.
+    """
+    delta = fingerprints(select_delta(source, spec, mark), spec, spec.month().alias(MONTH))
+    pairs = compare_fingerprints(delta, current_fingerprints(log, spec), spec, "left")
+    effects = {
+        "new_keys": "status = 'missing'",
+        "updates": "status = 'changed' AND source_version >= target_version",
+        "rereads": "status = 'equal'",
+        "outranked": "source_version < target_version",
+    }
+    return pairs.groupBy(MONTH).agg(
+        F.lit(mark).cast("long").alias("mark"),
+        F.count("*").alias("delta_rows"),
+        *(F.count_if(F.expr(test)).alias(name) for name, test in effects.items()),
+    )
+
+
+def conflicting_versions(log: DataFrame, spec: TableSpec) -> DataFrame:
+    """The versions that were stored with different contents by different batches.
+
+    They are the trace of edits that didn't touch the version column, which a sync catches only
+    by luck.
+    """
+    copies = fingerprints(log, spec, BATCH_ID).groupBy(*spec.key, spec.version).agg(
+        F.min(BATCH_ID).alias("first_batch"),
+        F.max(BATCH_ID).alias("last_batch"),
+        F.count("*").alias("stored_rows"),
+        (F.min(FINGERPRINT) != F.max(FINGERPRINT)).alias("_conflicts"),
+    )
+    return copies.where("_conflicts").drop("_conflicts")
+
+
 def orphans(
     source: DataFrame, log: DataFrame, spec: TableSpec, show: Sequence[str] = ()
 ) -> DataFrame:

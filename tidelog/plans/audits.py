@@ -1,5 +1,6 @@
 """Checks of the replica: against its source, against the feed and in itself."""
 
+from collections.abc import Sequence
 from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tidelog.analytics import monitoring
-from tidelog.functions.times import HOUR_MS, utc_millis
+from tidelog.analytics.reports import repeated_scans
+from tidelog.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, utc_millis
 from tidelog.jobs.verify import verify
 from tidelog.operators import health, reconcile
 from tidelog.operators.delta import marks
@@ -20,6 +22,8 @@ from tidelog.sources.folders import scratch
 
 NOW_MS = utc_millis("2026-01-01")
 FRESHNESS_CHECK_MS = utc_millis("2025-12-01T00:30")
+RESCAN_MS = 2 * MINUTE_MS
+LOOKBACKS_MS = (0, MINUTE_MS, 30 * MINUTE_MS, 6 * HOUR_MS, DAY_MS, 7 * DAY_MS)
 
 
 def _source_and_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -134,6 +138,47 @@ LOST_CHANGES_AUDIT_SQL = f"""
       AND NOT {sql.same_visit("source", "target")}"""
 
 
+def sync_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run: the mark, and per month what the next sync would append and what that changes."""
+    source, log = _source_and_log(spark, data_dir)
+    return reconcile.delta_effects(source, log, VISITS, marks(log, VISITS).first().mark)
+
+
+SYNC_PREVIEW_SQL = f"""
+    SELECT {sql.month_of("delta.created_at")} AS created_month, {sql.MARK} AS mark,
+           count(*) AS delta_rows, count(*) - count(target.id) AS new_keys,
+           count(*) FILTER (delta.updated_at >= target.updated_at
+                            AND NOT {sql.same_visit("delta", "target")}) AS updates,
+           count(*) FILTER ({sql.same_visit("delta", "target")}) AS rereads,
+           count(*) FILTER (delta.updated_at < target.updated_at) AS outranked
+    FROM {sql.DELTA} delta LEFT JOIN {sql.CURRENT} target ON delta.id = target.id
+    GROUP BY created_month"""
+
+
+def version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions that the log holds with different contents: edits that left `updated_at` alone."""
+    return reconcile.conflicting_versions(read_table(spark, data_dir, "visit_log"), VISITS)
+
+
+VERSION_CONFLICTS_SQL = f"""
+    SELECT id, updated_at, min(batch_id) AS first_batch, max(batch_id) AS last_batch,
+           count(*) AS stored_rows
+    FROM visit_log GROUP BY id, updated_at HAVING count(DISTINCT ({sql.COLUMNS})) > 1"""
+
+
+def double_scans(spark: SparkSession, data_dir: str, within_ms: int = RESCAN_MS) -> DataFrame:
+    """Live source visits that repeat a purchase of two minutes before under another id."""
+    return repeated_scans(read_table(spark, data_dir, "visits").where("is_deleted = 0"), within_ms)
+
+
+DOUBLE_SCANS_SQL = f"""
+    SELECT id, lag(id) OVER purchase AS earlier_id, customer_id, cashier_id, receipt, points,
+           created_at - lag(created_at) OVER purchase AS gap_ms
+    FROM visits WHERE is_deleted = 0 AND receipt IS NOT NULL AND created_at IS NOT NULL
+    WINDOW purchase AS (PARTITION BY customer_id, cashier_id, receipt ORDER BY created_at, id)
+    QUALIFY gap_ms <= {RESCAN_MS}"""
+
+
 def freshness_check(spark: SparkSession, data_dir: str, now_ms: int = FRESHNESS_CHECK_MS) -> DataFrame:
     """Whether the replica, and each store in it, got anything within the last hour."""
     return health.freshness(read_table(spark, data_dir, "visit_log"), VISITS, "store_id", now_ms)
@@ -242,6 +287,45 @@ SYNC_RUN_METRICS_SQL = f"""
     GROUP BY run_day"""
 
 
+def sync_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stretch of failed syncs: how long it lasted and what backlog it left."""
+    runs, log = read_table(spark, data_dir, "sync_runs"), read_table(spark, data_dir, "visit_log")
+    return monitoring.outages(runs, log)
+
+
+SYNC_OUTAGES_SQL = f"""
+    WITH timed AS (
+        SELECT run_id, {sql.millis_of("started_at")} AS started, outcome = 'ok' AS is_ok,
+               (SELECT count(*) FROM visit_log WHERE batch_id = run_id) AS written
+        FROM sync_runs)
+    SELECT first(run_id ORDER BY started, run_id) AS first_run_id, min(started) AS failing_from,
+           count(*) FILTER (NOT is_ok) AS failed_runs,
+           CAST(sum(written) FILTER (NOT is_ok) AS BIGINT) AS partial_rows,
+           max(run_id) FILTER (is_ok) AS recovery_run_id,
+           max(started) FILTER (is_ok) - min(started) AS outage_ms,
+           max(written) FILTER (is_ok) AS backlog_rows
+    FROM (SELECT *, count(*) FILTER (is_ok) OVER (ORDER BY started DESC, run_id DESC) AS stretch
+          FROM timed)
+    GROUP BY stretch HAVING failed_runs > 0"""
+
+
+def lookback_sizing(
+    spark: SparkSession, data_dir: str, lookbacks_ms: Sequence[int] = LOOKBACKS_MS
+) -> DataFrame:
+    """For some lengths of lookback, how many of the feed's changes committed too late for it."""
+    messages = read_table(spark, data_dir, "visit_changes")
+    return monitoring.lookback_tradeoffs(messages, SOURCE_VISITS, lookbacks_ms)
+
+
+LOOKBACK_SIZING_SQL = f"""
+    WITH delays AS (
+        SELECT DISTINCT id, ts_ms, ts_ms - {sql.CHANGE_TIME} AS delay
+        FROM {sql.CHANGES} WHERE op <> 'd' AND delay IS NOT NULL)
+    SELECT lookback_ms, (SELECT count(*) FROM delays) AS changes,
+           (SELECT count(*) FROM delays WHERE delay > lookback_ms) AS at_risk
+    FROM (SELECT CAST(unnest({list(LOOKBACKS_MS)}) AS BIGINT) AS lookback_ms)"""
+
+
 def feed_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed events that don't continue from their visit's previous one: a message was lost."""
     return monitoring.feed_gaps(read_table(spark, data_dir, "visit_changes"), SOURCE_VISITS)

@@ -11,7 +11,7 @@ from tidelog.plans import sql_parts as sql
 from tidelog.plans.targets import copied_target
 from tidelog.schemas import SOURCE_VISITS, VISIT_DELETES, VISITS
 from tidelog.session import side_by_side
-from tidelog.sources.dataset import read_table
+from tidelog.sources.dataset import read_table, table_path
 from tidelog.sources.folders import scratch
 from tidelog.streaming.feed import Feed, replay
 from tidelog.streaming.landing import DecodedFeed, EventLog, follow_changes, follow_deletes
@@ -22,7 +22,7 @@ WINDOW_MS = 30 * MINUTE_MS
 
 
 def replayed_feed(spark: SparkSession, data_dir: str) -> Feed:
-    return replay(read_table(spark, data_dir, "visit_changes"), scratch(spark, "feed") / "messages")
+    return replay(spark, table_path(data_dir, "visit_changes"))
 
 
 def _follow(feed: Feed, log: EventLog, *, deletes: bool) -> EventLog:

@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.schemas import VISITS
-from tidelog.sources.dataset import read_table
-from tidelog.sources.folders import scratch
+from tidelog.sources.dataset import read_table, table_path
+from tidelog.sources.folders import Folder, scratch
 from tidelog.sources.version_log import VersionLog
 from tidelog.spec import BATCH_ID, MONTH
 
+# A log of this size is read by enough tasks to be copied in parallel without a shuffle.
+_BULK_BYTES = 128 * 2**20
+
 
 def empty_target(spark: SparkSession) -> VersionLog:
     return VersionLog.open(scratch(spark, "target") / VISITS.name, VISITS)
@@ -17,7 +20,8 @@ def empty_target(spark: SparkSession) -> VersionLog:
 def copied_target(spark: SparkSession, data_dir: str) -> VersionLog:
     """A copy of `visit_log`, laid out by month, that a plan is free to change."""
     target = empty_target(spark)
-    target.append(read_table(spark, data_dir, "visit_log"))
+    is_bulk = Folder(spark, table_path(data_dir, "visit_log")).size_bytes() >= _BULK_BYTES
+    target.append(read_table(spark, data_dir, "visit_log"), gather=not is_bulk)
     return target
 
 

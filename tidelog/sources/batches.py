@@ -9,6 +9,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tidelog.operators.ranking import first_per_group
 from tidelog.session import local_table
 from tidelog.sources.folders import Folder
+from tidelog.sources.state import Journal
 from tidelog.spec import BATCH_ID
 
 _PREFIX = f"{BATCH_ID}="
@@ -20,6 +21,7 @@ class BatchTable:
     def __init__(self, folder: Folder, schema: StructType) -> None:
         self.folder = folder
         self.schema = schema
+        self._written_here: dict[int, Folder] = {}
 
     def batches(self) -> list[int]:
         names = (name for name in self.folder.names() if name.startswith(_PREFIX))
@@ -32,13 +34,18 @@ class BatchTable:
         draft = (self.folder / "_drafts").new_child(str(batch_id))
         try:
             rows.select(*self.schema.fieldNames()).write.parquet((draft / "rows").path)
-            (draft / "rows").move_to(self._batch(batch_id))
+            self._written_here[batch_id] = (draft / "rows").move_to(self._batch(batch_id))
         finally:
             draft.remove()
 
     def holds(self, batch_id: int) -> bool:
         return self._batch(batch_id).exists()
 
+    def discard_own(self, before: int) -> None:
+        """Remove the batches below a number that this run wrote. Those of earlier runs stay."""
+        for batch_id in [number for number in self._written_here if number < before]:
+            self._written_here.pop(batch_id).remove()
+
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, with their `batch_id`."""
         batches = self.batches() if batches is None else batches
@@ -55,15 +62,17 @@ class BatchTable:
 class KeyedTable:
     """One row per key, kept up to date by batches of upserts with rising numbers.
 
-    A batch stores only the rows that changed, but one in every `full_every` stores all rows, so
-    a reader never has to merge more batches than that.
+    A batch stores only the rows that changed. After `max_batches` of them the next stores all
+    rows and becomes the new base, so a reader never has to merge more batches than that.
     """
 
-    full_every = 32
-
-    def __init__(self, folder: Folder, schema: StructType, key: Sequence[str]) -> None:
+    def __init__(
+        self, folder: Folder, schema: StructType, key: Sequence[str], max_batches: int = 32
+    ) -> None:
         self.key = list(key)
+        self.max_batches = max_batches
         self._batches = BatchTable(folder, schema)
+        self._bases = Journal(folder / "_bases")
 
     def holds(self, batch_id: int) -> bool:
         return self._batches.holds(batch_id)
@@ -73,24 +82,28 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace rows that have distinct keys. Repeating a batch changes nothing."""
-        earlier = len(self._numbers(before=batch_id))
-        if earlier and earlier % self.full_every == 0:
-            numbered = rows.select(*self._batches.schema.fieldNames(), F.lit(batch_id).alias(BATCH_ID))
-            rows = self.resolve(self.revisions(before=batch_id).unionByName(numbered))
-        self._batches.write(rows, batch_id)
+        in_use = self._in_use(before=batch_id)
+        if len(in_use) < self.max_batches:
+            self._batches.write(rows, batch_id)
+            return
+        numbered = rows.select(*self._batches.schema.fieldNames(), F.lit(batch_id).alias(BATCH_ID))
+        self._batches.write(self.resolve(self._batches.read(in_use).unionByName(numbered)), batch_id)
+        self._bases.append(batch_id=batch_id)
+        # The batches that were just merged stay for now, as a reader may still be at them.
+        self._batches.discard_own(before=in_use[0])
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before a batch."""
+        """The table as it stands, or as it stood before the batch that is being written."""
         return self.resolve(self.revisions(before))
 
     def revisions(self, before: int | None = None) -> DataFrame:
         """The stored rows behind `read`, for callers who select keys before they `resolve`."""
-        numbers = self._numbers(before)
-        last_full = max(len(numbers) - 1, 0) // self.full_every * self.full_every
-        return self._batches.read(numbers[last_full:])
+        return self._batches.read(self._in_use(before))
 
     def resolve(self, revisions: DataFrame) -> DataFrame:
         return first_per_group(revisions, self.key, [F.desc(BATCH_ID)]).drop(BATCH_ID)
 
-    def _numbers(self, before: int | None) -> list[int]:
-        return [number for number in self._batches.batches() if before is None or number < before]
+    def _in_use(self, before: int | None) -> list[int]:
+        numbers = [number for number in self._batches.batches() if before is None or number < before]
+        base = (self._bases.last() or {}).get("batch_id")
+        return numbers[numbers.index(base) :] if base in numbers else numbers

@@ -5,18 +5,21 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tidelog.operators.conform import conform
+from tidelog.operators.delta import select_delta
 from tidelog.session import local_table
 from tidelog.sources.folders import Folder
 from tidelog.sources.jdbc_types import spark_type
-from tidelog.sources.monthly import Written, observe_write
-from tidelog.sources.state import OpenWrites
+from tidelog.sources.monthly import Written
+from tidelog.sources.state import MarkHolds
 from tidelog.sources.version_log import Position
 from tidelog.spec import TableSpec
 
@@ -24,6 +27,7 @@ from tidelog.spec import TableSpec
 FETCH_ROWS = 5000
 INSERT_ROWS = 5000
 
+_ALL_ROWS = "1 = 1"
 _HISTOGRAM_CELLS = 16_384
 
 
@@ -86,7 +90,12 @@ class Database:
             self.url, table_identifier(table), predicates=predicates, properties=self.options
         )
 
-    def balanced_ranges(self, table: str, column: str, among: str = "1 = 1") -> list[str]:
+    def highest_version(self, table: str, spec: TableSpec) -> int:
+        """In epoch milliseconds, or 0. The database computes it, so only one value travels."""
+        sql = f"SELECT MAX({identifier(spec.version)}) AS highest FROM {table_identifier(table)}"
+        return self.query(sql).toDF(spec.version).select(spec.millis(spec.version)).first()[0] or 0
+
+    def balanced_ranges(self, table: str, column: str, among: str = _ALL_ROWS) -> list[str]:
         """Ascending ranges of an integer column that together hold every row exactly once.
 
         The rows that meet the SQL condition `among` are spread evenly over them. Ranges of equal
@@ -101,7 +110,7 @@ class Database:
             starts.setdefault(before * self.connections // total, cell.lowest)
         cuts = sorted(starts.values())[1:]
         if not cuts:
-            return ["1 = 1"]
+            return [_ALL_ROWS]
         return [
             f"{name} < {cuts[0]} OR {name} IS NULL",
             *(f"{name} >= {low} AND {name} < {high}" for low, high in pairwise(cuts)),
@@ -163,12 +172,13 @@ class Database:
 
     def _histogram(self, rows: str, column: str) -> list[_Cell]:
         """Ascending cells, counted by the database, that are small or hold a single value."""
-        select = f"SELECT MIN({column}) AS lo, MAX({column}) AS hi, COUNT({column}) AS n FROM {rows}"
 
-        def fetch(sql: str) -> list[_Cell]:
-            return [_Cell(*map(int, row)) for row in self.query(sql).collect() if row[2]]
+        def count(source: str) -> list[_Cell]:
+            figures = f"MIN({column}) AS lowest, MAX({column}) AS highest, COUNT({column}) AS n"
+            found = self.query(f"SELECT {figures} FROM {source}").collect()
+            return [_Cell(*map(int, cell)) for cell in found if cell[2]]
 
-        pending, cells = fetch(select), []
+        pending, cells = count(rows), []
         too_many = sum(cell.rows for cell in pending) / self.connections / 2
         while pending:
             cell = pending.pop()
@@ -176,15 +186,12 @@ class Database:
                 cells.append(cell)
                 continue
             width = (cell.highest - cell.lowest) // _HISTOGRAM_CELLS + 1
-            pending += fetch(
-                f"{select} AND {column} BETWEEN {cell.lowest} AND {cell.highest}"
-                f" GROUP BY {self._floor_div(column, width)}"
+            pending += count(
+                f"(SELECT {column}, {column} - MOD({column}, {width}) AS cell FROM {rows}"
+                f" AND {column} BETWEEN {cell.lowest} AND {cell.highest}) parts GROUP BY cell"
             )
         return sorted(cells)
 
-    def _floor_div(self, column: str, width: int) -> str:
-        return f"FLOOR({column} / {width})"
-
     @contextmanager
     def _connection(self) -> Iterator:
         """A connection opened the way Spark opens its own, so that it finds the same jars."""
@@ -202,21 +209,43 @@ class Database:
 
 
 class DatabaseSource:
-    """A source table whose changes are read through several connections at once."""
+    """A source table that is read through several connections at once.
+
+    `only` is an optional filter on its rows, such as a list of stores.
+    """
 
-    def __init__(self, database: Database, table: str) -> None:
+    def __init__(self, database: Database, table: str, only: Column | None = None) -> None:
         self.database = database
         self.table = table
+        self.only = only
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        """The whole table."""
+        return conform(self._in_ranges(spec, from_ms=None), spec)
+
+    def read_delta(self, spec: TableSpec, from_ms: int) -> DataFrame:
+        """The rows changed since `from_ms`, filtered by the database and ready to be stored.
 
-    def split_for(self, spec: TableSpec, from_ms: int) -> DataFrame:
-        """The whole table, in ranges that share the rows changed since `from_ms` evenly."""
-        times = [name for name in (spec.version, spec.created) if name]
-        if any(not isinstance(spec.schema[name].dataType, LongType) for name in times):
-            return self.database.read(self.table)
-        # Creation time is preferred, since a bulk update gives all its rows one version.
-        changed = " OR ".join(f"{identifier(name)} >= {from_ms}" for name in times)
-        ranges = self.database.balanced_ranges(self.table, times[-1], among=changed)
-        return self.database.read(self.table, ranges)
+        The connections don't share a snapshot. A change that a late one sees could raise the mark
+        over a change that an early one missed, so whatever changes after the read has begun is
+        left to the next run.
+        """
+        ceiling = self.database.highest_version(self.table, spec)
+        version = F.col(spec.version)
+        is_settled = version.isNull() | (version < spec.moment(spec.version, ceiling + 1))
+        return select_delta(self._in_ranges(spec, from_ms).where(is_settled), spec, from_ms)
+
+    def _in_ranges(self, spec: TableSpec, from_ms: int | None) -> DataFrame:
+        """The table in ranges that share its rows, or those changed since `from_ms`, evenly."""
+        times, ranges = [name for name in (spec.version, spec.created) if name], None
+        if all(spec.schema[name].dataType == LongType() for name in times):
+            recent = " OR ".join(f"{identifier(name)} >= {from_ms}" for name in times)
+            # Creation time is preferred, since a bulk update gives all its rows one version.
+            ranges = self.database.balanced_ranges(
+                self.table, times[-1], among=_ALL_ROWS if from_ms is None else recent
+            )
+        rows = self.database.read(self.table, ranges)
+        return rows if self.only is None else rows.where(self.only)
 
 
 class DatabaseLog:
@@ -229,21 +258,23 @@ class DatabaseLog:
     def __init__(self, database: Database, spec: TableSpec, state: Folder) -> None:
         self.database = database
         self.spec = spec
-        self.open_writes = OpenWrites(state)
+        self.holds = MarkHolds(state)
 
     @classmethod
     def open(cls, database: Database, spec: TableSpec, state: Folder) -> DatabaseLog:
-        """Attach to the table `spec.name`, creating it if it is missing."""
-        if database.columns(spec.name) is None:
+        """Attach to the table `spec.name`, creating it if it is missing.
+
+        Columns of `spec` that an existing table lacks are left out until they are added.
+        """
+        found = database.columns(spec.name)
+        if found is None:
             database.append(spec.name, local_table(database.spark, [], spec.schema))
-        return cls(database, spec, state)
+            return cls(database, spec, state)
+        shared = StructType([column for column in spec.schema if column.name in found.names])
+        return cls(database, replace(spec, schema=shared), state)
 
     def position(self) -> Position:
-        """Computed by the database; one value travels."""
-        version, table = identifier(self.spec.version), table_identifier(self.spec.name)
-        highest = self.database.query(f"SELECT MAX({version}) AS mark FROM {table}")
-        mark = highest.toDF(self.spec.version).select(self.spec.millis(self.spec.version)).first()[0]
-        return Position(int(mark or 0))
+        return Position(self.database.highest_version(self.spec.name, self.spec))
 
     def add_columns(self, columns: Sequence[StructField]) -> None:
         self.database.add_columns(self.spec.name, columns)
@@ -253,11 +284,15 @@ class DatabaseLog:
         self, rows: DataFrame, batch_id: int, chunk_rows: int | None = None
     ) -> Written:
         """Insert the declared columns; the table has none for `batch_id`."""
-        observed, observation = observe_write(rows, self.spec)
-        self.database.append(self.spec.name, observed, chunk_rows)
-        return Written(**observation.get)
+        # Spark doesn't observe JDBC writes. Cached, the rows are still read from the source once.
+        rows = rows.persist()
+        try:
+            written = Written(*rows.agg(*Written.aggregates(self.spec)).first())
+            self.database.append(self.spec.name, rows, chunk_rows)
+        finally:
+            rows.unpersist()
+        return written
 
     def read(self) -> DataFrame:
         """Every stored row."""
-        rows = DatabaseSource(self.database, self.spec.name).split_for(self.spec, 0)
-        return conform(rows, self.spec)
+        return DatabaseSource(self.database, self.spec.name).read(self.spec)

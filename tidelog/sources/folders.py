@@ -6,6 +6,7 @@ import re
 import tempfile
 import time
 import uuid
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,17 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
 
+@dataclass
+class _Origin:
+    """Shared by a folder and all below it: whether they hold nothing but this run's files."""
+
+    made_here: bool = False
+
+
 class Folder:
     """A folder that knows whether this run made it.
 
-    Only `new_child` gives a folder that counts as made here, along with everything below it.
-    `remove` refuses all others, so no job can delete a path that was handed to it.
+    Only `new_child` gives a folder that counts as made here, along with everything below it, and
+    it stops counting once older files are moved into it. `remove` refuses all other folders, so
+    no job can delete what was handed to it.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._made_here = False
+        self._origin = _Origin()
 
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
@@ -31,9 +40,7 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         if name in ("", ".", "..") or "/" in name:
             raise ValueError(f"{name!r} is not the name of an entry in a folder")
-        child = Folder(self.spark, f"{self.path}/{name}")
-        child._made_here = self._made_here
-        return child
+        return self._at(f"{self.path}/{name}", self._origin)
 
     @property
     def name(self) -> str:
@@ -41,15 +48,14 @@ class Folder:
 
     @property
     def made_here(self) -> bool:
-        return self._made_here
+        return self._origin.made_here
 
     def new_child(self, label: str) -> Folder:
         """Make a folder with a name that was never used before."""
         child = self / f"{label}_{uuid.uuid4().hex}"
         if not self._files.mkdirs(child._location):
             raise OSError(f"could not create {child.path}")
-        child._made_here = True
-        return child
+        return self._at(child.path, _Origin(made_here=True))
 
     def exists(self) -> bool:
         return self._files.exists(self._location)
@@ -63,17 +69,20 @@ class Folder:
     def size_bytes(self) -> int:
         return self._files.getContentSummary(self._location).getLength()
 
-    def move_to(self, destination: Folder) -> None:
-        """Rename, without ever replacing what is at the destination."""
+    def move_to(self, destination: Folder) -> Folder:
+        """Rename, without ever replacing what is at the destination, and return the moved folder."""
         if destination.exists():
             raise FileExistsError(destination.path)
+        if not self.made_here:
+            destination._origin.made_here = False
         self._files.mkdirs(destination._location.getParent())
         if not self._files.rename(self._location, destination._location):
             raise OSError(f"could not move {self.path} to {destination.path}")
+        return self._at(destination.path, self._origin)
 
     def remove(self, *, at_exit: bool = False) -> None:
         """Delete a folder that this run made, now or when the application ends."""
-        if not self._made_here:
+        if not self.made_here:
             raise PermissionError(f"{self.path} was not made by this run and is not removed")
         if at_exit:
             self._files.deleteOnExit(self._location)
@@ -103,6 +112,11 @@ class Folder:
         for step, name in enumerate(names):
             self._files.setTimes((self / name)._location, first + step, -1)
 
+    def _at(self, path: str, origin: _Origin) -> Folder:
+        folder = Folder(self.spark, path)
+        folder._origin = origin
+        return folder
+
     @cached_property
     def _location(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

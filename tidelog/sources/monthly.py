@@ -5,11 +5,12 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import UTC, datetime
+from operator import attrgetter
 from typing import Self
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -21,6 +22,7 @@ from tidelog.spec import MONTH, TableSpec
 
 logger = logging.getLogger(__name__)
 
+_DEFINITION = "_definition"
 _SWAP_PLAN = "months.json"
 
 
@@ -31,46 +33,48 @@ class Written:
     rows: int = 0
     newest_version: int | None = None
 
-
-def observe_write(rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, Observation]:
-    """Have the fields of `Written` measured while the rows are written, without a second read."""
-    observation = Observation()
-    observed = rows.observe(
-        observation,
-        F.count("*").alias("rows"),
-        F.max(spec.millis(spec.version)).alias("newest_version"),
-    )
-    return observed, observation
+    @staticmethod
+    def aggregates(spec: TableSpec) -> list[Column]:
+        newest = F.max(spec.millis(spec.version))
+        return [F.count("*").alias("rows"), newest.alias("newest_version")]
 
 
 class MonthlyTable:
     """Rows stored under `created_month=YYYYMM`, sorted by key within each file.
 
     Any Parquet reader can read the folder. It takes one writer at a time. Months that a job
-    replaces or drops are deleted only if this run made the table; those of an older table are
+    replaces or drops are deleted only if this run made the table's folder. Otherwise they are
     kept under `_replaced`, where readers don't see them.
     """
 
     bookkeeping: Sequence[StructField] = ()
 
-    def __init__(self, folder: Folder, spec: TableSpec) -> None:
-        """Attach for reading. The columns that the table has on record override `spec`'s."""
+    def __init__(self, folder: Folder) -> None:
+        """Attach to an existing table for reading. It knows its own `spec`."""
         self.folder = folder
         self.spark = folder.spark
-        self._schemas = Journal(folder / "_schema")
         self._swaps = folder / "_swaps"
-        record = self._schemas.last()
-        self._on_record = record is not None
-        self.spec = replace(spec, schema=StructType.fromJson(record["schema"])) if record else spec
+        record = Journal(folder / _DEFINITION).last()
+        if record is None:
+            raise FileNotFoundError(f"there is no monthly table at {folder.path}")
+        if record["bookkeeping"] != [column.name for column in self.bookkeeping]:
+            raise ValueError(f"the table at {folder.path} is not a {type(self).__name__}")
+        self.spec = TableSpec.from_json(record["spec"])
 
     @classmethod
-    def open(cls, folder: Folder, spec: TableSpec) -> Self:
-        """Attach for writing: create the table if it is missing, and finish a swap that was cut."""
-        table = cls(folder, spec)
-        if not table._on_record:
+    def open(cls, folder: Folder, spec: TableSpec | None = None) -> Self:
+        """Attach for writing: create a missing table from `spec`, and finish a swap that was cut.
+
+        An existing table keeps the columns it has, but must agree with `spec` on key and times.
+        """
+        if spec and Journal(folder / _DEFINITION).last() is None:
             if any(not name.startswith(("_", ".")) for name in folder.names()):
                 raise FileExistsError(f"{folder.path} holds something other than a monthly table")
-            table._record_schema()
+            cls._define(folder, spec)
+        table = cls(folder)
+        roles = attrgetter("key", "version", "created")
+        if spec and roles(spec) != roles(table.spec):
+            raise ValueError(f"key, version and creation of {folder.path} are {roles(table.spec)}")
         for swap in table._unfinished_swaps():
             table._finish_swap(swap)
         return table
@@ -78,7 +82,7 @@ class MonthlyTable:
     def add_columns(self, columns: Sequence[StructField]) -> None:
         """Widen the table without rewriting it. Stored rows read null in the new columns."""
         self.spec = self.spec.widened(StructField(new.name, new.dataType) for new in columns)
-        self._record_schema()
+        self._define(self.folder, self.spec)
 
     def months(self) -> list[int]:
         return _months_in(self.folder)
@@ -90,7 +94,8 @@ class MonthlyTable:
                 f"months of {self.folder.path} are being swapped; if that job has died, the next"
                 " one that opens the table for writing completes the swap"
             )
-        return self.spark.read.schema(self._stored_schema()).parquet(self.folder.path)
+        columns = [*self.spec.schema, *self.bookkeeping, StructField(MONTH, IntegerType())]
+        return self.spark.read.schema(StructType(columns)).parquet(self.folder.path)
 
     def read_months(self, months: Collection[int]) -> DataFrame:
         return self.read().where(F.col(MONTH).isin(list(months)))
@@ -104,11 +109,19 @@ class MonthlyTable:
             & (F.col(created) < self.spec.moment(created, until_ms))
         )
 
-    def append(self, rows: DataFrame, chunk_rows: int | None = None) -> Written:
-        """Add rows, matched by column name, in files of at most `chunk_rows` rows."""
-        return self._write(rows, self.folder, chunk_rows)
+    def append(
+        self, rows: DataFrame, chunk_rows: int | None = None, *, gather: bool = True
+    ) -> Written:
+        """Add rows, matched by column name, in files of at most `chunk_rows` rows.
+
+        Rows are gathered by month first, so that a thin delta doesn't scatter into tiny files.
+        For a bulk copy, whose tasks fill files by themselves, `gather=False` saves that shuffle.
+        """
+        return self._write(rows, self.folder, gather, chunk_rows)
 
-    def replace_months(self, months: Collection[int], rows: DataFrame) -> Written:
+    def replace_months(
+        self, months: Collection[int], rows: DataFrame, *, gather: bool = True
+    ) -> Written:
         """Make `rows` the whole content of `months`; they may be read from this very table.
 
         The old rows stay in place until the new ones are completely written. A month that gets
@@ -118,7 +131,7 @@ class MonthlyTable:
             return Written()
         swap = self._new_swap()
         try:
-            written = self._write(rows, swap / "new")
+            written = self._write(rows, swap / "new", gather)
             strays = set(_months_in(swap / "new")) - set(months)
             if strays:
                 raise ValueError(f"got rows of months that are not being replaced: {strays}")
@@ -133,29 +146,35 @@ class MonthlyTable:
         if months:
             self._commit_swap(self._new_swap(), months)
 
-    def _stored_schema(self) -> StructType:
-        return StructType([*self.spec.schema, *self.bookkeeping, StructField(MONTH, IntegerType())])
+    @classmethod
+    def _define(cls, folder: Folder, spec: TableSpec) -> None:
+        bookkeeping = [column.name for column in cls.bookkeeping]
+        Journal(folder / _DEFINITION).append(spec=spec.to_json(), bookkeeping=bookkeeping)
 
     def _leading_columns(self) -> list[StructField]:
         """The columns that every file begins with, whatever is added to the table later."""
         return [self.spec.schema[self.spec.version], *self.bookkeeping]
 
-    def _record_schema(self) -> None:
-        self._schemas.append(schema=self.spec.schema.jsonValue())
-
-    def _write(self, rows: DataFrame, folder: Folder, chunk_rows: int | None = None) -> Written:
+    def _write(
+        self, rows: DataFrame, folder: Folder, gather: bool, chunk_rows: int | None = None
+    ) -> Written:
+        spec = self.spec
         leading = [column.name for column in self._leading_columns()]
-        columns = map(quoted, dict.fromkeys([*leading, *self.spec.columns]))
-        # A delta crowds into the newest month. Unlike a repartition, a rebalance splits such a
-        # month over many tasks and gathers small months into few files.
-        laid_out = (
-            rows.selectExpr(*columns).withColumn(MONTH, self.spec.month()).hint("rebalance", MONTH)
-        )
-        observed, observation = observe_write(laid_out, self.spec)
-        writer = observed.sortWithinPartitions(MONTH, *self.spec.key).write.partitionBy(MONTH)
+        columns = map(quoted, dict.fromkeys([*leading, *spec.columns]))
+        rows = rows.selectExpr(*columns).withColumn(MONTH, spec.month())
+        if gather:
+            # A delta crowds into the newest month, which a rebalance splits over many tasks.
+            rows = rows.hint("rebalance", MONTH)
+        observation = Observation()
+        rows = rows.observe(observation, *Written.aggregates(spec))
+
+        # Keys and times hardly repeat, so building dictionaries for them is wasted work.
+        unique = filter(None, (*spec.key, spec.version, spec.created))
+        options = {f"parquet.enable.dictionary#{name}": False for name in unique}
         if chunk_rows:
-            writer = writer.option("maxRecordsPerFile", chunk_rows)
-        writer.mode("append").parquet(folder.path)
+            options["maxRecordsPerFile"] = chunk_rows
+        writer = rows.sortWithinPartitions(MONTH, *spec.key).write.options(**options)
+        writer.parquet(folder.path, mode="append", partitionBy=MONTH)
         return Written(**observation.get)
 
     def _new_swap(self) -> Folder:
@@ -180,7 +199,7 @@ class MonthlyTable:
                 (self.folder / name).move_to(swap / "old" / name)
             if month in arriving:
                 (swap / "new" / name).move_to(self.folder / name)
-        if self.folder.made_here:
+        if swap.made_here:
             swap.remove()
         else:
             kept = self.folder / "_replaced" / swap.name

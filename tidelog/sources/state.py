@@ -75,30 +75,34 @@ class Ledger:
         return Journal(self.folder / f"table={quote(table, safe='')}")
 
 
-class OpenWrites:
-    """Notes of appends that began and are not known to have finished.
+class MarkHolds:
+    """Notes that a target is complete only up to a lower mark than its highest version.
 
-    An append that dies halfway may already have stored its newest row. The target's highest
-    version then lies above changes that never arrived. Each append therefore leaves a note of
-    the mark it started from, and later runs go back to that mark until one of them succeeds.
+    An append that dies halfway may already have stored its newest row, and the rebuild of one
+    month stores recent rows of that month alone. Either would hide changes that never arrived
+    behind a raised mark. Syncs therefore start from the lowest hold until one of them succeeds.
     """
 
     def __init__(self, folder: Folder) -> None:
-        self._open = folder / "open"
-        self._recovered = folder / "recovered"
+        self._active = folder / "active"
+        self._released = folder / "released"
 
-    def lowest_mark(self) -> int | None:
-        return min(self._notes().values(), default=None)
+    def lowest(self) -> int | None:
+        return min(self._marks().values(), default=None)
+
+    def hold(self, mark: int) -> Folder:
+        """Have the next sync start no later than `mark`."""
+        return self._active.new_child(str(mark))
 
     @contextmanager
-    def writing_from(self, mark: int) -> Iterator[None]:
-        """Cover an append of all changes from `mark` on."""
-        made_good = [name for name, noted in self._notes().items() if noted >= mark]
-        note = self._open.new_child(str(mark))
+    def appending_from(self, mark: int) -> Iterator[None]:
+        """Cover an append of all changes from `mark` on. Its success releases the holds above."""
+        made_good = [name for name, held in self._marks().items() if held >= mark]
+        own = self.hold(mark)
         yield
         for name in made_good:
-            (self._open / name).move_to(self._recovered / name)
-        note.remove()
+            (self._active / name).move_to(self._released / name)
+        own.remove()
 
-    def _notes(self) -> dict[str, int]:
-        return {name: int(name.partition("_")[0]) for name in self._open.names()}
+    def _marks(self) -> dict[str, int]:
+        return {name: int(name.partition("_")[0]) for name in self._active.names()}

@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tidelog.operators.versions import current_rows
 from tidelog.session import fork_session
 from tidelog.sources.monthly import MonthlyTable, Written
-from tidelog.sources.state import OpenWrites
+from tidelog.sources.state import MarkHolds
 from tidelog.spec import BATCH_ID, TableSpec
 
 # With these, Spark answers `max` from Parquet footers instead of reading the column. It finds a
@@ -38,7 +38,7 @@ class Target(Protocol):
     spec: TableSpec
 
     @property
-    def open_writes(self) -> OpenWrites: ...
+    def holds(self) -> MarkHolds: ...
 
     def position(self) -> Position: ...
 
@@ -55,8 +55,8 @@ class VersionLog(MonthlyTable):
     bookkeeping = (StructField(BATCH_ID, LongType()),)
 
     @property
-    def open_writes(self) -> OpenWrites:
-        return OpenWrites(self.folder / "_writes")
+    def holds(self) -> MarkHolds:
+        return MarkHolds(self.folder / "_holds")
 
     def position(self) -> Position:
         """Read from the stored files, at a cost that grows with their number, not their size."""

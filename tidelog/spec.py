@@ -49,6 +49,14 @@ class TableSpec:
             if not isinstance(self.schema[name].dataType, TIME_TYPES):
                 raise ValueError(f"{self.name}.{name} must be a bigint or a timestamp")
 
+    @classmethod
+    def from_json(cls, value: dict) -> TableSpec:
+        schema, key = StructType.fromJson(value["schema"]), tuple(value["key"])
+        return cls(**{**value, "schema": schema, "key": key})
+
+    def to_json(self) -> dict:
+        return {**vars(self), "schema": self.schema.jsonValue(), "defaults": dict(self.defaults)}
+
     @property
     def columns(self) -> list[str]:
         return self.schema.fieldNames()

@@ -11,9 +11,9 @@ text belongs, and can't tell a broken message from one wrong field.
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     BooleanType,
-    DataType,
     FractionalType,
     IntegralType,
+    LongType,
     StructField,
     StructType,
 )
@@ -104,15 +104,14 @@ def _value(column: StructField) -> str:
 
 
 def _is_well_typed(column: StructField) -> str:
-    field = f"_image.{quoted(column.name)}"
-    fits = f"{_json_type_test(field, column.dataType)} AND {_value(column)} IS NOT NULL"
-    return f"({field} IS NULL OR is_variant_null({field}) OR ({fits}))"
-
-
-def _json_type_test(field: str, data_type: DataType) -> str:
+    field, data_type = f"_image.{quoted(column.name)}", column.dataType
     found = f"schema_of_variant({field})"
-    if isinstance(data_type, IntegralType):
-        return f"{found} = 'BIGINT'"
     if isinstance(data_type, FractionalType):
-        return f"substring_index({found}, '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
-    return f"{found} = '{'BOOLEAN' if isinstance(data_type, BooleanType) else 'STRING'}'"
+        fits = f"substring_index({found}, '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
+    elif isinstance(data_type, LongType):
+        fits = f"{found} = 'BIGINT'"
+    elif isinstance(data_type, IntegralType):
+        fits = f"{found} = 'BIGINT' AND {_value(column)} IS NOT NULL"
+    else:
+        fits = f"{found} = '{'BOOLEAN' if isinstance(data_type, BooleanType) else 'STRING'}'"
+    return f"({field} IS NULL OR is_variant_null({field}) OR ({fits}))"

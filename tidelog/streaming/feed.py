@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidelog.schemas import FEED_MESSAGES
-from tidelog.sources.folders import Folder
+from tidelog.sources.folders import Folder, scratch
 
-_MESSAGES_PER_FILE = 250_000
+_MIN_MESSAGES_PER_TASK = 2000
 
 
 @dataclass(frozen=True)
@@ -58,15 +59,25 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
-def replay(messages: DataFrame, folder: Folder, batches: int = 3) -> Feed:
-    """A feed that delivers stored messages in offset order, in at least that many batches.
+def replay(spark: SparkSession, path: str, batches: int = 3) -> Feed:
+    """A feed that delivers a Parquet table of messages from its start, in at least so many batches.
 
-    The number of files in a batch, and so of the tasks that decode it, grows with the messages.
+    A table of enough files is streamed where it lies. One of fewer is first cut into more.
     """
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    files = max(batches * cores, messages.count() // _MESSAGES_PER_FILE)
-    messages.repartitionByRange(files, "feed_offset").write.parquet(folder.path)
-    names = [name for name in folder.names() if name.endswith(".parquet")]
-    folder.stamp_in_order(names)
-    per_batch = max(1, len(names) // batches)
-    return Feed("parquet", {"path": folder.path, "maxFilesPerTrigger": str(per_batch)})
+    messages = spark.read.schema(FEED_MESSAGES).parquet(path)
+    files = len(messages.inputFiles())
+    if files < batches:
+        per_batch = max(1, messages.count() // batches)
+        tasks = min(spark.sparkContext.defaultParallelism, per_batch // _MIN_MESSAGES_PER_TASK + 1)
+        cut = scratch(spark, "feed") / "messages"
+        messages.write.option("maxRecordsPerFile", ceil(per_batch / tasks)).parquet(cut.path)
+        names = [name for name in cut.names() if name.endswith(".parquet")]
+        cut.stamp_in_order(names)
+        path, files = cut.path, len(names)
+    return Feed("parquet", {"path": path, "maxFilesPerTrigger": str(_share(files, batches))})
+
+
+def _share(files: int, batches: int) -> int:
+    """Files per batch: rounded up, to avoid a tiny last batch, unless that gives too few."""
+    share = max(1, ceil(files / batches))
+    return share if ceil(files / share) >= batches else max(1, files // batches)
