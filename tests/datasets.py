@@ -49,7 +49,9 @@ def visit(visit_id: str, created_at: int | None, updated_at: int | None, **value
 def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     """Rows of one of the tables; the columns that a row leaves out are null."""
     schema = SCHEMAS[name].toNullable()
-    return local_table(spark, ([row.get(column) for column in schema.names] for row in rows), schema)
+    return local_table(
+        spark, ([row.get(column) for column in schema.names] for row in rows), schema
+    )
 
 
 def moment(millis: float) -> datetime:
@@ -154,7 +156,9 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         for batch_id in dice.sample(range(4, 20), dice.choice([1, 1, 2, 3, 9])):
             row = {**any_visit(visit_id, [0, *_TIMES[1:]]), "batch_id": batch_id}
             log += [row] * dice.choice([1, 1, 2])
-    current = {row["id"]: row for row in sorted(log, key=lambda r: (r["updated_at"], r["batch_id"]))}
+    current = {
+        row["id"]: row for row in sorted(log, key=lambda r: (r["updated_at"], r["batch_id"]))
+    }
 
     visits = []
     for visit_id in dice.sample(ids, 66):
@@ -179,7 +183,9 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
 
     imports = []
     for row_no in range(120):
-        row = {name: "1" for name in _STAGED} | {"id": dice.choice([None, *ids[::9], *"abcdefghij"])}
+        row = {name: "1" for name in _STAGED} | {
+            "id": dice.choice([None, *ids[::9], *"abcdefghij"])
+        }
         row[dice.choice(_STAGED[1:])] = dice.choice(_STAGED_NUMBERS)
         imports.append({**row, "row_no": (row_no * 37) % 120 - 5})
 
@@ -192,7 +198,12 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         finished = dice.choice([None, moment(started + 1500.5)])
         outcome = dice.choice(["ok", "ok", "failed", "OK"])
         runs.append(
-            {"run_id": run_id, "started_at": moment(started), "finished_at": finished, "outcome": outcome}
+            {
+                "run_id": run_id,
+                "started_at": moment(started),
+                "finished_at": finished,
+                "outcome": outcome,
+            }
         )
 
     return write_tables(
@@ -200,16 +211,25 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         visits=visits,
         visit_log=log,
         visit_changes=[
-            message(offset * 3, payload, dice.choice(arrivals)) for offset, payload in enumerate(payloads)
+            message(offset * 3, payload, dice.choice(arrivals)) for offset, payload in enumerate(
+                payloads
+            )
+        ],
+        visit_deletes=[
+            {"id": dice.choice(ids), "deleted_at": dice.choice(_TIMES[1:])} for _ in range(40)
         ],
-        visit_deletes=[{"id": dice.choice(ids), "deleted_at": dice.choice(_TIMES[1:])} for _ in range(40)],
         visit_imports=imports,
         app_users=[
             {"customer_id": name, "phone_number": dice.choice([None, "002", "003"]), **times()}
             for name in (*_CHOICES["customer_id"][:-1], "idle1", "idle2", "idle3")
         ],
         stores=[
-            {"store_id": "s1", "store_name": "One", "point_value": Decimal("0.0125"), "sync_listed": 1},
+            {
+                "store_id": "s1",
+                "store_name": "One",
+                "point_value": Decimal("0.0125"),
+                "sync_listed": 1,
+            },
             {"store_id": "s2", "store_name": "One", "sync_listed": 2, **times()},
             {"store_id": "", "point_value": Decimal(0), "sync_listed": 1, **times()},
         ],

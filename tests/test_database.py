@@ -122,7 +122,9 @@ def test_a_table_is_synced_by_name_and_followed_when_it_grows(live, replica, giv
     )
 
     live.execute('ALTER TABLE "gift_cards" ADD COLUMN "note" VARCHAR(9)')
-    live.execute("""UPDATE "gift_cards" SET "note" = 'new', "modified_at" = '2025-02-01 10:00:00'""")
+    live.execute(
+        """UPDATE "gift_cards" SET "note" = 'new', "modified_at" = '2025-02-01 10:00:00'"""
+    )
     second = sync_by_name(live, "gift_cards", open_target)
     assert (second.added_columns, second.result.mark) == (["note"], first.result.mark_after)
     stored = open_target(second.spec).read().select("note", "worth")

@@ -73,8 +73,11 @@ def test_hot_keys_are_exact(spark, data_dir):
 
 
 def test_the_orphan_screen_finds_the_orphans(spark, data_dir):
-    exact = "SELECT id, max(updated_at), count(*) FROM visit_log ANTI JOIN visits USING (id) GROUP BY id"
-    assert_same_rows(rows_of(estimates.approx_orphan_screen(spark, data_dir)), sql_rows(exact, data_dir))
+    exact = """SELECT id, max(updated_at), count(*)
+               FROM visit_log ANTI JOIN visits USING (id) GROUP BY id"""
+    assert_same_rows(
+        rows_of(estimates.approx_orphan_screen(spark, data_dir)), sql_rows(exact, data_dir)
+    )
 
 
 def test_a_large_key_filter_is_compact_and_never_wrong_about_absence(spark, given):

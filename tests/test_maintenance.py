@@ -53,7 +53,9 @@ def test_a_purge_removes_all_versions_of_orphans_and_nothing_else(spark, given):
 
 def test_a_repair_keeps_the_history_of_equal_keys(spark, given):
     log = log_of(given, [*LOG, visit("orphan", MARCH, 3)])
-    source = table(spark, "visits", [EDITED, {**MOVED, "updated_at": None}, visit("new", None, None)])
+    source = table(
+        spark, "visits", [EDITED, {**MOVED, "updated_at": None}, visit("new", None, None)]
+    )
     repairs = rows_of(maintenance.repair(source, log))
     assert repairs == [("moved", "replaced"), ("new", "added"), ("orphan", "removed")]
     assert column(log.read(), "id") == ["edited"] * 3 + ["moved", "new"]
@@ -82,9 +84,13 @@ def test_verification_delivers_its_reports(spark, given):
 
 def test_a_bulk_load_accounts_for_every_row(spark, given):
     sound = {name: "1" for name in VISITS.required}
-    flaws = [{"points": "n/a"}, {}, {}, {"id": None}, {"id": "taken"}, {"id": "2", "is_deleted": " "}]
+    flaws = [
+        {"points": "n/a"}, {}, {}, {"id": None}, {"id": "taken"}, {"id": "2", "is_deleted": " "}
+    ]
     rows = [{**sound, **flaw, "row_no": row_no} for row_no, flaw in enumerate(flaws)]
-    staged, taken = table(spark, "visit_imports", rows), table(spark, "visits", [visit("taken", 1, 1)])
+    staged, taken = table(spark, "visit_imports", rows), table(
+        spark, "visits", [visit("taken", 1, 1)]
+    )
     loaded = MonthlyTable.open(given / "visits", VISITS)
 
     assert bulk_load(staged, loaded, given / "rejected", taken) == LoadResult(loaded=1, rejected=5)
@@ -109,7 +115,9 @@ def test_a_reclustered_copy_is_sorted_within_and_across_files(spark, data_dir):
     spans = []
     for _, found in groupby(copy.orderBy("file_name", "file_row").collect(), lambda r: r.file_name):
         rows = list(found)
-        order = [(r.created_month, r.store_id.encode(), r.created_at is None, r.created_at) for r in rows]
+        order = [
+            (r.created_month, r.store_id.encode(), r.created_at is None, r.created_at) for r in rows
+        ]
         assert [row.file_row for row in rows] == list(range(len(rows)))
         assert order == sorted(order) and order[0][0] == order[-1][0]
         spans.append((order[0], order[-1]))

@@ -19,7 +19,9 @@ YEAR = (models.YEAR_START_MS, models.DECEMBER_MS, models.YEAR_END_MS)
 
 
 def spread_within(points: np.ndarray, labels: np.ndarray) -> float:
-    return sum(points[labels == label].var(axis=0).sum() * (labels == label).sum() for label in set(labels))
+    return sum(
+        points[labels == label].var(axis=0).sum() * (labels == label).sum() for label in set(labels)
+    )
 
 
 def converged_labels(points: np.ndarray, seed: int) -> np.ndarray:
@@ -84,7 +86,9 @@ def test_scores_ignore_what_is_known_only_afterwards(spark, sample_dir):
 
 
 def test_without_known_fraud_all_scores_are_equal(spark):
-    rows = [visit("a", JANUARY, 1), visit("b", MARCH, 1, is_fraud=1), visit("c", MARCH, 1, receipt=9.0)]
+    rows = [
+        visit("a", JANUARY, 1), visit("b", MARCH, 1, is_fraud=1), visit("c", MARCH, 1, receipt=9.0)
+    ]
     assert rows_of(score_visits(table(spark, "visits", rows), MARCH)) == [("b", 0, 1), ("c", 0, 0)]
 
 
@@ -102,7 +106,9 @@ def test_the_forecast_beats_a_flat_line(spark, sample_dirs, burst):
 
 
 def test_every_hour_gets_its_count_and_a_forecast(spark, data_dir):
-    counts = dict(sql_rows(f"SELECT created_at // {HOUR_MS}, count(*) FROM visits GROUP BY 1", data_dir))
+    counts = dict(
+        sql_rows(f"SELECT created_at // {HOUR_MS}, count(*) FROM visits GROUP BY 1", data_dir)
+    )
     hours = rows_of(models.visit_volume_forecast(spark, data_dir))
     expected = [(hour, counts.get(hour // HOUR_MS, 0)) for hour in range(*YEAR[1:], HOUR_MS)]
     assert [hour[:2] for hour in hours] == expected

@@ -40,7 +40,9 @@ def test_current_and_past_states_ignore_order_and_repeats(spark, entries, moment
         visit(name, created, version, batch_id=batch)
         for (name, version, batch), created in entries.items()
     ]
-    versions = {(name, version): entries[name, version, batch] for name, version, batch in sorted(entries)}
+    versions = {
+        (name, version): entries[name, version, batch] for name, version, batch in sorted(entries)
+    }
     current, past = {}, {}
     for (name, version), created in versions.items():
         current[name] = (name, version, created)
@@ -117,7 +119,9 @@ def test_only_a_key_with_very_many_rows_counts_as_crowded(spark):
         pytest.param(audits.double_scans, audits.DOUBLE_SCANS_SQL, id="scans"),
     ],
 )
-def test_slicing_crowded_keys_changes_no_result(spark, request, monkeypatch, tables, plan, statement):
+def test_slicing_crowded_keys_changes_no_result(
+    spark, request, monkeypatch, tables, plan, statement
+):
     data_dir = request.getfixturevalue(tables)
     monkeypatch.setattr(skew, "CROWDED_ROWS", 1)
     monkeypatch.setattr(skew, "CROWDED_FACTOR", 0)
@@ -157,7 +161,9 @@ def test_components_of_chains_stars_and_random_graphs(spark, monkeypatch):
     edges = chain + star + tangle + tangle[:5]
 
     steps, choose = [], components._choose_labels
-    monkeypatch.setattr(components, "_choose_labels", lambda *args: steps.append(1) or choose(*args))
+    monkeypatch.setattr(
+        components, "_choose_labels", lambda *args: steps.append(1) or choose(*args)
+    )
     labelled = components.connected_components(local_table(spark, edges, "a int, b int"))
     found = labelled.groupBy("component").agg(F.collect_list("node")).collect()
     assert {frozenset(nodes) for _, nodes in found} == groups_of(edges)
@@ -179,6 +185,8 @@ def test_identity_groups_follow_chains_of_shared_phones(spark, data_dir):
     expected = []
     for group in groups_of(edges):
         members = sorted((name for kind, name in group if kind == "customer"), key=str.encode)
-        figures = (members[0], len(members), len(group) - len(members), sum(map(points.get, members)))
+        figures = (
+            members[0], len(members), len(group) - len(members), sum(map(points.get, members))
+        )
         expected += [(member, *figures) for member in members]
     assert_same_rows(rows_of(customer_identity_groups(spark, data_dir)), expected)

@@ -16,7 +16,9 @@ from tidelog.sources.dataset import read_table
 @pytest.fixture
 def large(spark):
     """A session that plans as if no table were small, and prints plans in full."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "9999"}
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "9999"
+    }
     return fork_session(spark, settings)
 
 
@@ -31,7 +33,9 @@ def test_the_delta_and_month_filters_reach_the_scan(large, sample_dir):
 
 def test_a_range_of_time_prunes_months(given):
     log = log_of(given, [visit("a", JANUARY, 1)])
-    assert re.search(r"PartitionFilters: \[.*>= 202502", physical_plan(log.read_created(FEBRUARY, MARCH)))
+    assert re.search(
+        r"PartitionFilters: \[.*>= 202502", physical_plan(log.read_created(FEBRUARY, MARCH))
+    )
 
 
 def test_old_versions_are_dropped_before_the_only_shuffle(large, sample_dir):
@@ -43,7 +47,7 @@ def test_old_versions_are_dropped_before_the_only_shuffle(large, sample_dir):
 def test_the_ranking_reads_five_columns_and_sorts_nothing_whole(large, sample_dir):
     plan = physical_plan(reports.top_phones(large, sample_dir))
     assert "TakeOrderedAndProject" in plan
-    assert "struct<id:string,phone_number:string,points:double,updated_at:bigint,batch_id:bigint>" in plan
+    assert "<id:string,phone_number:string,points:double,updated_at:bigint,batch_id:bigint>" in plan
 
 
 @pytest.mark.parametrize(

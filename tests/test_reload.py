@@ -81,7 +81,9 @@ def test_a_catch_up_skips_quiet_stretches_and_resumes(source, given):
 
 
 @pytest.mark.parametrize("failing_write", [1, 2])
-def test_a_dual_write_that_dies_leaves_neither_target_behind(source, given, monkeypatch, failing_write):
+def test_a_dual_write_that_dies_leaves_neither_target_behind(
+    source, given, monkeypatch, failing_write
+):
     old, new = log_of(given / "old", ROWS[2:]), VersionLog.open(given / "new", VISITS)
     reload.prepare_migration(source, old, new)
     interrupt(monkeypatch, VersionLog, "append", call=failing_write)

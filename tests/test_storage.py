@@ -17,7 +17,9 @@ from tidelog.sources.monthly import MonthlyTable
 from tidelog.sources.state import Journal, Ledger
 from tidelog.sources.version_log import Position, VersionLog
 
-ROWS = [visit("b", JANUARY, 5), visit("a", JANUARY, 9), visit("c", FEBRUARY, 7), visit("d", MARCH, 1)]
+ROWS = [
+    visit("b", JANUARY, 5), visit("a", JANUARY, 9), visit("c", FEBRUARY, 7), visit("d", MARCH, 1)
+]
 
 
 def test_a_folder_that_was_handed_over_is_never_removed(given):
@@ -43,7 +45,9 @@ def test_an_own_folder_has_no_way_up(work):
 
 def test_scratch_lies_in_the_shared_folder(spark):
     path = scratch(spark, "test").path
-    assert path.startswith(spark.conf.get(SHARED_DIR_SETTING, spark.sparkContext.getCheckpointDir()))
+    assert path.startswith(
+        spark.conf.get(SHARED_DIR_SETTING, spark.sparkContext.getCheckpointDir())
+    )
 
 
 def test_a_forked_session_inherits_settings_and_gives_none_back(spark):

@@ -85,7 +85,9 @@ def test_every_payload_gets_its_status(spark):
 
 
 def test_values_come_through_unchanged(spark):
-    image = {"id": ' é"\n😀 ', "points": 0.1 + 0.2, "receipt": 7, "created_at": 2**63 - 1, "seen": -1}
+    image = {
+        "id": ' é"\n😀 ', "points": 0.1 + 0.2, "receipt": 7, "created_at": 2**63 - 1, "seen": -1
+    }
     messages = table(spark, "visit_changes", [message(0, event("c", 1, **image))])
     assert decode(messages, IMAGE).select(*image).first().asDict() == image
 
@@ -108,7 +110,9 @@ def test_a_replay_delivers_everything_in_at_least_three_batches(spark, given, me
     stored.write.parquet((given / "messages").path)
     feed, batches = replay(spark, (given / "messages").path), []
     feed.for_each_batch(
-        feed.messages(spark), lambda rows, _: batches.append(column(rows, "feed_offset")), given / "at"
+        feed.messages(spark), lambda rows, _: batches.append(
+            column(rows, "feed_offset")
+        ), given / "at"
     ).awaitTermination()
     assert len(batches) >= 3
     assert sorted(offset for batch in batches for offset in batch) == list(range(messages))
@@ -181,7 +185,9 @@ def test_windows_count_late_changes_and_no_redeliveries(inbox, given, monkeypatc
     feed = inbox.deliver(message(1, first), message(2, event("d", 10**9, id="z")))
     run_with_a_stop(windows, feed, monkeypatch)
     feed = inbox.deliver(message(3, first), message(4, event("c", 100, id="b", points=2)))
-    assert run_with_a_stop(windows, feed, monkeypatch) == [(100, "c", 2, 3.0), (10**9, "d", 1, None)]
+    assert run_with_a_stop(windows, feed, monkeypatch) == [
+        (100, "c", 2, 3.0), (10**9, "d", 1, None)
+    ]
 
 
 def test_a_late_message_splits_a_silence(inbox, given, monkeypatch):
@@ -192,4 +198,6 @@ def test_a_late_message_splits_a_silence(inbox, given, monkeypatch):
     feed = inbox.deliver(message(1, sale, 0), message(2, sale, 3 * HOUR_MS))
     assert run_with_a_stop(silences, feed, monkeypatch) == [("s", 0, 3 * HOUR_MS, 3 * HOUR_MS)]
     feed = inbox.deliver(message(3, sale, HOUR_MS + 0.9))
-    assert run_with_a_stop(silences, feed, monkeypatch) == [("s", HOUR_MS, 3 * HOUR_MS, 2 * HOUR_MS)]
+    assert run_with_a_stop(silences, feed, monkeypatch) == [
+        ("s", HOUR_MS, 3 * HOUR_MS, 2 * HOUR_MS)
+    ]

@@ -158,7 +158,7 @@ def test_the_ledger_advances_only_after_the_write(given, loaded, changed, monkey
 
 
 def test_a_table_with_a_compound_key_and_nested_columns(spark, given):
-    schema = "detail struct<a: bigint, b: bigint>, shop string, line int, `net.amount` int, at bigint"
+    schema = "detail struct<a: long, b: long>, shop string, line int, `net.amount` int, at bigint"
     rows = [({"a": 99, "b": 99}, "x", 1, 10, 5), (None, "x", 2, 20, 6)]
     source = local_table(spark, rows, schema)
     log = VersionLog.open(given, TableSpec("lines", source.schema, ("shop", "line"), "at", None))
@@ -186,7 +186,7 @@ def test_one_missing_table_does_not_stop_the_others(spark, data_dir):
     for name, outcome in outcomes.items():
         version = millis_of("modified_at") if name == "cashiers" else "updated_at"
         changed = version if name == "cashiers" else "coalesce(updated_at, created_at)"
-        mark = f"(SELECT coalesce(max(watermark), 0) FROM sync_watermarks WHERE table_name = '{name}')"
+        mark = f"coalesce((SELECT watermark FROM sync_watermarks WHERE table_name = '{name}'), 0)"
         expected = f"""SELECT 'ok', {mark}, count(*), greatest({mark}, max({version})), NULL
                        FROM {name} WHERE {changed} >= {mark}"""
         assert [outcome[1:6]] == sql_rows(expected, data_dir)
@@ -211,7 +211,11 @@ def test_a_merge_rewrites_only_the_months_it_changes(spark, given, monkeypatch):
 
 @pytest.mark.parametrize("wrong", [float("nan"), float("inf"), float("-inf"), 1e300, 0.1])
 def test_totals_recover_exactly_from_a_value_that_is_taken_back(spark, given, wrong):
-    rows = [visit("a", 1, 1, points=3.0), visit("b", 1, 1, points=wrong), visit("c", 1, 1, phone_number="p")]
+    rows = [
+        visit("a", 1, 1, points=3.0),
+        visit("b", 1, 1, points=wrong),
+        visit("c", 1, 1, phone_number="p"),
+    ]
     log = log_of(given / "log", rows)
     totals = RunningTotals(given / "totals", VISITS.schema["phone_number"], "points")
     refresh_totals(log, totals)

@@ -9,7 +9,9 @@ from tidelog.sources.folders import materialize
 WEEK_MS = 7 * DAY_MS
 
 
-def hourly_forecast(visits: DataFrame, learn_from_ms: int, from_ms: int, until_ms: int) -> DataFrame:
+def hourly_forecast(
+    visits: DataFrame, learn_from_ms: int, from_ms: int, until_ms: int
+) -> DataFrame:
     """The `actual` count and a `forecast` for every hour from `from_ms` up to `until_ms`.
 
     It learns from the hours between `learn_from_ms` and `from_ms` alone; all three are whole
@@ -31,7 +33,9 @@ def hourly_forecast(visits: DataFrame, learn_from_ms: int, from_ms: int, until_m
     # a very busy one.
     ceiling = 3 * F.percentile(past, 0.75).over(same_time_of_week) + 3
     lessons = calendar.join(counts, "hour_start", "left").select(
-        hour, actual.alias("actual"), F.when(past > ceiling, ceiling).otherwise(past).alias("lesson")
+        hour, actual.alias("actual"), F.when(past > ceiling, ceiling).otherwise(past).alias(
+            "lesson"
+        )
     )
     lessons = materialize(lessons, "hours")
 

@@ -35,7 +35,9 @@ def score_visits(visits: DataFrame, from_ms: int) -> DataFrame:
     if len(per_label) < 2:
         return later.select("id", F.lit(max(per_label, default=0.0)).alias("score"), "is_fraud")
 
-    hasher = FeatureHasher(numFeatures=_FEATURE_SLOTS, inputCols=list(signals), outputCol="features")
+    hasher = FeatureHasher(
+        numFeatures=_FEATURE_SLOTS, inputCols=list(signals), outputCol="features"
+    )
     learner = LogisticRegression(
         weightCol="count",
         regParam=_PRIOR_PRECISION / sum(per_label.values()),
@@ -54,7 +56,8 @@ def score_visits(visits: DataFrame, from_ms: int) -> DataFrame:
 
 def _signals() -> dict[str, Column]:
     def magnitude(amount: Column) -> Column:
-        return F.when(is_finite(amount) & (amount > 0), F.round(4 * F.log1p(amount)) / 4).otherwise(0)
+        coarse_log = F.round(4 * F.log1p(amount)) / 4
+        return F.when(is_finite(amount) & (amount > 0), coarse_log).otherwise(0)
 
     return {
         "receipt": magnitude(F.col("receipt")),

@@ -32,7 +32,7 @@ def first_and_last_values(log: DataFrame) -> DataFrame:
 
 def audit_trail(log: DataFrame) -> DataFrame:
     """Every version of every visit, until when it held, and how points and state moved."""
-    return version_history(log, VISITS, ["points", "state"]).select(
+    return version_history(log, VISITS, ["points", "state"], numbered=True).select(
         "id",
         "updated_at",
         F.col("sequence_no").cast("int").alias("version_no"),
@@ -99,7 +99,9 @@ def points_timeline(log: DataFrame) -> DataFrame:
         versions,
         new=F.struct("customer_id", "worth", "change_day"),
         old=F.when(
-            F.isnotnull("previous"), F.struct("previous.customer_id", "previous.worth", "change_day")
+            F.isnotnull("previous"), F.struct(
+                "previous.customer_id", "previous.worth", "change_day"
+            )
         ),
     )
     days = bookings.groupBy("customer_id", "change_day").agg(
@@ -136,9 +138,10 @@ def open_points_at_month_ends(log: DataFrame, stores: DataFrame, year: int) -> D
     ).where("slot <= 12")
     closing = first_per_group(slotted, ["id", "slot"], [version.desc(), F.desc(BATCH_ID)])
 
-    newer = Window.partitionBy("id").orderBy(version.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    newest_first = Window.partitionBy("id").orderBy(version.desc())
+    replaced_in = F.min("first_month").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
     runs = (
-        closing.withColumn("last_month", F.coalesce(F.min("first_month").over(newer), F.lit(13)) - 1)
+        closing.withColumn("last_month", F.coalesce(replaced_in - 1, F.lit(12)))
         .where("open_points IS NOT NULL AND first_month <= last_month")
         .groupBy("store_id", "first_month", "last_month")
         .agg(F.count("*").alias("open_visits"), F.sum("open_points").alias("open_points"))

@@ -33,7 +33,10 @@ def identity_groups(visits: DataFrame, members: DataFrame) -> DataFrame:
         ties.select("customer_id", "points")
         .unionByName(hubs.selectExpr("hub AS customer_id", "phone"), allowMissingColumns=True)
         .groupBy("customer_id")
-        .agg(F.count("phone").alias("phones"), F.coalesce(F.sum("points"), F.lit(0.0)).alias("points"))
+        .agg(
+            F.count("phone").alias("phones"),
+            F.coalesce(F.sum("points"), F.lit(0.0)).alias("points"),
+        )
     )
     labelled = materialize(customers.join(components, "customer_id", "left"), "customers")
     linked = labelled.where(F.isnotnull("component"))

@@ -96,14 +96,18 @@ def outages(runs: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def lookback_tradeoffs(messages: DataFrame, spec: TableSpec, lookbacks_ms: Sequence[int]) -> DataFrame:
+def lookback_tradeoffs(
+    messages: DataFrame, spec: TableSpec, lookbacks_ms: Sequence[int]
+) -> DataFrame:
     """For each lookback, how many changes committed more than that after their own change time.
 
     A sync that runs in between can raise the mark past such a change. So these are the changes
     `at_risk` of being lost with that lookback; all others are safe from it.
     """
     writes = usable_changes(messages, spec.schema).where(F.col("op") != DELETE)
-    changes = writes.select(*spec.key, "ts_ms", change_time(spec).alias("changed")).dropna().distinct()
+    changes = writes.select(
+        *spec.key, "ts_ms", change_time(spec).alias("changed")
+    ).dropna().distinct()
     delay = F.col("ts_ms") - F.col("changed")
     options = (
         F.struct(
@@ -127,7 +131,9 @@ def feed_gaps(messages: DataFrame, spec: TableSpec) -> DataFrame:
         spec.key,
         F.col("ts_ms"),
         carry=["feed_offset", "op", spec.version],
-        deduplicate=lambda rows: rows.groupBy(*facts).agg(F.min("feed_offset").alias("feed_offset")),
+        deduplicate=lambda rows: rows.groupBy(*facts).agg(
+            F.min("feed_offset").alias("feed_offset")
+        ),
         then_by=["feed_offset"],
     )
     op, previous = F.col("op"), F.col("previous")
@@ -150,7 +156,9 @@ def captured_changes(messages: DataFrame, log: DataFrame, spec: TableSpec) -> Da
     """Per commit day, how many of the feed's versions a polled log holds, skipped or awaits."""
     key, version = list(spec.key), spec.version
     writes = fill_version(usable_changes(messages, spec.schema).where(F.col("op") != DELETE), spec)
-    changes = materialize(writes.groupBy(*key, version).agg(F.min("ts_ms").alias("ts_ms")), "changes")
+    changes = materialize(
+        writes.groupBy(*key, version).agg(F.min("ts_ms").alias("ts_ms")), "changes"
+    )
     # The log is far longer than the feed, so it is cut down to the feed's keys first.
     stored = log.select(*key, version).join(changes, key, "left_semi").distinct()
     newest = stored.groupBy(*key).agg(F.max(version).alias("newest"))
@@ -165,6 +173,9 @@ def captured_changes(messages: DataFrame, log: DataFrame, spec: TableSpec) -> Da
         .groupBy(utc_date(F.col("ts_ms")).alias("commit_day"))
         .agg(
             F.count("*").alias("changes"),
-            *(F.count_if(fate == name).alias(name) for name in ("captured", "passed_over", "absent")),
+            *(
+                F.count_if(fate == name).alias(name)
+                for name in ("captured", "passed_over", "absent")
+            ),
         )
     )

@@ -53,7 +53,8 @@ def _sync(spark: SparkSession, settings: Namespace) -> dict:
         target = VersionLog.open(Folder(spark, settings.target), spec)
     elif settings.state:
         spec = replace(spec, name=settings.target_table or spec.name)
-        target = DatabaseLog.open(_target_database(spark, settings), spec, Folder(spark, settings.state))
+        state = Folder(spark, settings.state)
+        target = DatabaseLog.open(_target_database(spark, settings), spec, state)
     else:
         raise ValueError("a database target needs --state, a folder for notes on unfinished runs")
     added = adopt_new_columns(spec.schema, target) if settings.add_columns else []
@@ -123,7 +124,8 @@ def _nightly(spark: SparkSession, settings: Namespace) -> dict:
 
 def _compact(spark: SparkSession, settings: Namespace) -> dict:
     """Discard superseded and repeated rows."""
-    return {"rewritten_months": maintenance.compact(VersionLog.open(Folder(spark, settings.target)))}
+    log = VersionLog.open(Folder(spark, settings.target))
+    return {"rewritten_months": maintenance.compact(log)}
 
 
 def _retain(spark: SparkSession, settings: Namespace) -> dict:
@@ -155,8 +157,8 @@ def _follow(spark: SparkSession, settings: Namespace) -> dict:
     options = dict(option.split("=", 1) for option in settings.option)
     feed = Feed(settings.format, options, settings.interval)
     log = EventLog.open(Folder(spark, settings.target), SOURCE_VISITS)
-    query = follow_changes(feed, log.spec.schema, log, Folder(spark, settings.progress), deletes=True)
-    query.awaitTermination()
+    progress = Folder(spark, settings.progress)
+    follow_changes(feed, log.spec.schema, log, progress, deletes=True).awaitTermination()
     return {"months": log.months()}
 
 
@@ -200,7 +202,9 @@ def _source_and_log(spark: SparkSession, settings: Namespace) -> tuple[DataFrame
 
 
 def _parser() -> ArgumentParser:
-    parser = ArgumentParser("tidelog", description=__doc__, formatter_class=RawDescriptionHelpFormatter)
+    parser = ArgumentParser(
+        "tidelog", description=__doc__, formatter_class=RawDescriptionHelpFormatter
+    )
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, job: Callable, *required: str) -> ArgumentParser:
@@ -231,7 +235,9 @@ def _parser() -> ArgumentParser:
     options = describing_table(command("backfill", _backfill, "source", "target", "progress"))
     options.add_argument("--max-months", type=int, help="stop after this many months")
     options = command("catch-up", _catch_up, "source", "target", "progress")
-    options.add_argument("--hours", type=int, default=168, help="the change time that a step covers")
+    options.add_argument(
+        "--hours", type=int, default=168, help="the change time that a step covers"
+    )
     options = command("set-mark", _set_mark, "ledger", "table")
     options.add_argument("--mark", type=int, required=True, help="in epoch milliseconds")
     options = command("resync", _resync, "source", "target")

@@ -86,12 +86,15 @@ def repair(source: DataFrame, log: VersionLog) -> DataFrame:
         )
     )
     status = F.col("status")
-    treatment = F.when(status == "missing", "added").when(status == "orphaned", "removed")
+    treatment = (
+        F.when(status == "missing", "added")
+        .when(status == "orphaned", "removed")
+        .otherwise("replaced")
+    )
     touched = F.array_compact(F.array_append(F.coalesce("months", F.array()), F.col("_home")))
     differing = reconcile.compare_fingerprints(wanted, held, spec).where(status != "equal")
     drift = materialize(
-        differing.select(*key, treatment.otherwise("replaced").alias("repair"), touched.alias("months")),
-        "drift",
+        differing.select(*key, treatment.alias("repair"), touched.alias("months")), "drift"
     )
 
     months = _distinct_months(drift)

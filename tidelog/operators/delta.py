@@ -58,7 +58,9 @@ def select_delta(
 
 def marks(log: DataFrame, spec: TableSpec, *by: str) -> DataFrame:
     """The highest stored version as `mark`, overall or per group; 0 for an empty log."""
-    return log.groupBy(*by).agg(F.coalesce(F.max(spec.millis(spec.version)), F.lit(0)).alias("mark"))
+    return log.groupBy(*by).agg(
+        F.coalesce(F.max(spec.millis(spec.version)), F.lit(0)).alias("mark")
+    )
 
 
 def update_where(rows: DataFrame, condition: Column, values: Mapping[str, object]) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, IntegralType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, StructType
 
 from tidelog.functions.rows import labels, quoted
 from tidelog.functions.times import HOUR_MS
@@ -74,10 +74,9 @@ def profile_columns(sides: Mapping[str, DataFrame], schema: StructType) -> DataF
     All columns are counted in one pass. Each value becomes a narrow row of its own, and equal
     ones are merged before the shuffle.
     """
-    cells = ", ".join(_cell(number, column) for number, column in enumerate(schema))
     values = reduce(
         DataFrame.unionByName,
-        (rows.selectExpr(f"{no} AS side_no", f"inline(array({cells}))") for no, rows in enumerate(sides.values())),
+        (_cells(rows, schema, side_no) for side_no, rows in enumerate(sides.values())),
     )
     is_null = F.expr("text IS NULL AND whole IS NULL AND real IS NULL")
     figures = {
@@ -94,25 +93,37 @@ def profile_columns(sides: Mapping[str, DataFrame], schema: StructType) -> DataF
     )
     expected = local_table(
         values.sparkSession,
-        [(*side, *column) for side in enumerate(sides) for column in enumerate(schema.fieldNames())],
+        [
+            (*side, *column)
+            for side in enumerate(sides)
+            for column in enumerate(schema.fieldNames())
+        ],
         "side_no int, side string, column_no int, column_name string",
     )
     profile = expected.join(found, ["side_no", "column_no"], "left")
     return profile.select("side", "column_name", *figures).fillna(0)
 
 
-def _cell(number: int, column: StructField) -> str:
-    """A value in the one slot that fits its type, so that numbers needn't become text."""
-    slots = {"text": "string", "whole": "bigint", "real": "double"}
-    if isinstance(column.dataType, IntegralType):
-        used = "whole"
-    else:
-        used = "real" if isinstance(column.dataType, DoubleType | FloatType) else "text"
-    fields = (
-        f"CAST({quoted(column.name) if slot == used else 'NULL'} AS {data_type}) AS {slot}"
-        for slot, data_type in slots.items()
-    )
-    return f"struct({number} AS column_no, {', '.join(fields)})"
+def _cells(rows: DataFrame, schema: StructType, side_no: int) -> DataFrame:
+    """One row per value, in the slot that fits its type, so that numbers needn't become text."""
+
+    def slot(name: str, data_type: str) -> str:
+        cases = " ".join(
+            f"WHEN column_no = {number} THEN CAST({quoted(column.name)} AS {data_type})"
+            for number, column in enumerate(schema)
+            if _slot_for(column.dataType) == name
+        )
+        return f"CAST({f'CASE {cases} END' if cases else 'NULL'} AS {data_type}) AS {name}"
+
+    repeated = rows.selectExpr("*", f"explode(sequence(0, {len(schema) - 1})) AS column_no")
+    slots = slot("text", "string"), slot("whole", "bigint"), slot("real", "double")
+    return repeated.selectExpr(f"{side_no} AS side_no", "column_no", *slots)
+
+
+def _slot_for(data_type: DataType) -> str:
+    if isinstance(data_type, IntegralType):
+        return "whole"
+    return "real" if isinstance(data_type, DoubleType | FloatType) else "text"
 
 
 @dataclass(frozen=True)

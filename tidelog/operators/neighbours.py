@@ -20,30 +20,35 @@ def with_neighbours(
     carry: Sequence[str],
     deduplicate: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     then_by: Sequence[str] = (),
+    numbered: bool = False,
 ) -> DataFrame:
-    """Order each key's rows by time and add `previous`, `next` and `sequence_no`.
+    """Order each key's rows by time and add the structs `previous` and `next`.
+
+    Ordinary keys take one shuffle. Crowded keys are cut into time slices instead, so that no task
+    gets one of them whole.
 
     Args:
         rows: The histories of all keys.
         key: The columns that tell the histories apart.
         time_ms: The time to order by, never null.
-        carry: The columns that the structs `previous` and `next` show of a neighbour. At the
-            ends of a history the struct itself is null.
+        carry: The columns that the structs show of a neighbour. At the ends of a history the
+            struct itself is null.
         deduplicate: Drops repeated rows by grouping on the key and further columns. It is applied
             here so that it can share the shuffle.
         then_by: Columns that order rows of equal time.
-
-    Ordinary keys take one shuffle. Crowded keys are cut into time slices instead.
+        numbered: Also add `sequence_no`, which counts a key's rows from 1.
     """
-    order = [time_ms, *then_by]
-    values = F.struct(*carry)
+    order, values = [time_ms, *then_by], F.struct(*carry)
     crowded = crowded_keys(rows, key)
     ordinary = rows if crowded is None else rows.where(~crowded)
     linked = _link(deduplicate(ordinary.repartition(*key)), key, order, values)
-    if crowded is None:
-        return linked
-    sliced = deduplicate(rows.where(crowded)).withColumn("_slice", floor_div(time_ms, SLICE_MS))
-    return linked.unionByName(_link_slices(sliced, key, order, values))
+    if crowded is not None:
+        slices = deduplicate(rows.where(crowded)).withColumn("_slice", floor_div(time_ms, SLICE_MS))
+        slices = _link_ends(_link(slices, [*key, "_slice"], order, values), key, order, values)
+        if numbered:
+            slices = _number_through(slices, key)
+        linked = linked.unionByName(slices.select(*linked.columns))
+    return linked if numbered else linked.drop("sequence_no")
 
 
 def _link(rows: DataFrame, group: Sequence[str], order: Sequence, values: Column) -> DataFrame:
@@ -57,19 +62,27 @@ def _link(rows: DataFrame, group: Sequence[str], order: Sequence, values: Column
     )
 
 
-def _link_slices(rows: DataFrame, key: Sequence[str], order: Sequence, values: Column) -> DataFrame:
-    """Link within slices, then bring only the two ends of each slice together to link those."""
-    within = _link(rows, [*key, "_slice"], order, values)
+def _link_ends(slices: DataFrame, key: Sequence[str], order: Sequence, values: Column) -> DataFrame:
+    """Bring the first and last row of all a key's slices together; inner rows stay apart."""
     is_inner = F.col("previous").isNotNull() & F.col("next").isNotNull()
+    marked = slices.withColumn("_inner_slice", F.when(is_inner, F.col("_slice")))
     ends = Window.partitionBy(*key, "_inner_slice").orderBy(*order)
     slice_size = F.when(F.col("next").isNull(), F.col("sequence_no"))
-    across = within.withColumn("_inner_slice", F.when(is_inner, F.col("_slice"))).withColumns(
+    return _spread(marked, *key, "_inner_slice").withColumns(
         {
             "previous": F.coalesce("previous", F.lag(values).over(ends)),
             "next": F.coalesce("next", F.lead(values).over(ends)),
             "_earlier": F.sum(slice_size).over(ends.rowsBetween(Window.unboundedPreceding, -1)),
         }
     )
+
+
+def _number_through(slices: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Shift each slice's numbers by the rows before it, which only its ends know so far."""
     earlier = F.coalesce(F.max("_earlier").over(Window.partitionBy(*key, "_slice")), F.lit(0))
-    numbered = across.withColumn("sequence_no", F.col("sequence_no") + earlier)
-    return numbered.drop("_slice", "_inner_slice", "_earlier")
+    return _spread(slices, *key, "_slice").withColumn("sequence_no", F.col("sequence_no") + earlier)
+
+
+def _spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Partition by columns in a way that adaptive execution won't merge back into one task."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)

@@ -21,7 +21,9 @@ FINGERPRINT = "fingerprint"
 
 def fingerprints(rows: DataFrame, spec: TableSpec, *extra: Column | str) -> DataFrame:
     """Key, version and `fingerprint` of rows in stored form, and any extra columns."""
-    return rows.select(*spec.key, spec.version, fingerprint(spec.columns).alias(FINGERPRINT), *extra)
+    return rows.select(
+        *spec.key, spec.version, fingerprint(spec.columns).alias(FINGERPRINT), *extra
+    )
 
 
 def current_fingerprints(log: DataFrame, spec: TableSpec, *extra: Column | str) -> DataFrame:

@@ -7,15 +7,16 @@ from pyspark.sql.types import DecimalType, DoubleType, LongType, StructField, St
 from tidelog.functions.numbers import is_finite
 from tidelog.sources.batches import KeyedTable
 from tidelog.sources.folders import Folder
+from tidelog.spec import BATCH_ID
 
 # A sum of doubles doesn't recover from a NaN, an infinity or a huge value that is later taken
 # back. So ordinary amounts are summed as decimals, and each other kind is tracked on its own. A
 # NaN counts as both infinities, whose sum it is.
 _ORDINARY_BELOW = 1e16
-_EXACT = DecimalType(38, 10)
+_ORDINARY = DecimalType(26, 10)
 _PARTS = [
     StructField("rows", LongType()),
-    StructField("ordinary_sum", _EXACT),
+    StructField("ordinary_sum", DecimalType(38, 11)),
     StructField("huge_rows", LongType()),
     StructField("huge_sum", DoubleType()),
     StructField("plus_infinities", LongType()),
@@ -44,11 +45,21 @@ class RunningTotals:
         """
         if self._table.holds(batch_id):
             return
-        changes = entries.select(self.group, *self._parts(), F.lit(True).alias("_touched"))
-        both = changes.unionByName(self._table.read(before=batch_id), allowMissingColumns=True)
-        sums = (F.sum(part.name).alias(part.name) for part in _PARTS)
-        updated = both.groupBy(self.group).agg(*sums, F.bool_or("_touched").alias("_touched"))
-        self._table.upsert(updated.where("_touched"), batch_id)
+        # Stored rows have a batch number and the changes have none, so one grouping both picks
+        # a group's latest stored row and adds the changes to it.
+        both = entries.select(self.group, *self._parts()).unionByName(
+            self._table.revisions(before=batch_id), allowMissingColumns=True
+        )
+        sums = (
+            F.expr(
+                f"sum({part.name}) FILTER (WHERE {BATCH_ID} IS NULL)"
+                f" + coalesce(max_by({part.name}, {BATCH_ID}), 0)"
+            )
+            .cast(part.dataType)
+            .alias(part.name)
+            for part in _PARTS
+        )
+        self._table.upsert(both.groupBy(self.group).agg(*sums).where("rows IS NOT NULL"), batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The groups that have rows, now or before a batch."""
@@ -68,7 +79,7 @@ class RunningTotals:
         is_huge = ~is_ordinary & is_finite(amount)
         values = [
             sign,
-            F.when(is_ordinary, sign * amount),
+            F.when(is_ordinary, sign * amount).cast(_ORDINARY),
             F.when(is_huge, sign),
             F.when(is_huge, sign * amount),
             F.when(F.isnan(amount) | (amount == float("inf")), sign),
@@ -83,6 +94,7 @@ class RunningTotals:
 def replacement_entries(moves: DataFrame, new: Column, old: Column) -> DataFrame:
     """Entries that add the struct `new` and take back the struct `old`; either may be null."""
     signed = F.array(
-        *(F.struct(row.alias("row"), F.lit(sign).alias("sign")) for row, sign in ((new, 1), (old, -1)))
+        F.struct(new.alias("row"), F.lit(1).alias("sign")),
+        F.struct(old.alias("row"), F.lit(-1).alias("sign")),
     )
     return moves.select(F.inline(signed)).where(F.isnotnull("row")).select("row.*", "sign")

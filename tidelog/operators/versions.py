@@ -77,14 +77,17 @@ def distinct_versions(log: DataFrame, spec: TableSpec) -> DataFrame:
     return first_per_group(log, [*spec.key, spec.version], [F.desc(BATCH_ID)]).drop(BATCH_ID)
 
 
-def version_history(log: DataFrame, spec: TableSpec, columns: Sequence[str]) -> DataFrame:
-    """The given columns of every version, with its `previous`, `next` and `sequence_no`."""
+def version_history(
+    log: DataFrame, spec: TableSpec, columns: Sequence[str], numbered: bool = False
+) -> DataFrame:
+    """The given columns of every version, `with_neighbours` from its key's history."""
     return with_neighbours(
         log.select(*spec.key, spec.version, BATCH_ID, *columns),
         spec.key,
         spec.millis(spec.version),
         carry=[spec.version, *columns],
         deduplicate=lambda rows: distinct_versions(rows, spec),
+        numbered=numbered,
     )
 
 

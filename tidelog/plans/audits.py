@@ -82,7 +82,8 @@ def checksum_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 CHECKSUM_DRILLDOWN_SQL = f"""
     WITH contents AS (
         SELECT epoch_ms(coalesce(created_at, 0)) AS created,
-               count(*) FILTER (is_source) AS in_source, count(*) FILTER (NOT is_source) AS in_target
+               count(*) FILTER (is_source) AS in_source,
+               count(*) FILTER (NOT is_source) AS in_target
         FROM (SELECT {sql.COLUMNS}, true AS is_source FROM {sql.SOURCE}
               UNION ALL SELECT {sql.COLUMNS}, false FROM {sql.CURRENT})
         GROUP BY {sql.COLUMNS}),
@@ -120,7 +121,7 @@ ROW_DIFF_SQL = f"""
 
 
 def lost_changes_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source rows that differ from the replica but lie below its mark, out of a sync's reach."""
+    """Source rows that differ from the replica but lie below its mark, out of a sync's reach."""
     source, log = _source_and_log(spark, data_dir)
     mark = marks(log, VISITS).first().mark
     return reconcile.lost_changes(source, log, VISITS, mark, show=["store_id"])
@@ -179,7 +180,9 @@ DOUBLE_SCANS_SQL = f"""
     QUALIFY gap_ms <= {RESCAN_MS}"""
 
 
-def freshness_check(spark: SparkSession, data_dir: str, now_ms: int = FRESHNESS_CHECK_MS) -> DataFrame:
+def freshness_check(
+    spark: SparkSession, data_dir: str, now_ms: int = FRESHNESS_CHECK_MS
+) -> DataFrame:
     """Whether the replica, and each store in it, got anything within the last hour."""
     return health.freshness(read_table(spark, data_dir, "visit_log"), VISITS, "store_id", now_ms)
 
@@ -334,7 +337,8 @@ def feed_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 FEED_GAP_AUDIT_SQL = f"""
     WITH events AS (
         SELECT *, {sql.json_integer("document", "$.before.updated_at")} AS version_before
-        FROM {sql.CHANGES} QUALIFY row_number() OVER (PARTITION BY payload ORDER BY feed_offset) = 1)
+        FROM {sql.CHANGES}
+        QUALIFY row_number() OVER (PARTITION BY payload ORDER BY feed_offset) = 1)
     SELECT feed_offset, id, ts_ms, lag(feed_offset) OVER visit AS previous_offset,
            CASE WHEN op = 'c' AND lag(op) OVER visit <> 'd' THEN 'insert_of_live_row'
                 WHEN op <> 'c' AND lag(op) OVER visit = 'd' THEN 'change_after_delete'

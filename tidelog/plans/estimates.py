@@ -44,7 +44,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) ->
 
 
 def approx_orphan_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hard-deleted visits found with under two bytes per source id: nearly all, and none wrongly."""
+    """Hard-deleted visits found with under two bytes per source id: nearly all, none wrongly."""
     source_ids = KeyFilter.build(
         read_table(spark, data_dir, "visits"), VISITS.key, scratch(spark, "source_ids")
     )

@@ -17,8 +17,8 @@ YEAR_END_MS = utc_millis("2026-01-01")
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer accounts grouped by shared phone numbers, with the points of each group."""
-    visits, members = read_table(spark, data_dir, "visits"), read_table(spark, data_dir, "app_users")
-    return identity_groups(visits, members)
+    members = read_table(spark, data_dir, "app_users")
+    return identity_groups(read_table(spark, data_dir, "visits"), members)
 
 
 def customer_segments(spark: SparkSession, data_dir: str, now_ms: int = YEAR_END_MS) -> DataFrame:

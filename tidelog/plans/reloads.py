@@ -38,7 +38,8 @@ def reset_and_resync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RESET_AND_RESYNC_SQL = " UNION ALL ".join(
     f"""SELECT '{mode}' AS reset_mode, id, points, remaining, updated_at, stored_rows
-        FROM {sql.current_of(f"(SELECT *, count(*) OVER (PARTITION BY id) stored_rows FROM {log})")}"""
+        FROM {sql.current_of(log)}
+        JOIN (SELECT id, count(*) AS stored_rows FROM {log} GROUP BY id) USING (id)"""
     for mode, log in (("truncate", sql.FULL_LOAD), ("keep", sql.log_with(sql.FULL_LOAD)))
 )
 
@@ -80,7 +81,8 @@ BACKFILL_MONTHS_SQL = f"""
     SELECT {sql.CREATED_MONTH} AS created_month,
            count(*) FILTER (batch_id = {sql.NEXT_BATCH}) AS rows_loaded, count(*) AS stored_rows,
            count(*) FILTER (place = 1) AS current_rows
-    FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, batch_id DESC) place
+    FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, batch_id DESC)
+                     AS place
           FROM {sql.log_with(sql.SOURCE)})
     GROUP BY created_month"""
 
@@ -126,9 +128,11 @@ def dual_write_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 DUAL_WRITE_MIGRATION_SQL = f"""
     SELECT {sql.CREATED_MONTH} AS created_month, CAST(sum(in_old) AS BIGINT) AS old_rows,
            CAST(sum(in_new) AS BIGINT) AS new_rows, bool_and(in_old = in_new) AS matches
-    FROM (SELECT created_at, count(*) FILTER (is_old) AS in_old, count(*) FILTER (NOT is_old) AS in_new
+    FROM (SELECT created_at, count(*) FILTER (is_old) AS in_old,
+                 count(*) FILTER (NOT is_old) AS in_new
           FROM (SELECT {sql.COLUMNS}, true AS is_old FROM {sql.current_of(sql.SYNCED_LOG)}
                 UNION ALL
-                SELECT {sql.COLUMNS}, false FROM {sql.source_where(f"{sql.CHANGE_TIME} IS NOT NULL")})
+                SELECT {sql.COLUMNS}, false
+                FROM {sql.source_where(f"{sql.CHANGE_TIME} IS NOT NULL")})
           GROUP BY {sql.COLUMNS})
     GROUP BY created_month"""

@@ -72,7 +72,9 @@ def phone_lookup(
     spark: SparkSession, data_dir: str, phone: str = WALK_IN_PHONE, visit_id: str | None = None
 ) -> DataFrame:
     """The visits that now have one phone number, or just one of them."""
-    wanted = {"phone_number": phone} if visit_id is None else {"phone_number": phone, "id": visit_id}
+    wanted = {"phone_number": phone}
+    if visit_id is not None:
+        wanted["id"] = visit_id
     found = versions.look_up(read_table(spark, data_dir, "visit_log"), VISITS, wanted)
     return found.select("id", "phone_number", "points", "updated_at")
 

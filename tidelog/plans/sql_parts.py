@@ -92,7 +92,7 @@ MESSAGES = f"""(
     envelopes AS (
         SELECT *, json_extract_string(document, '$.op') AS op,
                {json_integer("document", "$.ts_ms")} AS ts_ms,
-               json_extract(document, CASE WHEN op = 'd' THEN '$.before' ELSE '$.after' END) AS image
+               json_extract(document, if(op = 'd', '$.before', '$.after')) AS image
         FROM documents)
     SELECT *, CASE WHEN payload IS NULL THEN 'tombstone'
                    WHEN json_type(document) IS DISTINCT FROM 'OBJECT' THEN 'bad_json'

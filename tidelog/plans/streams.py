@@ -75,7 +75,9 @@ def stream_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
         spark.read.schema(VISIT_DELETES)
         .parquet(delete_log.path)
         .groupBy("id")
-        .agg(F.max("deleted_at").alias("deleted_at"), F.count_distinct("deleted_at").alias("deletes"))
+        .agg(
+            F.max("deleted_at").alias("deleted_at"), F.count_distinct("deleted_at").alias("deletes")
+        )
     )
     newest = marks(read_table(spark, data_dir, "visit_log"), VISITS, "id")
     hides_row = F.coalesce(F.col("mark") <= F.col("deleted_at"), F.lit(False))

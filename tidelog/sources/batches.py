@@ -62,15 +62,20 @@ class BatchTable:
 class KeyedTable:
     """One row per key, kept up to date by batches of upserts with rising numbers.
 
-    A batch stores only the rows that changed. After `max_batches` of them the next stores all
-    rows and becomes the new base, so a reader never has to merge more batches than that.
+    Of a key's rows, the one with the highest values in the `newest` columns counts; by default
+    that of the latest batch. A batch stores only its own rows. After `max_batches` of them the
+    next stores all rows and becomes the new base, so a reader never merges more batches than that.
     """
 
     def __init__(
-        self, folder: Folder, schema: StructType, key: Sequence[str], max_batches: int = 32
+        self,
+        folder: Folder,
+        schema: StructType,
+        key: Sequence[str],
+        newest: Sequence[str] = (BATCH_ID,),
+        max_batches: int = 32,
     ) -> None:
-        self.key = list(key)
-        self.max_batches = max_batches
+        self.key, self.newest, self.max_batches = key, newest, max_batches
         self._batches = BatchTable(folder, schema)
         self._bases = Journal(folder / "_bases")
 
@@ -81,13 +86,14 @@ class KeyedTable:
         return max(self._batches.batches(), default=None)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace rows that have distinct keys. Repeating a batch changes nothing."""
+        """Take in rows that have distinct keys. Repeating a batch changes nothing."""
         in_use = self._in_use(before=batch_id)
         if len(in_use) < self.max_batches:
             self._batches.write(rows, batch_id)
             return
         numbered = rows.select(*self._batches.schema.fieldNames(), F.lit(batch_id).alias(BATCH_ID))
-        self._batches.write(self.resolve(self._batches.read(in_use).unionByName(numbered)), batch_id)
+        all_rows = self.resolve(self._batches.read(in_use).unionByName(numbered))
+        self._batches.write(all_rows, batch_id)
         self._bases.append(batch_id=batch_id)
         # The batches that were just merged stay for now, as a reader may still be at them.
         self._batches.discard_own(before=in_use[0])
@@ -100,10 +106,16 @@ class KeyedTable:
         """The stored rows behind `read`, for callers who select keys before they `resolve`."""
         return self._batches.read(self._in_use(before))
 
+    def stored_by(self, batch_id: int) -> DataFrame:
+        """The rows of one batch, and all other current rows too if it is a base."""
+        return self._batches.read([batch_id]).drop(BATCH_ID)
+
     def resolve(self, revisions: DataFrame) -> DataFrame:
-        return first_per_group(revisions, self.key, [F.desc(BATCH_ID)]).drop(BATCH_ID)
+        return first_per_group(revisions, self.key, list(map(F.desc, self.newest))).drop(BATCH_ID)
 
     def _in_use(self, before: int | None) -> list[int]:
-        numbers = [number for number in self._batches.batches() if before is None or number < before]
+        numbers = [
+            number for number in self._batches.batches() if before is None or number < before
+        ]
         base = (self._bases.last() or {}).get("batch_id")
         return numbers[numbers.index(base) :] if base in numbers else numbers

@@ -78,7 +78,7 @@ class Database:
 
     def query(self, sql: str) -> DataFrame:
         """The result of a query that the database runs."""
-        return self.spark.read.format("jdbc").options(url=self.url, query=sql, **self.options).load()
+        return self.spark.read.load(format="jdbc", url=self.url, query=sql, **self.options)
 
     def read(self, table: str, ranges: Sequence[str] | None = None) -> DataFrame:
         """A table, through one connection per SQL condition in `ranges`.

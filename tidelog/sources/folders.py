@@ -70,7 +70,7 @@ class Folder:
         return self._files.getContentSummary(self._location).getLength()
 
     def move_to(self, destination: Folder) -> Folder:
-        """Rename, without ever replacing what is at the destination, and return the moved folder."""
+        """Rename, never replacing what is at the destination, and return the moved folder."""
         if destination.exists():
             raise FileExistsError(destination.path)
         if not self.made_here:

@@ -8,12 +8,16 @@ Payloads are read as variants because `from_json` is too forgiving here: it take
 text belongs, and can't tell a broken message from one wrong field.
 """
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     BooleanType,
+    ByteType,
     FractionalType,
+    IntegerType,
     IntegralType,
-    LongType,
+    ShortType,
     StructField,
     StructType,
 )
@@ -47,7 +51,9 @@ def decode(messages: DataFrame, image: StructType) -> DataFrame:
     """
     decoded = ["op", "ts_ms", *map(quoted, image.fieldNames())]
     return _judge(messages, image).selectExpr(
-        *messages.columns, "status", *(f"if(status = 'ok', {name}, NULL) AS {name}" for name in decoded)
+        *messages.columns, "status", *(
+            f"if(status = 'ok', {name}, NULL) AS {name}" for name in decoded
+        )
     )
 
 
@@ -57,42 +63,66 @@ def usable_changes(messages: DataFrame, image: StructType, before: str | None =
     `before` names an integer field of the `before` image to add as `before_<name>`; it is null
     where that field is absent or no integer.
     """
-    extra = {}
+    changes = _judge(messages, image).where("status = 'ok'")
+    columns = [*messages.columns, "op", "ts_ms", *map(quoted, image.fieldNames())]
     if before:
-        extra[f"before_{before}"] = _integer(f"variant_get(_frame, '$[0].before.{before}')")
-    judged = _judge(messages, image, *(f"{value} AS {name}" for name, value in extra.items()))
-    columns = [*messages.columns, *extra, "op", "ts_ms", *map(quoted, image.fieldNames())]
-    return judged.where("status = 'ok'").selectExpr(*columns)
+        earlier = _integer(f"variant_get(_frame, '$[0].before.{before}')")
+        columns.append(f"{earlier} AS before_{before}")
+    return changes.selectExpr(*columns)
 
 
-def _judge(messages: DataFrame, image: StructType, *extra: str) -> DataFrame:
+def _judge(messages: DataFrame, image: StructType) -> DataFrame:
+    """Messages with their `status` and with whatever values can be read from them."""
     slots = ", ".join(f"{quoted(name)}: variant" for name in image.fieldNames())
-    op = "try_variant_get(_frame, '$[0].op', 'string')"
-    envelopes = _add_once(
-        _add_once(messages, f"{_FRAME} AS _frame"),
-        f"{_IS_ONE_OBJECT} AS _is_one_object",
-        f"{op} AS op",
-        _integer("variant_get(_frame, '$[0].ts_ms')") + " AS ts_ms",
-        f"""if({op} = '{DELETE}',
-               try_variant_get(_frame, '$[0].before', 'struct<{slots}>'),
-               try_variant_get(_frame, '$[0].after', 'struct<{slots}>')) AS _image""",
-        *extra,
-    )
-    well_typed = " AND ".join(map(_is_well_typed, image))
-    status = f"""
+    fields = f"""if(op = '{DELETE}', try_variant_get(_frame, '$[0].before', 'struct<{slots}>'),
+                                     try_variant_get(_frame, '$[0].after', 'struct<{slots}>'))"""
+    flaw = f"""
         CASE WHEN payload IS NULL THEN 'tombstone'
-             WHEN _is_one_object IS NOT TRUE THEN 'bad_json'
+             WHEN ({_IS_ONE_OBJECT}) IS NOT TRUE THEN 'bad_json'
              WHEN (op IN ('{INSERT}', '{UPDATE}', '{DELETE}')) IS NOT TRUE OR ts_ms IS NULL
-                 THEN 'bad_envelope'
-             WHEN {_value(image[0])} IS NULL OR NOT ({well_typed}) THEN 'bad_image'
-             ELSE 'ok' END AS status"""
+                 THEN 'bad_envelope' END"""
+    status = f"coalesce(_flaw, if({_is_sound(image)}, 'ok', 'bad_image'))"
     values = (f"{_value(column)} AS {quoted(column.name)}" for column in image)
-    return _add_once(envelopes, status).selectExpr("*", *values)
+    # The two generators yield one row each. They are there to keep Spark from copying the costly
+    # parsing into every filter and column that depends on it.
+    return (
+        messages.selectExpr("*", f"explode_outer(array({_FRAME})) AS _frame")
+        .selectExpr(
+            "*",
+            "try_variant_get(_frame, '$[0].op', 'string') AS op",
+            _integer("variant_get(_frame, '$[0].ts_ms')") + " AS ts_ms",
+        )
+        .selectExpr("*", f"{flaw} AS _flaw")
+        .selectExpr("*", f"inline_outer(array({fields}))")
+        .selectExpr(*messages.columns, "_frame", f"{status} AS status", "op", "ts_ms", *values)
+    )
+
+
+def _is_sound(image: StructType) -> str:
+    """Whether the first field is set and each other one is absent, null or of its JSON type."""
+    found_by_expected = defaultdict(list)
+    for column in image:
+        found_by_expected[_json_type(column)].append(f"schema_of_variant({quoted(column.name)})")
+    typed = (
+        f"concat_ws('', {', '.join(found)}) RLIKE '^(VOID|{expected})*$'"
+        for expected, found in found_by_expected.items()
+    )
+    in_range = (
+        f"(is_variant_null({quoted(column.name)}) OR {quoted(column.name)} IS NULL"
+        f" OR {_value(column)} IS NOT NULL)"
+        for column in image
+        if isinstance(column.dataType, ByteType | ShortType | IntegerType)
+    )
+    return " AND ".join([f"{_value(image[0])} IS NOT NULL", *typed, *in_range])
 
 
-def _add_once(rows: DataFrame, *columns: str) -> DataFrame:
-    """Add costly columns through a generator, which keeps Spark from repeating them per use."""
-    return rows.selectExpr("*", f"inline_outer(array(struct({', '.join(columns)})))")
+def _json_type(column: StructField) -> str:
+    """A pattern for Spark's names of the JSON types that a column accepts."""
+    if isinstance(column.dataType, FractionalType):
+        return "BIGINT|DOUBLE|DECIMAL[(0-9,)]+"
+    if isinstance(column.dataType, IntegralType):
+        return "BIGINT"
+    return "BOOLEAN" if isinstance(column.dataType, BooleanType) else "STRING"
 
 
 def _integer(variant: str) -> str:
@@ -100,18 +130,4 @@ def _integer(variant: str) -> str:
 
 
 def _value(column: StructField) -> str:
-    return f"try_cast(_image.{quoted(column.name)} AS {column.dataType.simpleString()})"
-
-
-def _is_well_typed(column: StructField) -> str:
-    field, data_type = f"_image.{quoted(column.name)}", column.dataType
-    found = f"schema_of_variant({field})"
-    if isinstance(data_type, FractionalType):
-        fits = f"substring_index({found}, '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
-    elif isinstance(data_type, LongType):
-        fits = f"{found} = 'BIGINT'"
-    elif isinstance(data_type, IntegralType):
-        fits = f"{found} = 'BIGINT' AND {_value(column)} IS NOT NULL"
-    else:
-        fits = f"{found} = '{'BOOLEAN' if isinstance(data_type, BooleanType) else 'STRING'}'"
-    return f"({field} IS NULL OR is_variant_null({field}) OR ({fits}))"
+    return f"try_cast({quoted(column.name)} AS {column.dataType.simpleString()})"

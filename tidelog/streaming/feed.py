@@ -10,9 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidelog.schemas import FEED_MESSAGES
+from tidelog.session import fork_session
 from tidelog.sources.folders import Folder, scratch
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _MIN_MESSAGES_PER_TASK = 2000
+_MAX_MESSAGES_PER_STATE_PARTITION = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -24,11 +32,14 @@ class Feed:
         options: The options of that source, such as `subscribe` or `path`.
         interval: How often to look for messages, such as `30 seconds`. Without one, a job works
             off what has arrived and then ends.
+        state_partitions: Over how many tasks a job spreads its state, which can't be changed after
+            its first start. The default is the session's number of shuffle partitions.
     """
 
     format: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     interval: str | None = None
+    state_partitions: int | None = None
 
     def messages(self, spark: SparkSession) -> DataFrame:
         """The stream from the oldest message on; stored progress takes precedence."""
@@ -37,6 +48,13 @@ class Feed:
             return from_kafka(reader.option("startingOffsets", "earliest").load(**self.options))
         return reader.schema(FEED_MESSAGES).load(**self.options)
 
+    def stateful_messages(self, spark: SparkSession) -> DataFrame:
+        """`messages` for a job whose state grows with the feed, and so belongs on disk."""
+        settings = dict(_STATE_ON_DISK)
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        return self.messages(fork_session(spark, settings))
+
     def start(self, writer: DataStreamWriter, progress: Folder) -> StreamingQuery:
         """Start a query that keeps its progress, and any state, in a folder."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -65,19 +83,24 @@ def replay(spark: SparkSession, path: str, batches: int = 3) -> Feed:
     A table of enough files is streamed where it lies. One of fewer is first cut into more.
     """
     messages = spark.read.schema(FEED_MESSAGES).parquet(path)
-    files = len(messages.inputFiles())
+    files, total = len(messages.inputFiles()), messages.count()
+    per_batch = max(1, total // batches)
+    tasks = min(spark.sparkContext.defaultParallelism, ceil(per_batch / _MIN_MESSAGES_PER_TASK))
     if files < batches:
-        per_batch = max(1, messages.count() // batches)
-        tasks = min(spark.sparkContext.defaultParallelism, per_batch // _MIN_MESSAGES_PER_TASK + 1)
         cut = scratch(spark, "feed") / "messages"
-        messages.write.option("maxRecordsPerFile", ceil(per_batch / tasks)).parquet(cut.path)
+        per_file = _share(total, batches * tasks)
+        messages.write.option("maxRecordsPerFile", per_file).parquet(cut.path)
         names = [name for name in cut.names() if name.endswith(".parquet")]
         cut.stamp_in_order(names)
         path, files = cut.path, len(names)
-    return Feed("parquet", {"path": path, "maxFilesPerTrigger": str(_share(files, batches))})
+    return Feed(
+        "parquet",
+        {"path": path, "maxFilesPerTrigger": str(_share(files, batches))},
+        state_partitions=max(tasks, ceil(total / _MAX_MESSAGES_PER_STATE_PARTITION)),
+    )
 
 
-def _share(files: int, batches: int) -> int:
-    """Files per batch: rounded up, to avoid a tiny last batch, unless that gives too few."""
-    share = max(1, ceil(files / batches))
-    return share if ceil(files / share) >= batches else max(1, files // batches)
+def _share(items: int, parts: int) -> int:
+    """Items per part: rounded up, to avoid a tiny last part, unless that gives too few parts."""
+    share = max(1, ceil(items / parts))
+    return share if ceil(items / share) >= parts else max(1, items // parts)

@@ -4,14 +4,13 @@ Each has a folder for its tables, state and progress, can be stopped and restart
 and gives the same result however the feed is cut into batches.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from tidelog.functions.times import window_start
 from tidelog.operators.totals import RunningTotals, replacement_entries
-from tidelog.session import fork_session
 from tidelog.sources.batches import KeyedTable
 from tidelog.sources.folders import Folder
 from tidelog.spec import TableSpec
@@ -19,14 +18,6 @@ from tidelog.streaming.envelope import DELETE, EVENT_ORDER, usable_changes
 from tidelog.streaming.feed import Feed
 from tidelog.streaming.landing import last_events
 
-# State that grows with the feed belongs on the executors' disks, not in their heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 class ChangeWindows:
     """`changes` and the `total` of one column per `op` and window of commit time.
@@ -48,7 +39,7 @@ class ChangeWindows:
         self._windows = KeyedTable(folder / "windows", schema, ["window_start", "op"])
 
     def follow(self, feed: Feed) -> StreamingQuery:
-        changes = usable_changes(feed.messages(_stateful(self.folder.spark)), self.image).select(
+        changes = usable_changes(feed.stateful_messages(self.folder.spark), self.image).select(
             F.unhex(F.sha2("payload", 256)).alias("digest"),
             window_start(F.col("ts_ms"), self.width_ms).alias("window_start"),
             "op",
@@ -82,7 +73,7 @@ class Silences:
     def follow(self, feed: Feed) -> StreamingQuery:
         arrival = F.unix_millis("received_at")
         activity = (
-            usable_changes(feed.messages(self.folder.spark), self.image)
+            usable_changes(feed.stateful_messages(self.folder.spark), self.image)
             .where(F.isnotnull(self.sender))
             .groupBy(self.sender, window_start(arrival, self.longer_than_ms).alias("slot"))
             .agg(F.min(arrival).alias("first_ms"), F.max(arrival).alias("last_ms"))
@@ -118,7 +109,7 @@ class LiveTotals:
                 StructField("entry", entry),
             ]
         )
-        self._booked = KeyedTable(folder / "booked", schema, spec.key)
+        self._last = KeyedTable(folder / "last_events", schema, spec.key, newest=EVENT_ORDER)
 
     def follow(self, feed: Feed) -> StreamingQuery:
         entry = F.when(F.col("op") != DELETE, F.struct(self._totals.group, self._totals.amount))
@@ -131,23 +122,17 @@ class LiveTotals:
 
     def _apply(self, events: DataFrame, batch_id: int) -> None:
         key, order = list(self.spec.key), F.struct(*EVENT_ORDER)
-        new = last_events(events, self.spec.key).persist()
-        try:
-            earlier = self._booked.revisions(before=batch_id).join(new, key, "left_semi")
-            old = self._booked.resolve(earlier).select(
-                *key, order.alias("old_order"), F.col("entry").alias("old_entry")
-            )
-            is_newer = F.isnull("old_order") | (order > F.col("old_order"))
-            moves = new.join(old, key, "left").where(is_newer)
-            self._booked.upsert(moves, batch_id)
-            entries = replacement_entries(moves, F.col("entry"), F.col("old_entry"))
-            self._totals.book(entries, batch_id)
-        finally:
-            new.unpersist()
-
-
-def _stateful(spark: SparkSession) -> SparkSession:
-    return fork_session(spark, _STATE_ON_DISK)
+        self._last.upsert(last_events(events, self.spec.key), batch_id)
+
+        # A small batch is broadcast, so the earlier events are scanned but not shuffled.
+        new = self._last.stored_by(batch_id)
+        earlier = self._last.revisions(before=batch_id).join(new, key, "left_semi")
+        old = self._last.resolve(earlier).select(
+            *key, order.alias("old_order"), F.col("entry").alias("old_entry")
+        )
+        is_newer = F.isnull("old_order") | (order > F.col("old_order"))
+        moves = new.join(old, key, "left").where(is_newer)
+        self._totals.book(replacement_entries(moves, F.col("entry"), F.col("old_entry")), batch_id)
 
 
 def _upsert_updates(
