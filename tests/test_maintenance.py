@@ -95,12 +95,12 @@ def test_a_bulk_load_accounts_for_every_row(spark, given):
 
     assert bulk_load(staged, loaded, given / "rejected", taken) == LoadResult(loaded=1, rejected=5)
     rejected = spark.read.parquet((given / "rejected").path)
-    assert rows_of(rejected.select("row_no", "reason", "raw.points")) == [
-        (0, "unreadable:points", "n/a"),
-        (2, "repeated_key", None),
+    assert rows_of(rejected.select("row_no", "reason", "id")) == [
+        (0, "unreadable:points", "1"),
+        (2, "repeated_key", "1"),
         (3, "null_id", None),
-        (4, "existing_key", None),
-        (5, "null_is_deleted", None),
+        (4, "existing_key", "taken"),
+        (5, "null_is_deleted", "2"),
     ]
     assert bulk_load(staged, loaded, given / "again", taken) == LoadResult(loaded=0, rejected=6)
 

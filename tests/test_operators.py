@@ -16,9 +16,9 @@ from tests.support import column, physical_plan
 from tidelog.operators import components, skew
 from tidelog.operators.conform import conform
 from tidelog.operators.delta import select_delta
-from tidelog.operators.ranking import number_all
+from tidelog.operators.ranking import number_all, top
 from tidelog.operators.versions import current_rows, rows_as_of
-from tidelog.plans import audits, history, reports
+from tidelog.plans import audits, history, reports, syncs
 from tidelog.plans import sql_parts as sql
 from tidelog.plans.models import customer_identity_groups
 from tidelog.schemas import VISITS, WALK_IN_PHONE
@@ -125,12 +125,35 @@ def test_slicing_crowded_keys_changes_no_result(
     data_dir = request.getfixturevalue(tables)
     monkeypatch.setattr(skew, "CROWDED_ROWS", 1)
     monkeypatch.setattr(skew, "CROWDED_FACTOR", 0)
-    monkeypatch.setattr("tidelog.operators.neighbours.SLICE_MS", 2**31)
+    monkeypatch.setattr("tidelog.operators.neighbours.SLICE_ROWS", 3)
     result = plan(spark, data_dir)
     assert "_slice" in physical_plan(result)
     assert_matches_sql(result, statement, data_dir)
 
 
+@pytest.mark.parametrize(
+    ("plan", "statement"),
+    [
+        pytest.param(reports.phone_lookup, reports.PHONE_LOOKUP_SQL, id="lookup"),
+        pytest.param(audits.polling_coverage, audits.POLLING_COVERAGE_SQL, id="coverage"),
+        pytest.param(syncs.refresh_phone_totals, syncs.REFRESH_PHONE_TOTALS_SQL, id="totals"),
+        pytest.param(syncs.exactly_once_merge_sync, syncs.EXACTLY_ONCE_MERGE_SYNC_SQL, id="merge"),
+    ],
+)
+def test_keys_too_many_to_broadcast_change_no_result(
+    spark, awkward_dir, monkeypatch, plan, statement
+):
+    monkeypatch.setattr("tidelog.operators.joins.BROADCAST_BYTES", 0)
+    result = plan(fork_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), awkward_dir)
+    assert "Broadcast" not in physical_plan(result)
+    assert_matches_sql(result, statement, awkward_dir)
+
+
+def test_a_ranking_of_fewer_rows_than_its_limit(spark):
+    session = fork_session(spark, {"spark.sql.adaptive.enabled": "false"})
+    assert rows_of(top(session.range(3), [F.desc("id")], 10)) == [(1, 2), (2, 1), (3, 0)]
+
+
 def test_rows_are_numbered_across_partitions(spark):
     session = fork_session(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     numbered = number_all(session.range(1000), [F.desc("id")])

@@ -21,9 +21,10 @@ def identity_groups(visits: DataFrame, members: DataFrame) -> DataFrame:
     ties = materialize(
         sightings.groupBy("customer_id", "phone").agg(F.sum("points").alias("points")), "ties"
     )
-    # A phone's users are each linked to the lowest of them, rather than to one another.
-    hubs = ties.where(F.isnotnull("phone")).groupBy("phone").agg(
-        F.min("customer_id").alias("hub"), F.count("*").alias("users")
+    # A phone's users are each linked to the lowest of them, its hub, rather than to one another.
+    phones = ties.where(F.isnotnull("phone")).groupBy("phone")
+    hubs = materialize(
+        phones.agg(F.min("customer_id").alias("hub"), F.count("*").alias("users")), "hubs"
     )
     links = ties.join(hubs.where("users > 1"), "phone").selectExpr("customer_id AS a", "hub AS b")
     components = connected_components(links).toDF("customer_id", "component")
@@ -33,24 +34,22 @@ def identity_groups(visits: DataFrame, members: DataFrame) -> DataFrame:
         ties.select("customer_id", "points")
         .unionByName(hubs.selectExpr("hub AS customer_id", "phone"), allowMissingColumns=True)
         .groupBy("customer_id")
-        .agg(
-            F.count("phone").alias("phones"),
-            F.coalesce(F.sum("points"), F.lit(0.0)).alias("points"),
-        )
+        .agg(F.count("phone").alias("phones"), F.expr("coalesce(sum(points), 0) AS points"))
     )
-    labelled = materialize(customers.join(components, "customer_id", "left"), "customers")
-    linked = labelled.where(F.isnotnull("component"))
-    groups = linked.groupBy("component").agg(
-        F.min("customer_id").alias("group_id"),
-        F.count("*").alias("group_customers"),
-        F.sum("phones").alias("group_phones"),
-        F.sum("points").alias("group_points"),
-    )
-    alone = labelled.where(F.isnull("component")).selectExpr(
+    customers = materialize(customers.join(components, "customer_id", "left"), "customers")
+    alone = customers.where(F.isnull("component")).selectExpr(
         "customer_id",
         "customer_id AS group_id",
         "1L AS group_customers",
         "phones AS group_phones",
         "points AS group_points",
     )
-    return linked.join(groups, "component").select(*alone.columns).unionByName(alone)
+    linked = customers.where(F.isnotnull("component"))
+    groups = linked.groupBy("component").agg(
+        F.min("customer_id").alias("group_id"),
+        F.count("*").alias("group_customers"),
+        F.sum("phones").alias("group_phones"),
+        F.sum("points").alias("group_points"),
+    )
+    grouped = linked.join(materialize(groups, "groups"), "component")
+    return grouped.select(*alone.columns).unionByName(alone)

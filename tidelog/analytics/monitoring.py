@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.functions.times import utc_date
-from tidelog.operators.delta import change_time, fill_version
+from tidelog.operators.delta import change_time, fill_version, marks
+from tidelog.operators.joins import narrowed_to
 from tidelog.operators.neighbours import with_neighbours
 from tidelog.operators.ranking import POSITION, number_all
 from tidelog.operators.sketches import PERCENTILE_ACCURACY
 from tidelog.sources.folders import materialize
 from tidelog.spec import BATCH_ID, TableSpec
-from tidelog.streaming.envelope import DELETE, INSERT, UPDATE, usable_changes
+from tidelog.streaming.envelope import DELETE, EVENT_ORDER, INSERT, UPDATE, usable_changes
 
 
 def daily_runs(runs: DataFrame, log: DataFrame) -> DataFrame:
@@ -129,12 +130,11 @@ def feed_gaps(messages: DataFrame, spec: TableSpec) -> DataFrame:
     events = with_neighbours(
         materialize(digested.select(*facts, "feed_offset"), "events"),
         spec.key,
-        F.col("ts_ms"),
+        EVENT_ORDER,
         carry=["feed_offset", "op", spec.version],
         deduplicate=lambda rows: rows.groupBy(*facts).agg(
             F.min("feed_offset").alias("feed_offset")
         ),
-        then_by=["feed_offset"],
     )
     op, previous = F.col("op"), F.col("previous")
     skips_version = ~F.col(before).eqNullSafe(previous[spec.version])
@@ -159,23 +159,24 @@ def captured_changes(messages: DataFrame, log: DataFrame, spec: TableSpec) -> Da
     changes = materialize(
         writes.groupBy(*key, version).agg(F.min("ts_ms").alias("ts_ms")), "changes"
     )
-    # The log is far longer than the feed, so it is cut down to the feed's keys first.
-    stored = log.select(*key, version).join(changes, key, "left_semi").distinct()
-    newest = stored.groupBy(*key).agg(F.max(version).alias("newest"))
+    stored = narrowed_to(log.select(*key, version), changes, key)
+    # Each version of either side once: the feed's have a commit time, the log's are stored.
+    versions = materialize(
+        changes.unionByName(stored, allowMissingColumns=True)
+        .groupBy(*key, version)
+        .agg(F.min("ts_ms").alias("ts_ms"), F.bool_or(F.isnull("ts_ms")).alias("is_stored")),
+        "versions",
+    )
+    newest = materialize(marks(versions.where("is_stored"), spec, *key), "newest")
     fate = (
         F.when(F.col("is_stored"), "captured")
-        .when(F.col("newest") > F.col(version), "passed_over")
+        .when(F.col("mark") > spec.millis(version), "passed_over")
         .otherwise("absent")
     )
+    fates = (F.count_if(fate == name).alias(name) for name in ("captured", "passed_over", "absent"))
     return (
-        changes.join(stored.withColumn("is_stored", F.lit(True)), [*key, version], "left")
+        versions.where(F.isnotnull("ts_ms"))
         .join(newest, key, "left")
         .groupBy(utc_date(F.col("ts_ms")).alias("commit_day"))
-        .agg(
-            F.count("*").alias("changes"),
-            *(
-                F.count_if(fate == name).alias(name)
-                for name in ("captured", "passed_over", "absent")
-            ),
-        )
+        .agg(F.count("*").alias("changes"), *fates)
     )

@@ -55,9 +55,7 @@ def repeated_scans(visits: DataFrame, within_ms: int) -> DataFrame:
     scans = visits.select("id", *purchase, "points", "created_at").dropna(
         subset=["receipt", "created_at"]
     )
-    linked = with_neighbours(
-        scans, purchase, F.col("created_at"), carry=["id", "created_at"], then_by=["id"]
-    )
+    linked = with_neighbours(scans, purchase, ["created_at", "id"], carry=["id", "created_at"])
     gap = F.col("created_at") - F.col("previous.created_at")
     return linked.where(gap <= within_ms).select(
         "id", F.col("previous.id").alias("earlier_id"), *purchase, "points", gap.alias("gap_ms")

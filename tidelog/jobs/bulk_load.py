@@ -28,23 +28,23 @@ def bulk_load(
         staged: Text columns, matched by name, and a unique `row_no`. Of several sound rows with
             one key, the lowest `row_no` is loaded.
         table: Receives the accepted rows. Keys that it holds already are rejected.
-        rejects: Receives `row_no`, the `reason` and the `raw` row of all others, as Parquet.
+        rejects: Receives `row_no`, `reason` and key of all others, as Parquet.
         taken: Further keys to reject, such as those of the live table.
     """
     spec, key = table.spec, list(table.spec.key)
-    typed = read_text_columns(staged.withColumn("raw", F.struct("*")), spec)
+    typed = read_text_columns(staged, spec)
     flaw = F.coalesce(
         F.when(F.col("unreadable") != "", F.concat(F.lit("unreadable:"), "unreadable")),
         *(F.when(broken, rule) for rule, broken in null_rules(typed, spec).items()),
     )
-    checked = typed.withColumn("_flaw", flaw)
+    # Reading the numbers is the costly part, so it is done once for the three passes below.
+    checked = typed.select("row_no", *spec.columns, flaw.alias("_flaw"))
+    checked = materialize(checked, "checked")
 
     existing = table.read().select(*key)
     if taken is not None:
         existing = existing.union(taken.select(*key))
-    # Few keys are contested, so joining them back usually spares the wide rows a shuffle.
-    sound = checked.where(F.isnull("_flaw"))
-    contested = materialize(contested_keys(sound, existing, spec), "contested")
+    contested = contested_keys(checked.where(F.isnull("_flaw")), existing, spec)
     reason = F.coalesce(
         "_flaw",
         F.when(F.col("_is_existing"), "existing_key"),
@@ -53,7 +53,7 @@ def bulk_load(
     judged = checked.join(contested, key, "left").withColumn("reason", reason)
 
     counted = Observation()
-    rejected = judged.where(F.isnotnull("reason")).select("row_no", "reason", "raw")
+    rejected = judged.where(F.isnotnull("reason")).select("row_no", "reason", *key)
     rejected.observe(counted, F.count("*").alias("rows")).write.mode("append").parquet(rejects.path)
     result = LoadResult(table.append(judged.where(F.isnull("reason"))).rows, counted.get["rows"])
     logger.info("%s: loaded %d rows and rejected %d", spec.name, result.loaded, result.rejected)

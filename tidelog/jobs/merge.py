@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidelog.jobs.sync import Source, read_delta
 from tidelog.operators.delta import marks
+from tidelog.operators.joins import narrowed_to
 from tidelog.operators.reconcile import compare_fingerprints, fingerprints
 from tidelog.sources.folders import materialize
 from tidelog.sources.monthly import MonthlyTable
@@ -24,13 +25,13 @@ def merge_sync(source: Source, table: MonthlyTable, ledger: Ledger) -> list[int]
     """
     spec = table.spec
     delta = materialize(read_delta(source, spec, ledger.mark(spec.name)), "delta")
-    months = upsert(delta, table)
+    months = _upsert(delta, table)
     ledger.advance(spec.name, marks(delta, spec).first().mark)
     logger.info("%s: merged changes into %d months", spec.name, len(months))
     return months
 
 
-def upsert(delta: DataFrame, table: MonthlyTable) -> list[int]:
+def _upsert(delta: DataFrame, table: MonthlyTable) -> list[int]:
     """Insert new keys and replace stored rows whose version isn't higher, in whatever month.
 
     Returns the months that were rewritten. One whose rows would stay the same is not among them.
@@ -38,7 +39,7 @@ def upsert(delta: DataFrame, table: MonthlyTable) -> list[int]:
     spec, key = table.spec, list(table.spec.key)
     pairs = compare_fingerprints(
         fingerprints(delta, spec, spec.month().alias("_new_month")),
-        fingerprints(table.read(), spec, MONTH).join(delta, key, "left_semi"),
+        fingerprints(narrowed_to(table.read(), delta, key), spec, MONTH),
         spec,
         "left",
     )
@@ -48,5 +49,6 @@ def upsert(delta: DataFrame, table: MonthlyTable) -> list[int]:
     months = sorted(month for (month,) in touched.collect())
 
     kept = table.read_months(months).drop(MONTH).join(winners, key, "left_anti")
-    table.replace_months(months, kept.unionByName(delta.join(winners, key, "left_semi")))
+    arriving = delta.join(winners, key, "left_semi")
+    table.replace_months(months, kept.unionByName(arriving), gather=False)
     return months

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tidelog.operators.joins import narrowed_to
 from tidelog.operators.totals import RunningTotals, replacement_entries
 from tidelog.operators.versions import current_rows
 from tidelog.sources.folders import materialize
@@ -24,7 +25,7 @@ def refresh_totals(log: VersionLog, totals: RunningTotals) -> int:
         totals.book(current_rows(stored, spec).select("entry.*", F.lit(1).alias("sign")), last)
     elif booked < last:
         new = materialize(current_rows(stored.where(F.col(BATCH_ID) > booked), spec), "appended")
-        earlier = stored.where(F.col(BATCH_ID) <= booked).join(new, key, "left_semi")
+        earlier = narrowed_to(stored.where(F.col(BATCH_ID) <= booked), new, key)
         old = current_rows(earlier, spec).toDF(*key, "old_version", "old_entry")
         replaces = F.isnull("old_version") | (F.col(spec.version) >= F.col("old_version"))
         moves = new.join(old, key, "left").where(replaces)

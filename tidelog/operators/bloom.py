@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.functions.rows import quoted
+from tidelog.operators.joins import BROADCAST_BYTES
 from tidelog.sources.folders import Folder
 from tidelog.sources.state import Journal
 
@@ -52,7 +53,7 @@ class KeyFilter:
         return self.folder.size_bytes()
 
     def summarize_absent(
-        self, rows: DataFrame, *figures: Column, broadcast_bytes: int = 32 * 2**20
+        self, rows: DataFrame, *figures: Column, broadcast_bytes: int = BROADCAST_BYTES
     ) -> DataFrame:
         """Aggregate, per key, those rows whose key is certainly not in the filter.
 

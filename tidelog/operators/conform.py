@@ -6,6 +6,7 @@ from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from tidelog.functions.numbers import read_number
 from tidelog.functions.rows import label_list, labels, quoted
+from tidelog.sources.folders import materialize
 from tidelog.spec import TableSpec
 
 
@@ -67,7 +68,8 @@ def null_rules(rows: DataFrame, spec: TableSpec) -> dict[str, Column]:
 def contested_keys(staged: DataFrame, existing: DataFrame, spec: TableSpec) -> DataFrame:
     """The keys that are staged more than once or exist already.
 
-    Gives each one's `_is_repeated`, `_is_existing` and `_first_row`, the lowest `row_no`.
+    Gives each one's `_is_repeated`, `_is_existing` and `_first_row`, the lowest `row_no`. They are
+    usually few, so that joining them back spares the staged rows a shuffle.
     """
     key = list(spec.key)
     claims = staged.select(*key, "row_no").dropna(subset=key)
@@ -77,7 +79,8 @@ def contested_keys(staged: DataFrame, existing: DataFrame, spec: TableSpec) -> D
         F.bool_or(F.isnull("row_no")).alias("_is_existing"),
         F.min("row_no").alias("_first_row"),
     )
-    return per_key.where("_first_row IS NOT NULL AND (_is_repeated OR _is_existing)")
+    contested = per_key.where("_first_row IS NOT NULL AND (_is_repeated OR _is_existing)")
+    return materialize(contested, "contested")
 
 
 def violations(staged: DataFrame, existing: DataFrame, spec: TableSpec) -> DataFrame:

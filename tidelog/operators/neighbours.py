@@ -2,87 +2,73 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidelog.functions.times import floor_div
+from tidelog.operators.ranking import POSITION, number_all
 from tidelog.operators.skew import crowded_keys
+from tidelog.sources.folders import materialize
 
-# About the square root of a year. If a key's times are distinct, neither one slice nor a year's
-# worth of slice ends can exceed some 260,000 rows.
-SLICE_MS = 2**18
+SLICE_ROWS = 1000
 
 
 def with_neighbours(
     rows: DataFrame,
     key: Sequence[str],
-    time_ms: Column,
+    order: Sequence[str],
     carry: Sequence[str],
     deduplicate: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    then_by: Sequence[str] = (),
     numbered: bool = False,
 ) -> DataFrame:
-    """Order each key's rows by time and add the structs `previous` and `next`.
+    """Put each key's rows in order and add the structs `previous` and `next`.
 
-    Ordinary keys take one shuffle. Crowded keys are cut into time slices instead, so that no task
-    gets one of them whole.
+    Ordinary keys take one shuffle. Crowded keys are cut into slices instead, so that no task gets
+    one of them whole.
 
     Args:
         rows: The histories of all keys.
-        key: The columns that tell the histories apart.
-        time_ms: The time to order by, never null.
+        key: The columns that tell the histories apart, never null.
+        order: The columns that order a history, without ties.
         carry: The columns that the structs show of a neighbour. At the ends of a history the
             struct itself is null.
         deduplicate: Drops repeated rows by grouping on the key and further columns. It is applied
             here so that it can share the shuffle.
-        then_by: Columns that order rows of equal time.
         numbered: Also add `sequence_no`, which counts a key's rows from 1.
     """
-    order, values = [time_ms, *then_by], F.struct(*carry)
     crowded = crowded_keys(rows, key)
     ordinary = rows if crowded is None else rows.where(~crowded)
-    linked = _link(deduplicate(ordinary.repartition(*key)), key, order, values)
+    linked = _link(deduplicate(ordinary.repartition(*key)), key, order, carry)
     if crowded is not None:
-        slices = deduplicate(rows.where(crowded)).withColumn("_slice", floor_div(time_ms, SLICE_MS))
-        slices = _link_ends(_link(slices, [*key, "_slice"], order, values), key, order, values)
+        in_order = number_all(deduplicate(rows.where(crowded)), list(map(F.asc, [*key, *order])))
+        sliced = _link_in_slices(in_order, key, carry)
         if numbered:
-            slices = _number_through(slices, key)
-        linked = linked.unionByName(slices.select(*linked.columns))
+            starts = materialize(
+                in_order.groupBy(*key).agg(F.min(POSITION).alias("_start")), "keys"
+            )
+            sequence_no = F.col(POSITION) - F.col("_start") + 1
+            sliced = sliced.join(starts, list(key)).withColumn("sequence_no", sequence_no)
+        linked = linked.unionByName(sliced.select(*linked.columns))
     return linked if numbered else linked.drop("sequence_no")
 
 
-def _link(rows: DataFrame, group: Sequence[str], order: Sequence, values: Column) -> DataFrame:
+def _link(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], carry: Sequence[str]
+) -> DataFrame:
     history = Window.partitionBy(*group).orderBy(*order)
     return rows.withColumns(
         {
-            "previous": F.lag(values).over(history),
-            "next": F.lead(values).over(history),
+            "previous": F.lag(F.struct(*carry)).over(history),
+            "next": F.lead(F.struct(*carry)).over(history),
             "sequence_no": F.row_number().over(history).cast("long"),
         }
     )
 
 
-def _link_ends(slices: DataFrame, key: Sequence[str], order: Sequence, values: Column) -> DataFrame:
-    """Bring the first and last row of all a key's slices together; inner rows stay apart."""
-    is_inner = F.col("previous").isNotNull() & F.col("next").isNotNull()
-    marked = slices.withColumn("_inner_slice", F.when(is_inner, F.col("_slice")))
-    ends = Window.partitionBy(*key, "_inner_slice").orderBy(*order)
-    slice_size = F.when(F.col("next").isNull(), F.col("sequence_no"))
-    return _spread(marked, *key, "_inner_slice").withColumns(
-        {
-            "previous": F.coalesce("previous", F.lag(values).over(ends)),
-            "next": F.coalesce("next", F.lead(values).over(ends)),
-            "_earlier": F.sum(slice_size).over(ends.rowsBetween(Window.unboundedPreceding, -1)),
-        }
-    )
-
-
-def _number_through(slices: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Shift each slice's numbers by the rows before it, which only its ends know so far."""
-    earlier = F.coalesce(F.max("_earlier").over(Window.partitionBy(*key, "_slice")), F.lit(0))
-    return _spread(slices, *key, "_slice").withColumn("sequence_no", F.col("sequence_no") + earlier)
-
-
-def _spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Partition by columns in a way that adaptive execution won't merge back into one task."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+def _link_in_slices(in_order: DataFrame, key: Sequence[str], carry: Sequence[str]) -> DataFrame:
+    """The row at either end of a slice also visits the adjacent one, to be a neighbour there."""
+    before, own, after = (F.expr(f"({POSITION} + {step}) div {SLICE_ROWS}") for step in (-1, 0, 1))
+    visiting = in_order.withColumn("_slice", F.explode(F.sequence(before, after)))
+    # With a stated number of partitions, adaptive execution won't merge the slices again.
+    partitions = int(in_order.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    linked = _link(visiting.repartition(partitions, "_slice"), ["_slice", *key], [POSITION], carry)
+    return linked.where(F.col("_slice") == own)

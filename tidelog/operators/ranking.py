@@ -34,9 +34,8 @@ def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Colum
 
 def top(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
     """The first `limit` rows, led by their `position` from 1."""
-    # The limit leaves a single sorted partition, whose row ids count from 0.
-    position = (F.monotonically_increasing_id() + 1).cast("int")
-    return rows.orderBy(*order).limit(limit).select(position.alias(POSITION), "*")
+    leaders = rows.orderBy(*order).limit(limit).coalesce(1).sortWithinPartitions(*order)
+    return leaders.select((F.monotonically_increasing_id() + 1).cast("int").alias(POSITION), "*")
 
 
 def number_all(rows: DataFrame, order: Sequence[Column]) -> DataFrame:

@@ -12,7 +12,7 @@ from tidelog.session import local_table
 _SKETCH_BITS = 14
 
 # A percentile is off by at most the number of values divided by this.
-PERCENTILE_ACCURACY = 10_000
+PERCENTILE_ACCURACY = 4000
 
 
 def distinct_sketches(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:

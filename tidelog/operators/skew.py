@@ -14,7 +14,7 @@ from tidelog.functions.rows import quoted
 BUCKETS = 4096
 
 # A key is crowded if its bucket holds this many rows, and this many times the average.
-CROWDED_ROWS = 100_000
+CROWDED_ROWS = 5000
 CROWDED_FACTOR = 4
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.functions.rows import quoted
+from tidelog.operators.joins import narrowed_to
 from tidelog.operators.neighbours import with_neighbours
 from tidelog.operators.ranking import first_per_group
 from tidelog.sources.folders import materialize
@@ -68,7 +69,7 @@ def look_up(log: DataFrame, spec: TableSpec, equal_to: Mapping[str, object]) ->
         matches &= F.col(name) == value
     if not set(spec.key) <= set(equal_to):
         candidates = materialize(log.where(matches).select(*spec.key).distinct(), "candidates")
-        log = log.join(candidates, list(spec.key), "left_semi")
+        log = narrowed_to(log, candidates, spec.key)
     return current_rows(log, spec).where(matches)
 
 
@@ -84,7 +85,7 @@ def version_history(
     return with_neighbours(
         log.select(*spec.key, spec.version, BATCH_ID, *columns),
         spec.key,
-        spec.millis(spec.version),
+        order=[spec.version],
         carry=[spec.version, *columns],
         deduplicate=lambda rows: distinct_versions(rows, spec),
         numbered=numbered,

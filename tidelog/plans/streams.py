@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tidelog.functions.times import HOUR_MS, MINUTE_MS
 from tidelog.jobs.sync import sync
 from tidelog.operators.delta import marks
+from tidelog.operators.joins import narrowed_to
 from tidelog.operators.versions import current_rows
 from tidelog.plans import sql_parts as sql
 from tidelog.plans.targets import copied_target
@@ -71,15 +72,12 @@ def stream_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = replayed_feed(spark, data_dir)
     follow_deletes(feed, IMAGE, VISITS.key, delete_log, work / "progress").awaitTermination()
 
-    deletes = (
-        spark.read.schema(VISIT_DELETES)
-        .parquet(delete_log.path)
-        .groupBy("id")
-        .agg(
-            F.max("deleted_at").alias("deleted_at"), F.count_distinct("deleted_at").alias("deletes")
-        )
+    logged = spark.read.schema(VISIT_DELETES).parquet(delete_log.path)
+    deletes = logged.groupBy("id").agg(
+        F.max("deleted_at").alias("deleted_at"), F.count_distinct("deleted_at").alias("deletes")
     )
-    newest = marks(read_table(spark, data_dir, "visit_log"), VISITS, "id")
+    versions = narrowed_to(read_table(spark, data_dir, "visit_log"), logged, VISITS.key)
+    newest = marks(versions, VISITS, "id")
     hides_row = F.coalesce(F.col("mark") <= F.col("deleted_at"), F.lit(False))
     return deletes.join(newest, "id", "left").select(*deletes.columns, hides_row.alias("hides_row"))
 

@@ -8,6 +8,7 @@ import time
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -137,14 +138,21 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to shared scratch space and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, freezes the rows against
-    later changes of their source, and tells Spark their true size, so that a join broadcasts
-    them exactly if they are small.
+    later changes of their source, and tells Spark their true size. A join then broadcasts them if
+    they are small, and can otherwise split its skewed partitions, which it can't do next to an
+    aggregate on the same key.
     """
     path = (scratch(rows.sparkSession, label) / "rows").path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stored_bytes(table: DataFrame) -> int:
+    """The size of the folders that a table is read from."""
+    folders = {unquote(file).rpartition("/")[0] for file in table.inputFiles()}
+    return sum(Folder(table.sparkSession, folder).size_bytes() for folder in folders)
+
+
 def _shared_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()

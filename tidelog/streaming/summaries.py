@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from tidelog.functions.times import window_start
+from tidelog.operators.joins import narrowed_to
 from tidelog.operators.totals import RunningTotals, replacement_entries
 from tidelog.sources.batches import KeyedTable
 from tidelog.sources.folders import Folder
@@ -124,9 +125,8 @@ class LiveTotals:
         key, order = list(self.spec.key), F.struct(*EVENT_ORDER)
         self._last.upsert(last_events(events, self.spec.key), batch_id)
 
-        # A small batch is broadcast, so the earlier events are scanned but not shuffled.
         new = self._last.stored_by(batch_id)
-        earlier = self._last.revisions(before=batch_id).join(new, key, "left_semi")
+        earlier = narrowed_to(self._last.revisions(before=batch_id), new, key)
         old = self._last.resolve(earlier).select(
             *key, order.alias("old_order"), F.col("entry").alias("old_entry")
         )
