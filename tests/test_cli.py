@@ -1,4 +1,5 @@
 import json
+import shlex
 
 import pytest
 
@@ -15,7 +16,7 @@ def run(spark, tmp_path, capsys):
     write_table(tmp_path / "source", "visits", ROWS)
 
     def run_command(line: str) -> dict:
-        assert main(line.replace("~", str(tmp_path)).split()) == 0
+        assert main(shlex.split(line.replace("~", str(tmp_path)))) == 0
         return json.loads(capsys.readouterr().out.splitlines()[-1])
 
     return run_command
@@ -23,7 +24,7 @@ def run(spark, tmp_path, capsys):
 
 def test_the_life_of_a_replica(run, tmp_path):
     both = "--source ~/source --target ~/target"
-    assert run(f"sync {both} --where store_id='s'")["rows_written"] == 1
+    assert run(f"sync {both} --where 'points = 1'")["rows_written"] == 1
     assert run(f"sync {both}")["mark"] == 5
     assert run("verify --target ~/target --reports ~/reports")["repeated_ids"] == 1
     assert run("compact --target ~/target") == {"rewritten_months": [202501]}
@@ -37,6 +38,14 @@ def test_the_life_of_a_replica(run, tmp_path):
     assert run(f"reconcile {both}") == {"differing_months": []}
 
 
+def test_sql_sees_the_current_state_and_the_versions(spark, run, tmp_path):
+    for _ in range(2):
+        run("sync --source ~/source --target ~/target")
+    query = "SELECT count(*) AS ids, (SELECT count(*) FROM visits_versions) AS stored FROM visits"
+    run(f"sql --target ~/target --output ~/result '{query}'")
+    assert spark.read.parquet(f"{tmp_path}/result").collect() == [(2, 3)]
+
+
 def test_reloads(run):
     both = "--source ~/source --target ~/target"
     assert run(f"backfill {both} --progress ~/months --max-months 1")["pending_months"] == [202502]

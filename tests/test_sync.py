@@ -58,9 +58,9 @@ def changed(spark):
 
 
 def die_after_newest_row(monkeypatch):
-    def append_part(log, rows, *options):
+    def append_part(log, rows, *arguments, **options):
         monkeypatch.undo()
-        log.append(rows.orderBy(F.desc("updated_at")).limit(1), *options)
+        log.append(rows.orderBy(F.desc("updated_at")).limit(1), *arguments, **options)
         raise Interrupted
 
     monkeypatch.setattr(VersionLog, "append", append_part)

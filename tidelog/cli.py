@@ -152,6 +152,17 @@ def _verify(spark: SparkSession, settings: Namespace) -> dict:
     return asdict(verify(log, Folder(spark, settings.reports)))
 
 
+def _sql(spark: SparkSession, settings: Namespace) -> dict:
+    """Query a target: its table's name is the current state, NAME_versions all stored rows."""
+    VersionLog(Folder(spark, settings.target)).create_views()
+    result = spark.sql(settings.query)
+    if settings.output:
+        result.write.parquet(settings.output)
+    else:
+        result.show(truncate=False)
+    return {"columns": result.columns, "output": settings.output}
+
+
 def _follow(spark: SparkSession, settings: Namespace) -> dict:
     """Keep a mirror of the visits from their change feed."""
     options = dict(option.split("=", 1) for option in settings.option)
@@ -253,6 +264,9 @@ def _parser() -> ArgumentParser:
     command("reconcile", _reconcile, "source", "target")
     options = command("verify", _verify, "target", "reports")
     options.add_argument("--table", default="visits", help="its name in a target database")
+    options = command("sql", _sql, "target")
+    options.add_argument("query")
+    options.add_argument("--output", help="a new folder for the whole result; else it is previewed")
     options = command("follow", _follow, "target", "progress")
     options.add_argument("--format", default="kafka", help="kafka or a file format")
     options.add_argument("--option", action="append", default=[], metavar="NAME=VALUE")

@@ -100,7 +100,8 @@ def repair(source: DataFrame, log: VersionLog) -> DataFrame:
     months = _distinct_months(drift)
     fresh = as_stored(source.where(created_in(spec, months)), spec).join(drift, key, "left_semi")
     kept = log.read_months(months).drop(MONTH).join(drift, key, "left_anti")
-    log.replace_months(months, kept.unionByName(as_batch(fresh, log.position().next_batch)))
+    repaired = kept.unionByName(as_batch(fresh, log.position().next_batch))
+    log.replace_months(months, repaired, gather=False)
     logger.info("%s: repaired keys %s", spec.name, dict(drift.groupBy("repair").count().collect()))
     return drift.drop("months")
 

@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass
-from itertools import count, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -111,29 +110,28 @@ def catch_up(
     Stretches without changes are skipped. Call it again with the same `progress` to go on after
     a failure or after `max_steps`.
     """
+    if span_ms <= 0:
+        raise ValueError("a step must cover some time")
     spec, start = target.spec, starting_position(target)
     record = progress.last() or {"steps": 0, "position": start.mark}
-    position = record["position"]
+    position = Position(record["position"], start.next_batch)
     # The source is read once; the steps are then cut from this much smaller copy.
-    backlog = materialize(source.where(changed_between(spec, position)), "backlog")
+    backlog = materialize(source.where(changed_between(spec, position.mark)), "backlog")
     changed = change_time(spec)
     from_ms = backlog.agg(F.min(changed)).first()[0]
 
-    steps = []
-    for batch_id in islice(count(start.next_batch), max_steps):
-        if from_ms is None:
-            break
-        until_ms = from_ms + span_ms
+    steps: list[CatchUpStep] = []
+    while from_ms is not None and len(steps) != max_steps:
+        number, until_ms = record["steps"] + len(steps) + 1, from_ms + span_ms
         last_ms, next_ms = backlog.agg(
             F.max(F.when(changed < until_ms, changed)), F.min(F.when(changed >= until_ms, changed))
         ).first()
-        hold = target.holds.hold(position)
-        written = target.append_batch(select_delta(backlog, spec, from_ms, until_ms), batch_id)
-        hold.remove()
-        number = record["steps"] + len(steps) + 1
+        hold = target.holds.hold(position.mark)
+        written = target.append_batch(select_delta(backlog, spec, from_ms, until_ms), position)
         progress.append(steps=number, position=until_ms)
-        steps.append(CatchUpStep(number, from_ms, last_ms, written.rows, batch_id))
-        position, from_ms = until_ms, next_ms
+        hold.remove()
+        steps.append(CatchUpStep(number, from_ms, last_ms, written.rows, position.next_batch))
+        position, from_ms = Position(until_ms, position.next_batch + 1), next_ms
     return steps
 
 

@@ -88,7 +88,7 @@ def append_delta(
     written = Written()
     if not delta.isEmpty():
         with target.holds.appending_from(position.mark):
-            written = target.append_batch(delta, position.next_batch, chunk_rows)
+            written = target.append_batch(delta, position, chunk_rows)
     logger.info("%s: wrote %d rows from mark %d", target.spec.name, written.rows, position.mark)
     reached = max(position.mark, written.newest_version) if written.rows else position.mark
     return SyncResult(position.mark, written.rows, reached, position.next_batch)

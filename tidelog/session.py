@@ -1,5 +1,6 @@
 """Small helpers around the caller's Spark session."""
 
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -23,6 +24,10 @@ def local_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def fork_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session with the caller's settings and some more; the caller's own stays as it is."""
     fork = spark.newSession()

@@ -281,9 +281,9 @@ class DatabaseLog:
         self.spec = self.spec.widened(StructField(new.name, new.dataType) for new in columns)
 
     def append_batch(
-        self, rows: DataFrame, batch_id: int, chunk_rows: int | None = None
+        self, rows: DataFrame, start: Position, chunk_rows: int | None = None
     ) -> Written:
-        """Insert the declared columns; the table has none for `batch_id`."""
+        """Insert the declared columns; the table has none for the batch."""
         # Spark doesn't observe JDBC writes. Cached, the rows are still read from the source once.
         rows = rows.persist()
         try:

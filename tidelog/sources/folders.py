@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import time
 import uuid
@@ -12,6 +11,8 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidelog.session import runs_in_one_process
+
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
 
@@ -158,7 +159,7 @@ def _shared_dir(spark: SparkSession) -> str:
     shared = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()
     if shared:
         return shared
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not runs_in_one_process(spark):
         raise RuntimeError(f"set {SHARED_DIR_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tidelog_"))
     return context.getCheckpointDir()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tidelog.functions.rows import quoted
 from tidelog.operators.versions import current_rows
 from tidelog.session import fork_session
 from tidelog.sources.monthly import MonthlyTable, Written
@@ -45,7 +46,7 @@ class Target(Protocol):
     def add_columns(self, columns: Sequence[StructField]) -> None: ...
 
     def append_batch(
-        self, rows: DataFrame, batch_id: int, chunk_rows: int | None = None
+        self, rows: DataFrame, start: Position, chunk_rows: int | None = None
     ) -> Written: ...
 
 
@@ -71,9 +72,10 @@ class VersionLog(MonthlyTable):
         return Position(mark or 0, (last_batch or 0) + 1)
 
     def append_batch(
-        self, rows: DataFrame, batch_id: int, chunk_rows: int | None = None
+        self, rows: DataFrame, start: Position, chunk_rows: int | None = None
     ) -> Written:
-        return self.append(as_batch(rows, batch_id), chunk_rows)
+        """Store the changes since a position as its next batch; from mark 0, a bulk copy."""
+        return self.append(as_batch(rows, start.next_batch), chunk_rows, gather=start.mark != 0)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch. Parquet statistics let Spark skip the files of all others."""
@@ -83,6 +85,11 @@ class VersionLog(MonthlyTable):
         """The newest stored row of every key."""
         return current_rows(self.read(), self.spec)
 
+    def create_views(self) -> None:
+        """Let SQL see the current state as `<name>` and every stored row as `<name>_versions`."""
+        self.current().createOrReplaceTempView(quoted(self.spec.name))
+        self.read().createOrReplaceTempView(quoted(f"{self.spec.name}_versions"))
+
 
 def as_batch(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
