@@ -16,10 +16,12 @@ from tidelog.jobs.sync import sync
 from tidelog.plans import sql_parts as sql
 from tidelog.plans.databases import catalog_driven_sync, database_parallel_extract
 from tidelog.schemas import VISITS
-from tidelog.sources.database import Database, DatabaseLog, DatabaseSource
+from tidelog.sources.database import Database
+from tidelog.sources.database_ranges import balanced_ranges
+from tidelog.sources.database_tables import DatabaseLog, DatabaseSource
+from tidelog.sources.database_types import spark_type
 from tidelog.sources.dataset import discover_table
 from tidelog.sources.embedded import embedded_database
-from tidelog.sources.jdbc_types import spark_type
 from tidelog.sources.version_log import VersionLog
 
 
@@ -88,7 +90,7 @@ def test_connection_options_come_from_the_environment(spark, monkeypatch):
 def test_ranges_stay_balanced_despite_outliers(spark, live):
     times = [None, -(2**63), -5, 1_735_735_795, 2**63 - 1, *range(JANUARY, JANUARY + 1995)]
     live.append("visits", table(spark, "visits", [visit(str(time), time, 1) for time in times]))
-    rows = live.read("visits", live.balanced_ranges("visits", "created_at"))
+    rows = live.read("visits", balanced_ranges(live, "visits", "created_at"))
     sizes = column(rows.select(F.spark_partition_id().alias("no")).groupBy("no").count(), "count")
     assert (len(sizes), sum(sizes)) == (20, 2000) and max(sizes) <= 150
 

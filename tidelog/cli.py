@@ -21,7 +21,8 @@ from tidelog.jobs.sync import Source, adopt_new_columns, sync, sync_by_ledger
 from tidelog.jobs.verify import verify
 from tidelog.operators.reconcile import compare_months
 from tidelog.schemas import SOURCE_VISITS
-from tidelog.sources.database import Database, DatabaseLog, DatabaseSource
+from tidelog.sources.database import Database
+from tidelog.sources.database_tables import DatabaseLog, DatabaseSource
 from tidelog.sources.folders import Folder
 from tidelog.sources.monthly import MonthlyTable
 from tidelog.sources.state import Journal, Ledger

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tidelog.operators.conform import new_columns
 from tidelog.operators.delta import as_stored, change_time, marks, select_delta
 from tidelog.session import side_by_side
-from tidelog.sources.database import DatabaseSource
+from tidelog.sources.database_tables import DatabaseSource
 from tidelog.sources.folders import Folder, materialize
 from tidelog.sources.monthly import Written
 from tidelog.sources.state import Ledger

@@ -1,35 +1,21 @@
-"""Databases reached over JDBC, as sources and as targets. The caller supplies the vendor's jar."""
+"""A database reached over JDBC. The caller supplies the vendor's jar."""
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import replace
-from itertools import accumulate, pairwise
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
-from tidelog.operators.conform import conform
-from tidelog.operators.delta import select_delta
-from tidelog.session import local_table
-from tidelog.sources.folders import Folder
-from tidelog.sources.jdbc_types import spark_type
-from tidelog.sources.monthly import Written
-from tidelog.sources.state import MarkHolds
-from tidelog.sources.version_log import Position
+from tidelog.sources.database_types import spark_type
 from tidelog.spec import TableSpec
 
 # Rows per trip to the database, when reading and when inserting.
 FETCH_ROWS = 5000
 INSERT_ROWS = 5000
 
-_ALL_ROWS = "1 = 1"
-_HISTOGRAM_CELLS = 16_384
-
 
 def identifier(name: str) -> str:
     """A table or column name quoted by the SQL standard, which keeps its case."""
@@ -41,12 +27,6 @@ def table_identifier(name: str) -> str:
     return ".".join(map(identifier, name.split(".")))
 
 
-class _Cell(NamedTuple):
-    lowest: int
-    highest: int
-    rows: int
-
-
 class Database:
     """A JDBC URL with Spark's JDBC options, such as `user` and `password`.
 
@@ -95,28 +75,6 @@ class Database:
         sql = f"SELECT MAX({identifier(spec.version)}) AS highest FROM {table_identifier(table)}"
         return self.query(sql).toDF(spec.version).select(spec.millis(spec.version)).first()[0] or 0
 
-    def balanced_ranges(self, table: str, column: str, among: str = _ALL_ROWS) -> list[str]:
-        """Ascending ranges of an integer column that together hold every row exactly once.
-
-        The rows that meet the SQL condition `among` are spread evenly over them. Ranges of equal
-        width would not do that: one time given in seconds stretches the span over fifty years
-        and leaves all other rows to a single reader. Nulls go to the first range.
-        """
-        name = identifier(column)
-        cells = self._histogram(f"{table_identifier(table)} WHERE ({among})", name)
-        total = sum(cell.rows for cell in cells)
-        starts: dict[int, int] = {}
-        for cell, before in zip(cells, accumulate((cell.rows for cell in cells), initial=0)):
-            starts.setdefault(before * self.connections // total, cell.lowest)
-        cuts = sorted(starts.values())[1:]
-        if not cuts:
-            return [_ALL_ROWS]
-        return [
-            f"{name} < {cuts[0]} OR {name} IS NULL",
-            *(f"{name} >= {low} AND {name} < {high}" for low, high in pairwise(cuts)),
-            f"{name} >= {cuts[-1]}",
-        ]
-
     def append(self, table: str, rows: DataFrame, chunk_rows: int | None = None) -> None:
         """Insert rows by column name, creating the table if it is missing. Nothing is updated."""
         options = {**self.options, "numPartitions": str(self.connections)}
@@ -170,28 +128,6 @@ class Database:
         with self._connection() as connection:
             connection.createStatement().execute(statement)
 
-    def _histogram(self, rows: str, column: str) -> list[_Cell]:
-        """Ascending cells, counted by the database, that are small or hold a single value."""
-
-        def count(source: str) -> list[_Cell]:
-            figures = f"MIN({column}) AS lowest, MAX({column}) AS highest, COUNT({column}) AS n"
-            found = self.query(f"SELECT {figures} FROM {source}").collect()
-            return [_Cell(*map(int, cell)) for cell in found if cell[2]]
-
-        pending, cells = count(rows), []
-        too_many = sum(cell.rows for cell in pending) / self.connections / 2
-        while pending:
-            cell = pending.pop()
-            if cell.rows <= too_many or cell.lowest == cell.highest:
-                cells.append(cell)
-                continue
-            width = (cell.highest - cell.lowest) // _HISTOGRAM_CELLS + 1
-            pending += count(
-                f"(SELECT {column}, {column} - MOD({column}, {width}) AS cell FROM {rows}"
-                f" AND {column} BETWEEN {cell.lowest} AND {cell.highest}) parts GROUP BY cell"
-            )
-        return sorted(cells)
-
     @contextmanager
     def _connection(self) -> Iterator:
         """A connection opened the way Spark opens its own, so that it finds the same jars."""
@@ -206,93 +142,3 @@ class Database:
 
     def _java(self, name: str):
         return getattr(self.spark._jvm, name)
-
-
-class DatabaseSource:
-    """A source table that is read through several connections at once.
-
-    `only` is an optional filter on its rows, such as a list of stores.
-    """
-
-    def __init__(self, database: Database, table: str, only: Column | None = None) -> None:
-        self.database = database
-        self.table = table
-        self.only = only
-
-    def read(self, spec: TableSpec) -> DataFrame:
-        """The whole table."""
-        return conform(self._in_ranges(spec, from_ms=None), spec)
-
-    def read_delta(self, spec: TableSpec, from_ms: int) -> DataFrame:
-        """The rows changed since `from_ms`, filtered by the database and ready to be stored.
-
-        The connections don't share a snapshot. A change that a late one sees could raise the mark
-        over a change that an early one missed, so whatever changes after the read has begun is
-        left to the next run.
-        """
-        ceiling = self.database.highest_version(self.table, spec)
-        version = F.col(spec.version)
-        is_settled = version.isNull() | (version < spec.moment(spec.version, ceiling + 1))
-        return select_delta(self._in_ranges(spec, from_ms).where(is_settled), spec, from_ms)
-
-    def _in_ranges(self, spec: TableSpec, from_ms: int | None) -> DataFrame:
-        """The table in ranges that share its rows, or those changed since `from_ms`, evenly."""
-        times, ranges = [name for name in (spec.version, spec.created) if name], None
-        if all(spec.schema[name].dataType == LongType() for name in times):
-            recent = " OR ".join(f"{identifier(name)} >= {from_ms}" for name in times)
-            # Creation time is preferred, since a bulk update gives all its rows one version.
-            ranges = self.database.balanced_ranges(
-                self.table, times[-1], among=_ALL_ROWS if from_ms is None else recent
-            )
-        rows = self.database.read(self.table, ranges)
-        return rows if self.only is None else rows.where(self.only)
-
-
-class DatabaseLog:
-    """A database table without unique key as the target of a sync.
-
-    Each connection commits on its own, so a failed append can leave part of its rows behind.
-    The notes that guard against this are kept in the folder `state`.
-    """
-
-    def __init__(self, database: Database, spec: TableSpec, state: Folder) -> None:
-        self.database = database
-        self.spec = spec
-        self.holds = MarkHolds(state)
-
-    @classmethod
-    def open(cls, database: Database, spec: TableSpec, state: Folder) -> DatabaseLog:
-        """Attach to the table `spec.name`, creating it if it is missing.
-
-        Columns of `spec` that an existing table lacks are left out until they are added.
-        """
-        found = database.columns(spec.name)
-        if found is None:
-            database.append(spec.name, local_table(database.spark, [], spec.schema))
-            return cls(database, spec, state)
-        shared = StructType([column for column in spec.schema if column.name in found.names])
-        return cls(database, replace(spec, schema=shared), state)
-
-    def position(self) -> Position:
-        return Position(self.database.highest_version(self.spec.name, self.spec))
-
-    def add_columns(self, columns: Sequence[StructField]) -> None:
-        self.database.add_columns(self.spec.name, columns)
-        self.spec = self.spec.widened(StructField(new.name, new.dataType) for new in columns)
-
-    def append_batch(
-        self, rows: DataFrame, start: Position, chunk_rows: int | None = None
-    ) -> Written:
-        """Insert the declared columns; the table has none for the batch."""
-        # Spark doesn't observe JDBC writes. Cached, the rows are still read from the source once.
-        rows = rows.persist()
-        try:
-            written = Written(*rows.agg(*Written.aggregates(self.spec)).first())
-            self.database.append(self.spec.name, rows, chunk_rows)
-        finally:
-            rows.unpersist()
-        return written
-
-    def read(self) -> DataFrame:
-        """Every stored row."""
-        return DatabaseSource(self.database, self.spec.name).read(self.spec)
