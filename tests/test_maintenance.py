@@ -30,7 +30,7 @@ def test_compaction_rewrites_only_months_with_surplus(given):
     log = log_of(given, LOG)
     state, position, march = rows_of(log.current()), log.position(), files_in(given, MARCH_FILES)
     assert maintenance.compact(log) == [202501, 202502]
-    assert rows_of(log.read().drop("batch_id")) == state
+    assert rows_of(log.read()) == state
     assert (log.months(), log.position()) == ([202502, 202503], position)
     assert files_in(given, MARCH_FILES) == march
     assert maintenance.compact(log) == []

@@ -1,5 +1,7 @@
 """The change feed. All payloads are made up, and many are broken on purpose."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -7,23 +9,16 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of
 from tests.datasets import event, message, moment, table, visit, write_table
 from tests.support import column, interrupt, physical_plan
-from tidelog.functions.times import HOUR_MS
+from tidelog.jobs.maintenance import compact
 from tidelog.schemas import FEED_MESSAGES, SOURCE_VISITS, VISITS
 from tidelog.session import local_table
 from tidelog.sources.batches import BatchTable
 from tidelog.sources.dataset import read_table
 from tidelog.streaming.envelope import decode, usable_changes
 from tidelog.streaming.feed import Feed, from_kafka, replay
-from tidelog.streaming.landing import (
-    DecodedFeed,
-    EventLog,
-    follow_changes,
-    land_changes,
-    landed_schema,
-)
+from tidelog.streaming.landing import DecodedFeed, Mirror, land_changes, landed_schema
 from tidelog.streaming.summaries import ChangeWindows, LiveTotals, Silences
 
-IMAGE = SOURCE_VISITS.schema
 GOOD = '{"op": "c", "ts_ms": 1, "after": {"id": "a"}}'
 
 
@@ -66,11 +61,11 @@ class Inbox:
 
     def __init__(self, path):
         self.path = path
-        self.feed = Feed("parquet", {"path": str(path), "maxFilesPerTrigger": "1"})
+        options = {"path": str(path), "maxFilesPerTrigger": "1"}
+        self.feed = Feed(SOURCE_VISITS, "parquet", options, state_partitions=2)
 
-    def deliver(self, *messages: dict) -> Feed:
+    def deliver(self, *messages: dict) -> None:
         write_table(self.path / f"{messages[0]['feed_offset']}.parquet", "visit_changes", messages)
-        return self.feed
 
 
 @pytest.fixture
@@ -81,7 +76,7 @@ def inbox(tmp_path_factory):
 def test_every_payload_gets_its_status(spark):
     expected = {payload: status for status, payloads in STATUSES.items() for payload in payloads}
     messages = table(spark, "visit_changes", [message(0, payload) for payload in expected])
-    assert dict(decode(messages, IMAGE).select("payload", "status").collect()) == expected
+    assert dict(decode(messages, SOURCE_VISITS).select("payload", "status").collect()) == expected
 
 
 def test_values_come_through_unchanged(spark):
@@ -89,11 +84,11 @@ def test_values_come_through_unchanged(spark):
         "id": ' é"\n😀 ', "points": 0.1 + 0.2, "receipt": 7, "created_at": 2**63 - 1, "seen": -1
     }
     messages = table(spark, "visit_changes", [message(0, event("c", 1, **image))])
-    assert decode(messages, IMAGE).select(*image).first().asDict() == image
+    assert decode(messages, SOURCE_VISITS).select(*image).first().asDict() == image
 
 
 def test_a_payload_is_parsed_once(spark, sample_dir):
-    changes = usable_changes(read_table(spark, sample_dir, "visit_changes"), IMAGE)
+    changes = usable_changes(read_table(spark, sample_dir, "visit_changes"), SOURCE_VISITS)
     assert physical_plan(changes.where("op = 'd' AND store_id IS NOT NULL")).count("parseJson") == 1
 
 
@@ -101,40 +96,43 @@ def test_kafka_records_become_messages(spark):
     schema = "key binary, value binary, offset bigint, timestamp timestamp"
     messages = from_kafka(local_table(spark, [(b"a", GOOD.encode(), 3, moment(0))], schema))
     assert messages.schema == FEED_MESSAGES
-    assert usable_changes(messages, IMAGE).select("feed_offset", "id").collect() == [(3, "a")]
+    changes = usable_changes(messages, SOURCE_VISITS)
+    assert changes.select("feed_offset", "id").collect() == [(3, "a")]
 
 
 @pytest.mark.parametrize(("messages", "files"), [(3, 1), (4, 1), (10, 2), (10, 4)])
 def test_a_replay_delivers_everything_in_at_least_three_batches(spark, given, messages, files):
     stored = spark.range(0, messages, 1, files).select(F.col("id").alias("feed_offset"))
     stored.write.parquet((given / "messages").path)
-    feed, batches = replay(spark, (given / "messages").path), []
-    feed.for_each_batch(
-        feed.messages(spark), lambda rows, _: batches.append(
-            column(rows, "feed_offset")
-        ), given / "at"
-    ).awaitTermination()
+    feed, batches = replay(spark, SOURCE_VISITS, (given / "messages").path), []
+
+    def note(rows, _):
+        batches.append(column(rows, "feed_offset"))
+
+    feed.for_each_batch(feed.messages(spark), note, given / "progress").awaitTermination()
     assert len(batches) >= 3
     assert sorted(offset for batch in batches for offset in batch) == list(range(messages))
 
 
 def test_bad_messages_are_kept_aside_with_their_payload(inbox, given):
-    decoded = DecodedFeed(given / "decoded", IMAGE)
-    feed = inbox.deliver(message(1, GOOD), message(2, "{cut"))
-    decoded.follow(feed, given / "progress").awaitTermination()
+    inbox.deliver(message(1, GOOD), message(2, "{cut"))
+    decoded = DecodedFeed(given, inbox.feed)
+    decoded.follow().awaitTermination()
     assert rows_of(decoded.read().select("usable", "payload")) == [(False, "{cut"), (True, None)]
 
 
-def test_a_late_older_event_does_not_revive_a_deleted_row(spark, inbox, given):
-    log = EventLog.open(given / "log", VISITS)
-    log.load_snapshot(table(spark, "visits", [visit(name, 1, 99) for name in "abc"]))
+def test_a_late_older_event_revives_no_deleted_row_even_after_compaction(spark, inbox, given):
+    mirror = Mirror.open(given / "mirror", VISITS)
+    mirror.load_snapshot(table(spark, "visits", [visit(name, 1, 99) for name in "abc"]))
     for messages in (
         [message(1, event("d", 20, id="a")), message(2, event("d", 20, id="b"))],
         [message(3, event("u", 10, id="a")), message(4, event("c", 20, id="b"))],
     ):
-        feed = inbox.deliver(*messages)
-        follow_changes(feed, IMAGE, log, given / "progress", deletes=True).awaitTermination()
-    assert rows_of(log.mirror().select("id", "updated_at")) == [("b", 0), ("c", 99)]
+        inbox.deliver(*messages)
+        mirror.follow(inbox.feed, given / "progress").awaitTermination()
+        compact(mirror)
+    assert rows_of(mirror.current().select("id", "updated_at")) == [("b", 0), ("c", 99)]
+    assert mirror.read().count() == 3
 
 
 def test_a_batch_that_a_restart_repeats_lands_once(inbox, given, monkeypatch):
@@ -142,8 +140,8 @@ def test_a_batch_that_a_restart_repeats_lands_once(inbox, given, monkeypatch):
         inbox.deliver(message(offset, GOOD))
 
     def run() -> BatchTable:
-        landed = BatchTable(given / "landed", landed_schema(IMAGE))
-        land_changes(inbox.feed, IMAGE, landed.write, given / "progress").awaitTermination()
+        landed = BatchTable(given / "landed", landed_schema(SOURCE_VISITS))
+        land_changes(inbox.feed, landed.write, given / "progress").awaitTermination()
         return landed
 
     interrupt(monkeypatch, BatchTable, "write", call=2, after=True)
@@ -153,51 +151,43 @@ def test_a_batch_that_a_restart_repeats_lands_once(inbox, given, monkeypatch):
         assert column(run().read(), "feed_offset") == [0, 1, 2]
 
 
-def run_with_a_stop(make_summary, feed: Feed, monkeypatch, write: int = 1):
-    """Follow a feed, dying right after one write and starting again from storage."""
+def run_with_a_stop(make_summary, monkeypatch, write: int = 1) -> list[tuple]:
+    """Follow the feed, dying right after one write and starting again from storage."""
     interrupt(monkeypatch, BatchTable, "write", call=write, after=True)
     with pytest.raises(StreamingQueryException):
-        make_summary().follow(feed).awaitTermination()
-    make_summary().follow(feed).awaitTermination()
+        make_summary().follow().awaitTermination()
+    make_summary().follow().awaitTermination()
     return rows_of(make_summary().read())
 
 
 @pytest.mark.parametrize("write", [1, 2])
 def test_live_totals_take_back_what_changed(inbox, given, monkeypatch, write):
-    def totals() -> LiveTotals:
-        return LiveTotals(given, SOURCE_VISITS, "phone_number", "points")
-
+    totals = partial(LiveTotals, given, inbox.feed, "phone_number", "points")
     inserts = (event("c", 10, id=name, phone_number=name, points=1) for name in "abc")
-    totals().follow(inbox.deliver(*map(message, range(3), inserts))).awaitTermination()
-    feed = inbox.deliver(
+    inbox.deliver(*map(message, range(3), inserts))
+    totals().follow().awaitTermination()
+    inbox.deliver(
         message(3, event("u", 20, id="a", phone_number="c", points=5)),
         message(4, event("d", 20, id="b")),
         message(5, event("u", 9, id="c", phone_number="stale", points=100)),
     )
-    assert run_with_a_stop(totals, feed, monkeypatch, write) == [("c", 2, 6.0)]
-
+    assert run_with_a_stop(totals, monkeypatch, write) == [("c", 2, 6.0)]
 
-def test_windows_count_late_changes_and_no_redeliveries(inbox, given, monkeypatch):
-    def windows() -> ChangeWindows:
-        return ChangeWindows(given, IMAGE, "points", width_ms=100)
 
+def test_windows_count_late_changes_and_no_redeliveries(spark, inbox, given, monkeypatch):
+    windows = partial(ChangeWindows, given, inbox.feed, "points", width_ms=100)
     first = event("c", 199, id="a", points=1)
-    feed = inbox.deliver(message(1, first), message(2, event("d", 10**9, id="z")))
-    run_with_a_stop(windows, feed, monkeypatch)
-    feed = inbox.deliver(message(3, first), message(4, event("c", 100, id="b", points=2)))
-    assert run_with_a_stop(windows, feed, monkeypatch) == [
-        (100, "c", 2, 3.0), (10**9, "d", 1, None)
-    ]
+    inbox.deliver(message(0, first), message(1, first), message(2, event("d", 10**9, id="z")))
+    run_with_a_stop(windows, monkeypatch)
+    inbox.deliver(message(3, first), message(4, event("c", 100, id="b", points=2)))
+    assert run_with_a_stop(windows, monkeypatch) == [(100, "c", 2, 3.0), (10**9, "d", 1, None)]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_a_late_message_splits_a_silence(inbox, given, monkeypatch):
-    def silences() -> Silences:
-        return Silences(given, IMAGE, "store_id", HOUR_MS)
-
+    silences = partial(Silences, given, inbox.feed, "store_id", longer_than_ms=100)
     sale = event("c", 1, id="a", store_id="s")
-    feed = inbox.deliver(message(1, sale, 0), message(2, sale, 3 * HOUR_MS))
-    assert run_with_a_stop(silences, feed, monkeypatch) == [("s", 0, 3 * HOUR_MS, 3 * HOUR_MS)]
-    feed = inbox.deliver(message(3, sale, HOUR_MS + 0.9))
-    assert run_with_a_stop(silences, feed, monkeypatch) == [
-        ("s", HOUR_MS, 3 * HOUR_MS, 2 * HOUR_MS)
-    ]
+    inbox.deliver(message(1, sale, 0), message(2, sale, 300))
+    assert run_with_a_stop(silences, monkeypatch) == [("s", 0, 300, 300)]
+    inbox.deliver(message(3, sale, 100.9))
+    assert run_with_a_stop(silences, monkeypatch) == [("s", 100, 300, 200)]

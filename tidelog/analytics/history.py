@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions.times import month_key, utc_date, window_start
-from tidelog.operators.ranking import first_per_group
+from tidelog.operators.ranking import highest_per_group
 from tidelog.operators.totals import replacement_entries
 from tidelog.operators.versions import effective_time, version_history
 from tidelog.schemas import VISITS
@@ -136,7 +136,7 @@ def open_points_at_month_ends(log: DataFrame, stores: DataFrame, year: int) -> D
         month_no(effective_time(VISITS)).alias("first_month"),
         F.when(version != 0, month_no(version)).otherwise(0).alias("slot"),
     ).where("slot <= 12")
-    closing = first_per_group(slotted, ["id", "slot"], [version.desc(), F.desc(BATCH_ID)])
+    closing = highest_per_group(slotted, ["id", "slot"], ["updated_at", BATCH_ID])
 
     newest_first = Window.partitionBy("id").orderBy(version.desc())
     replaced_in = F.min("first_month").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))

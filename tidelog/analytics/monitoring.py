@@ -13,7 +13,14 @@ from tidelog.operators.ranking import POSITION, number_all
 from tidelog.operators.sketches import PERCENTILE_ACCURACY
 from tidelog.sources.folders import materialize
 from tidelog.spec import BATCH_ID, TableSpec
-from tidelog.streaming.envelope import DELETE, EVENT_ORDER, INSERT, UPDATE, usable_changes
+from tidelog.streaming.envelope import (
+    DELETE,
+    EVENT_ORDER,
+    INSERT,
+    UPDATE,
+    payload_digest,
+    usable_changes,
+)
 
 
 def daily_runs(runs: DataFrame, log: DataFrame) -> DataFrame:
@@ -105,10 +112,9 @@ def lookback_tradeoffs(
     A sync that runs in between can raise the mark past such a change. So these are the changes
     `at_risk` of being lost with that lookback; all others are safe from it.
     """
-    writes = usable_changes(messages, spec.schema).where(F.col("op") != DELETE)
-    changes = writes.select(
-        *spec.key, "ts_ms", change_time(spec).alias("changed")
-    ).dropna().distinct()
+    writes = usable_changes(messages, spec).where(F.col("op") != DELETE)
+    timed = writes.select(*spec.key, "ts_ms", change_time(spec).alias("changed"))
+    changes = timed.dropna().distinct()
     delay = F.col("ts_ms") - F.col("changed")
     options = (
         F.struct(
@@ -125,16 +131,15 @@ def feed_gaps(messages: DataFrame, spec: TableSpec) -> DataFrame:
     """The events that don't follow from their key's previous one, so that a message was lost."""
     before = f"before_{spec.version}"
     facts = [*spec.key, "ts_ms", "op", spec.version, before, "digest"]
-    changes = usable_changes(messages, spec.schema, before=spec.version)
-    digested = changes.withColumn("digest", F.unhex(F.md5("payload")))
+    changes = usable_changes(messages, spec, before=spec.version)
+    digested = changes.withColumn("digest", payload_digest())
+    first_delivery = F.min("feed_offset").alias("feed_offset")
     events = with_neighbours(
         materialize(digested.select(*facts, "feed_offset"), "events"),
         spec.key,
         EVENT_ORDER,
         carry=["feed_offset", "op", spec.version],
-        deduplicate=lambda rows: rows.groupBy(*facts).agg(
-            F.min("feed_offset").alias("feed_offset")
-        ),
+        deduplicate=lambda rows: rows.groupBy(*facts).agg(first_delivery),
     )
     op, previous = F.col("op"), F.col("previous")
     skips_version = ~F.col(before).eqNullSafe(previous[spec.version])
@@ -155,7 +160,7 @@ def feed_gaps(messages: DataFrame, spec: TableSpec) -> DataFrame:
 def captured_changes(messages: DataFrame, log: DataFrame, spec: TableSpec) -> DataFrame:
     """Per commit day, how many of the feed's versions a polled log holds, skipped or awaits."""
     key, version = list(spec.key), spec.version
-    writes = fill_version(usable_changes(messages, spec.schema).where(F.col("op") != DELETE), spec)
+    writes = fill_version(usable_changes(messages, spec).where(F.col("op") != DELETE), spec)
     changes = materialize(
         writes.groupBy(*key, version).agg(F.min("ts_ms").alias("ts_ms")), "changes"
     )

@@ -24,12 +24,12 @@ from tidelog.schemas import SOURCE_VISITS
 from tidelog.sources.database import Database
 from tidelog.sources.database_tables import DatabaseLog, DatabaseSource
 from tidelog.sources.folders import Folder
-from tidelog.sources.monthly import MonthlyTable
+from tidelog.sources.monthly import MonthlyTable, definition
 from tidelog.sources.state import Journal, Ledger
 from tidelog.sources.version_log import VersionLog, as_batch
 from tidelog.spec import MONTH, TableSpec
 from tidelog.streaming.feed import Feed
-from tidelog.streaming.landing import EventLog, follow_changes
+from tidelog.streaming.landing import FeedLog, Mirror
 
 logger = logging.getLogger(__name__)
 
@@ -125,14 +125,15 @@ def _nightly(spark: SparkSession, settings: Namespace) -> dict:
 
 def _compact(spark: SparkSession, settings: Namespace) -> dict:
     """Discard superseded and repeated rows."""
-    log = VersionLog.open(Folder(spark, settings.target))
-    return {"rewritten_months": maintenance.compact(log)}
+    folder = Folder(spark, settings.target)
+    return {"rewritten_months": maintenance.compact(_kind_of(folder).open(folder))}
 
 
 def _retain(spark: SparkSession, settings: Namespace) -> dict:
     """Drop the months before a cut-off."""
-    log = VersionLog.open(Folder(spark, settings.target))
-    return {"dropped_months": maintenance.retain(log, settings.from_month)}
+    folder = Folder(spark, settings.target)
+    table = _kind_of(folder).open(folder)
+    return {"dropped_months": maintenance.retain(table, settings.from_month)}
 
 
 def _reconcile(spark: SparkSession, settings: Namespace) -> dict:
@@ -155,7 +156,8 @@ def _verify(spark: SparkSession, settings: Namespace) -> dict:
 
 def _sql(spark: SparkSession, settings: Namespace) -> dict:
     """Query a target: its table's name is the current state, NAME_versions all stored rows."""
-    VersionLog(Folder(spark, settings.target)).create_views()
+    folder = Folder(spark, settings.target)
+    _kind_of(folder)(folder).create_views()
     result = spark.sql(settings.query)
     if settings.output:
         result.write.parquet(settings.output)
@@ -167,11 +169,15 @@ def _sql(spark: SparkSession, settings: Namespace) -> dict:
 def _follow(spark: SparkSession, settings: Namespace) -> dict:
     """Keep a mirror of the visits from their change feed."""
     options = dict(option.split("=", 1) for option in settings.option)
-    feed = Feed(settings.format, options, settings.interval)
-    log = EventLog.open(Folder(spark, settings.target), SOURCE_VISITS)
-    progress = Folder(spark, settings.progress)
-    follow_changes(feed, log.spec.schema, log, progress, deletes=True).awaitTermination()
-    return {"months": log.months()}
+    feed = Feed(SOURCE_VISITS, settings.format, options, settings.interval)
+    mirror = Mirror.open(Folder(spark, settings.target), SOURCE_VISITS)
+    mirror.follow(feed, Folder(spark, settings.progress)).awaitTermination()
+    return {"months": mirror.months()}
+
+
+def _kind_of(folder: Folder) -> type[MonthlyTable]:
+    kinds = {table.kind: table for table in (MonthlyTable, VersionLog, FeedLog, Mirror)}
+    return kinds[definition(folder)["kind"]]
 
 
 def _is_database(location: str) -> bool:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidelog.jobs.sync import sync
 from tidelog.operators import reconcile
 from tidelog.operators.delta import as_stored, created_in
-from tidelog.operators.ranking import first_per_group
+from tidelog.operators.ranking import highest_per_group
 from tidelog.operators.versions import newest
 from tidelog.sources.folders import materialize
 from tidelog.sources.monthly import MonthlyTable
@@ -19,15 +19,17 @@ from tidelog.spec import BATCH_ID, MONTH
 logger = logging.getLogger(__name__)
 
 
-def compact(log: VersionLog) -> list[int]:
+def compact(log: MonthlyTable) -> list[int]:
     """Discard superseded and repeated rows, and return the months that were rewritten.
 
-    The current state and the mark stay as they are; the history is gone afterwards.
+    The current state and the mark stay as they are; the history is gone afterwards. A mirror
+    keeps its deletes, so that a late event still can't revive a row.
     """
     spec, stored = log.spec, log.read()
+    counting = highest_per_group(stored, spec.key, log.precedence)
     surplus = (
         stored.select(MONTH, F.lit(1).alias("rows"))
-        .unionByName(log.current().select(MONTH, F.lit(-1).alias("rows")))
+        .unionByName(counting.select(MONTH, F.lit(-1).alias("rows")))
         .groupBy(MONTH)
         .agg(F.sum("rows"))
     )
@@ -36,9 +38,9 @@ def compact(log: VersionLog) -> list[int]:
     # A key can have moved to a month that needs no rewrite. Such months compete with their keys
     # and versions only.
     is_rewritten = F.col(MONTH).isin(months)
-    rivals = stored.where(~is_rewritten).select(*spec.key, spec.version, BATCH_ID, MONTH)
+    rivals = stored.where(~is_rewritten).select(*spec.key, *log.precedence, MONTH)
     candidates = stored.where(is_rewritten).unionByName(rivals, allowMissingColumns=True)
-    winners = first_per_group(candidates, spec.key, [F.desc(spec.version), F.desc(BATCH_ID)])
+    winners = highest_per_group(candidates, spec.key, log.precedence)
     written = log.replace_months(months, winners.where(is_rewritten))
     logger.info("%s: compacted %d months to %d rows", spec.name, len(months), written.rows)
     return months

@@ -26,9 +26,12 @@ def top_per_group(
     return rows.withColumn(POSITION, position).where(F.col(POSITION) <= limit)
 
 
-def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The whole first row of every group; like `top_per_group`, safe for huge groups."""
-    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+def highest_per_group(rows: DataFrame, group: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """One whole row of every group: that with the highest values of `by`, null being lowest.
+
+    Like `top_per_group`, it drops most other rows before the shuffle.
+    """
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*map(F.desc, by)))
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 

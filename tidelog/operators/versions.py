@@ -12,20 +12,17 @@ from pyspark.sql import functions as F
 from tidelog.functions.rows import quoted
 from tidelog.operators.joins import narrowed_to
 from tidelog.operators.neighbours import with_neighbours
-from tidelog.operators.ranking import first_per_group
+from tidelog.operators.ranking import highest_per_group
 from tidelog.sources.folders import materialize
 from tidelog.spec import BATCH_ID, TableSpec
 
 
-def current_rows(
-    log: DataFrame, spec: TableSpec, arrival: Sequence[str] = (BATCH_ID,)
-) -> DataFrame:
-    """The newest row of every key. The `arrival` columns break ties and are dropped.
+def current_rows(log: DataFrame, spec: TableSpec) -> DataFrame:
+    """The newest row of every key, without its `batch_id`.
 
     Filter on anything but the key afterwards, never before: that would bring back old versions.
     """
-    order = [F.desc(name) for name in (spec.version, *arrival)]
-    return first_per_group(log, spec.key, order).drop(*arrival)
+    return highest_per_group(log, spec.key, [spec.version, BATCH_ID]).drop(BATCH_ID)
 
 
 def newest(value: Column | str, spec: TableSpec) -> Column:
@@ -75,7 +72,7 @@ def look_up(log: DataFrame, spec: TableSpec, equal_to: Mapping[str, object]) ->
 
 def distinct_versions(log: DataFrame, spec: TableSpec) -> DataFrame:
     """Every version of every key once, with the values of its last batch."""
-    return first_per_group(log, [*spec.key, spec.version], [F.desc(BATCH_ID)]).drop(BATCH_ID)
+    return highest_per_group(log, [*spec.key, spec.version], [BATCH_ID]).drop(BATCH_ID)
 
 
 def version_history(
@@ -102,7 +99,7 @@ def rows_as_of(log: DataFrame, spec: TableSpec, moment_ms: int) -> DataFrame:
     """The row of every key as it stood at a past moment."""
     # Batches can disagree on the creation time of version 0, so it is settled before it is timed.
     is_unset = F.col(spec.version) == spec.moment(spec.version, 0)
-    unset = first_per_group(log.where(is_unset), spec.key, [F.desc(BATCH_ID)])
+    unset = highest_per_group(log.where(is_unset), spec.key, [BATCH_ID])
     dated = log.where(~is_unset & (F.col(spec.version) < spec.moment(spec.version, moment_ms + 1)))
     return current_rows(dated.unionByName(unset.where(effective_time(spec) <= moment_ms)), spec)
 

@@ -14,33 +14,22 @@ from tidelog.schemas import SOURCE_VISITS, VISIT_DELETES, VISITS
 from tidelog.session import side_by_side
 from tidelog.sources.dataset import read_table, table_path
 from tidelog.sources.folders import scratch
+from tidelog.spec import MONTH
 from tidelog.streaming.feed import Feed, replay
-from tidelog.streaming.landing import DecodedFeed, EventLog, follow_changes, follow_deletes
+from tidelog.streaming.landing import DecodedFeed, FeedLog, Mirror, follow_deletes
 from tidelog.streaming.summaries import ChangeWindows, LiveTotals, Silences
 
-IMAGE = SOURCE_VISITS.schema
 WINDOW_MS = 30 * MINUTE_MS
 
 
 def replayed_feed(spark: SparkSession, data_dir: str) -> Feed:
-    return replay(spark, table_path(data_dir, "visit_changes"))
-
-
-def _follow(feed: Feed, log: EventLog, *, deletes: bool) -> EventLog:
-    progress = scratch(log.spark, "progress")
-    follow_changes(feed, IMAGE, log, progress, deletes=deletes).awaitTermination()
-    return log
-
-
-def _empty_event_log(spark: SparkSession) -> EventLog:
-    return EventLog.open(scratch(spark, "target") / "visits", VISITS)
+    return replay(spark, SOURCE_VISITS, table_path(data_dir, "visit_changes"))
 
 
 def feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message with its `status` and, if it is usable, its typed change."""
-    work = scratch(spark, "decoded")
-    decoded = DecodedFeed(work / "messages", IMAGE)
-    decoded.follow(replayed_feed(spark, data_dir), work / "progress").awaitTermination()
+    decoded = DecodedFeed(scratch(spark, "decoded"), replayed_feed(spark, data_dir))
+    decoded.follow().awaitTermination()
     return decoded.read().select("feed_offset", "status", "op", "ts_ms", *SOURCE_VISITS.columns)
 
 
@@ -53,8 +42,10 @@ FEED_PARSE_SQL = f"SELECT feed_offset, status, {_DECODED} FROM {sql.MESSAGES}"
 
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of a version log that was fed with the stream's inserts and updates."""
-    log = _follow(replayed_feed(spark, data_dir), _empty_event_log(spark), deletes=False)
-    return log.newest_versions()
+    work = scratch(spark, "feed_log")
+    log = FeedLog.open(work / "visits", VISITS)
+    log.follow(replayed_feed(spark, data_dir), work / "progress").awaitTermination()
+    return log.current().select(*VISITS.columns, MONTH)
 
 
 STREAM_UPSERT_SQL = f"""
@@ -69,8 +60,7 @@ def stream_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch(spark, "deletes")
     delete_log = work / "visit_deletes"
     read_table(spark, data_dir, "visit_deletes").write.parquet(delete_log.path)
-    feed = replayed_feed(spark, data_dir)
-    follow_deletes(feed, IMAGE, VISITS.key, delete_log, work / "progress").awaitTermination()
+    follow_deletes(replayed_feed(spark, data_dir), delete_log, work / "progress").awaitTermination()
 
     logged = spark.read.schema(VISIT_DELETES).parquet(delete_log.path)
     deletes = logged.groupBy("id").agg(
@@ -93,12 +83,14 @@ STREAM_DELETES_SQL = f"""
 
 def snapshot_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A mirror of the source: loaded from a snapshot, then kept by the feed, deletes included."""
-    log = _empty_event_log(spark)
+    work = scratch(spark, "mirror")
+    mirror = Mirror.open(work / "visits", VISITS)
     snapshot = current_rows(read_table(spark, data_dir, "visit_log"), VISITS)
     _, feed = side_by_side(
-        spark, [lambda: log.load_snapshot(snapshot), lambda: replayed_feed(spark, data_dir)]
+        spark, [lambda: mirror.load_snapshot(snapshot), lambda: replayed_feed(spark, data_dir)]
     )
-    return _follow(feed, log, deletes=True).mirror()
+    mirror.follow(feed, work / "progress").awaitTermination()
+    return mirror.current().select(*VISITS.columns)
 
 
 SNAPSHOT_THEN_STREAM_SQL = f"""
@@ -109,8 +101,9 @@ SNAPSHOT_THEN_STREAM_SQL = f"""
 
 def stream_change_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inserts, updates and deletes per half hour of commit time, without redeliveries."""
-    windows = ChangeWindows(scratch(spark, "windows"), IMAGE, "points", WINDOW_MS)
-    windows.follow(replayed_feed(spark, data_dir)).awaitTermination()
+    feed = replayed_feed(spark, data_dir)
+    windows = ChangeWindows(scratch(spark, "windows"), feed, "points", WINDOW_MS)
+    windows.follow().awaitTermination()
     return windows.read().withColumnRenamed("total", "total_points")
 
 
@@ -123,8 +116,9 @@ STREAM_CHANGE_WINDOWS_SQL = f"""
 
 def stream_phone_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits and points per phone, kept live by taking back what changed visits had added."""
-    totals = LiveTotals(scratch(spark, "totals"), SOURCE_VISITS, "phone_number", "points")
-    totals.follow(replayed_feed(spark, data_dir)).awaitTermination()
+    feed = replayed_feed(spark, data_dir)
+    totals = LiveTotals(scratch(spark, "totals"), feed, "phone_number", "points")
+    totals.follow().awaitTermination()
     return totals.read().toDF("phone_number", "visits", "total_points")
 
 
@@ -135,8 +129,9 @@ STREAM_PHONE_TOTALS_SQL = f"""
 
 def stream_store_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stretch of more than an hour in which a store sent nothing."""
-    silences = Silences(scratch(spark, "silences"), IMAGE, "store_id", HOUR_MS)
-    silences.follow(replayed_feed(spark, data_dir)).awaitTermination()
+    feed = replayed_feed(spark, data_dir)
+    silences = Silences(scratch(spark, "silences"), feed, "store_id", HOUR_MS)
+    silences.follow().awaitTermination()
     return silences.read()
 
 
@@ -156,8 +151,11 @@ def stream_batch_parity(spark: SparkSession, data_dir: str) -> DataFrame:
         sync(read_table(spark, data_dir, "visits"), target)
         return target.read()
 
-    def stream() -> EventLog:
-        return _follow(replayed_feed(spark, data_dir), _empty_event_log(spark), deletes=True)
+    def stream() -> Mirror:
+        work = scratch(spark, "mirror")
+        mirror = Mirror.open(work / "visits", VISITS)
+        mirror.follow(replayed_feed(spark, data_dir), work / "progress").awaitTermination()
+        return mirror
 
     polled, streamed = side_by_side(spark, [poll, stream])
     return streamed.disagreements(polled)

@@ -1,8 +1,9 @@
 """Small helpers around the caller's Spark session."""
 
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -38,6 +39,19 @@ def fork_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return fork
 
 
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def side_by_side(
     spark: SparkSession, jobs: Iterable[Callable[[], Result]], at_once: int = 8
 ) -> list[Result]:

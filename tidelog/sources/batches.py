@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tidelog.operators.ranking import first_per_group
+from tidelog.operators.ranking import highest_per_group
 from tidelog.session import local_table
 from tidelog.sources.folders import Folder
 from tidelog.sources.state import Journal
@@ -111,7 +111,7 @@ class KeyedTable:
         return self._batches.read([batch_id]).drop(BATCH_ID)
 
     def resolve(self, revisions: DataFrame) -> DataFrame:
-        return first_per_group(revisions, self.key, list(map(F.desc, self.newest))).drop(BATCH_ID)
+        return highest_per_group(revisions, self.key, self.newest).drop(BATCH_ID)
 
     def _in_use(self, before: int | None) -> list[int]:
         numbers = [

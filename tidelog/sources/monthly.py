@@ -16,6 +16,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tidelog.functions.rows import quoted
 from tidelog.functions.times import month_of
+from tidelog.operators.ranking import highest_per_group
 from tidelog.sources.folders import Folder
 from tidelog.sources.state import Journal
 from tidelog.spec import MONTH, TableSpec
@@ -47,6 +48,7 @@ class MonthlyTable:
     kept under `_replaced`, where readers don't see them.
     """
 
+    kind = "monthly table"
     bookkeeping: Sequence[StructField] = ()
 
     def __init__(self, folder: Folder) -> None:
@@ -54,11 +56,9 @@ class MonthlyTable:
         self.folder = folder
         self.spark = folder.spark
         self._swaps = folder / "_swaps"
-        record = Journal(folder / _DEFINITION).last()
-        if record is None:
-            raise FileNotFoundError(f"there is no monthly table at {folder.path}")
-        if record["bookkeeping"] != [column.name for column in self.bookkeeping]:
-            raise ValueError(f"the table at {folder.path} is not a {type(self).__name__}")
+        record = definition(folder)
+        if record["kind"] != self.kind:
+            raise ValueError(f"{folder.path} is a {record['kind']}, not a {self.kind}")
         self.spec = TableSpec.from_json(record["spec"])
 
     @classmethod
@@ -97,6 +97,20 @@ class MonthlyTable:
         columns = [*self.spec.schema, *self.bookkeeping, StructField(MONTH, IntegerType())]
         return self.spark.read.schema(StructType(columns)).parquet(self.folder.path)
 
+    @property
+    def precedence(self) -> tuple[str, ...]:
+        """Of several rows of one key, that with the highest values in these columns counts."""
+        return tuple(column.name for column in self._leading_columns())
+
+    def current(self) -> DataFrame:
+        """The stored row that counts, for every key."""
+        return highest_per_group(self.read(), self.spec.key, self.precedence)
+
+    def create_views(self) -> None:
+        """Let SQL see the current state as `<name>` and every stored row as `<name>_versions`."""
+        self.current().createOrReplaceTempView(quoted(self.spec.name))
+        self.read().createOrReplaceTempView(quoted(f"{self.spec.name}_versions"))
+
     def read_months(self, months: Collection[int]) -> DataFrame:
         return self.read().where(F.col(MONTH).isin(list(months)))
 
@@ -148,8 +162,7 @@ class MonthlyTable:
 
     @classmethod
     def _define(cls, folder: Folder, spec: TableSpec) -> None:
-        bookkeeping = [column.name for column in cls.bookkeeping]
-        Journal(folder / _DEFINITION).append(spec=spec.to_json(), bookkeeping=bookkeeping)
+        Journal(folder / _DEFINITION).append(kind=cls.kind, spec=spec.to_json())
 
     def _leading_columns(self) -> list[StructField]:
         """The columns that every file begins with, whatever is added to the table later."""
@@ -207,6 +220,14 @@ class MonthlyTable:
             logger.info("The replaced months are kept in %s", kept.path)
 
 
+def definition(folder: Folder) -> dict:
+    """What a table has on record about itself: its `kind` and its `spec`."""
+    record = Journal(folder / _DEFINITION).last()
+    if record is None:
+        raise FileNotFoundError(f"there is no monthly table at {folder.path}")
+    return record
+
+
 def _months_in(folder: Folder) -> list[int]:
     prefix = f"{MONTH}="
     names = (name for name in folder.names() if name.startswith(prefix))

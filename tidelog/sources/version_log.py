@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tidelog.functions.rows import quoted
-from tidelog.operators.versions import current_rows
 from tidelog.session import fork_session
 from tidelog.sources.monthly import MonthlyTable, Written
 from tidelog.sources.state import MarkHolds
@@ -53,6 +51,7 @@ class Target(Protocol):
 class VersionLog(MonthlyTable):
     """A monthly table that holds every copied version of a row, tagged with its `batch_id`."""
 
+    kind = "version log"
     bookkeeping = (StructField(BATCH_ID, LongType()),)
 
     @property
@@ -81,15 +80,6 @@ class VersionLog(MonthlyTable):
         """The rows of one batch. Parquet statistics let Spark skip the files of all others."""
         return self.read().where(F.col(BATCH_ID) == batch_id)
 
-    def current(self) -> DataFrame:
-        """The newest stored row of every key."""
-        return current_rows(self.read(), self.spec)
-
-    def create_views(self) -> None:
-        """Let SQL see the current state as `<name>` and every stored row as `<name>_versions`."""
-        self.current().createOrReplaceTempView(quoted(self.spec.name))
-        self.read().createOrReplaceTempView(quoted(f"{self.spec.name}_versions"))
-
 
 def as_batch(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))

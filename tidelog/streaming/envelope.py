@@ -10,7 +10,8 @@ text belongs, and can't tell a broken message from one wrong field.
 
 from collections import defaultdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     ByteType,
@@ -19,10 +20,10 @@ from pyspark.sql.types import (
     IntegralType,
     ShortType,
     StructField,
-    StructType,
 )
 
 from tidelog.functions.rows import quoted
+from tidelog.spec import TableSpec
 
 INSERT, UPDATE, DELETE = "c", "u", "d"
 
@@ -38,7 +39,7 @@ _IS_ONE_OBJECT = (
 )
 
 
-def decode(messages: DataFrame, image: StructType) -> DataFrame:
+def decode(messages: DataFrame, spec: TableSpec) -> DataFrame:
     """Add `status`, `op`, `ts_ms` and the image's columns to each message, never failing on one.
 
     `status` is the first of these that applies; unless it is `ok`, the other columns are null.
@@ -46,34 +47,36 @@ def decode(messages: DataFrame, image: StructType) -> DataFrame:
     - `tombstone`: the payload is null.
     - `bad_json`: it isn't exactly one JSON object.
     - `bad_envelope`: `op` is unknown or `ts_ms` isn't an integer.
-    - `bad_image`: the image is no object, lacks its first column or has a wrongly typed field.
+    - `bad_image`: the image is no object, lacks its key or has a wrongly typed field.
     - `ok`: absent fields are null and unknown ones are ignored.
     """
-    decoded = ["op", "ts_ms", *map(quoted, image.fieldNames())]
-    return _judge(messages, image).selectExpr(
-        *messages.columns, "status", *(
-            f"if(status = 'ok', {name}, NULL) AS {name}" for name in decoded
-        )
-    )
+    names = ["op", "ts_ms", *map(quoted, spec.columns)]
+    values = (f"if(status = 'ok', {name}, NULL) AS {name}" for name in names)
+    return _judge(messages, spec).selectExpr(*messages.columns, "status", *values)
 
 
-def usable_changes(messages: DataFrame, image: StructType, before: str | None = None) -> DataFrame:
+def usable_changes(messages: DataFrame, spec: TableSpec, before: str | None = None) -> DataFrame:
     """The messages that `decode` finds `ok`.
 
     `before` names an integer field of the `before` image to add as `before_<name>`; it is null
     where that field is absent or no integer.
     """
-    changes = _judge(messages, image).where("status = 'ok'")
-    columns = [*messages.columns, "op", "ts_ms", *map(quoted, image.fieldNames())]
+    changes = _judge(messages, spec).where("status = 'ok'")
+    columns = [*messages.columns, "op", "ts_ms", *map(quoted, spec.columns)]
     if before:
         earlier = _integer(f"variant_get(_frame, '$[0].before.{before}')")
         columns.append(f"{earlier} AS before_{before}")
     return changes.selectExpr(*columns)
 
 
-def _judge(messages: DataFrame, image: StructType) -> DataFrame:
+def payload_digest() -> Column:
+    """Equal for a message and its redeliveries, and far smaller than their payload."""
+    return F.unhex(F.sha2("payload", 256))
+
+
+def _judge(messages: DataFrame, spec: TableSpec) -> DataFrame:
     """Messages with their `status` and with whatever values can be read from them."""
-    slots = ", ".join(f"{quoted(name)}: variant" for name in image.fieldNames())
+    slots = ", ".join(f"{quoted(name)}: variant" for name in spec.columns)
     fields = f"""if(op = '{DELETE}', try_variant_get(_frame, '$[0].before', 'struct<{slots}>'),
                                      try_variant_get(_frame, '$[0].after', 'struct<{slots}>'))"""
     flaw = f"""
@@ -81,8 +84,8 @@ def _judge(messages: DataFrame, image: StructType) -> DataFrame:
              WHEN ({_IS_ONE_OBJECT}) IS NOT TRUE THEN 'bad_json'
              WHEN (op IN ('{INSERT}', '{UPDATE}', '{DELETE}')) IS NOT TRUE OR ts_ms IS NULL
                  THEN 'bad_envelope' END"""
-    status = f"coalesce(_flaw, if({_is_sound(image)}, 'ok', 'bad_image'))"
-    values = (f"{_value(column)} AS {quoted(column.name)}" for column in image)
+    status = f"coalesce(_flaw, if({_is_sound(spec)}, 'ok', 'bad_image'))"
+    values = (f"{_value(column)} AS {quoted(column.name)}" for column in spec.schema)
     # The two generators yield one row each. They are there to keep Spark from copying the costly
     # parsing into every filter and column that depends on it.
     return (
@@ -98,10 +101,10 @@ def _judge(messages: DataFrame, image: StructType) -> DataFrame:
     )
 
 
-def _is_sound(image: StructType) -> str:
-    """Whether the first field is set and each other one is absent, null or of its JSON type."""
+def _is_sound(spec: TableSpec) -> str:
+    """Whether the key is set and each other field is absent, null or of its JSON type."""
     found_by_expected = defaultdict(list)
-    for column in image:
+    for column in spec.schema:
         found_by_expected[_json_type(column)].append(f"schema_of_variant({quoted(column.name)})")
     typed = (
         f"concat_ws('', {', '.join(found)}) RLIKE '^(VOID|{expected})*$'"
@@ -110,10 +113,11 @@ def _is_sound(image: StructType) -> str:
     in_range = (
         f"(is_variant_null({quoted(column.name)}) OR {quoted(column.name)} IS NULL"
         f" OR {_value(column)} IS NOT NULL)"
-        for column in image
+        for column in spec.schema
         if isinstance(column.dataType, ByteType | ShortType | IntegerType)
     )
-    return " AND ".join([f"{_value(image[0])} IS NOT NULL", *typed, *in_range])
+    keyed = (f"{_value(spec.schema[name])} IS NOT NULL" for name in spec.key)
+    return " AND ".join([*keyed, *typed, *in_range])
 
 
 def _json_type(column: StructField) -> str:

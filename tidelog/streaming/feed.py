@@ -10,15 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidelog.schemas import FEED_MESSAGES
-from tidelog.session import fork_session
 from tidelog.sources.folders import Folder, scratch
+from tidelog.spec import TableSpec
+from tidelog.streaming.envelope import usable_changes
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 _MIN_MESSAGES_PER_TASK = 2000
 _MAX_MESSAGES_PER_STATE_PARTITION = 5_000_000
 
@@ -28,6 +23,7 @@ class Feed:
     """A streaming source of `feed_offset`, `received_at`, `message_key` and `payload`.
 
     Attributes:
+        spec: The table whose changes it carries.
         format: `kafka`, or a file format whose files hold these four columns.
         options: The options of that source, such as `subscribe` or `path`.
         interval: How often to look for messages, such as `30 seconds`. Without one, a job works
@@ -36,6 +32,7 @@ class Feed:
             its first start. The default is the session's number of shuffle partitions.
     """
 
+    spec: TableSpec
     format: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     interval: str | None = None
@@ -48,12 +45,9 @@ class Feed:
             return from_kafka(reader.option("startingOffsets", "earliest").load(**self.options))
         return reader.schema(FEED_MESSAGES).load(**self.options)
 
-    def stateful_messages(self, spark: SparkSession) -> DataFrame:
-        """`messages` for a job whose state grows with the feed, and so belongs on disk."""
-        settings = dict(_STATE_ON_DISK)
-        if self.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        return self.messages(fork_session(spark, settings))
+    def changes(self, spark: SparkSession) -> DataFrame:
+        """The stream of usable messages, decoded."""
+        return usable_changes(self.messages(spark), self.spec)
 
     def start(self, writer: DataStreamWriter, progress: Folder) -> StreamingQuery:
         """Start a query that keeps its progress, and any state, in a folder."""
@@ -77,7 +71,7 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
-def replay(spark: SparkSession, path: str, batches: int = 3) -> Feed:
+def replay(spark: SparkSession, spec: TableSpec, path: str, batches: int = 3) -> Feed:
     """A feed that delivers a Parquet table of messages from its start, in at least so many batches.
 
     A table of enough files is streamed where it lies. One of fewer is first cut into more.
@@ -94,6 +88,7 @@ def replay(spark: SparkSession, path: str, batches: int = 3) -> Feed:
         cut.stamp_in_order(names)
         path, files = cut.path, len(names)
     return Feed(
+        spec,
         "parquet",
         {"path": path, "maxFilesPerTrigger": str(_share(files, batches))},
         state_partitions=max(tasks, ceil(total / _MAX_MESSAGES_PER_STATE_PARTITION)),

@@ -12,13 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidelog.operators.delta import as_stored
-from tidelog.operators.ranking import first_per_group
+from tidelog.operators.ranking import highest_per_group
 from tidelog.operators.reconcile import compare_fingerprints, current_fingerprints, fingerprints
-from tidelog.operators.versions import current_rows
 from tidelog.sources.folders import Folder
 from tidelog.sources.monthly import MonthlyTable
-from tidelog.spec import MONTH
-from tidelog.streaming.envelope import DELETE, EVENT_ORDER, decode, usable_changes
+from tidelog.spec import TableSpec
+from tidelog.streaming.envelope import DELETE, EVENT_ORDER, INSERT, UPDATE, decode
 from tidelog.streaming.feed import Feed
 
 EVENT_COLUMNS = (
@@ -28,34 +27,53 @@ EVENT_COLUMNS = (
 )
 
 
-class EventLog(MonthlyTable):
-    """A monthly table of row images, each with the event that brought it.
-
-    Rows loaded from a snapshot have no event. An event that is stored twice does no harm.
-    """
+class _EventLog(MonthlyTable):
+    """Row images, each with the event that brought it. An event stored twice does no harm."""
 
     bookkeeping = EVENT_COLUMNS
+    operations: tuple[str, ...]
 
-    def append_events(self, events: DataFrame) -> None:
-        self.append(as_stored(events, self.spec.widened(EVENT_COLUMNS)))
+    def follow(self, feed: Feed, progress: Folder) -> StreamingQuery:
+        changes = self._stored(feed.changes(self.spark).where(F.col("op").isin(*self.operations)))
+        return feed.for_each_batch(changes, lambda rows, _: self.append(rows), progress)
 
-    def load_snapshot(self, rows: DataFrame) -> None:
-        self.append_events(rows.select(*self.spec.columns))
+    def _stored(self, events: DataFrame) -> DataFrame:
+        return as_stored(events, self.spec.widened(EVENT_COLUMNS))
+
+
+class FeedLog(_EventLog):
+    """The feed's inserts and updates, of which the highest version counts, as in a polled log."""
+
+    kind = "feed log"
+    operations = (INSERT, UPDATE)
+
+    @property
+    def precedence(self) -> tuple[str, ...]:
+        return (self.spec.version, *EVENT_ORDER)
+
+
+class Mirror(_EventLog):
+    """The source as it stands: a key's last event counts, and that may be a hard delete."""
 
-    def newest_versions(self) -> DataFrame:
-        """Per key the image with the highest version, as a polled log would have it."""
-        return current_rows(self.read(), self.spec, EVENT_ORDER).select(*self.spec.columns, MONTH)
+    kind = "mirror"
+    operations = (INSERT, UPDATE, DELETE)
 
-    def mirror(self) -> DataFrame:
-        """The source as it stands: per key the image of its last event, unless that deletes it."""
-        last = last_events(self.read(), self.spec.key)
-        return last.where(~F.col("op").eqNullSafe(DELETE)).select(*self.spec.columns)
+    @property
+    def precedence(self) -> tuple[str, ...]:
+        return EVENT_ORDER
+
+    def load_snapshot(self, rows: DataFrame) -> None:
+        """Store rows that any event replaces, so that the feed may overlap with the snapshot."""
+        self.append(self._stored(rows.select(*self.spec.columns)))
+
+    def current(self) -> DataFrame:
+        return super().current().where(~F.col("op").eqNullSafe(DELETE))
 
     def disagreements(self, polled: DataFrame) -> DataFrame:
         """Among the keys that had events, those on which a polled log and the mirror differ."""
         events = fingerprints(self.read().where(F.isnotnull("op")), self.spec, "op", *EVENT_ORDER)
         pairs = compare_fingerprints(
-            last_events(events, self.spec.key),
+            highest_per_group(events, self.spec.key, EVENT_ORDER),
             current_fingerprints(polled, self.spec),
             self.spec,
             "left",
@@ -74,47 +92,32 @@ class EventLog(MonthlyTable):
         ).where(F.isnotnull("finding"))
 
 
-def last_events(events: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    return first_per_group(events, key, [F.desc_nulls_last(name) for name in EVENT_ORDER])
-
-
-def follow_changes(
-    feed: Feed, image: StructType, log: EventLog, progress: Folder, *, deletes: bool
-) -> StreamingQuery:
-    """Append the feed's inserts and updates to a log, and its hard deletes if asked."""
-    changes = usable_changes(feed.messages(log.spark), image)
-    if not deletes:
-        changes = changes.where(F.col("op") != DELETE)
-    wanted = changes.select(*log.spec.columns, *(column.name for column in EVENT_COLUMNS))
-    return feed.for_each_batch(wanted, lambda batch, _: log.append_events(batch), progress)
-
-
-def follow_deletes(
-    feed: Feed, image: StructType, key: tuple[str, ...], delete_log: Folder, progress: Folder
-) -> StreamingQuery:
+def follow_deletes(feed: Feed, delete_log: Folder, progress: Folder) -> StreamingQuery:
     """Append each hard delete's key and `deleted_at` to a Parquet table; repeats act as one."""
-    deletes = usable_changes(feed.messages(progress.spark), image).where(F.col("op") == DELETE)
+    deletes = feed.changes(progress.spark).where(F.col("op") == DELETE)
+    entries = deletes.select(*feed.spec.key, F.col("ts_ms").alias("deleted_at"))
 
     def append(batch: DataFrame, _: int) -> None:
         batch.hint("rebalance").write.mode("append").parquet(delete_log.path)
 
-    return feed.for_each_batch(deletes.selectExpr(*key, "ts_ms AS deleted_at"), append, progress)
+    return feed.for_each_batch(entries, append, progress)
 
 
 def land_changes(
-    feed: Feed, image: StructType, write: Callable[[DataFrame, int], None], progress: Folder
+    feed: Feed, write: Callable[[DataFrame, int], None], progress: Folder
 ) -> StreamingQuery:
     """Hand the usable changes to a writer of batches.
 
     With `BatchTable.write` each message lands exactly once: a batch that a restart repeats has
     the same number and the same messages, and is not stored again.
     """
-    changes = usable_changes(feed.messages(progress.spark), image)
-    return feed.for_each_batch(changes.select(*landed_schema(image).fieldNames()), write, progress)
+    changes = feed.changes(progress.spark).select(*landed_schema(feed.spec).fieldNames())
+    return feed.for_each_batch(changes, write, progress)
 
 
-def landed_schema(image: StructType) -> StructType:
-    return StructType([*EVENT_COLUMNS, *image]).toNullable()
+def landed_schema(spec: TableSpec) -> StructType:
+    """An image may lack any field, so no column is required."""
+    return StructType([*EVENT_COLUMNS, *spec.schema]).toNullable()
 
 
 class DecodedFeed:
@@ -124,19 +127,19 @@ class DecodedFeed:
     with their raw payload, and don't stop the stream.
     """
 
-    def __init__(self, folder: Folder, image: StructType) -> None:
-        self.folder = folder
-        self.image = image
+    def __init__(self, folder: Folder, feed: Feed) -> None:
+        self.folder, self.feed = folder, feed
+        self._messages = (folder / "messages").path
 
-    def follow(self, feed: Feed, progress: Folder) -> StreamingQuery:
+    def follow(self) -> StreamingQuery:
         usable = F.col("status") == "ok"
-        decoded = decode(feed.messages(self.folder.spark), self.image).withColumns(
+        decoded = decode(self.feed.messages(self.folder.spark), self.feed.spec).withColumns(
             {"payload": F.when(~usable, F.col("payload")), "usable": usable}
         )
-        writer = decoded.writeStream.format("parquet").partitionBy("usable")
-        return feed.start(writer.option("path", self.folder.path), progress)
+        writer = decoded.drop("message_key").writeStream.format("parquet").partitionBy("usable")
+        return self.feed.start(writer.option("path", self._messages), self.folder / "progress")
 
     def read(self) -> DataFrame:
-        schema = landed_schema(self.image).add("status", "string").add("received_at", "timestamp")
-        schema = schema.add("payload", "string").add("usable", "boolean")
-        return self.folder.spark.read.schema(schema).parquet(self.folder.path)
+        extra = "status string, received_at timestamp, payload string, usable boolean"
+        schema = StructType([*landed_schema(self.feed.spec), *StructType.fromDDL(extra)])
+        return self.folder.spark.read.schema(schema).parquet(self._messages)

@@ -7,17 +7,24 @@ and gives the same result however the feed is cut into batches.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tidelog.functions.times import window_start
 from tidelog.operators.joins import narrowed_to
 from tidelog.operators.totals import RunningTotals, replacement_entries
+from tidelog.session import with_settings
 from tidelog.sources.batches import KeyedTable
 from tidelog.sources.folders import Folder
-from tidelog.spec import TableSpec
-from tidelog.streaming.envelope import DELETE, EVENT_ORDER, usable_changes
+from tidelog.streaming.envelope import DELETE, EVENT_ORDER, payload_digest
 from tidelog.streaming.feed import Feed
-from tidelog.streaming.landing import last_events
+
+# State that grows with the feed belongs on the executors' disks, not in their heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class ChangeWindows:
@@ -27,21 +34,14 @@ class ChangeWindows:
     digest of every change is kept and no watermark is set.
     """
 
-    def __init__(self, folder: Folder, image: StructType, amount: str, width_ms: int) -> None:
-        self.folder, self.image, self.amount, self.width_ms = folder, image, amount, width_ms
-        schema = StructType(
-            [
-                StructField("window_start", LongType()),
-                StructField("op", StringType()),
-                StructField("changes", LongType()),
-                StructField("total", DoubleType()),
-            ]
-        )
+    def __init__(self, folder: Folder, feed: Feed, amount: str, width_ms: int) -> None:
+        self.folder, self.feed, self.amount, self.width_ms = folder, feed, amount, width_ms
+        schema = StructType.fromDDL("window_start bigint, op string, changes bigint, total double")
         self._windows = KeyedTable(folder / "windows", schema, ["window_start", "op"])
 
-    def follow(self, feed: Feed) -> StreamingQuery:
-        changes = usable_changes(feed.stateful_messages(self.folder.spark), self.image).select(
-            F.unhex(F.sha2("payload", 256)).alias("digest"),
+    def follow(self) -> StreamingQuery:
+        changes = self.feed.changes(self.folder.spark).select(
+            payload_digest().alias("digest"),
             window_start(F.col("ts_ms"), self.width_ms).alias("window_start"),
             "op",
             self.amount,
@@ -51,7 +51,7 @@ class ChangeWindows:
             .groupBy("window_start", "op")
             .agg(F.count("*").alias("changes"), F.sum(self.amount).cast("double").alias("total"))
         )
-        return _upsert_updates(feed, totals, self._windows, self.folder / "progress")
+        return _upsert_updates(self.feed, totals, self._windows, self.folder / "progress")
 
     def read(self) -> DataFrame:
         return self._windows.read()
@@ -64,22 +64,22 @@ class Silences:
     arrival of each are all there is to remember, and a late message can still split a silence.
     """
 
-    def __init__(self, folder: Folder, image: StructType, sender: str, longer_than_ms: int) -> None:
-        self.folder, self.image, self.sender = folder, image, sender
+    def __init__(self, folder: Folder, feed: Feed, sender: str, longer_than_ms: int) -> None:
+        self.folder, self.feed, self.sender = folder, feed, sender
         self.longer_than_ms = longer_than_ms
-        times = (StructField(name, LongType()) for name in ("slot", "first_ms", "last_ms"))
-        schema = StructType([image[sender], *times])
+        times = StructType.fromDDL("slot bigint, first_ms bigint, last_ms bigint")
+        schema = StructType([feed.spec.schema[sender], *times])
         self._activity = KeyedTable(folder / "activity", schema, [sender, "slot"])
 
-    def follow(self, feed: Feed) -> StreamingQuery:
+    def follow(self) -> StreamingQuery:
         arrival = F.unix_millis("received_at")
         activity = (
-            usable_changes(feed.stateful_messages(self.folder.spark), self.image)
+            self.feed.changes(self.folder.spark)
             .where(F.isnotnull(self.sender))
             .groupBy(self.sender, window_start(arrival, self.longer_than_ms).alias("slot"))
             .agg(F.min(arrival).alias("first_ms"), F.max(arrival).alias("last_ms"))
         )
-        return _upsert_updates(feed, activity, self._activity, self.folder / "progress")
+        return _upsert_updates(self.feed, activity, self._activity, self.folder / "progress")
 
     def read(self) -> DataFrame:
         previous = F.lag("last_ms").over(Window.partitionBy(self.sender).orderBy("slot"))
@@ -99,31 +99,31 @@ class LiveTotals:
     that back and adds its own image; an older one is ignored.
     """
 
-    def __init__(self, folder: Folder, spec: TableSpec, group: str, amount: str) -> None:
-        self.folder, self.spec = folder, spec
-        self._totals = RunningTotals(folder / "totals", spec.schema[group], amount)
-        entry = StructType([spec.schema[group], spec.schema[amount]])
+    def __init__(self, folder: Folder, feed: Feed, group: str, amount: str) -> None:
+        self.folder, self.feed = folder, feed
+        columns = feed.spec.schema
+        self._totals = RunningTotals(folder / "totals", columns[group], amount)
         schema = StructType(
             [
-                *(spec.schema[name] for name in spec.key),
+                *(columns[name] for name in feed.spec.key),
                 *(StructField(name, LongType()) for name in EVENT_ORDER),
-                StructField("entry", entry),
+                StructField("entry", StructType([columns[group], columns[amount]])),
             ]
         )
-        self._last = KeyedTable(folder / "last_events", schema, spec.key, newest=EVENT_ORDER)
+        self._last = KeyedTable(folder / "last_events", schema, feed.spec.key, newest=EVENT_ORDER)
 
-    def follow(self, feed: Feed) -> StreamingQuery:
+    def follow(self) -> StreamingQuery:
         entry = F.when(F.col("op") != DELETE, F.struct(self._totals.group, self._totals.amount))
-        changes = usable_changes(feed.messages(self.folder.spark), self.spec.schema)
-        events = changes.select(*self.spec.key, *EVENT_ORDER, entry.alias("entry"))
-        return feed.for_each_batch(events, self._apply, self.folder / "progress")
+        changes = self.feed.changes(self.folder.spark)
+        events = changes.select(*self.feed.spec.key, *EVENT_ORDER, entry.alias("entry"))
+        return self.feed.for_each_batch(events, self._apply, self.folder / "progress")
 
     def read(self) -> DataFrame:
         return self._totals.read()
 
     def _apply(self, events: DataFrame, batch_id: int) -> None:
-        key, order = list(self.spec.key), F.struct(*EVENT_ORDER)
-        self._last.upsert(last_events(events, self.spec.key), batch_id)
+        key, order = list(self.feed.spec.key), F.struct(*EVENT_ORDER)
+        self._last.upsert(self._last.resolve(events), batch_id)
 
         new = self._last.stored_by(batch_id)
         earlier = narrowed_to(self._last.revisions(before=batch_id), new, key)
@@ -143,6 +143,11 @@ def _upsert_updates(
             # A repeated batch is not stored again, but must run for Spark to commit its state.
             changed.write.format("noop").mode("append").save()
         else:
-            table.upsert(changed.hint("rebalance"), batch_id)
-
-    return feed.for_each_batch(aggregates, upsert, progress)
+            table.upsert(changed, batch_id)
+
+    settings = dict(_STATE_ON_DISK)
+    if feed.state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(feed.state_partitions)
+    # A query takes a copy of the settings as it starts.
+    with with_settings(aggregates.sparkSession, settings):
+        return feed.for_each_batch(aggregates, upsert, progress)
