@@ -2,11 +2,13 @@
 
 import importlib
 import pkgutil
+from functools import partial
 
 import pytest
 
 from tests.compare import assert_matches_sql
 from tidelog import plans
+from tidelog.session import side_by_side
 
 
 def plans_with_sql():
@@ -19,5 +21,8 @@ def plans_with_sql():
 
 
 @pytest.mark.parametrize(("plan", "statement"), list(plans_with_sql()))
-def test_plan_matches_its_sql(spark, data_dir, plan, statement):
-    assert_matches_sql(plan(spark, data_dir), statement, data_dir)
+def test_plan_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, plan, statement):
+    def check(data_dir: str) -> None:
+        assert_matches_sql(plan(spark, data_dir), statement, data_dir)
+
+    side_by_side(spark, [partial(check, folder) for folder in (sample_dir, awkward_dir, empty_dir)])

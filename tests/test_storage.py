@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.compare import rows_of
-from tests.datasets import FEBRUARY, JANUARY, MARCH, visit
+from tests.datasets import FEBRUARY, JANUARY, MARCH, visit, write_table
 from tests.support import Interrupted, column, files_in, interrupt, local_path, log_of
 from tidelog.schemas import VISITS
 from tidelog.session import fork_session, local_table
+from tidelog.sources import folders
 from tidelog.sources.batches import BatchTable, KeyedTable
 from tidelog.sources.folders import SHARED_DIR_SETTING, Folder, scratch
 from tidelog.sources.monthly import MonthlyTable
@@ -50,6 +51,14 @@ def test_scratch_lies_in_the_shared_folder(spark):
     )
 
 
+def test_a_cluster_gets_no_local_scratch(spark, monkeypatch):
+    monkeypatch.setattr(folders, "SHARED_DIR_SETTING", "not.set")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError):
+        scratch(spark, "test")
+
+
 def test_a_forked_session_inherits_settings_and_gives_none_back(spark):
     parent = fork_session(spark, {"spark.sql.shuffle.partitions": "3"})
     child = fork_session(parent, {"spark.sql.ansi.enabled": "false"})
@@ -84,6 +93,13 @@ def test_rows_are_stored_by_month_and_sorted_by_key(given):
     assert log.position() == Position(mark=9, next_batch=2)
 
 
+def test_an_append_does_not_commit_the_leftovers_of_a_killed_one(given):
+    leftovers = local_path(given) / "_temporary/0/task_0/created_month=202501"
+    leftovers.mkdir(parents=True)
+    write_table(leftovers / "part-0.parquet", "visit_log", [visit("left over", JANUARY, 1)])
+    assert column(log_of(given, ROWS).read(), "id") == ["a", "b", "c", "d"]
+
+
 def test_a_range_of_time_opens_only_its_months(given):
     log = log_of(given, ROWS)
     for path in local_path(given).glob("created_month=20250[13]/*.parquet"):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidelog.jobs.sync import sync
 from tidelog.operators import reconcile
-from tidelog.operators.delta import as_stored, created_in
+from tidelog.operators.delta import as_stored
 from tidelog.operators.ranking import highest_per_group
 from tidelog.operators.versions import newest
 from tidelog.sources.folders import materialize
@@ -18,6 +18,8 @@ from tidelog.spec import BATCH_ID, MONTH
 
 logger = logging.getLogger(__name__)
 
+_REPAIRS = {"missing": "added", "changed": "replaced", "orphaned": "removed"}
+
 
 def compact(log: MonthlyTable) -> list[int]:
     """Discard superseded and repeated rows, and return the months that were rewritten.
@@ -62,13 +64,17 @@ def purge(source: DataFrame, log: VersionLog, show: Sequence[str] = ()) -> DataF
 
     Returns those keys with the `show` columns of their last row and their `rows_removed`.
     """
-    key = list(log.spec.key)
-    orphans = materialize(reconcile.orphans(source, log.read(), log.spec, show), "orphans")
-    months = _distinct_months(orphans)
+    spec, key = log.spec, list(log.spec.key)
+    orphans = materialize(reconcile.orphans(source, log.read(), spec), "orphans")
+    noted = dict.fromkeys([*key, *show, spec.version, BATCH_ID, MONTH])
+    removed = materialize(log.read().join(orphans, key, "left_semi").select(*noted), "removed")
+
+    months = _months_of(removed)
     kept = log.read_months(months).join(orphans, key, "left_anti")
     log.replace_months(months, kept, gather=False)
-    logger.info("%s: purged hard deletes from %d months", log.spec.name, len(months))
-    return orphans.select(*key, *show, F.col("stored_rows").alias("rows_removed"))
+    logger.info("%s: purged hard deletes from %d months", spec.name, len(months))
+    last_values = (newest(name, spec).alias(name) for name in show)
+    return removed.groupBy(*key).agg(*last_values, F.count("*").alias("rows_removed"))
 
 
 def repair(source: DataFrame, log: VersionLog) -> DataFrame:
@@ -77,35 +83,24 @@ def repair(source: DataFrame, log: VersionLog) -> DataFrame:
     Returns the other keys with their `repair`: `added`, `replaced` or `removed`.
     """
     spec, key = log.spec, list(log.spec.key)
-    wanted = reconcile.fingerprints(as_stored(source, spec), spec, spec.month().alias("_home"))
-    held = (
-        reconcile.fingerprints(log.read(), spec, BATCH_ID, MONTH)
-        .groupBy(*key)
-        .agg(
-            F.max(spec.version).alias(spec.version),
-            newest(reconcile.FINGERPRINT, spec).alias(reconcile.FINGERPRINT),
-            F.collect_set(MONTH).alias("months"),
-        )
+    wanted = as_stored(source, spec)
+    pairs = reconcile.compare_fingerprints(
+        reconcile.fingerprints(wanted, spec), reconcile.current_fingerprints(log.read(), spec), spec
     )
-    status = F.col("status")
-    treatment = (
-        F.when(status == "missing", "added")
-        .when(status == "orphaned", "removed")
-        .otherwise("replaced")
-    )
-    touched = F.array_compact(F.array_append(F.coalesce("months", F.array()), F.col("_home")))
-    differing = reconcile.compare_fingerprints(wanted, held, spec).where(status != "equal")
-    drift = materialize(
-        differing.select(*key, treatment.alias("repair"), touched.alias("months")), "drift"
-    )
-
-    months = _distinct_months(drift)
-    fresh = as_stored(source.where(created_in(spec, months)), spec).join(drift, key, "left_semi")
-    kept = log.read_months(months).drop(MONTH).join(drift, key, "left_anti")
-    repaired = kept.unionByName(as_batch(fresh, log.position().next_batch))
-    log.replace_months(months, repaired, gather=False)
+    differing = pairs.where("status <> 'equal'").select(*key, F.col("status").alias("repair"))
+    drift = materialize(differing.replace(_REPAIRS, subset="repair"), "drift")
+    fresh = wanted.join(drift, key, "left_semi").withColumn(MONTH, spec.month())
+    fresh = materialize(fresh, "fresh")
+
+    months = _months_of(fresh) | _months_of(log.read().join(drift, key, "left_semi"))
+    kept = log.read_months(months).join(drift, key, "left_anti")
+    position = log.position()
+    if months:
+        # A live source moves on between the comparison and the reading of the fresh rows.
+        log.holds.hold(position.mark)
+    log.replace_months(months, kept.unionByName(as_batch(fresh, position.next_batch)), gather=False)
     logger.info("%s: repaired keys %s", spec.name, dict(drift.groupBy("repair").count().collect()))
-    return drift.drop("months")
+    return drift
 
 
 def nightly(source: DataFrame, log: VersionLog) -> dict[str, Row]:
@@ -127,5 +122,5 @@ def nightly(source: DataFrame, log: VersionLog) -> dict[str, Row]:
     return checks
 
 
-def _distinct_months(keys: DataFrame) -> list[int]:
-    return [month for (month,) in keys.select(F.explode("months")).distinct().collect()]
+def _months_of(rows: DataFrame) -> set[int]:
+    return {month for (month,) in rows.select(MONTH).distinct().collect()}

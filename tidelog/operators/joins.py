@@ -5,18 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidelog.sources.folders import stored_bytes
+BROADCAST_BYTES = 64 * 2**20
 
-BROADCAST_BYTES = 32 * 2**20
+# What a row of a broadcast hash table takes beyond its values.
+_ROW_OVERHEAD_BYTES = 64
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """At least those rows whose key is in the stored table `wanted`.
+    """At least those rows whose key is in `wanted`, which should be a stored table.
 
-    If that table is small it is broadcast, and all other rows are dropped as they are scanned.
-    Otherwise the rows come back as they are: a shuffled semi-join would put all rows of a crowded
-    key into one task, so it is better to aggregate them first and join afterwards.
+    If its keys are measured to be small they are broadcast, and all other rows are dropped as they
+    are scanned. Otherwise the rows come back as they are: a shuffled semi-join would put all rows
+    of a crowded key into one task, so it is better to aggregate them first and join afterwards.
     """
-    if stored_bytes(wanted) > BROADCAST_BYTES:
+    keys = wanted.select(*key)
+    size = F.octet_length(F.concat_ws("", *key)) + _ROW_OVERHEAD_BYTES
+    if (keys.agg(F.sum(size)).first()[0] or 0) > BROADCAST_BYTES:
         return rows
-    return rows.join(F.broadcast(wanted.select(*key)), list(key), "left_semi")
+    return rows.join(F.broadcast(keys), list(key), "left_semi")

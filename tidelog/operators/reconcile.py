@@ -13,7 +13,7 @@ from tidelog.functions.rows import fingerprint, label_list, quoted
 from tidelog.functions.times import DAY_MS, HOUR_MS, month_start, window_start
 from tidelog.operators.conform import conform
 from tidelog.operators.delta import as_stored, change_time, fill_version, select_delta
-from tidelog.operators.versions import current_rows, newest
+from tidelog.operators.versions import current_rows
 from tidelog.spec import BATCH_ID, MONTH, TableSpec
 
 FINGERPRINT = "fingerprint"
@@ -195,7 +195,8 @@ def conflicting_versions(log: DataFrame, spec: TableSpec) -> DataFrame:
     They are the trace of edits that didn't touch the version column, which a sync catches only
     by luck.
     """
-    copies = fingerprints(log, spec, BATCH_ID).groupBy(*spec.key, spec.version).agg(
+    stored = fingerprints(log, spec, BATCH_ID)
+    copies = stored.groupBy(*spec.key, spec.version).agg(
         F.min(BATCH_ID).alias("first_batch"),
         F.max(BATCH_ID).alias("last_batch"),
         F.count("*").alias("stored_rows"),
@@ -204,20 +205,9 @@ def conflicting_versions(log: DataFrame, spec: TableSpec) -> DataFrame:
     return copies.where("_conflicts").drop("_conflicts")
 
 
-def orphans(
-    source: DataFrame, log: DataFrame, spec: TableSpec, show: Sequence[str] = ()
-) -> DataFrame:
-    """The keys that the log holds and the source doesn't: hard deletes, which polling can't see.
-
-    Returns the `show` columns of each one's current row, its `stored_rows` and the `months` that
-    these lie in.
-    """
-    stored = log.groupBy(*spec.key).agg(
-        *(newest(name, spec).alias(name) for name in show),
-        F.count("*").alias("stored_rows"),
-        F.collect_set(spec.month()).alias("months"),
-    )
-    return stored.join(source.select(*spec.key), list(spec.key), "left_anti")
+def orphans(source: DataFrame, log: DataFrame, spec: TableSpec) -> DataFrame:
+    """The keys that the log holds and the source doesn't: hard deletes, which polling can't see."""
+    return log.select(*spec.key).distinct().join(source, list(spec.key), "left_anti")
 
 
 def census(source: DataFrame, log: DataFrame, spec: TableSpec) -> DataFrame:

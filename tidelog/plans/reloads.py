@@ -69,7 +69,8 @@ def backfill_months(spark: SparkSession, data_dir: str, pause_after: int = 3) ->
     reload.backfill(source, target, progress, max_months=pause_after)
     batch_id = reload.backfill(source, target, progress).batch_id
 
-    stored = target.read().groupBy(MONTH).agg(
+    months = target.read().groupBy(MONTH)
+    stored = months.agg(
         F.count_if(F.col(BATCH_ID) == batch_id).alias("rows_loaded"),
         F.count("*").alias("stored_rows"),
     )

@@ -1,6 +1,7 @@
 """Small helpers around the caller's Spark session."""
 
 import re
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def local_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
@@ -41,18 +44,19 @@ def fork_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
 
 @contextmanager
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change some of the session's settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
+    """Change some of the session's settings for the length of a block, one thread at a time."""
+    with _SETTINGS_LOCK:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
                 spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def side_by_side(

@@ -7,7 +7,6 @@ import time
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -148,12 +147,6 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stored_bytes(table: DataFrame) -> int:
-    """The size of the folders that a table is read from."""
-    folders = {unquote(file).rpartition("/")[0] for file in table.inputFiles()}
-    return sum(Folder(table.sparkSession, folder).size_bytes() for folder in folders)
-
-
 def _shared_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import secrets
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -184,6 +185,8 @@ class MonthlyTable:
         # Keys and times hardly repeat, so building dictionaries for them is wasted work.
         unique = filter(None, (*spec.key, spec.version, spec.created))
         options = {f"parquet.enable.dictionary#{name}": False for name in unique}
+        # Under an attempt number of its own, a write can't commit what a killed one left behind.
+        options["mapreduce.job.application.attempt.id"] = secrets.randbelow(2**31)
         if chunk_rows:
             options["maxRecordsPerFile"] = chunk_rows
         writer = rows.sortWithinPartitions(MONTH, *spec.key).write.options(**options)

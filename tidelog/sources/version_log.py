@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -62,8 +63,7 @@ class VersionLog(MonthlyTable):
         """Read from the stored files, at a cost that grows with their number, not their size."""
         if not self.months():
             return Position()
-        schema = StructType(self._leading_columns())
-        reader = fork_session(self.spark, _FOOTER_AGGREGATES).read.schema(schema)
+        reader = self._footer_session.read.schema(StructType(self._leading_columns()))
         highest = reader.parquet(self.folder.path).agg(
             F.max(self.spec.millis(self.spec.version)), F.max(BATCH_ID)
         )
@@ -80,6 +80,10 @@ class VersionLog(MonthlyTable):
         """The rows of one batch. Parquet statistics let Spark skip the files of all others."""
         return self.read().where(F.col(BATCH_ID) == batch_id)
 
+    @cached_property
+    def _footer_session(self) -> SparkSession:
+        return fork_session(self.spark, _FOOTER_AGGREGATES)
+
 
 def as_batch(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
