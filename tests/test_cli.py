@@ -46,6 +46,11 @@ def test_sql_sees_the_current_state_and_the_versions(spark, run, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/result").collect() == [(2, 3)]
 
 
+def test_a_plan_by_its_name(run, awkward_dir):
+    result = run(f"plan reports.points_by_phone --data {awkward_dir}")
+    assert result["columns"] == ["phone_number", "visits", "total_points"]
+
+
 def test_reloads(run):
     both = "--source ~/source --target ~/target"
     assert run(f"backfill {both} --progress ~/months --max-months 1")["pending_months"] == [202502]

@@ -139,6 +139,14 @@ def test_a_half_written_delta_hides_nothing(loaded, changed, monkeypatch, job):
     assert sync(changed, loaded).mark == 8000
 
 
+@pytest.mark.parametrize(("now_ms", "expected"), [(None, ["future"]), (MARCH, ["future", "real"])])
+def test_a_future_row_hides_real_changes_unless_the_mark_is_capped(spark, given, now_ms, expected):
+    log, future = VersionLog.open(given, VISITS), visit("future", JANUARY, 2 * MARCH)
+    sync(table(spark, "visits", [future]), log, now_ms=now_ms)
+    sync(table(spark, "visits", [future, visit("real", MARCH, MARCH + 1)]), log)
+    assert column(log.current(), "id") == expected
+
+
 def test_chunks_are_bounded_even_within_one_version(spark, given):
     source = table(spark, "visits", [visit(str(number), JANUARY, MARCH) for number in range(25)])
     sync(source, VersionLog.open(given, VISITS), chunk_rows=10)

@@ -6,9 +6,11 @@ the environment: TIDELOG_SOURCE_USER, TIDELOG_SOURCE_PASSWORD, TIDELOG_TARGET_US
 
 import json
 import logging
+import time
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,12 +40,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
     settings = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tidelog").setLevel(logging.INFO)
+    is_shared = SparkSession.getActiveSession() is not None
     spark = SparkSession.builder.appName(f"tidelog {settings.command}").getOrCreate()
     try:
         print(json.dumps(settings.job(spark, settings)))
     except Exception:
         logger.exception("%s failed", settings.command)
         return 1
+    finally:
+        if not is_shared:
+            spark.stop()
     return 0
 
 
@@ -61,6 +67,8 @@ def _sync(spark: SparkSession, settings: Namespace) -> dict:
     added = adopt_new_columns(spec.schema, target) if settings.add_columns else []
 
     options = {name: getattr(settings, name) for name in ("strict", "lookback_ms", "chunk_rows")}
+    if settings.cap_mark:
+        options["now_ms"] = time.time_ns() // 1_000_000
     if settings.ledger:
         result = sync_by_ledger(source, target, Ledger(Folder(spark, settings.ledger)), **options)
     else:
@@ -158,12 +166,14 @@ def _sql(spark: SparkSession, settings: Namespace) -> dict:
     """Query a target: its table's name is the current state, NAME_versions all stored rows."""
     folder = Folder(spark, settings.target)
     _kind_of(folder)(folder).create_views()
-    result = spark.sql(settings.query)
-    if settings.output:
-        result.write.parquet(settings.output)
-    else:
-        result.show(truncate=False)
-    return {"columns": result.columns, "output": settings.output}
+    return _deliver(spark.sql(settings.query), settings.output)
+
+
+def _plan(spark: SparkSession, settings: Namespace) -> dict:
+    """Run one of the ready-made plans on a folder of loyalty tables."""
+    module, _, name = settings.name.rpartition(".")
+    plan = getattr(import_module(f"tidelog.plans.{module}"), name)
+    return _deliver(plan(spark, settings.data), settings.output)
 
 
 def _follow(spark: SparkSession, settings: Namespace) -> dict:
@@ -175,6 +185,14 @@ def _follow(spark: SparkSession, settings: Namespace) -> dict:
     return {"months": mirror.months()}
 
 
+def _deliver(result: DataFrame, output: str | None) -> dict:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)
+    return {"columns": result.columns, "output": output}
+
+
 def _kind_of(folder: Folder) -> type[MonthlyTable]:
     kinds = {table.kind: table for table in (MonthlyTable, VersionLog, FeedLog, Mirror)}
     return kinds[definition(folder)["kind"]]
@@ -223,7 +241,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(
         "tidelog", description=__doc__, formatter_class=RawDescriptionHelpFormatter
     )
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def command(name: str, job: Callable, *required: str) -> ArgumentParser:
         options = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
@@ -240,6 +258,10 @@ def _parser() -> ArgumentParser:
         options.add_argument("--where", default="true", help="copy only rows that meet this SQL")
         return options
 
+    def delivering(options: ArgumentParser) -> ArgumentParser:
+        options.add_argument("--output", help="a new folder for the result; else it is previewed")
+        return options
+
     options = describing_table(command("sync", _sync, "source", "target"))
     options.add_argument("--target-table", help="its name in a target database, if different")
     options.add_argument("--state", help="a folder for job state; needed for a database target")
@@ -247,6 +269,7 @@ def _parser() -> ArgumentParser:
     options.add_argument("--strict", action="store_true", help="skip the rows exactly on the mark")
     options.add_argument("--lookback-ms", type=int, default=0, help="start this far below the mark")
     options.add_argument("--chunk-rows", type=int, help="the most rows per file or insert")
+    options.add_argument("--cap-mark", action="store_true", help="keep the mark out of the future")
     options.add_argument("--add-columns", action="store_true", help="carry new source columns over")
 
     describing_table(command("merge", _merge, "source", "target", "ledger"))
@@ -271,9 +294,9 @@ def _parser() -> ArgumentParser:
     command("reconcile", _reconcile, "source", "target")
     options = command("verify", _verify, "target", "reports")
     options.add_argument("--table", default="visits", help="its name in a target database")
-    options = command("sql", _sql, "target")
-    options.add_argument("query")
-    options.add_argument("--output", help="a new folder for the whole result; else it is previewed")
+    delivering(command("sql", _sql, "target")).add_argument("query")
+    options = delivering(command("plan", _plan, "data"))
+    options.add_argument("name", help="its module and function, such as reports.top_phones")
     options = command("follow", _follow, "target", "progress")
     options.add_argument("--format", default="kafka", help="kafka or a file format")
     options.add_argument("--option", action="append", default=[], metavar="NAME=VALUE")

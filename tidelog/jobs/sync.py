@@ -15,7 +15,6 @@ from tidelog.operators.delta import as_stored, change_time, marks, select_delta
 from tidelog.session import side_by_side
 from tidelog.sources.database_tables import DatabaseSource
 from tidelog.sources.folders import Folder, materialize
-from tidelog.sources.monthly import Written
 from tidelog.sources.state import Ledger
 from tidelog.sources.version_log import Position, Target, VersionLog
 from tidelog.spec import TableSpec
@@ -43,6 +42,7 @@ def sync(
     strict: bool = False,
     lookback_ms: int = 0,
     chunk_rows: int | None = None,
+    now_ms: int | None = None,
 ) -> SyncResult:
     """Append the source rows that changed at or after the target's highest version.
 
@@ -58,12 +58,14 @@ def sync(
             but a row committed later within that millisecond is lost.
         lookback_ms: Start this much earlier, to catch late commits and lagging clocks.
         chunk_rows: The most rows per file, or per insert into a database.
+        now_ms: The time at which the source was read. Rows dated after it are still copied, but
+            the next run starts from here, so that they hide no real changes.
     """
     position = starting_position(target)
     mark = position.mark if mark is None else mark
     from_ms = mark - lookback_ms + (1 if strict else 0)
     delta = read_delta(source, target.spec, from_ms)
-    return append_delta(delta, target, Position(mark, position.next_batch), chunk_rows)
+    return append_delta(delta, target, Position(mark, position.next_batch), chunk_rows, now_ms)
 
 
 def starting_position(target: Target) -> Position:
@@ -82,16 +84,23 @@ def read_delta(source: Source, spec: TableSpec, from_ms: int) -> DataFrame:
 
 
 def append_delta(
-    delta: DataFrame, target: Target, position: Position, chunk_rows: int | None = None
+    delta: DataFrame,
+    target: Target,
+    position: Position,
+    chunk_rows: int | None = None,
+    now_ms: int | None = None,
 ) -> SyncResult:
     """Append the changes since `position.mark`, so that a failure can be made good."""
-    written = Written()
+    rows, reached = 0, position.mark
     if not delta.isEmpty():
         with target.holds.appending_from(position.mark):
             written = target.append_batch(delta, position, chunk_rows)
-    logger.info("%s: wrote %d rows from mark %d", target.spec.name, written.rows, position.mark)
-    reached = max(position.mark, written.newest_version) if written.rows else position.mark
-    return SyncResult(position.mark, written.rows, reached, position.next_batch)
+            rows, reached = written.rows, max(position.mark, written.newest_version or 0)
+            if now_ms is not None and reached > now_ms:
+                reached = now_ms
+                target.holds.hold(now_ms)
+    logger.info("%s: wrote %d rows from mark %d", target.spec.name, rows, position.mark)
+    return SyncResult(position.mark, rows, reached, position.next_batch)
 
 
 def sync_per_group(source: DataFrame, target: VersionLog, by: str) -> tuple[SyncResult, DataFrame]:
