@@ -8,6 +8,7 @@ import pytest
 
 from tests.compare import assert_matches_sql
 from tidelog import plans
+from tidelog.plans import drills
 from tidelog.session import side_by_side
 
 
@@ -26,3 +27,11 @@ def test_plan_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, plan, s
         assert_matches_sql(plan(spark, data_dir), statement, data_dir)
 
     side_by_side(spark, [partial(check, folder) for folder in (sample_dir, awkward_dir, empty_dir)])
+
+
+@pytest.mark.parametrize(
+    "drill", [drills.ledger_sync, drills.stream_exactly_once, drills.sync_restart_after_failure]
+)
+def test_a_drill_really_fails_once(spark, awkward_dir, caplog, drill):
+    drill(spark, awkward_dir)
+    assert [record.name for record in caplog.records].count(drills.__name__) == 1

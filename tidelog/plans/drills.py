@@ -1,4 +1,7 @@
-"""Runs in which a failure is staged first, so that the library has something to recover from."""
+"""Recovery drills: a job is cut off on a scratch target and started again.
+
+They show, on your own tables and storage, that a failure at the worst moment loses nothing.
+"""
 
 import logging
 from collections.abc import Iterator
@@ -8,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelog.functions.times import utc_millis
 from tidelog.jobs.sync import sync, sync_by_ledger
 from tidelog.operators.delta import fill_version
 from tidelog.plans import sql_parts as sql
@@ -25,21 +29,21 @@ from tidelog.streaming.landing import land_changes, landed_schema
 
 logger = logging.getLogger(__name__)
 
-OPERATOR_MARK = 1_759_276_800_000
+OPERATOR_MARK = utc_millis("2025-10-01")
 
 
-class StagedFailure(Exception):
+class DrillFailure(Exception):
     """Raised on purpose."""
 
 
-class UnreachableLog(VersionLog):
+class _UnreachableLog(VersionLog):
     """A target that is down."""
 
     def position(self) -> Position:
-        raise StagedFailure("the target can't be reached")
+        raise DrillFailure("the target can't be reached")
 
 
-class DyingLog(VersionLog):
+class _DyingLog(VersionLog):
     """A target that takes the newer half of a batch, its highest version included, and dies."""
 
     def append_batch(
@@ -48,25 +52,25 @@ class DyingLog(VersionLog):
         middle = rows.agg(F.least(F.percentile_approx("updated_at", 0.5), F.max("updated_at")))
         newer_half = rows.where(F.col("updated_at") >= middle.first()[0])
         super().append_batch(newer_half, start, chunk_rows)
-        raise StagedFailure("the connection broke in the middle of a write")
+        raise DrillFailure("the connection broke in the middle of a write")
 
 
 @contextmanager
-def surviving_staged_failure() -> Iterator[None]:
-    """Report a staged failure and go on. Every other error is raised."""
+def _surviving_the_drill() -> Iterator[None]:
+    """Report the drill's failure and go on. Every other error is raised."""
     try:
         yield
-    except (StagedFailure, StreamingQueryException) as error:
-        if not isinstance(error, StagedFailure) and StagedFailure.__name__ not in str(error):
+    except (DrillFailure, StreamingQueryException) as error:
+        if not isinstance(error, DrillFailure) and DrillFailure.__name__ not in str(error):
             raise
-        logger.warning("The run failed as staged")
+        logger.warning("The run failed, as the drill intends")
 
 
-def sync_restart_after_failure(spark: SparkSession, sf_dir: str) -> DataFrame:
+def sync_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current visits after a sync died halfway through its write and was started again."""
-    source, folder = read_table(spark, sf_dir, "visits"), copied_target(spark, sf_dir).folder
-    with surviving_staged_failure():
-        sync(source, DyingLog.open(folder))
+    source, folder = read_table(spark, data_dir, "visits"), copied_target(spark, data_dir).folder
+    with _surviving_the_drill():
+        sync(source, _DyingLog.open(folder))
     target = VersionLog.open(folder)
     sync(source, target)
     return target.current().select(*VISITS.columns)
@@ -75,20 +79,20 @@ def sync_restart_after_failure(spark: SparkSession, sf_dir: str) -> DataFrame:
 SYNC_RESTART_AFTER_FAILURE_SQL = f"SELECT {sql.COLUMNS} FROM {sql.current_of(sql.SYNCED_LOG)}"
 
 
-def ledger_sync(spark: SparkSession, sf_dir: str) -> DataFrame:
+def ledger_sync(spark: SparkSession, data_dir: str, override: int = OPERATOR_MARK) -> DataFrame:
     """Three ledger syncs: one that fails, one that succeeds, and one after a manual override."""
-    source, target = read_table(spark, sf_dir, "visits"), copied_target(spark, sf_dir)
-    marks = read_table(spark, sf_dir, "sync_watermarks")
+    source, target = read_table(spark, data_dir, "visits"), copied_target(spark, data_dir)
+    marks = read_table(spark, data_dir, "sync_watermarks")
     ledger = Ledger.starting_from(scratch(spark, "ledger"), marks)
 
     def run(run_no: int, into: VersionLog) -> tuple:
         before, outcome, written = ledger.mark("visits"), "failed", 0
-        with surviving_staged_failure():
+        with _surviving_the_drill():
             written, outcome = sync_by_ledger(source, into, ledger).rows_written, "ok"
         return run_no, outcome, before, written, ledger.mark("visits"), target.read().count()
 
-    report = [run(1, UnreachableLog(target.folder)), run(2, target)]
-    ledger.override("visits", OPERATOR_MARK)
+    report = [run(1, _UnreachableLog(target.folder)), run(2, target)]
+    ledger.override("visits", override)
     return local_table(
         spark,
         [*report, run(3, target)],
@@ -114,17 +118,17 @@ LEDGER_SYNC_SQL = f"""
     FROM runs"""
 
 
-def stream_exactly_once(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """All that landed from a stream that died after writing its second batch, and was restarted."""
-    work, feed = scratch(spark, "landing"), replayed_feed(spark, sf_dir)
+    work, feed = scratch(spark, "landing"), replayed_feed(spark, data_dir)
     landed = BatchTable(work / "changes", landed_schema(feed.spec))
 
     def write_and_die(batch: DataFrame, batch_id: int) -> None:
         landed.write(batch, batch_id)
         if batch_id == 1:
-            raise StagedFailure("stopped before the batch's progress was recorded")
+            raise DrillFailure("stopped before the batch's progress was recorded")
 
-    with surviving_staged_failure():
+    with _surviving_the_drill():
         land_changes(feed, write_and_die, work / "progress").awaitTermination()
     land_changes(feed, landed.write, work / "progress").awaitTermination()
     changes = fill_version(landed.read(), VISITS)

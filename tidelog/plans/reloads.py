@@ -10,12 +10,13 @@ from tidelog.functions.times import DAY_MS, UNDATED_MONTH
 from tidelog.jobs import reload
 from tidelog.operators.versions import current_with_counts
 from tidelog.plans import sql_parts as sql
-from tidelog.plans.targets import copied_target, empty_target, rows_stored_after, stored_visits
+from tidelog.plans.targets import copied_target, rows_stored_after, stored_visits
 from tidelog.schemas import VISITS
 from tidelog.session import local_table, side_by_side
 from tidelog.sources.dataset import read_table
 from tidelog.sources.folders import scratch
 from tidelog.sources.state import Journal
+from tidelog.sources.version_log import VersionLog
 from tidelog.spec import BATCH_ID, MONTH
 
 REBUILT_MONTHS = (UNDATED_MONTH, 202509, 202510, 202511)
@@ -120,7 +121,8 @@ CATCH_UP_SYNC_SQL = f"""
 def dual_write_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Old and new target compared by month, after a backfill and one sync that fed them both."""
     source = read_table(spark, data_dir, "visits")
-    old, new = copied_target(spark, data_dir), empty_target(spark)
+    old = copied_target(spark, data_dir)
+    new = VersionLog.open(scratch(spark, "new_target") / old.spec.name, old.spec)
     reload.prepare_migration(source, old, new)
     reload.dual_write(source, old, new)
     return reload.compare_targets(old, new)
