@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.datasets import write_awkward_tables, write_empty_tables
-from tidelog.sources.folders import Folder, scratch
+from tidelog.folders import Folder, scratch
 
 
 @pytest.fixture(scope="session")

@@ -5,8 +5,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from tests.datasets import table
+from tidelog.folders import Folder
 from tidelog.schemas import VISITS
-from tidelog.sources.folders import Folder
 from tidelog.sources.version_log import VersionLog
 
 

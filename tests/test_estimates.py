@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.support import column
-from tidelog.operators.bloom import KeyFilter
 from tidelog.operators.sketches import split_points
 from tidelog.plans import estimates
 from tidelog.plans import sql_parts as sql
+from tidelog.sources.key_filter import KeyFilter
 
 
 def assert_near_rank(ordered: list[int], value: int, share: float, error: float) -> None:

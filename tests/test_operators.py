@@ -1,8 +1,9 @@
 """Operators against plain Python, with the ways that only large or skewed tables take."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import replace
+from itertools import count
 
 import pytest
 from hypothesis import given as for_all
@@ -16,6 +17,7 @@ from tests.support import column, physical_plan
 from tidelog.operators import components, skew
 from tidelog.operators.conform import conform
 from tidelog.operators.delta import select_delta
+from tidelog.operators.neighbours import with_neighbours
 from tidelog.operators.ranking import number_all, top
 from tidelog.operators.versions import current_rows, rows_as_of
 from tidelog.plans import audits, history, reports, syncs
@@ -110,6 +112,18 @@ def test_only_a_key_with_very_many_rows_counts_as_crowded(spark):
     assert keys[0] == -1 and len(keys) < 200
 
 
+def test_a_crowded_key_is_linked_in_many_tasks_even_if_its_times_tie(spark):
+    rows = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "7 AS time", "id")
+    linked = with_neighbours(rows, ["key"], ["time", "id"], carry=["id"], numbered=True)
+    found = linked.selectExpr(
+        "key", "id", "previous.id", "next.id", "sequence_no", "spark_partition_id()"
+    )
+    crowded = [row for row in rows_of(found) if row[0] == -1]
+    ids = [None, *range(0, 90_000, 3), None]
+    assert [row[1:5] for row in crowded] == list(zip(ids[1:-1], ids, ids[2:], count(1)))
+    assert max(Counter(row[5] for row in crowded).values()) < len(crowded) / 3
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize(
     ("plan", "statement"),

@@ -9,11 +9,11 @@ from pyspark.sql.types import StructType
 from tests.compare import rows_of
 from tests.datasets import FEBRUARY, JANUARY, MARCH, visit, write_table
 from tests.support import Interrupted, column, files_in, interrupt, local_path, log_of
+from tidelog import folders
+from tidelog.folders import SHARED_DIR_SETTING, Folder, scratch
 from tidelog.schemas import VISITS
 from tidelog.session import fork_session, local_table
-from tidelog.sources import folders
 from tidelog.sources.batches import BatchTable, KeyedTable
-from tidelog.sources.folders import SHARED_DIR_SETTING, Folder, scratch
 from tidelog.sources.monthly import MonthlyTable
 from tidelog.sources.state import Journal, Ledger
 from tidelog.sources.version_log import Position, VersionLog

@@ -10,13 +10,17 @@ from tests.compare import rows_of
 from tests.datasets import event, message, moment, table, visit, write_table
 from tests.support import column, interrupt, physical_plan
 from tidelog.jobs.maintenance import compact
+from tidelog.jobs.sync import sync
 from tidelog.schemas import FEED_MESSAGES, SOURCE_VISITS, VISITS
 from tidelog.session import local_table
 from tidelog.sources.batches import BatchTable
+from tidelog.sources.database_tables import DatabaseLog
 from tidelog.sources.dataset import read_table
+from tidelog.sources.embedded import embedded_database
+from tidelog.sources.version_log import VersionLog
 from tidelog.streaming.envelope import decode, usable_changes
 from tidelog.streaming.feed import Feed, from_kafka, replay
-from tidelog.streaming.landing import DecodedFeed, Mirror, land_changes, landed_schema
+from tidelog.streaming.landing import DecodedFeed, Mirror, follow_into, land_changes, landed_schema
 from tidelog.streaming.summaries import ChangeWindows, LiveTotals, Silences
 
 GOOD = '{"op": "c", "ts_ms": 1, "after": {"id": "a"}}'
@@ -135,6 +139,23 @@ def test_a_late_older_event_revives_no_deleted_row_even_after_compaction(spark,
     assert mirror.read().count() == 3
 
 
+@pytest.mark.parametrize("kind", ["folder", "database"])
+def test_a_stream_takes_over_a_polled_target(spark, inbox, given, kind):
+    inbox.deliver(
+        message(1, event("u", 9, **visit("a", 1, 2, points=3))),
+        message(2, event("u", 8, **visit("a", 1, 2, points=2))),
+        message(3, event("d", 10, id="a")),
+    )
+    with embedded_database(spark) as database:
+        if kind == "folder":
+            target = VersionLog.open(given / "log", VISITS)
+        else:
+            target = DatabaseLog.open(database, VISITS, given / "state")
+        sync(table(spark, "visits", [visit("a", 1, 1, points=1.0)]), target)
+        follow_into(inbox.feed, target, given / "progress").awaitTermination()
+        assert rows_of(target.read().select("updated_at", "points")) == [(1, 1.0), (2, 3.0)]
+
+
 def test_a_batch_that_a_restart_repeats_lands_once(inbox, given, monkeypatch):
     for offset in range(3):
         inbox.deliver(message(offset, GOOD))

@@ -14,7 +14,6 @@ from tidelog.jobs.refresh import refresh_totals
 from tidelog.jobs.sync import TableSettings, sync, sync_by_ledger, sync_per_group, sync_tables
 from tidelog.operators.delta import update_where
 from tidelog.operators.reconcile import compare_rows
-from tidelog.operators.totals import RunningTotals
 from tidelog.operators.versions import live_rows, repeated_keys
 from tidelog.plans.sql_parts import millis_of
 from tidelog.plans.syncs import multi_table_sync
@@ -22,6 +21,7 @@ from tidelog.schemas import VISITS
 from tidelog.session import local_table
 from tidelog.sources.monthly import MonthlyTable
 from tidelog.sources.state import Ledger
+from tidelog.sources.totals import RunningTotals
 from tidelog.sources.version_log import VersionLog
 from tidelog.spec import TableSpec
 

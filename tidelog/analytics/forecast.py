@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidelog.folders import materialize
 from tidelog.functions.times import DAY_MS, HOUR_MS, window_start
-from tidelog.sources.folders import materialize
 
 WEEK_MS = 7 * DAY_MS
 

@@ -6,9 +6,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidelog.folders import materialize, scratch
 from tidelog.functions.numbers import is_finite
 from tidelog.functions.times import HOUR_MS, floor_div
-from tidelog.sources.folders import materialize, scratch
 
 _FEATURE_SLOTS = 2**15
 

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tidelog.functions.times import month_key, utc_date, window_start
 from tidelog.operators.ranking import highest_per_group
-from tidelog.operators.totals import replacement_entries
-from tidelog.operators.versions import effective_time, version_history
+from tidelog.operators.versions import effective_time, replacement_entries, version_history
 from tidelog.schemas import VISITS
 from tidelog.spec import BATCH_ID
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidelog.folders import materialize
 from tidelog.operators.components import connected_components
 from tidelog.schemas import WALK_IN_PHONE
-from tidelog.sources.folders import materialize
 
 
 def identity_groups(visits: DataFrame, members: DataFrame) -> DataFrame:

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidelog.folders import materialize
 from tidelog.functions.times import utc_date
 from tidelog.operators.delta import change_time, fill_version, marks
 from tidelog.operators.joins import narrowed_to
 from tidelog.operators.neighbours import with_neighbours
 from tidelog.operators.ranking import POSITION, number_all
 from tidelog.operators.sketches import PERCENTILE_ACCURACY
-from tidelog.sources.folders import materialize
 from tidelog.spec import BATCH_ID, TableSpec
 from tidelog.streaming.envelope import (
     DELETE,

@@ -7,10 +7,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidelog.folders import materialize
 from tidelog.functions.numbers import is_finite
 from tidelog.functions.times import DAY_MS, floor_div
 from tidelog.session import side_by_side
-from tidelog.sources.folders import materialize
 
 HABITS = ("visits", "mean_receipt", "idle_days")
 

@@ -15,6 +15,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelog.folders import Folder
 from tidelog.functions.times import HOUR_MS
 from tidelog.jobs import maintenance, reload
 from tidelog.jobs.catalog import describe, infer_spec
@@ -25,7 +26,6 @@ from tidelog.operators.reconcile import compare_months
 from tidelog.schemas import SOURCE_VISITS
 from tidelog.sources.database import Database
 from tidelog.sources.database_tables import DatabaseLog, DatabaseSource
-from tidelog.sources.folders import Folder
 from tidelog.sources.monthly import MonthlyTable, definition
 from tidelog.sources.state import Journal, Ledger
 from tidelog.sources.version_log import VersionLog, as_batch

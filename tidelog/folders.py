@@ -14,6 +14,9 @@ from tidelog.session import runs_in_one_process
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
+# All scratch space of an application lies in one folder, so a killed one leaves only that behind.
+_scratch_roots: dict[tuple[str, str], str] = {}
+
 
 @dataclass
 class _Origin:
@@ -129,9 +132,13 @@ class Folder:
 
 def scratch(spark: SparkSession, label: str) -> Folder:
     """A new folder on the cluster's shared storage that lasts until the application ends."""
-    folder = Folder(spark, _shared_dir(spark)).new_child(f"tidelog_{label}")
-    folder.remove(at_exit=True)
-    return folder
+    shared = _shared_dir(spark)
+    place = spark.sparkContext.applicationId, shared
+    if place not in _scratch_roots:
+        root = Folder(spark, shared).new_child("tidelog")
+        root.remove(at_exit=True)
+        _scratch_roots[place] = root.path
+    return Folder(spark, _scratch_roots[place]).new_child(label)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tidelog.folders import Folder, materialize
 from tidelog.operators.conform import contested_keys, null_rules, read_text_columns
-from tidelog.sources.folders import Folder, materialize
 from tidelog.sources.monthly import MonthlyTable
 
 logger = logging.getLogger(__name__)

@@ -6,12 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tidelog.folders import materialize
 from tidelog.jobs.sync import sync
 from tidelog.operators import reconcile
 from tidelog.operators.delta import as_stored
 from tidelog.operators.ranking import highest_per_group
 from tidelog.operators.versions import newest
-from tidelog.sources.folders import materialize
 from tidelog.sources.monthly import MonthlyTable
 from tidelog.sources.version_log import VersionLog, as_batch
 from tidelog.spec import BATCH_ID, MONTH

@@ -5,11 +5,11 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidelog.folders import materialize
 from tidelog.jobs.sync import Source, read_delta
 from tidelog.operators.delta import marks
 from tidelog.operators.joins import narrowed_to
 from tidelog.operators.reconcile import compare_fingerprints, fingerprints
-from tidelog.sources.folders import materialize
 from tidelog.sources.monthly import MonthlyTable
 from tidelog.sources.state import Ledger
 from tidelog.spec import MONTH

@@ -2,10 +2,10 @@
 
 from pyspark.sql import functions as F
 
+from tidelog.folders import materialize
 from tidelog.operators.joins import narrowed_to
-from tidelog.operators.totals import RunningTotals, replacement_entries
-from tidelog.operators.versions import current_rows
-from tidelog.sources.folders import materialize
+from tidelog.operators.versions import current_rows, replacement_entries
+from tidelog.sources.totals import RunningTotals
 from tidelog.sources.version_log import VersionLog
 from tidelog.spec import BATCH_ID
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidelog.folders import materialize
 from tidelog.jobs.sync import Source, SyncResult, append_delta, read_delta, starting_position, sync
 from tidelog.operators.delta import (
     as_stored,
@@ -17,7 +18,6 @@ from tidelog.operators.delta import (
     select_delta,
 )
 from tidelog.operators.reconcile import compare_checksums, current_fingerprints
-from tidelog.sources.folders import materialize
 from tidelog.sources.monthly import Written
 from tidelog.sources.state import Journal
 from tidelog.sources.version_log import Position, Target, VersionLog, as_batch

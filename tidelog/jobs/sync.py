@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidelog.folders import Folder, materialize
 from tidelog.operators.conform import new_columns
 from tidelog.operators.delta import as_stored, change_time, marks, select_delta
 from tidelog.session import side_by_side
 from tidelog.sources.database_tables import DatabaseSource
-from tidelog.sources.folders import Folder, materialize
 from tidelog.sources.state import Ledger
 from tidelog.sources.version_log import Position, Target, VersionLog
 from tidelog.spec import TableSpec

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.analytics.reports import SAMPLE_COLUMNS, leading_phones, oldest_visits
+from tidelog.folders import Folder, materialize
 from tidelog.operators.ranking import POSITION
 from tidelog.operators.versions import current_with_counts
 from tidelog.schemas import VISITS
 from tidelog.session import side_by_side
-from tidelog.sources.folders import Folder, materialize
 
 
 @dataclass(frozen=True)

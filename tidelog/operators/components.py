@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidelog.sources.folders import materialize
+from tidelog.folders import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
+from tidelog.folders import materialize
 from tidelog.functions.numbers import read_number
 from tidelog.functions.rows import label_list, labels, quoted
-from tidelog.sources.folders import materialize
 from tidelog.spec import TableSpec
 
 

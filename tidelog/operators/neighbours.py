@@ -5,9 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidelog.folders import materialize
 from tidelog.operators.ranking import POSITION, number_all
 from tidelog.operators.skew import crowded_keys
-from tidelog.sources.folders import materialize
 
 SLICE_ROWS = 1000
 

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidelog.sources.folders import materialize
+from tidelog.folders import materialize
 
 POSITION = "position"
 

@@ -9,11 +9,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidelog.folders import materialize
 from tidelog.functions.rows import quoted
 from tidelog.operators.joins import narrowed_to
 from tidelog.operators.neighbours import with_neighbours
 from tidelog.operators.ranking import highest_per_group
-from tidelog.sources.folders import materialize
 from tidelog.spec import BATCH_ID, TableSpec
 
 
@@ -107,3 +107,12 @@ def rows_as_of(log: DataFrame, spec: TableSpec, moment_ms: int) -> DataFrame:
 def repeated_keys(log: DataFrame, spec: TableSpec) -> DataFrame:
     """The keys that are stored more than once, with their number of rows as `versions`."""
     return log.groupBy(*spec.key).agg(F.count("*").alias("versions")).where("versions > 1")
+
+
+def replacement_entries(moves: DataFrame, new: Column, old: Column) -> DataFrame:
+    """The fields of the struct `new` with `sign` 1 and of `old` with -1; either may be null."""
+    signed = F.array(
+        F.struct(new.alias("row"), F.lit(1).alias("sign")),
+        F.struct(old.alias("row"), F.lit(-1).alias("sign")),
+    )
+    return moves.select(F.inline(signed)).where(F.isnotnull("row")).select("row.*", "sign")

@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType
 
 from tidelog.analytics import monitoring
 from tidelog.analytics.reports import repeated_scans
+from tidelog.folders import scratch
 from tidelog.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, utc_millis
 from tidelog.jobs.verify import verify
 from tidelog.operators import health, reconcile
@@ -18,7 +19,6 @@ from tidelog.plans import sql_parts as sql
 from tidelog.schemas import SOURCE_VISITS, VISITS
 from tidelog.session import local_table
 from tidelog.sources.dataset import read_table
-from tidelog.sources.folders import scratch
 
 NOW_MS = utc_millis("2026-01-01")
 FRESHNESS_CHECK_MS = utc_millis("2025-12-01T00:30")

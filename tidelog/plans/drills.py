@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelog.folders import scratch
 from tidelog.functions.times import utc_millis
 from tidelog.jobs.sync import sync, sync_by_ledger
 from tidelog.operators.delta import fill_version
@@ -21,7 +22,6 @@ from tidelog.schemas import VISITS
 from tidelog.session import local_table
 from tidelog.sources.batches import BatchTable
 from tidelog.sources.dataset import read_table
-from tidelog.sources.folders import scratch
 from tidelog.sources.monthly import Written
 from tidelog.sources.state import Ledger
 from tidelog.sources.version_log import Position, VersionLog

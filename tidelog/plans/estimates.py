@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.analytics.monitoring import daily_lag
-from tidelog.operators.bloom import KeyFilter
+from tidelog.folders import materialize, scratch
 from tidelog.operators.sketches import distinct_sketches, roll_up_sketches, split_points
 from tidelog.operators.skew import frequent_values
 from tidelog.schemas import VISITS
 from tidelog.sources.dataset import read_table
-from tidelog.sources.folders import materialize, scratch
+from tidelog.sources.key_filter import KeyFilter
 from tidelog.spec import MONTH
 
 logger = logging.getLogger(__name__)

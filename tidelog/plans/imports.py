@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StringType, StructField
 
+from tidelog.folders import scratch
 from tidelog.jobs.bulk_load import bulk_load
 from tidelog.operators.conform import read_text_columns, violations, with_defaults
 from tidelog.operators.delta import fill_version
 from tidelog.plans.sql_parts import COLUMNS
 from tidelog.schemas import VISITS
 from tidelog.sources.dataset import discover_table, read_table
-from tidelog.sources.folders import scratch
 from tidelog.sources.monthly import MonthlyTable
 
 

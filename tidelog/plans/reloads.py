@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelog.folders import scratch
 from tidelog.functions.times import DAY_MS, UNDATED_MONTH
 from tidelog.jobs import reload
 from tidelog.operators.versions import current_with_counts
@@ -14,7 +15,6 @@ from tidelog.plans.targets import copied_target, rows_stored_after, stored_visit
 from tidelog.schemas import VISITS
 from tidelog.session import local_table, side_by_side
 from tidelog.sources.dataset import read_table
-from tidelog.sources.folders import scratch
 from tidelog.sources.state import Journal
 from tidelog.sources.version_log import VersionLog
 from tidelog.spec import BATCH_ID, MONTH

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelog.folders import scratch
 from tidelog.functions.times import HOUR_MS, MINUTE_MS
 from tidelog.jobs.sync import sync
 from tidelog.operators.delta import marks
@@ -13,7 +14,6 @@ from tidelog.plans.targets import copied_target
 from tidelog.schemas import SOURCE_VISITS, VISIT_DELETES, VISITS
 from tidelog.session import side_by_side
 from tidelog.sources.dataset import read_table, table_path
-from tidelog.sources.folders import scratch
 from tidelog.spec import MONTH
 from tidelog.streaming.feed import Feed, replay
 from tidelog.streaming.landing import DecodedFeed, FeedLog, Mirror, follow_deletes

@@ -7,21 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.analytics.reports import leading_phones
+from tidelog.folders import scratch
 from tidelog.functions.times import MINUTE_MS
 from tidelog.jobs.merge import merge_sync
 from tidelog.jobs.refresh import refresh_totals
 from tidelog.jobs.sync import TableSettings, adopt_new_columns, sync, sync_per_group, sync_tables
 from tidelog.operators.delta import changed_between
-from tidelog.operators.totals import RunningTotals
 from tidelog.operators.versions import current_rows
 from tidelog.plans import sql_parts as sql
 from tidelog.plans.targets import copied_target, empty_target, stored_visits
 from tidelog.schemas import VISITS
 from tidelog.session import local_table
 from tidelog.sources.dataset import discover_table, read_table
-from tidelog.sources.folders import scratch
 from tidelog.sources.monthly import MonthlyTable
 from tidelog.sources.state import Ledger
+from tidelog.sources.totals import RunningTotals
 from tidelog.spec import BATCH_ID
 
 SYNCED_TABLES = (

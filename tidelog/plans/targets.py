@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelog.folders import Folder, scratch
 from tidelog.schemas import VISITS
 from tidelog.sources.dataset import read_table, table_path
-from tidelog.sources.folders import Folder, scratch
 from tidelog.sources.version_log import VersionLog
 from tidelog.spec import BATCH_ID, MONTH
 

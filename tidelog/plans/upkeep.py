@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelog.folders import scratch
 from tidelog.functions.times import utc_millis
 from tidelog.jobs import maintenance
 from tidelog.jobs.copies import recluster
@@ -12,7 +13,6 @@ from tidelog.plans.targets import copied_target, stored_visits
 from tidelog.schemas import VISITS
 from tidelog.session import local_table
 from tidelog.sources.dataset import read_table
-from tidelog.sources.folders import scratch
 from tidelog.spec import MONTH
 
 FIRST_RETAINED_MONTH = 202507

@@ -1 +1 @@
-"""Where rows and job state are read and stored: folders, Parquet tables and databases."""
+"""Where rows and job state are read and stored: Parquet tables, small files and databases."""

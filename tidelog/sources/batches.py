@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tidelog.folders import Folder
 from tidelog.operators.ranking import highest_per_group
 from tidelog.session import local_table
-from tidelog.sources.folders import Folder
 from tidelog.sources.state import Journal
 from tidelog.spec import BATCH_ID
 

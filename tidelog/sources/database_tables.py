@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tidelog.folders import Folder
 from tidelog.operators.conform import conform
 from tidelog.operators.delta import select_delta
 from tidelog.session import local_table
 from tidelog.sources.database import FETCH_ROWS, Database, identifier
 from tidelog.sources.database_ranges import ALL_ROWS, balanced_ranges
-from tidelog.sources.folders import Folder
 from tidelog.sources.monthly import Written
 from tidelog.sources.state import MarkHolds
 from tidelog.sources.version_log import Position

@@ -13,9 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidelog.folders import Folder
 from tidelog.functions.rows import quoted
 from tidelog.operators.joins import BROADCAST_BYTES
-from tidelog.sources.folders import Folder
 from tidelog.sources.state import Journal
 
 _WORDS = [f"word_{number}" for number in range(8)]

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from tidelog.folders import Folder
 from tidelog.functions.rows import quoted
 from tidelog.functions.times import month_of
 from tidelog.operators.ranking import highest_per_group
-from tidelog.sources.folders import Folder
 from tidelog.sources.state import Journal
 from tidelog.spec import MONTH, TableSpec
 

@@ -11,7 +11,7 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
-from tidelog.sources.folders import Folder
+from tidelog.folders import Folder
 
 
 class Journal:

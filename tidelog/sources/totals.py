@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, LongType, StructField, StructType
 
+from tidelog.folders import Folder
 from tidelog.functions.numbers import is_finite
 from tidelog.sources.batches import KeyedTable
-from tidelog.sources.folders import Folder
 from tidelog.spec import BATCH_ID
 
 # A sum of doubles doesn't recover from a NaN, an infinity or a huge value that is later taken
@@ -89,12 +89,3 @@ class RunningTotals:
             F.coalesce(value, F.lit(0)).cast(part.dataType).alias(part.name)
             for value, part in zip(values, _PARTS, strict=True)
         ]
-
-
-def replacement_entries(moves: DataFrame, new: Column, old: Column) -> DataFrame:
-    """Entries that add the struct `new` and take back the struct `old`; either may be null."""
-    signed = F.array(
-        F.struct(new.alias("row"), F.lit(1).alias("sign")),
-        F.struct(old.alias("row"), F.lit(-1).alias("sign")),
-    )
-    return moves.select(F.inline(signed)).where(F.isnotnull("row")).select("row.*", "sign")

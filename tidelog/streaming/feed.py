@@ -9,8 +9,8 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tidelog.folders import Folder, scratch
 from tidelog.schemas import FEED_MESSAGES
-from tidelog.sources.folders import Folder, scratch
 from tidelog.spec import TableSpec
 from tidelog.streaming.envelope import usable_changes
 

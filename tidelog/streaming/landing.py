@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tidelog.folders import Folder
 from tidelog.operators.delta import as_stored
 from tidelog.operators.ranking import highest_per_group
 from tidelog.operators.reconcile import compare_fingerprints, current_fingerprints, fingerprints
-from tidelog.sources.folders import Folder
 from tidelog.sources.monthly import MonthlyTable
+from tidelog.sources.version_log import Target
 from tidelog.spec import TableSpec
 from tidelog.streaming.envelope import DELETE, EVENT_ORDER, INSERT, UPDATE, decode
 from tidelog.streaming.feed import Feed
@@ -92,6 +93,22 @@ class Mirror(_EventLog):
         ).where(F.isnotnull("finding"))
 
 
+def follow_into(feed: Feed, target: Target, progress: Folder) -> StreamingQuery:
+    """Append inserts and updates to the very target, folder or database, that a sync has filled.
+
+    Readers of the target need no change when the stream takes over from polling. It has no column
+    for the order of events, so between batches the later arrival of a version wins.
+    """
+    spec = target.spec
+    changes = feed.changes(progress.spark).where(F.col("op") != DELETE)
+
+    def append(events: DataFrame, _: int) -> None:
+        versions = highest_per_group(events, [*spec.key, spec.version], EVENT_ORDER)
+        target.append_batch(versions.select(*spec.columns), target.position())
+
+    return feed.for_each_batch(as_stored(changes, spec.widened(EVENT_COLUMNS)), append, progress)
+
+
 def follow_deletes(feed: Feed, delete_log: Folder, progress: Folder) -> StreamingQuery:
     """Append each hard delete's key and `deleted_at` to a Parquet table; repeats act as one."""
     deletes = feed.changes(progress.spark).where(F.col("op") == DELETE)

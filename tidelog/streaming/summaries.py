@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tidelog.folders import Folder
 from tidelog.functions.times import window_start
 from tidelog.operators.joins import narrowed_to
-from tidelog.operators.totals import RunningTotals, replacement_entries
+from tidelog.operators.versions import replacement_entries
 from tidelog.session import with_settings
 from tidelog.sources.batches import KeyedTable
-from tidelog.sources.folders import Folder
+from tidelog.sources.totals import RunningTotals
 from tidelog.streaming.envelope import DELETE, EVENT_ORDER, payload_digest
 from tidelog.streaming.feed import Feed
 
