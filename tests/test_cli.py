@@ -68,6 +68,13 @@ def test_a_ledger_can_be_set_back(run):
     assert run("sync --source ~/source --target ~/log --ledger ~/ledger")["mark"] == 6
 
 
+def test_a_failed_table_fails_the_job_after_the_others_are_done(run, tmp_path, awkward_dir):
+    line = f"sync-tables --source {awkward_dir} --target {tmp_path}/all --ledger {tmp_path}/ledger"
+    tables = [{"name": "coupons", "key": ["id"]}, {"name": "visits", "key": ["id"]}]
+    assert main([*line.split(), "--tables", json.dumps(tables)]) == 1
+    assert run(f"{line} --tables '{json.dumps(tables[1:])}'")["visits"]["mark_before"] > 0
+
+
 def test_from_one_database_to_another(spark, run):
     with embedded_database(spark) as live, embedded_database(spark) as replica:
         live.append("visits", table(spark, "visits", ROWS))

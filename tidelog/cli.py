@@ -10,6 +10,7 @@ import time
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,20 @@ from tidelog.functions.times import HOUR_MS
 from tidelog.jobs import maintenance, reload
 from tidelog.jobs.catalog import describe, infer_spec
 from tidelog.jobs.merge import merge_sync
-from tidelog.jobs.sync import Source, adopt_new_columns, sync, sync_by_ledger
+from tidelog.jobs.sync import (
+    Source,
+    TableSettings,
+    adopt_new_columns,
+    sync,
+    sync_by_ledger,
+    sync_tables,
+)
 from tidelog.jobs.verify import verify
 from tidelog.operators.reconcile import compare_months
 from tidelog.schemas import SOURCE_VISITS
 from tidelog.sources.database import Database
 from tidelog.sources.database_tables import DatabaseLog, DatabaseSource
+from tidelog.sources.dataset import discover_table
 from tidelog.sources.monthly import MonthlyTable, definition
 from tidelog.sources.state import Journal, Ledger
 from tidelog.sources.version_log import VersionLog, as_batch
@@ -76,6 +85,24 @@ def _sync(spark: SparkSession, settings: Namespace) -> dict:
     return {**asdict(result), "added_columns": added}
 
 
+def _sync_tables(spark: SparkSession, settings: Namespace) -> dict:
+    """Sync several tables of a database or folder; fail at the end if any of them did."""
+    tables = [
+        TableSettings(**{**table, "key": tuple(table["key"])}) for table in json.loads(
+            settings.tables
+        )
+    ]
+    read_source = partial(discover_table, spark, settings.source)
+    if _is_database(settings.source):
+        read_source = _source_database(spark, settings).read
+    ledger = Ledger(Folder(spark, settings.ledger))
+    outcomes = sync_tables(tables, read_source, Folder(spark, settings.target), ledger)
+    report = {outcome.table_name: asdict(outcome) for outcome in outcomes}
+    if any(outcome.error_text for outcome in outcomes):
+        raise RuntimeError(f"some tables were not synced: {json.dumps(report)}")
+    return report
+
+
 def _merge(spark: SparkSession, settings: Namespace) -> dict:
     """Upsert the changed rows into a folder that holds each key once."""
     source, spec = _open_source(spark, settings)
@@ -272,6 +299,10 @@ def _parser() -> ArgumentParser:
     options.add_argument("--cap-mark", action="store_true", help="keep the mark out of the future")
     options.add_argument("--add-columns", action="store_true", help="carry new source columns over")
 
+    options = command("sync-tables", _sync_tables, "source", "target", "ledger")
+    options.add_argument(
+        "--tables", required=True, help='JSON: [{"name", "key": [...], "version", "created"}, ...]'
+    )
     describing_table(command("merge", _merge, "source", "target", "ledger"))
     options = describing_table(command("backfill", _backfill, "source", "target", "progress"))
     options.add_argument("--max-months", type=int, help="stop after this many months")

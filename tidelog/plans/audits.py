@@ -1,29 +1,25 @@
-"""Checks of the replica: against its source, against the feed and in itself."""
+"""Checks of the replica: against its source and in itself."""
 
-from collections.abc import Sequence
 from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tidelog.analytics import monitoring
 from tidelog.analytics.reports import repeated_scans
 from tidelog.folders import scratch
-from tidelog.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, utc_millis
+from tidelog.functions.times import MINUTE_MS, utc_millis
 from tidelog.jobs.verify import verify
 from tidelog.operators import health, reconcile
 from tidelog.operators.delta import marks
 from tidelog.operators.versions import current_rows
 from tidelog.plans import sql_parts as sql
-from tidelog.schemas import SOURCE_VISITS, VISITS
+from tidelog.schemas import VISITS
 from tidelog.session import local_table
 from tidelog.sources.dataset import read_table
 
 NOW_MS = utc_millis("2026-01-01")
-FRESHNESS_CHECK_MS = utc_millis("2025-12-01T00:30")
 RESCAN_MS = 2 * MINUTE_MS
-LOOKBACKS_MS = (0, MINUTE_MS, 30 * MINUTE_MS, 6 * HOUR_MS, DAY_MS, 7 * DAY_MS)
 
 
 def _source_and_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -180,19 +176,6 @@ DOUBLE_SCANS_SQL = f"""
     QUALIFY gap_ms <= {RESCAN_MS}"""
 
 
-def freshness_check(
-    spark: SparkSession, data_dir: str, now_ms: int = FRESHNESS_CHECK_MS
-) -> DataFrame:
-    """Whether the replica, and each store in it, got anything within the last hour."""
-    return health.freshness(read_table(spark, data_dir, "visit_log"), VISITS, "store_id", now_ms)
-
-
-FRESHNESS_CHECK_SQL = f"""
-    SELECT store_id, coalesce(max(updated_at), 0) AS newest_version,
-           {FRESHNESS_CHECK_MS} - newest_version AS lag_ms, lag_ms > {HOUR_MS} AS stale
-    FROM visit_log GROUP BY ROLLUP (store_id)"""
-
-
 def clock_anomalies(spark: SparkSession, data_dir: str, now_ms: int = NOW_MS) -> DataFrame:
     """Source rows whose times would push the mark ahead, escape a sync or pick a wrong month."""
     anomalies = health.time_anomalies(read_table(spark, data_dir, "visits"), VISITS, now_ms)
@@ -269,101 +252,3 @@ MONTH_PARTITION_PROFILE_SQL = f"""
     FROM (SELECT id, updated_at, {sql.CREATED_MONTH} AS created_month FROM visit_log)
     JOIN (SELECT id, {sql.CREATED_MONTH} AS home FROM {sql.CURRENT}) USING (id)
     GROUP BY created_month"""
-
-
-def sync_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily figures of the scheduled syncs: runs, error rate, rows written and duration."""
-    runs, log = read_table(spark, data_dir, "sync_runs"), read_table(spark, data_dir, "visit_log")
-    return monitoring.daily_runs(runs, log)
-
-
-SYNC_RUN_METRICS_SQL = f"""
-    SELECT {sql.day_of(sql.millis_of("started_at"))} AS run_day, count(*) AS runs,
-           count(*) FILTER (outcome <> 'ok') AS failed_runs, failed_runs / runs AS error_rate,
-           CAST(coalesce(sum(written), 0) AS BIGINT) AS rows_written,
-           coalesce(max(written), 0) AS largest_run,
-           avg((epoch_us(finished_at) - epoch_us(started_at)) / 1000) FILTER (outcome = 'ok')
-               AS mean_duration_ms
-    FROM sync_runs
-    LEFT JOIN (SELECT batch_id AS run_id, count(*) AS written FROM visit_log GROUP BY batch_id)
-        USING (run_id)
-    GROUP BY run_day"""
-
-
-def sync_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stretch of failed syncs: how long it lasted and what backlog it left."""
-    runs, log = read_table(spark, data_dir, "sync_runs"), read_table(spark, data_dir, "visit_log")
-    return monitoring.outages(runs, log)
-
-
-SYNC_OUTAGES_SQL = f"""
-    WITH timed AS (
-        SELECT run_id, {sql.millis_of("started_at")} AS started, outcome = 'ok' AS is_ok,
-               (SELECT count(*) FROM visit_log WHERE batch_id = run_id) AS written
-        FROM sync_runs)
-    SELECT first(run_id ORDER BY started, run_id) AS first_run_id, min(started) AS failing_from,
-           count(*) FILTER (NOT is_ok) AS failed_runs,
-           CAST(sum(written) FILTER (NOT is_ok) AS BIGINT) AS partial_rows,
-           max(run_id) FILTER (is_ok) AS recovery_run_id,
-           max(started) FILTER (is_ok) - min(started) AS outage_ms,
-           max(written) FILTER (is_ok) AS backlog_rows
-    FROM (SELECT *, count(*) FILTER (is_ok) OVER (ORDER BY started DESC, run_id DESC) AS stretch
-          FROM timed)
-    GROUP BY stretch HAVING failed_runs > 0"""
-
-
-def lookback_sizing(
-    spark: SparkSession, data_dir: str, lookbacks_ms: Sequence[int] = LOOKBACKS_MS
-) -> DataFrame:
-    """For some lengths of lookback, how many of the feed's changes committed too late for it."""
-    messages = read_table(spark, data_dir, "visit_changes")
-    return monitoring.lookback_tradeoffs(messages, SOURCE_VISITS, lookbacks_ms)
-
-
-LOOKBACK_SIZING_SQL = f"""
-    WITH delays AS (
-        SELECT DISTINCT id, ts_ms, ts_ms - {sql.CHANGE_TIME} AS delay
-        FROM {sql.CHANGES} WHERE op <> 'd' AND delay IS NOT NULL)
-    SELECT lookback_ms, (SELECT count(*) FROM delays) AS changes,
-           (SELECT count(*) FROM delays WHERE delay > lookback_ms) AS at_risk
-    FROM (SELECT CAST(unnest({list(LOOKBACKS_MS)}) AS BIGINT) AS lookback_ms)"""
-
-
-def feed_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed events that don't continue from their visit's previous one: a message was lost."""
-    return monitoring.feed_gaps(read_table(spark, data_dir, "visit_changes"), SOURCE_VISITS)
-
-
-FEED_GAP_AUDIT_SQL = f"""
-    WITH events AS (
-        SELECT *, {sql.json_integer("document", "$.before.updated_at")} AS version_before
-        FROM {sql.CHANGES}
-        QUALIFY row_number() OVER (PARTITION BY payload ORDER BY feed_offset) = 1)
-    SELECT feed_offset, id, ts_ms, lag(feed_offset) OVER visit AS previous_offset,
-           CASE WHEN op = 'c' AND lag(op) OVER visit <> 'd' THEN 'insert_of_live_row'
-                WHEN op <> 'c' AND lag(op) OVER visit = 'd' THEN 'change_after_delete'
-                WHEN op = 'u' AND lag(op) OVER visit <> 'd'
-                     AND version_before IS DISTINCT FROM lag(updated_at) OVER visit
-                    THEN 'version_gap' END AS problem
-    FROM events WINDOW visit AS (PARTITION BY id ORDER BY ts_ms, feed_offset)
-    QUALIFY problem IS NOT NULL"""
-
-
-def polling_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how many of the source's real changes polling captured, passed over or lacks."""
-    messages = read_table(spark, data_dir, "visit_changes")
-    log = read_table(spark, data_dir, "visit_log")
-    return monitoring.captured_changes(messages, log, SOURCE_VISITS)
-
-
-POLLING_COVERAGE_SQL = f"""
-    WITH fates AS (
-        SELECT {sql.day_of("ts_ms")} AS commit_day,
-               EXISTS (FROM visit_log WHERE id = change.id AND updated_at = version) AS is_stored,
-               EXISTS (FROM visit_log WHERE id = change.id AND updated_at > version) AS has_newer
-        FROM (SELECT id, coalesce(updated_at, 0) AS version, min(ts_ms) AS ts_ms
-              FROM {sql.CHANGES} WHERE op <> 'd' GROUP BY id, version) change)
-    SELECT commit_day, count(*) AS changes, count(*) FILTER (is_stored) AS captured,
-           count(*) FILTER (NOT is_stored AND has_newer) AS passed_over,
-           count(*) FILTER (NOT is_stored AND NOT has_newer) AS absent
-    FROM fates GROUP BY commit_day"""

@@ -12,8 +12,8 @@ from tidelog.spec import BATCH_ID
 # A sum of doubles doesn't recover from a NaN, an infinity or a huge value that is later taken
 # back. So ordinary amounts are summed as decimals, and each other kind is tracked on its own. A
 # NaN counts as both infinities, whose sum it is.
-_ORDINARY_BELOW = 1e16
-_ORDINARY = DecimalType(26, 10)
+_ORDINARY_BELOW = 1e19
+_ORDINARY = DecimalType(29, 10)
 _PARTS = [
     StructField("rows", LongType()),
     StructField("ordinary_sum", DecimalType(38, 11)),
