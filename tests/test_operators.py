@@ -20,7 +20,7 @@ from tidelog.operators.delta import select_delta
 from tidelog.operators.neighbours import with_neighbours
 from tidelog.operators.ranking import number_all, top
 from tidelog.operators.versions import current_rows, rows_as_of
-from tidelog.plans import audits, history, reports, syncs
+from tidelog.plans import audits, history, monitoring, reports, syncs
 from tidelog.plans import sql_parts as sql
 from tidelog.plans.models import customer_identity_groups
 from tidelog.schemas import VISITS, WALK_IN_PHONE
@@ -129,7 +129,7 @@ def test_a_crowded_key_is_linked_in_many_tasks_even_if_its_times_tie(spark):
     ("plan", "statement"),
     [
         pytest.param(history.change_history, history.CHANGE_HISTORY_SQL, id="versions"),
-        pytest.param(audits.feed_gap_audit, audits.FEED_GAP_AUDIT_SQL, id="events"),
+        pytest.param(monitoring.feed_gap_audit, monitoring.FEED_GAP_AUDIT_SQL, id="events"),
         pytest.param(audits.double_scans, audits.DOUBLE_SCANS_SQL, id="scans"),
     ],
 )
@@ -149,7 +149,7 @@ def test_slicing_crowded_keys_changes_no_result(
     ("plan", "statement"),
     [
         pytest.param(reports.phone_lookup, reports.PHONE_LOOKUP_SQL, id="lookup"),
-        pytest.param(audits.polling_coverage, audits.POLLING_COVERAGE_SQL, id="coverage"),
+        pytest.param(monitoring.polling_coverage, monitoring.POLLING_COVERAGE_SQL, id="coverage"),
         pytest.param(syncs.refresh_phone_totals, syncs.REFRESH_PHONE_TOTALS_SQL, id="totals"),
         pytest.param(syncs.exactly_once_merge_sync, syncs.EXACTLY_ONCE_MERGE_SYNC_SQL, id="merge"),
     ],
