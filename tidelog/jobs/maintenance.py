@@ -10,7 +10,7 @@ from tidelog.folders import materialize
 from tidelog.jobs.sync import sync
 from tidelog.operators import reconcile
 from tidelog.operators.delta import as_stored
-from tidelog.operators.ranking import highest_per_group
+from tidelog.operators.ranking import highest_per_group, highest_where
 from tidelog.operators.versions import newest
 from tidelog.sources.monthly import MonthlyTable
 from tidelog.sources.version_log import VersionLog, as_batch
@@ -37,13 +37,9 @@ def compact(log: MonthlyTable) -> list[int]:
     )
     months = sorted(month for month, rows in surplus.collect() if rows)
 
-    # A key can have moved to a month that needs no rewrite. Such months compete with their keys
-    # and versions only.
-    is_rewritten = F.col(MONTH).isin(months)
-    rivals = stored.where(~is_rewritten).select(*spec.key, *log.precedence, MONTH)
-    candidates = stored.where(is_rewritten).unionByName(rivals, allowMissingColumns=True)
-    winners = highest_per_group(candidates, spec.key, log.precedence)
-    written = log.replace_months(months, winners.where(is_rewritten))
+    # A key can have moved to a month that needs no rewrite, so all months are ranked.
+    winners = highest_where(stored, spec.key, log.precedence, F.col(MONTH).isin(months))
+    written = log.replace_months(months, winners)
     logger.info("%s: compacted %d months to %d rows", spec.name, len(months), written.rows)
     return months
 

@@ -35,8 +35,23 @@ def highest_per_group(rows: DataFrame, group: Sequence[str], by: Sequence[str])
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
+def highest_where(
+    rows: DataFrame, group: Sequence[str], by: Sequence[str], condition: Column
+) -> DataFrame:
+    """Those rows of `highest_per_group` that meet a condition.
+
+    The other rows can still outrank them, so they take part, but only with the columns that decide
+    the rank. Under a selective condition most of the table is thus neither read nor shuffled.
+    """
+    wanted = rows.where(condition).withColumn("_is_wanted", F.lit(True))
+    rivals = rows.where(~condition.eqNullSafe(True)).select(*group, *by)
+    contest = wanted.unionByName(rivals, allowMissingColumns=True)
+    return highest_per_group(contest, group, by).where("_is_wanted").drop("_is_wanted")
+
+
 def top(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
     """The first `limit` rows, led by their `position` from 1."""
+    # Each task keeps its own best rows, and no more than `limit` are brought together.
     leaders = rows.orderBy(*order).limit(limit).coalesce(1).sortWithinPartitions(*order)
     return leaders.select((F.monotonically_increasing_id() + 1).cast("int").alias(POSITION), "*")
 

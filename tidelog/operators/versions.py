@@ -13,7 +13,7 @@ from tidelog.folders import materialize
 from tidelog.functions.rows import quoted
 from tidelog.operators.joins import narrowed_to
 from tidelog.operators.neighbours import with_neighbours
-from tidelog.operators.ranking import highest_per_group
+from tidelog.operators.ranking import highest_per_group, highest_where
 from tidelog.spec import BATCH_ID, TableSpec
 
 
@@ -25,6 +25,11 @@ def current_rows(log: DataFrame, spec: TableSpec) -> DataFrame:
     return highest_per_group(log, spec.key, [spec.version, BATCH_ID]).drop(BATCH_ID)
 
 
+def current_where(log: DataFrame, spec: TableSpec, condition: Column) -> DataFrame:
+    """The current rows that meet a condition, for less than resolving all of them would cost."""
+    return highest_where(log, spec.key, [spec.version, BATCH_ID], condition).drop(BATCH_ID)
+
+
 def newest(value: Column | str, spec: TableSpec) -> Column:
     """An aggregate over one key's rows: the value in the current one, even if it is null."""
     return F.max_by(value, F.struct(spec.version, BATCH_ID))

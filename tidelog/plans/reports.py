@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tidelog.analytics import reports
 from tidelog.operators import versions
+from tidelog.operators.delta import created_in
 from tidelog.operators.ranking import number_all
 from tidelog.plans.sql_parts import COLUMNS, CREATED_MONTH, CURRENT, top_phones_of
 from tidelog.schemas import VISITS, WALK_IN_PHONE
@@ -19,6 +20,15 @@ def current_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 CURRENT_VISITS_SQL = f"SELECT {COLUMNS} FROM {CURRENT}"
 
 
+def current_visits_of_month(spark: SparkSession, data_dir: str, month: int = 202511) -> DataFrame:
+    """The visits whose current row was created in one YYYYMM; those moved out of it are absent."""
+    log = read_table(spark, data_dir, "visit_log")
+    return versions.current_where(log, VISITS, created_in(VISITS, [month]))
+
+
+CURRENT_VISITS_OF_MONTH_SQL = f"SELECT {COLUMNS} FROM {CURRENT} WHERE {CREATED_MONTH} = 202511"
+
+
 def live_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current visits that are not soft-deleted."""
     return versions.live_rows(read_table(spark, data_dir, "visit_log"), VISITS)
