@@ -80,6 +80,14 @@ def test_a_catch_up_skips_quiet_stretches_and_resumes(source, given):
     assert reload.catch_up(source, log, progress, span_ms=6) == []
 
 
+def test_each_step_of_a_catch_up_starts_at_the_oldest_change_left(spark, given):
+    stretches = [[9, 10, 18], [19, 28], [30, 39], [40], [75, 84], [99]]
+    rows = [visit(str(time), JANUARY, time) for times in stretches for time in times]
+    log, progress = VersionLog.open(given / "log", VISITS), Journal(given / "progress")
+    steps = reload.catch_up(table(spark, "visits", rows), log, progress, span_ms=10)
+    assert [column(log.read_batch(step.batch_id), "updated_at") for step in steps] == stretches
+
+
 @pytest.mark.parametrize("failing_write", [1, 2])
 def test_a_dual_write_that_dies_leaves_neither_target_behind(
     source, given, monkeypatch, failing_write

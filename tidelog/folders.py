@@ -141,7 +141,7 @@ def scratch(spark: SparkSession, label: str) -> Folder:
     return Folder(spark, _scratch_roots[place]).new_child(label)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Write rows to shared scratch space and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, freezes the rows against
@@ -150,7 +150,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     aggregate on the same key.
     """
     path = (scratch(rows.sparkSession, label) / "rows").path
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

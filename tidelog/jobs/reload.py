@@ -1,13 +1,15 @@
 """Loading more than one delta: resets, backfills, backlogs and migrations."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.folders import materialize
+from tidelog.functions.times import floor_div
 from tidelog.jobs.sync import Source, SyncResult, append_delta, read_delta, starting_position, sync
 from tidelog.operators.delta import (
     as_stored,
@@ -21,7 +23,7 @@ from tidelog.operators.reconcile import compare_checksums, current_fingerprints
 from tidelog.sources.monthly import Written
 from tidelog.sources.state import Journal
 from tidelog.sources.version_log import Position, Target, VersionLog, as_batch
-from tidelog.spec import MONTH
+from tidelog.spec import MONTH, TableSpec
 
 logger = logging.getLogger(__name__)
 
@@ -62,7 +64,8 @@ def backfill(
     """Append the whole source, one creation month per write and oldest first.
 
     Call it again with the same `progress` to go on after a failure or after `max_months`. Every
-    row is loaded exactly once.
+    row is loaded exactly once. A month is one range read, so the source should be indexed or laid
+    out by creation time; for one that isn't, `resync` does with a single pass.
     """
     spec, record = target.spec, progress.last()
     if record is None:
@@ -115,26 +118,44 @@ def catch_up(
     spec, start = target.spec, starting_position(target)
     record = progress.last() or {"steps": 0, "position": start.mark}
     position = Position(record["position"], start.next_batch)
-    # The source is read once; the steps are then cut from this much smaller copy.
-    backlog = materialize(source.where(changed_between(spec, position.mark)), "backlog")
-    changed = change_time(spec)
-    from_ms = backlog.agg(F.min(changed)).first()[0]
+    stretches = islice(_stretches(source, spec, position.mark, span_ms), max_steps)
 
-    steps: list[CatchUpStep] = []
-    while from_ms is not None and len(steps) != max_steps:
-        number, until_ms = record["steps"] + len(steps) + 1, from_ms + span_ms
-        last_ms, next_ms = backlog.agg(
-            F.max(F.when(changed < until_ms, changed)), F.min(F.when(changed >= until_ms, changed))
-        ).first()
+    steps = []
+    for number, (from_ms, last_ms, delta) in enumerate(stretches, start=record["steps"] + 1):
         hold = target.holds.hold(position.mark)
-        written = target.append_batch(select_delta(backlog, spec, from_ms, until_ms), position)
-        progress.append(steps=number, position=until_ms)
+        written = target.append_batch(delta, position)
+        progress.append(steps=number, position=from_ms + span_ms)
         hold.remove()
         steps.append(CatchUpStep(number, from_ms, last_ms, written.rows, position.next_batch))
-        position, from_ms = Position(until_ms, position.next_batch + 1), next_ms
+        position = Position(from_ms + span_ms, position.next_batch + 1)
     return steps
 
 
+def _stretches(
+    source: DataFrame, spec: TableSpec, mark: int, span_ms: int
+) -> Iterator[tuple[int, int, DataFrame]]:
+    """The first and last change time and the rows of each successive stretch of changes.
+
+    The source is read once, into slots as long as a stretch. A stretch can touch only two of them,
+    so the work doesn't grow with the number of stretches.
+    """
+    changed = change_time(spec)
+    slotted = source.withColumn("_slot", floor_div(changed, span_ms))
+    slots = materialize(slotted.where(changed_between(spec, mark)), "backlog", partition_by="_slot")
+    starts = sorted(start for _, start in slots.groupBy("_slot").agg(F.min(changed)).collect())
+
+    from_ms = min(starts, default=None)
+    while from_ms is not None:
+        until_ms = from_ms + span_ms
+        nearby = slots.where(F.col("_slot").between(from_ms // span_ms, until_ms // span_ms))
+        last_ms, next_ms = nearby.agg(
+            F.max(F.when(changed < until_ms, changed)), F.min(F.when(changed >= until_ms, changed))
+        ).first()
+        yield from_ms, last_ms, select_delta(nearby, spec, from_ms, until_ms)
+        further_on = (start for start in starts if start >= until_ms)
+        from_ms = next(further_on, None) if next_ms is None else next_ms
+
+
 def prepare_migration(source: DataFrame, old: Target, new: Target) -> SyncResult:
     """Fill a new target with the source rows that changed below the old target's mark."""
     history = select_delta(source, new.spec, None, starting_position(old).mark)
