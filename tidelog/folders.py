@@ -5,8 +5,11 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,6 +53,11 @@ class Folder:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The full address, which means the same on every machine."""
+        return self._files.makeQualified(self._location).toUri().toASCIIString()
+
     @property
     def made_here(self) -> bool:
         return self._origin.made_here
@@ -141,25 +149,36 @@ def scratch(spark: SparkSession, label: str) -> Folder:
     return Folder(spark, _scratch_roots[place]).new_child(label)
 
 
-def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
-    """Write rows to shared scratch space and read them back.
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Folder]:
+    """Scratch space for the steps of one job, which is freed at the end of the block."""
+    folder = scratch(spark, label)
+    try:
+        yield folder
+    finally:
+        folder.remove()
+
+
+def materialize(
+    rows: DataFrame, label: str, partition_by: str | None = None, within: Folder | None = None
+) -> DataFrame:
+    """Write rows to shared scratch space, or `within` a workspace, and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, freezes the rows against
     later changes of their source, and tells Spark their true size. A join then broadcasts them if
     they are small, and can otherwise split its skewed partitions, which it can't do next to an
     aggregate on the same key.
     """
-    path = (scratch(rows.sparkSession, label) / "rows").path
+    folder = within.new_child(label) if within else scratch(rows.sparkSession, label)
+    path = (folder / "rows").path
     rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _shared_dir(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    shared = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()
+    shared = spark.conf.get(SHARED_DIR_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return shared
     if not runs_in_one_process(spark):
         raise RuntimeError(f"set {SHARED_DIR_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tidelog_"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()

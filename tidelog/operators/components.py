@@ -5,10 +5,10 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidelog.folders import materialize
+from tidelog.folders import Folder, materialize, scratch
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, within: Folder | None = None) -> DataFrame:
     """For edges `a`-`b`, give every `node` with a neighbour a `component` label.
 
     Labels are equal exactly within a component and mean nothing else. In each step every node
@@ -17,15 +17,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a long chain needs only logarithmically many (Boegeholz, Brand and Todor, "In-database
     connected component analysis", 2020). A node's neighbours are only ever aggregated, never
     collected, so a hub of any size is fine.
+
+    A step's edges are freed once the next step has its own. The result reads the steps' labels,
+    which are kept `within` the given workspace.
     """
-    edges = materialize(_simplified(edges, F.col("a"), F.col("b")), "edges")
+    within = within or scratch(edges.sparkSession, "components")
+    stored = within.new_child("step")
+    edges = materialize(_simplified(edges, F.col("a"), F.col("b")), "edges", within=stored)
     components = edges.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
     steps = []
     for step in count():
         if edges.isEmpty():
             break
-        steps.append(materialize(_choose_labels(edges, step), "labels"))
-        edges = materialize(_contract(edges, steps[-1]), "edges")
+        steps.append(materialize(_choose_labels(edges, step), "labels", within=within))
+        consumed, stored = stored, within.new_child("step")
+        edges = materialize(_contract(edges, steps[-1]), "edges", within=stored)
+        consumed.remove()
 
     for labels in reversed(steps):
         later = components.withColumnRenamed("node", "label")
