@@ -2,9 +2,10 @@
 
 A document is cut only if it is longer than a sequence (Ding et al., "Fewer truncations improve
 language modeling", 2024). The pieces are dealt by hash into lots of bounded size, which spreads a
-dominant source or cluster evenly. Within a lot the longest piece goes first, into the bin with the
-least room that takes it. Open bins are ordered by their room and carry bitmaps of their sources and
-duplicate clusters; the search starts at the first bin with enough room and goes on past conflicts.
+dominant source or cluster evenly. Within a lot the longest piece goes first, on ties that with the
+most conflicts, into the bin with the least room that takes it. Open bins are ordered by their room
+and carry bitmaps of their sources and duplicate clusters; the search starts at the first bin with
+enough room and goes on past conflicts.
 """
 
 import math
@@ -12,6 +13,7 @@ from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,7 +76,9 @@ def pack(
     )
 
     def pack_lot(lot: pa.Table) -> pa.Table:
-        lot = lot.sort_by([("n_tokens", "descending"), *((name, "ascending") for name in identity)])
+        lot = lot.sort_by([(name, "ascending") for name in identity])
+        rivals = _frequencies(lot["source"]) + _frequencies(lot["cluster"])
+        lot = lot.take(np.lexsort((-rivals, -lot["n_tokens"].to_numpy())))
         wanted = zip(lot["n_tokens"].to_pylist(), _bits(lot["source"]), _bits(lot["cluster"]))
         numbers, offsets = zip(*best_fit(wanted, capacity, max_per_source))
         bin_ids = [lot["lot"][0].as_py() << _BIN_BITS | number for number in numbers]
@@ -112,3 +116,9 @@ def _bits(values: pa.ChunkedArray) -> Iterator[int]:
     """A bit of its own for each distinct value, and none for null."""
     numbers = values.combine_chunks().dictionary_encode().indices.to_pylist()
     return (0 if number is None else 1 << number for number in numbers)
+
+
+def _frequencies(values: pa.ChunkedArray) -> np.ndarray:
+    """How often each row's value occurs; 0 for null."""
+    numbers = values.combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy() + 1
+    return np.bincount(numbers)[numbers] * (numbers > 0)
