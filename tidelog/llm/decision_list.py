@@ -17,7 +17,7 @@ from tidelog.llm.batches import as_matrix
 from tidelog.llm.rows import quality_labels, sample, uniform
 from tidelog.llm.text_statistics import RATIOS, ratios, text_counts
 
-FEATURES = tuple(RATIOS)
+FEATURES = RATIOS
 
 # Whatever was learned, a document fails with fewer words or more repetition than this.
 MIN_WORDS = 50
@@ -70,15 +70,16 @@ def learn_rules(
         labels: `doc_id` and `quality`, 1 for good and 0 for bad.
         max_labelled: The rules are fitted on at most this many labelled documents, drawn by hash.
         max_thresholds: The longest conjunction.
-        min_support: A rule must put right this share of the examples, and at least two, which
-            keeps it from fitting wrong labels.
+        min_support: For each of its thresholds a rule must put right this share of the examples,
+            and at least two, which keeps it from fitting wrong labels.
     """
     present = quality_labels(labels).join(documents.select("doc_id").distinct(), "doc_id")
     chosen = sample(present, max_labelled, uniform("doc_id"))
     counted = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     features = F.array(*ratios(F.col("counts")).values()).alias("features")
     described = counted.withColumn("counts", text_counts("text")).select("doc_id", "good", features)
-    table = described.distinct().orderBy(uniform("doc_id"), "features").limit(max_labelled).toArrow()
+    shuffled = described.distinct().orderBy(uniform("doc_id"), "features")
+    table = shuffled.limit(max_labelled).toArrow()
     examples, bad = as_matrix(table["features"], len(FEATURES)), ~table["good"].to_numpy()
     return cover(examples, bad, max_thresholds, max(2, math.ceil(min_support * len(bad))))
 
@@ -104,7 +105,7 @@ def apply_rules(documents: DataFrame, rules: DecisionList) -> DataFrame:
 def cover(
     examples: np.ndarray, bad: np.ndarray, max_thresholds: int, min_gain: int
 ) -> DecisionList:
-    """Sequential covering of examples in random order. Ties go to the earlier feature."""
+    """Sequential covering of examples in random order."""
     rules = []
     while bad.any():
         # Each third serves for pruning in turn, so that one unlucky split doesn't end the list.
@@ -112,7 +113,7 @@ def cover(
             held_out = np.arange(len(bad)) % 3 == third
             grown = _grow(examples[~held_out], bad[~held_out], max_thresholds)
             rule = _prune(grown, examples[held_out], bad[held_out])
-            if rule and _net_gain(rule, examples, bad) >= min_gain:
+            if rule and _net_gain(rule, examples, bad) >= min_gain * len(rule):
                 break
         else:
             break
@@ -132,8 +133,8 @@ def _grow(examples: np.ndarray, bad: np.ndarray, max_thresholds: int) -> Rule:
 
 
 def _best_threshold(examples: np.ndarray, bad: np.ndarray) -> Threshold | None:
-    """The threshold with the highest information gain towards the bad examples."""
-    best, best_gain = None, 1e-9
+    """The threshold with the highest information gain; on ties, the one in the widest gap."""
+    best, best_merit = None, (1e-9, 0.0)
     for feature, column in zip(FEATURES, examples.T):
         values, places = np.unique(column, return_inverse=True)
         if len(values) < 2:
@@ -143,9 +144,9 @@ def _best_threshold(examples: np.ndarray, bad: np.ndarray) -> Threshold | None:
         for above, (covered, hits) in sides.items():
             gains = hits * np.log(np.maximum(hits, 1) / covered / bad.mean())
             cut = gains.argmax()
-            if gains[cut] > best_gain:
-                best_gain = gains[cut]
-                best = Threshold(feature, above, _round_between(values[cut], values[cut + 1]))
+            low, high = values[cut : cut + 2]
+            if (merit := (gains[cut], (high - low) / column.std())) > best_merit:
+                best, best_merit = Threshold(feature, above, _round_between(low, high)), merit
     return best
 
 
@@ -157,10 +158,10 @@ def _round_between(low: float, high: float) -> float:
 
 
 def _prune(rule: Rule, examples: np.ndarray, bad: np.ndarray) -> Rule:
-    """The shortest beginning of the rule that does best on unseen examples; none if all do harm."""
+    """The shortest beginning of the rule that does best on unseen examples; none if none helps."""
     beginnings = [rule[:length] for length in range(1, len(rule) + 1)]
     best = max(beginnings, key=lambda kept: _net_gain(kept, examples, bad), default=())
-    return best if best and _net_gain(best, examples, bad) >= 0 else ()
+    return best if best and _net_gain(best, examples, bad) > 0 else ()
 
 
 def _net_gain(rule: Rule, examples: np.ndarray, bad: np.ndarray) -> int:

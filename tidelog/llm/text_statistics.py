@@ -30,19 +30,19 @@ COUNTS = (
     *CHARACTER_CLASSES,
 )
 
-# Each ratio with the counts that it divides.
-RATIOS = {
+# Each plain ratio with the counts that it divides.
+_QUOTIENTS = {
     "mean_word_chars": ("word_chars", "n_words"),
     "symbol_share": ("n_symbols", "word_chars"),
     "punctuation_share": ("n_punctuation", "word_chars"),
     "capital_share": ("n_capitals", "word_chars"),
     "digit_share": ("n_digits", "word_chars"),
     "short_word_share": ("n_short_words", "n_words"),
-    "distinct_word_share": ("n_distinct_words", "n_words"),
     "doubled_word_share": ("n_doubled_words", "n_words"),
     "repeat_word_share": ("n_repeat_words", "n_words"),
     "dup_line_share": ("n_dup_lines", "n_lines"),
 }
+RATIOS = (*_QUOTIENTS, "word_variety")
 
 
 def text_counts(text: Column | str) -> Column:
@@ -58,11 +58,17 @@ def text_counts(text: Column | str) -> Column:
 
 
 def ratios(counts: Column) -> dict[str, Column]:
-    """The `RATIOS` of a struct of counts; 0 where there is nothing to divide by."""
-    return {
+    """The `RATIOS` of a struct of counts; 0 where there is nothing to divide by.
+
+    `word_variety` divides the logarithms of the distinct and of all words. Their plain ratio falls
+    as a text grows, and would make a long text look repetitive.
+    """
+    quotients = {
         name: counts[part] / F.greatest(counts[whole], F.lit(1))
-        for name, (part, whole) in RATIOS.items()
+        for name, (part, whole) in _QUOTIENTS.items()
     }
+    variety = F.log1p(counts["n_distinct_words"]) / F.log1p(F.greatest(counts["n_words"], F.lit(1)))
+    return {**quotients, "word_variety": variety}
 
 
 def _count(texts: pa.Array) -> pa.StructArray:
