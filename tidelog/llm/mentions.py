@@ -78,7 +78,8 @@ def base_spans(text: str) -> Iterator[tuple[str, int, int]]:
             yield "email", start, domain.end()
         floor = domain.end() if start < domain.start() else domain.start()
     for kind, pattern in _NUMBER_FORMATS.items():
-        yield from ((kind, *found.span()) for found in pattern.finditer(text) if _valid(kind, found[0]))
+        valid = (found for found in pattern.finditer(text) if _valid(kind, found[0]))
+        yield from ((kind, *found.span()) for found in valid)
 
 
 def patterns_of(text: str, start: int, end: int) -> list[str]:

@@ -76,10 +76,10 @@ def mix(documents: DataFrame, rates: DataFrame, seed: int = 0, numbered: bool =
     highest = rates.agg(F.max("rate")).first()[0] or 0.0
     counted = rated.select("row", "identity", copies.alias("copies"))
     mixed = repeated(counted, _possible_counts(highest)[-1])
-    shuffled = mixed.withColumn("shuffle_key", F.xxhash64("identity", "copy_no")).sort("shuffle_key")
+    keyed = mixed.withColumn("shuffle_key", F.xxhash64("identity", "copy_no"))
     added = ("copy_no", "shuffle_key") if numbered else ()
     kept = [f"row.{quoted(name)}" for name in documents.columns if name.lower() not in added]
-    return shuffled.select(*kept, *added)
+    return keyed.orderBy("shuffle_key").select(*kept, *added)
 
 
 def poisson_quantiles(draws: pa.Array, rates: pa.Array) -> pa.Array:

@@ -29,7 +29,7 @@ KINDS = (*BASE_KINDS, LEARNED_KIND)
 # How much an unknown value speaks against a pattern; one of another kind counts 1.
 UNKNOWN_WEIGHT = 0.1
 
-_SPAN = "struct<kind: string, start: int, end: int>"
+_SPANS = "array<struct<kind: string, start: int, end: int>>"
 _MENTIONS = (
     "array<struct<start: int, end: int, base: boolean, seed_kind: string, value: bigint,"
     " patterns: array<string>>>"
@@ -61,7 +61,7 @@ class Extraction:
 
     def annotate(self, documents: DataFrame) -> DataFrame:
         """`doc_id` and `spans`, an array of `kind`, `start` and `end` that may be empty."""
-        return self._with_spans(documents.select("doc_id", document_key().alias("key"))).drop("key")
+        return self._with_spans(documents, F.col("doc_id"))
 
     def redact(self, documents: DataFrame) -> DataFrame:
         """The documents with each span replaced by its kind, as in `[EMAIL]`.
@@ -69,7 +69,7 @@ class Extraction:
         Overlapping spans become one marker. `n_chars`, if there is such a column, follows the new
         text. Rows without spans, null texts among them, come back unchanged.
         """
-        rows = self._with_spans(documents.select(F.struct("*").alias("row"), document_key().alias("key")))
+        rows = self._with_spans(documents, F.struct("*").alias("row"))
         text = _redacted(F.col("row.text"), F.col("spans"))
         changed = F.col("row").withField("text", text)
         if "n_chars" in documents.columns:
@@ -78,9 +78,10 @@ class Extraction:
         row = F.when(F.size("spans") > 0, changed).otherwise(F.col("row"))
         return rows.select(F.inline(F.array(row)))
 
-    def _with_spans(self, rows: DataFrame) -> DataFrame:
-        nothing = F.array().cast(f"array<{_SPAN}>")
-        return rows.join(self.spans, "key", "left").withColumn("spans", F.coalesce("spans", nothing))
+    def _with_spans(self, documents: DataFrame, kept: Column) -> DataFrame:
+        nothing = F.array().cast(_SPANS)
+        joined = documents.select(kept, document_key().alias("key")).join(self.spans, "key", "left")
+        return joined.withColumn("spans", F.coalesce("spans", nothing)).drop("key")
 
 
 def extract(
@@ -118,8 +119,8 @@ def extract(
     spans = mentions.where("base").unionByName(learned.withColumn("seed_kind", F.lit(LEARNED_KIND)))
     rank = F.array_position(F.lit(list(KINDS)), F.col("seed_kind")).alias("rank")
     in_order = F.array_sort(F.collect_set(F.struct(rank, "start", "end", "seed_kind")))
-    listed = F.transform(in_order, lambda span: F.struct(span.seed_kind, span.start, span.end).cast(_SPAN))
-    per_document = spans.groupBy("key").agg(listed.alias("spans"))
+    listed = F.transform(in_order, lambda span: F.struct(span.seed_kind, span.start, span.end))
+    per_document = spans.groupBy("key").agg(listed.cast(_SPANS).alias("spans"))
     return Extraction(materialize(per_document, "spans", within=work), patterns)
 
 
@@ -162,11 +163,12 @@ def _bootstrap(
 
 
 def _score_patterns(edges: DataFrame, known: DataFrame) -> DataFrame:
+    # An exact sum gives the same verdict at the threshold in whatever order rows arrive.
+    mass = F.sum(F.col("confidence").cast("decimal(8,7)"))
     by_kind = (
         edges.join(known, "value", "left")
         .groupBy("pattern", "kind")
-        # An exact sum gives the same verdict at the threshold in whatever order rows arrive.
-        .agg(F.sum(F.col("confidence").cast("decimal(8,7)")).alias("mass"), F.count("*").alias("support"))
+        .agg(mass.alias("mass"), F.count("*").alias("support"))
     )
     evidence = F.coalesce("mass", F.col("support") * F.lit(UNKNOWN_WEIGHT).cast("decimal(3,2)"))
     scored = by_kind.groupBy("pattern").agg(

@@ -48,7 +48,8 @@ repeats AS (
     SELECT doc_id, place FROM windows WHERE third IS NOT NULL
     QUALIFY count(*) OVER (PARTITION BY doc_id, word, second, third) > 1),
 covered AS (
-    SELECT doc_id, count(DISTINCT place + step) AS n FROM repeats, range(3) steps(step) GROUP BY ALL)
+    SELECT doc_id, count(DISTINCT place + step) AS n
+    FROM repeats, range(3) steps(step) GROUP BY ALL)
 SELECT doc_id, len(words) AS n_words,
     length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
     len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,

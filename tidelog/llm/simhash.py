@@ -110,7 +110,8 @@ def link_fingerprints(
         settled = crowded.isEmpty()
         small = members if settled else members.join(crowded, "bucket", "left_anti")
         lists = small.groupBy("bucket").agg(F.collect_set("fingerprint").alias("members"))
-        found = lists.where("size(members) > 1").select("members").mapInArrow(verify, "a long, b long")
+        shared = lists.where("size(members) > 1").select("members")
+        found = shared.mapInArrow(verify, "a long, b long")
         edges = found if edges is None else edges.unionByName(found)
         if settled:
             return edges
@@ -143,7 +144,8 @@ def _buckets(prints: DataFrame, n_segments: int, work: Folder) -> DataFrame:
     holders = prints.selectExpr("fingerprint", f"inline(array({segments}))")
     # With a stated number of partitions, adaptive execution won't merge what is about to multiply.
     partitions = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = materialize(holders.groupBy("low", "width", "segment").count(), "segments", within=work)
+    distinct = holders.groupBy("low", "width", "segment").count()
+    distinct = materialize(distinct, "segments", within=work)
     variants = distinct.repartition(partitions, "segment").selectExpr(
         "low", "segment", "explode(sequence(0, width - 1)) AS wildcard"
     )

@@ -24,6 +24,7 @@ from tidelog.llm.encoding import ID_TYPE, Encoder
 from tidelog.llm.wavelet import Shard, shard_bytes
 
 MANIFEST = "manifest"
+_MANIFEST_COLUMNS = "file string, start long, n_tokens long, n_docs long"
 
 # Positions find their shard by an equality join on stretches of this many tokens.
 _STRETCH = 2**20
@@ -68,7 +69,7 @@ class TokenShards:
         return cls(folder)
 
     def manifest(self) -> DataFrame:
-        reader = self.folder.spark.read.schema("file string, start long, n_tokens long, n_docs long")
+        reader = self.folder.spark.read.schema(_MANIFEST_COLUMNS)
         return reader.parquet((self.folder / MANIFEST).path)
 
     def documents(self) -> DataFrame:
@@ -122,13 +123,15 @@ class TokenShards:
 
         def access(shard: Shard, row: dict) -> Iterator[dict]:
             asked = np.array(row["positions"], np.int64)
-            yield {"position": asked, "token_id": shard.access(asked - row["start"]).astype(np.int64)}
+            tokens = shard.access(asked - row["start"])
+            yield {"position": asked, "token_id": tokens.astype(np.int64)}
 
         stretches = f"sequence(start div {_STRETCH}, (start + n_tokens - 1) div {_STRETCH})"
         shards = self.manifest().withColumn("stretch", F.explode(F.expr(stretches)))
         asked = positions.selectExpr("position", f"position div {_STRETCH} AS stretch").distinct()
-        routed = asked.join(shards, "stretch").where("position >= start AND position < start + n_tokens")
-        requests = routed.groupBy("file", "start", F.expr(f"position div {_POSITIONS_AT_ONCE} AS lot"))
+        routed = asked.join(shards, "stretch").where("position - start BETWEEN 0 AND n_tokens - 1")
+        lot = F.expr(f"position div {_POSITIONS_AT_ONCE} AS lot")
+        requests = routed.groupBy("file", "start", lot)
         lists = requests.agg(F.collect_list("position").alias("positions"))
         return self._ask(lists, access, "position long, token_id long")
 

@@ -24,6 +24,7 @@ GRAM_SIZES = (3, 4, 5)
 BUCKET_BITS = 17
 
 _PARTS = ("host", "path")
+_HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -91,7 +92,7 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     """After the first `://`: the host with A to Z lower-cased, and the path without query or
     fragment. Both are empty for null and for an address without `://`."""
     host, path = (
-        F.coalesce(F.regexp_extract(url, "://([^/?#]*)([^?#]*)", part), F.lit("")) for part in (1, 2)
+        F.coalesce(F.regexp_extract(url, _HOST_AND_PATH, part), F.lit("")) for part in (1, 2)
     )
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
     return host.alias("host"), path.alias("path")
@@ -108,7 +109,7 @@ def train_url_model(
     examples = labelled.select(*host_and_path(F.col("url")), F.col("blocked").cast("int"))
     quotas = {0: max_per_class, 1: max_per_class}
     drawn = sample_per_group(examples, F.col("blocked"), quotas, uniform(*_PARTS))
-    table = drawn.select(*(_marked(F.col(part)).alias(part) for part in _PARTS), "blocked").toArrow()
+    table = drawn.withColumns({part: _marked(F.col(part)) for part in _PARTS}).toArrow()
     table = table.sort_by([(name, "ascending") for name in table.column_names])
     truth = table["blocked"].to_numpy()
     importance = 0.5 / np.bincount(truth)[truth]
@@ -117,7 +118,8 @@ def train_url_model(
     def slope(at: np.ndarray) -> np.ndarray:
         log_odds = at[0] + sum(part.times(own) for part, own in zip(grams, np.split(at[1:], 2)))
         errors = importance * (sigmoid(log_odds) - truth)
-        misfit = np.concatenate([[errors.sum()], *(part.transposed_times(errors) for part in grams)])
+        by_part = (part.transposed_times(errors) for part in grams)
+        misfit = np.concatenate([[errors.sum()], *by_part])
         return misfit + ridge * at
 
     # Nesterov's accelerated descent. Rows of unit length make a step of 1 safe.
@@ -131,7 +133,7 @@ def train_url_model(
 def judge_urls(
     pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (), threshold: float = 0.5
 ) -> DataFrame:
-    """For `page_id` and `url`, return `page_id`, `host`, `path`, `rule`, `verdict` and `block_score`.
+    """Each page's `page_id`, `host`, `path`, `rule`, `verdict` and `block_score`, by its `url`.
 
     The longest fitting rule decides, and a block wins among equally long ones. Without a rule a
     page is blocked if the model's score exceeds the threshold. Rules become part of the query,

@@ -65,7 +65,8 @@ class Shard:
         self._n_planes, self._n_blocks = _n_planes(n_distinct), self.n_tokens // BLOCK_BITS + 1
         directory = self._decompressor.decompress(file.read_at(size, _HEADER_BYTES))
         ends = np.cumsum([n_docs, n_docs, n_docs, n_distinct, self._n_planes * self._n_blocks])
-        ids, nameless, lengths, alphabet, ones, sizes = np.split(np.frombuffer(directory, "<i8"), ends)
+        lists = np.split(np.frombuffer(directory, "<i8"), ends)
+        ids, nameless, lengths, alphabet, ones, sizes = lists
         self.doc_ids = pa.array(ids, mask=nameless.astype(bool))
         self.doc_offsets = offsets_of(lengths)
         self._alphabet = alphabet.astype("<u4")

@@ -36,7 +36,8 @@ class LongestMatchAutomaton:
         while waiting:
             parent = waiting.popleft()
             for char, node in self._children[parent].items():
-                link = (_WORD_INSIDE, 1) if node in piece_ends else self._inherited_link(parent, char)
+                is_piece = node in piece_ends
+                link = (_WORD_INSIDE, 1) if is_piece else self._inherited_link(parent, char)
                 self._failure[node], self._popped[node] = link
                 waiting.append(node)
 
