@@ -112,6 +112,12 @@ def test_only_a_key_with_very_many_rows_counts_as_crowded(spark):
     assert keys[0] == -1 and len(keys) < 200
 
 
+@pytest.mark.parametrize("size", [400_000, 40_000_000])
+def test_a_crowded_key_is_found_however_large_the_rest_is(spark, size):
+    rows = spark.range(size).select(F.expr("if(id < 25000, -1, id)").alias("key"))
+    assert rows.limit(1).where(skew.crowded_keys(rows, ["key"])).count() == 1
+
+
 def test_a_crowded_key_is_linked_in_many_tasks_even_if_its_times_tie(spark):
     rows = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "7 AS time", "id")
     linked = with_neighbours(rows, ["key"], ["time", "id"], carry=["id"], numbered=True)
@@ -137,8 +143,7 @@ def test_slicing_crowded_keys_changes_no_result(
     spark, request, monkeypatch, tables, plan, statement
 ):
     data_dir = request.getfixturevalue(tables)
-    monkeypatch.setattr(skew, "CROWDED_ROWS", 1)
-    monkeypatch.setattr(skew, "CROWDED_FACTOR", 0)
+    monkeypatch.setattr(skew, "CROWDED_ROWS", 0)
     monkeypatch.setattr("tidelog.operators.neighbours.SLICE_ROWS", 3)
     result = plan(spark, data_dir)
     assert "_slice" in physical_plan(result)

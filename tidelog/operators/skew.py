@@ -13,9 +13,8 @@ from tidelog.functions.rows import quoted
 
 BUCKETS = 4096
 
-# A key is crowded if its bucket holds this many rows, and this many times the average.
-CROWDED_ROWS = 5000
-CROWDED_FACTOR = 4
+# A key is crowded if it has more rows than this, however large the table is.
+CROWDED_ROWS = 20_000
 
 
 def crowded_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
@@ -26,9 +25,14 @@ def crowded_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """
     bucket = _bucket(*map(quoted, key))
     sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())
-    limit = max(CROWDED_ROWS, CROWDED_FACTOR * sum(sizes.values()) / BUCKETS)
-    crowded = [str(number) for number, size in sizes.items() if size > limit]
-    return F.expr(f"{bucket} IN ({', '.join(crowded)})") if crowded else None
+    emptiest = min(sizes.get(number, 0) for number in range(BUCKETS))
+    suspects = [number for number, size in sizes.items() if size - emptiest > CROWDED_ROWS]
+    if not suspects:
+        return None
+    # In a huge table buckets differ by that much through chance, so their keys are counted.
+    keys = rows.where(_among(bucket, suspects)).groupBy(*key).count()
+    found = keys.where(F.col("count") > CROWDED_ROWS).select(F.expr(bucket)).distinct().collect()
+    return _among(bucket, [number for (number,) in found]) if found else None
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
@@ -50,5 +54,9 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     )
 
 
+def _among(bucket: str, numbers: Sequence[int]) -> Column:
+    return F.expr(f"{bucket} IN ({', '.join(map(str, numbers))})")
+
+
 def _bucket(*expressions: str) -> str:
     return f"pmod(xxhash64({', '.join(expressions)}), {BUCKETS})"
