@@ -1,5 +1,8 @@
 """Forecasting how many visits are created in each hour."""
 
+from itertools import combinations
+from statistics import median
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,8 +18,9 @@ def hourly_forecast(
     """The `actual` count and a `forecast` for every hour from `from_ms` up to `until_ms`.
 
     It learns from the hours between `learn_from_ms` and `from_ms` alone; all three are whole
-    hours. The forecast is a straight trend times a factor for the hour of the week. The visits
-    are read once, to count them per hour, and everything after that works on those counts.
+    hours. The forecast is a straight trend times a factor for the hour of the week. Both are
+    medians, so a bulk import that puts a year's visits into one hour moves neither. The visits are
+    read once, to count them per hour, and everything after that works on those counts.
     """
     created, hour = F.col("created_at"), F.col("hour_start")
     counts = (
@@ -25,28 +29,21 @@ def hourly_forecast(
         .count()
     )
     calendar = visits.sparkSession.range(learn_from_ms, until_ms, HOUR_MS, 1).toDF("hour_start")
-    actual = F.coalesce("count", F.lit(0))
-    past = F.when(hour < from_ms, actual)
-    same_time_of_week = Window.partitionBy(F.pmod(hour, F.lit(WEEK_MS)))
-
-    # A bulk import can put a year's visits into one hour. Such an hour is learnt from as merely
-    # a very busy one.
-    ceiling = 3 * F.percentile(past, 0.75).over(same_time_of_week) + 3
-    lessons = calendar.join(counts, "hour_start", "left").select(
-        hour, actual.alias("actual"), F.when(past > ceiling, ceiling).otherwise(past).alias(
-            "lesson"
-        )
-    )
-    lessons = materialize(lessons, "hours")
+    actual = F.coalesce("count", F.lit(0)).alias("actual")
+    hours = materialize(calendar.join(counts, "hour_start", "left").select(hour, actual), "hours")
 
     weeks = (hour - from_ms) / WEEK_MS
-    level, growth, mean = lessons.agg(
-        F.regr_intercept("lesson", weeks), F.regr_slope("lesson", weeks), F.avg("lesson")
-    ).first()
-    trend = F.greatest(F.lit(level) + F.lit(growth) * weeks, F.lit(mean) / 10)
-    factor = F.try_divide(
-        F.sum("lesson").over(same_time_of_week),
-        F.sum(F.when(hour < from_ms, trend)).over(same_time_of_week),
-    )
-    forecasts = lessons.withColumn("forecast", F.coalesce(trend * factor, F.lit(0.0)))
-    return forecasts.where(hour >= from_ms).drop("lesson")
+    weekly = hours.where(hour < from_ms).groupBy(F.floor(weeks)).agg(F.avg(weeks), F.avg("actual"))
+    level, growth, usual = _median_line([row[1:] for row in weekly.collect()])
+    trend = F.greatest(level + growth * weeks, F.lit(usual / 10))
+    lesson = F.when(hour < from_ms, F.try_divide("actual", trend))
+    factor = F.percentile(lesson, 0.5).over(Window.partitionBy(F.pmod(hour, F.lit(WEEK_MS))))
+    forecasts = hours.withColumn("forecast", F.coalesce(trend * factor, F.lit(0.0)))
+    return forecasts.where(hour >= from_ms)
+
+
+def _median_line(points: list[tuple[float, float]]) -> tuple[float, float, float]:
+    """Intercept and slope by the medians of Theil and Sen, and the median height."""
+    slopes = [(y2 - y1) / (x2 - x1) for (x1, y1), (x2, y2) in combinations(points, 2)]
+    slope, points = median(slopes or [0.0]), points or [(0.0, 0.0)]
+    return median(y - slope * x for x, y in points), slope, median(y for _, y in points)
