@@ -28,7 +28,9 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dirs():
     """The folders of sample tables by their scale."""
-    root = os.environ["TEST_DATA_DIR"]
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return {scale: f"{root}/sf{scale}" for scale in ("0.001", "0.01", "0.1")}
 
 

@@ -26,15 +26,18 @@ def test_the_life_of_a_replica(run, tmp_path):
     both = "--source ~/source --target ~/target"
     assert run(f"sync {both} --where 'points = 1'")["rows_written"] == 1
     assert run(f"sync {both}")["mark"] == 5
+    assert run(f"reconcile {both}") == {"differing_months": []}
+    assert run(f"sync {both} --where true")["rows_written"] == 2
     assert run("verify --target ~/target --reports ~/reports")["repeated_ids"] == 1
-    assert run("compact --target ~/target") == {"rewritten_months": [202501]}
-    assert run("retain --target ~/target --from-month 202502") == {"dropped_months": [202501]}
+    assert run("compact --target ~/target")["rewritten_months"] == [202501]
+    assert run("retain --target ~/target --from-month 202502")["dropped_months"] == [202501]
     assert run(f"reconcile {both}") == {"differing_months": [202501]}
     assert run(f"repair {both}") == {"added": 1}
 
     write_table(tmp_path / "source", "visits", ROWS[:1])
     assert run(f"purge {both}") == {"purged_keys": 1}
-    assert run(f"nightly {both}")["compact"]["stored_rows"] == 1
+    night = run(f"nightly {both}")
+    assert night["census"]["stored_rows"] == 1 and night["set_aside"]["bytes"] > 0
     assert run(f"reconcile {both}") == {"differing_months": []}
 
 
@@ -47,8 +50,16 @@ def test_sql_sees_the_current_state_and_the_versions(spark, run, tmp_path):
 
 
 def test_a_plan_by_its_name(run, awkward_dir):
-    result = run(f"plan reports.points_by_phone --data {awkward_dir}")
+    result = run(f"plan reports.points_by_phone --data {awkward_dir} --preview 2")
     assert result["columns"] == ["phone_number", "visits", "total_points"]
+    assert len(result["rows"]) == 2 and result["rows_left_out"]
+
+
+def test_a_store_filter_is_widened_without_a_reload(run):
+    sync = "sync --source ~/source --target ~/target --strict"
+    assert run(f"""{sync} --marks-by store_id --where 'store_id = "other"'""")["rows_written"] == 1
+    assert run(sync)["rows_written"] == 0
+    assert run(f"{sync} --where true")["rows_written"] == 1
 
 
 def test_reloads(run):
@@ -85,6 +96,14 @@ def test_from_one_database_to_another(spark, run):
         assert run(f"{sync} --add-columns")["added_columns"] == ["tipAmount"]
         result = run(f"verify --target {replica.url} --reports ~/reports")
         assert (result["stored_rows"], result["total_rows"]) == (4, 2)
+        counted = run(f"sql --target {replica.url} --preview 5 'SELECT count(*) AS n FROM visits'")
+        assert (counted["rows"], counted["rows_left_out"]) == ([{"n": 2}], False)
+        compared = run(f"reconcile --source {live.url} --target {replica.url}")
+        assert compared == {"differing_months": []}
+        tables = json.dumps([{"name": "visits", "key": ["id"]}])
+        places = f"--source {live.url} --target ~/all --ledger ~/ledger"
+        copied = run(f"sync-tables {places} --tables '{tables}'")
+        assert copied["visits"]["rows_written"] == 2
 
 
 def test_following_a_feed(run, tmp_path):
@@ -94,6 +113,12 @@ def test_following_a_feed(run, tmp_path):
     line = "follow --format parquet --option path=~/feed --target ~/mirror --progress ~/progress"
     assert run(line) == {"months": [202501]}
 
+    follow = "follow --format parquet --option path=~/feed --target ~/cards"
+    follow += " --table cards --columns 'id string, updated_at long'"
+    (field,) = run(f"{follow} --mode widen --progress ~/widening")["new_fields"]
+    assert field == {"name": "created_at", "column": "created_at", "first_offset": 1}
+    assert run(f"{follow} --mode take-over --progress ~/handover") == {"months": [197001]}
+
 
 def test_a_failure_gives_exit_code_1(spark, tmp_path):
     assert main(["sync", "--source", f"{tmp_path}/missing", "--target", f"{tmp_path}/target"]) == 1

@@ -16,6 +16,7 @@ from tidelog.jobs.sync import sync
 from tidelog.plans import sql_parts as sql
 from tidelog.plans.databases import catalog_driven_sync, database_parallel_extract
 from tidelog.schemas import VISITS
+from tidelog.session import local_table
 from tidelog.sources.database import Database
 from tidelog.sources.database_ranges import balanced_ranges
 from tidelog.sources.database_tables import DatabaseLog, DatabaseSource
@@ -37,6 +38,10 @@ def replica(spark):
         yield database
 
 
+def rows_per_read(rows) -> list[int]:
+    return column(rows.select(F.spark_partition_id().alias("no")).groupBy("no").count(), "count")
+
+
 def test_a_sync_between_databases_follows_an_update(spark, live, replica, given):
     live.append("visits", table(spark, "visits", [visit(name, 1, ord(name)) for name in "abc"]))
     source, target = DatabaseSource(live, "visits"), DatabaseLog.open(replica, VISITS, given)
@@ -91,10 +96,29 @@ def test_ranges_stay_balanced_despite_outliers(spark, live):
     times = [None, -(2**63), -5, 1_735_735_795, 2**63 - 1, *range(JANUARY, JANUARY + 1995)]
     live.append("visits", table(spark, "visits", [visit(str(time), time, 1) for time in times]))
     rows = live.read("visits", balanced_ranges(live, "visits", "created_at"))
-    sizes = column(rows.select(F.spark_partition_id().alias("no")).groupBy("no").count(), "count")
+    sizes = rows_per_read(rows)
     assert (len(sizes), sum(sizes)) == (20, 2000) and max(sizes) <= 150
 
 
+@pytest.mark.parametrize("heavy", [None, JANUARY + 700])
+def test_a_heavy_value_gets_a_range_and_the_rest_share_the_others(spark, live, heavy):
+    times = [*[heavy] * 1000, *range(JANUARY, JANUARY + 2000)]
+    live.append("times", local_table(spark, [(time,) for time in times], "created_at long"))
+    rows = live.read("times", balanced_ranges(live, "times", "created_at"))
+    sizes = rows_per_read(rows)
+    assert (len(sizes), sum(sizes)) == (20, 3000) and sizes[-1] <= 1050 and sizes[-2] <= 150
+
+
+def test_a_table_with_timestamps_is_read_in_parallel(spark, live):
+    times = spark.range(20_000).selectExpr("id", "timestamp_millis(id * id * 99) AS modified_at")
+    live.append("times", times)
+    source, spec = DatabaseSource(live, "times"), describe(live, "times")
+    delta = source.read_delta(spec, 99 * 9000**2)
+    for rows, size in ((source.read(spec), 20_000), (delta, 11_000)):
+        sizes = rows_per_read(rows)
+        assert (len(sizes), sum(sizes)) == (size // 5000, size) and max(sizes) < 6500
+
+
 def test_a_parallel_extract_loses_and_repeats_nothing(spark, data_dir):
     landed = database_parallel_extract(spark, data_dir)
     expected = f"SELECT {sql.COLUMNS}, {sql.CREATED_MONTH} AS created_month FROM {sql.SOURCE}"

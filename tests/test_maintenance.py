@@ -5,14 +5,21 @@ import pytest
 from tests.compare import assert_matches_sql, rows_of
 from tests.datasets import FEBRUARY, JANUARY, MARCH, table, visit
 from tests.support import Interrupted, column, files_in, interrupt, log_of
+from tidelog.folders import Folder
+from tidelog.functions.rows import one_of
 from tidelog.jobs import maintenance
 from tidelog.jobs.bulk_load import LoadResult, bulk_load
+from tidelog.jobs.merge import merge_sync
+from tidelog.jobs.refresh import refresh_totals
+from tidelog.jobs.sync import set_scope, sync
 from tidelog.jobs.verify import verify
 from tidelog.plans import sql_parts as sql
 from tidelog.plans.upkeep import recluster_by_store
 from tidelog.schemas import VISITS
 from tidelog.session import fork_session
 from tidelog.sources.monthly import MonthlyTable
+from tidelog.sources.state import Ledger
+from tidelog.sources.totals import RunningTotals
 from tidelog.sources.version_log import VersionLog
 
 MOVED, EDITED = visit("moved", MARCH, 9), visit("edited", FEBRUARY, 5, points=2.0)
@@ -122,3 +129,52 @@ def test_a_reclustered_copy_is_sorted_within_and_across_files(spark, data_dir):
         assert order == sorted(order) and order[0][0] == order[-1][0]
         spans.append((order[0], order[-1]))
     assert all(one[1] <= other[0] for one, other in pairwise(sorted(spans)))
+
+
+def test_verification_fails_if_the_resolver_repeats_an_id(given, monkeypatch):
+    monkeypatch.setattr("tidelog.jobs.verify.current_rows", lambda log, spec: log.distinct())
+    with pytest.raises(RuntimeError):
+        verify(log_of(given / "log", LOG).read(), given / "reports")
+
+
+def test_a_night_rewrites_once_and_totals_follow_it(spark, given):
+    log = log_of(given / "log", [*LOG, visit("gone", MARCH, 1, phone_number="1", points=1e300)])
+    totals = RunningTotals(given / "totals", VISITS.schema["phone_number"], "points")
+    refresh_totals(log, totals)
+    changed = [
+        {**EDITED, "updated_at": 20, "points": 4e-11},
+        {**MOVED, "phone_number": "2", "points": 1 / 3},
+    ]
+    maintenance.nightly(table(spark, "visits", changed), log)
+    refresh_totals(log, totals)
+    assert rows_of(totals.read()) == [(None, 1, 4e-11), ("2", 1, 1 / 3)]
+    assert (log.read().count(), log.rewrites()) == (2, 1)
+
+
+def test_every_job_obeys_the_scope_of_its_target(spark, given):
+    own, other = visit("own", MARCH, 5, store_id="it's \\"), visit("other", MARCH, 4)
+    log, source = log_of(given, [{**other, "updated_at": 1}]), table(spark, "visits", [own, other])
+    set_scope(log, one_of("store_id", [own["store_id"]]))
+    for job in (sync, maintenance.nightly, maintenance.repair):
+        job(source, VersionLog.open(given))
+        assert rows_of(log.current().select("id", "updated_at")) == [("other", 1), ("own", 5)]
+    set_scope(log)
+    sync(source, log)
+    assert rows_of(log.current().select("id", "updated_at")) == [("other", 4), ("own", 5)]
+
+
+@pytest.mark.parametrize("job", ["purge", "repair", "merge"])
+def test_a_rewrite_leaves_one_file_in_a_small_month(spark, given, job):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    settings["spark.sql.adaptive.coalescePartitions.enabled"] = "false"
+    large = fork_session(spark, settings)
+    rows = [visit(str(no), (JANUARY, MARCH)[no % 2], 1, batch_id=1) for no in range(80)]
+    source = table(large, "visits", [{**row, "updated_at": 2} for row in rows[20:]])
+    kind = MonthlyTable if job == "merge" else VersionLog
+    target = kind.open(Folder(large, given.path), VISITS)
+    target.append(table(large, "visit_log", rows))
+    if job == "merge":
+        merge_sync(source, target, Ledger(given / "_ledger"))
+    else:
+        getattr(maintenance, job)(source, target)
+    assert len(files_in(given, "created_month=*/*.parquet")) == 2

@@ -6,11 +6,14 @@ import pytest
 
 from tests.datasets import FEBRUARY, JANUARY, MARCH, visit
 from tests.support import log_of, physical_plan
+from tidelog.jobs.maintenance import compact
+from tidelog.jobs.sync import changed_per_group
 from tidelog.operators.delta import created_in, select_delta
 from tidelog.plans import audits, history, reports
 from tidelog.schemas import VISITS
-from tidelog.session import fork_session
+from tidelog.session import fork_session, local_table
 from tidelog.sources.dataset import read_table
+from tidelog.sources.monthly import Written
 
 
 @pytest.fixture
@@ -64,3 +67,22 @@ def test_the_ranking_reads_five_columns_and_sorts_nothing_whole(large, sample_di
 )
 def test_each_table_is_shuffled_once_per_grouping(large, sample_dir, plan, shuffles):
     assert physical_plan(plan(large, sample_dir)).count("Exchange ") == shuffles
+
+
+def test_the_marks_of_stores_reach_the_scan(large, sample_dir):
+    own_marks = local_table(large, [("a", 7), ("b", 9)], "store_id string, mark long")
+    source = read_table(large, sample_dir, "visits")
+    changed = changed_per_group(source, own_marks, VISITS, "store_id")
+    pushed = r"PushedFilters: .*GreaterThanOrEqual\(updated_at,7\).*Not\(In\(store_id"
+    assert re.search(pushed, physical_plan(changed))
+
+
+def test_a_preview_shuffles_only_the_keys_of_its_delta(large, sample_dir):
+    plan = physical_plan(audits.sync_preview(large, sample_dir))
+    assert re.search(r"BroadcastHashJoin .*LeftSemi", plan)
+
+
+def test_compaction_does_not_rank_again_for_its_write(given, monkeypatch):
+    log, plans = log_of(given, [visit("a", JANUARY, 1), visit("a", JANUARY, 2)]), []
+    monkeypatch.setattr(log, "replace_months", lambda _, rows: plans.append(rows) or Written())
+    assert compact(log) == [202501] and "Window" not in physical_plan(*plans)

@@ -1,7 +1,7 @@
 import pytest
 
 from tests.compare import rows_of
-from tests.datasets import FEBRUARY, JANUARY, MARCH, table, visit
+from tests.datasets import FEBRUARY, JANUARY, MARCH, table, visit, write_table
 from tests.support import Interrupted, column, files_in, interrupt, log_of
 from tidelog.jobs import reload
 from tidelog.jobs.sync import sync
@@ -100,3 +100,52 @@ def test_a_dual_write_that_dies_leaves_neither_target_behind(
     reload.dual_write(source, old, new)
     expected = [(month, 1, 1, True) for month in (202501, 202502, 202503)]
     assert rows_of(reload.compare_targets(old, new)) == expected
+
+
+def test_a_sync_during_a_paused_backfill_copies_its_ordinary_delta(source, given):
+    log, progress = log_of(given / "log", [visit("old", JANUARY, 10)]), Journal(given / "progress")
+    reload.backfill(source, log, progress, max_months=2)
+    result = sync(source, log)
+    assert (result.mark, result.rows_written) == (10, 3)
+
+
+def test_a_finished_first_backfill_is_not_copied_again(source, given):
+    log, progress = VersionLog.open(given / "log", VISITS), Journal(given / "progress")
+    for max_months in (2, None):
+        reload.backfill(source, log, progress, max_months)
+    assert sync(source, log).mark == 100
+
+
+def test_a_resumed_backfill_wins_ties_against_a_sync_in_its_pause(spark, given):
+    log, progress = VersionLog.open(given / "log", VISITS), Journal(given / "progress")
+    stale, fresh = (table(spark, "visits", [ROWS[1], {**ROWS[3], "points": n}]) for n in (1.0, 2.0))
+    reload.backfill(stale, log, progress, max_months=1)
+    sync(stale, log)
+    reload.backfill(fresh, log, progress)
+    assert log.current().where("id = 'march'").first().points == 2.0
+
+
+def test_a_backfill_is_done_with_a_file_source_before_its_first_write(
+    spark, given, tmp_path, monkeypatch
+):
+    write_table(tmp_path / "source", "visits", ROWS)
+    log, append = VersionLog.open(given / "log", VISITS), VersionLog.append
+
+    def append_without_the_source(*arguments):
+        (tmp_path / "source").write_bytes(b"made unreadable for this test")
+        return append(*arguments)
+
+    monkeypatch.setattr(VersionLog, "append", append_without_the_source)
+    reload.backfill(spark.read.parquet(f"{tmp_path}/source"), log, Journal(given / "progress"))
+    assert log.read().count() == len(ROWS)
+
+
+@pytest.mark.parametrize("after_the_write", [False, True])
+def test_a_catch_up_that_dies_stores_each_row_once(source, given, monkeypatch, after_the_write):
+    log, progress = VersionLog.open(given / "log", VISITS), Journal(given / "progress")
+    interrupt(monkeypatch, VersionLog, "append", after=after_the_write)
+    with pytest.raises(Interrupted):
+        reload.catch_up(source, log, progress, span_ms=6)
+    reload.catch_up(source, log, progress, span_ms=6)
+    assert column(log.read(), "id") == ["february", "january", "march"]
+    assert log.holds.lowest() is None

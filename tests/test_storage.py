@@ -10,7 +10,8 @@ from tests.compare import rows_of
 from tests.datasets import FEBRUARY, JANUARY, MARCH, visit, write_table
 from tests.support import Interrupted, column, files_in, interrupt, local_path, log_of
 from tidelog import folders
-from tidelog.folders import SHARED_DIR_SETTING, Folder, scratch
+from tidelog.folders import Folder, materialize, scratch, workspace
+from tidelog.jobs.maintenance import compact, retain
 from tidelog.schemas import VISITS
 from tidelog.session import fork_session, local_table
 from tidelog.sources.batches import BatchTable, KeyedTable
@@ -44,11 +45,37 @@ def test_an_own_folder_has_no_way_up(work):
         work / ".."
 
 
-def test_scratch_lies_in_the_shared_folder(spark):
-    path = scratch(spark, "test").path
-    assert path.startswith(
-        spark.conf.get(SHARED_DIR_SETTING, spark.sparkContext.getCheckpointDir())
-    )
+def test_scratch_lies_in_the_shared_folder(spark, given, monkeypatch):
+    monkeypatch.setattr(folders, "SHARED_DIR_SETTING", "test.shared.dir")
+    on_cluster = fork_session(spark, {"test.shared.dir": given.path})
+    assert scratch(on_cluster, "test").path.startswith(given.path)
+
+
+def test_a_workspace_is_freed_and_leaves_the_session_as_it_was(spark):
+    before = spark.sparkContext.getCheckpointDir()
+    with workspace(spark, "test") as work:
+        assert materialize(spark.range(3), "rows", within=work).count() == 3
+    assert not work.exists() and spark.sparkContext.getCheckpointDir() == before
+
+
+def test_the_position_needs_no_stored_row(given):
+    log_of(given, ROWS)
+    for path in local_path(given).glob("*/*.parquet"):
+        path.write_bytes(b"made unreadable for this test")
+    assert VersionLog(given).position() == Position(mark=9, next_batch=2)
+
+
+def test_the_position_stays_right_through_failures_and_maintenance(given, monkeypatch):
+    log = log_of(given, ROWS)
+    interrupt(monkeypatch, MonthlyTable, "append", after=True)
+    with pytest.raises(Interrupted):
+        log_of(given, [visit("a", JANUARY, 50, batch_id=4)])
+    assert log.position() == Position(mark=50, next_batch=5)
+    assert log.reserve_batch() == 5
+    compact(log)
+    assert log.position() == Position(mark=50, next_batch=6)
+    retain(log, 202502)
+    assert log.position() == Position(mark=7, next_batch=6)
 
 
 def test_a_cluster_gets_no_local_scratch(spark, monkeypatch):

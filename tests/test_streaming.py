@@ -7,9 +7,19 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
-from tests.datasets import event, message, moment, table, visit, write_table
-from tests.support import column, interrupt, physical_plan
-from tidelog.jobs.maintenance import compact
+from tests.datasets import (
+    FEBRUARY,
+    JANUARY,
+    MARCH,
+    event,
+    message,
+    moment,
+    table,
+    visit,
+    write_table,
+)
+from tests.support import column, interrupt, log_of, physical_plan
+from tidelog.jobs.maintenance import compact, retain
 from tidelog.jobs.sync import sync
 from tidelog.schemas import FEED_MESSAGES, SOURCE_VISITS, VISITS
 from tidelog.session import local_table
@@ -20,8 +30,10 @@ from tidelog.sources.embedded import embedded_database
 from tidelog.sources.version_log import VersionLog
 from tidelog.streaming.envelope import decode, usable_changes
 from tidelog.streaming.feed import Feed, from_kafka, replay
+from tidelog.streaming.handover import StreamedLog
 from tidelog.streaming.landing import DecodedFeed, Mirror, follow_into, land_changes, landed_schema
 from tidelog.streaming.summaries import ChangeWindows, LiveTotals, Silences
+from tidelog.streaming.widening import WideningLog
 
 GOOD = '{"op": "c", "ts_ms": 1, "after": {"id": "a"}}'
 
@@ -36,6 +48,9 @@ STATUSES = {
         *("", " ", "null", "7", f"[{GOOD}]", GOOD[:-1], GOOD.replace('"', "'")),
         *(GOOD + tail for tail in (" x", GOOD, "]", ", 1", ", 1]")),
         with_field('"points": NaN'),
+        *map(with_field, ('"id": "b"', '"seen": 1, "\\u0073een": 1', '"x": 1, "x": NaN')),
+        GOOD.replace('"op"', '"ts_ms": 2, "op"'),
+        with_field('"x": 1, "x": 2') + " x",
     ],
     "bad_envelope": [
         "{}",
@@ -44,6 +59,7 @@ STATUSES = {
     ],
     "bad_image": [
         GOOD.replace('"c"', '"d"'),
+        with_field('"x": 1, "x": 2, "seen": 1.0'),
         *(GOOD.replace('{"id": "a"}', image) for image in ("null", "{}", "[]", '"a"', '{"id": 7}')),
         *map(with_field, ('"seen": 1.0', '"seen": "1"', '"seen": true', '"seen": 2147483648')),
         *map(with_field, ('"is_fraud": 32768', f'"created_at": {2**63}', '"points": "NaN"')),
@@ -56,6 +72,10 @@ STATUSES = {
         '{"op": "u", "ts_ms": 1, "before": {"id": 7}, "after": {"id": "a"}}',
         *map(with_field, ('"seen": null', '"points": 1e3', f'"points": {10**50}', '"ID": 7')),
         with_field('"extra": {"seen": "deep inside"}'),
+        *map(with_field, ('"x": 1, "x": 2', '"extra": {"id": 1, "id": 2}')),
+        GOOD.replace('"op"', '"source": {"x": 1, "x": 2}, "source": 3, "op"'),
+        GOOD.replace('"op"', '"before": {"id": 1, "id": 2}, "op"'),
+        GOOD.replace('"op"', '"before": [7], "x": 1, "x": 2, "op"'),
     ],
 }
 
@@ -97,24 +117,28 @@ def test_a_payload_is_parsed_once(spark, sample_dir):
 
 
 def test_kafka_records_become_messages(spark):
-    schema = "key binary, value binary, offset bigint, timestamp timestamp"
-    messages = from_kafka(local_table(spark, [(b"a", GOOD.encode(), 3, moment(0))], schema))
+    schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+    places = {b"first": (0, 3), b"beside": (1, 3), b"later": (0, 4)}
+    records = [(key, GOOD.encode(), *place, moment(0)) for key, place in places.items()]
+    messages = from_kafka(local_table(spark, records, schema))
     assert messages.schema == FEED_MESSAGES
-    changes = usable_changes(messages, SOURCE_VISITS)
-    assert changes.select("feed_offset", "id").collect() == [(3, "a")]
+    changes = usable_changes(messages, SOURCE_VISITS).where("id = 'a'")
+    offsets = dict(changes.select("message_key", "feed_offset").collect())
+    assert len(set(offsets.values())) == 3 and offsets["first"] < offsets["later"]
 
 
-@pytest.mark.parametrize(("messages", "files"), [(3, 1), (4, 1), (10, 2), (10, 4)])
-def test_a_replay_delivers_everything_in_at_least_three_batches(spark, given, messages, files):
+@pytest.mark.parametrize(("messages", "files"), [(3, 1), (4, 1), (10, 2), (10, 4), (30, 1)])
+def test_a_replay_delivers_everything_in_several_bounded_batches(spark, given, messages, files):
     stored = spark.range(0, messages, 1, files).select(F.col("id").alias("feed_offset"))
     stored.write.parquet((given / "messages").path)
-    feed, batches = replay(spark, SOURCE_VISITS, (given / "messages").path), []
+    sizes = {"batch_messages": 6, "task_messages": 3}
+    feed, batches = replay(spark, SOURCE_VISITS, (given / "messages").path, **sizes), []
 
     def note(rows, _):
         batches.append(column(rows, "feed_offset"))
 
     feed.for_each_batch(feed.messages(spark), note, given / "progress").awaitTermination()
-    assert len(batches) >= 3
+    assert len(batches) >= 3 and max(map(len, batches)) <= 6
     assert sorted(offset for batch in batches for offset in batch) == list(range(messages))
 
 
@@ -172,17 +196,17 @@ def test_a_batch_that_a_restart_repeats_lands_once(inbox, given, monkeypatch):
         assert column(run().read(), "feed_offset") == [0, 1, 2]
 
 
-def run_with_a_stop(make_summary, monkeypatch, write: int = 1) -> list[tuple]:
-    """Follow the feed, dying right after one write and starting again from storage."""
-    interrupt(monkeypatch, BatchTable, "write", call=write, after=True)
+def run_with_a_stop(make_summary, monkeypatch, after_the_write: bool = True) -> list[tuple]:
+    """Follow the feed, dying at the first write and starting again from storage."""
+    interrupt(monkeypatch, BatchTable, "write", after=after_the_write)
     with pytest.raises(StreamingQueryException):
         make_summary().follow().awaitTermination()
     make_summary().follow().awaitTermination()
     return rows_of(make_summary().read())
 
 
-@pytest.mark.parametrize("write", [1, 2])
-def test_live_totals_take_back_what_changed(inbox, given, monkeypatch, write):
+@pytest.mark.parametrize("after_the_write", [False, True])
+def test_live_totals_take_back_what_changed(inbox, given, monkeypatch, after_the_write):
     totals = partial(LiveTotals, given, inbox.feed, "phone_number", "points")
     inserts = (event("c", 10, id=name, phone_number=name, points=1) for name in "abc")
     inbox.deliver(*map(message, range(3), inserts))
@@ -192,7 +216,7 @@ def test_live_totals_take_back_what_changed(inbox, given, monkeypatch, write):
         message(4, event("d", 20, id="b")),
         message(5, event("u", 9, id="c", phone_number="stale", points=100)),
     )
-    assert run_with_a_stop(totals, monkeypatch, write) == [("c", 2, 6.0)]
+    assert run_with_a_stop(totals, monkeypatch, after_the_write) == [("c", 2, 6.0)]
 
 
 def test_windows_count_late_changes_and_no_redeliveries(spark, inbox, given, monkeypatch):
@@ -212,3 +236,52 @@ def test_a_late_message_splits_a_silence(inbox, given, monkeypatch):
     assert run_with_a_stop(silences, monkeypatch) == [("s", 0, 300, 300)]
     inbox.deliver(message(3, sale, 100.9))
     assert run_with_a_stop(silences, monkeypatch) == [("s", 100, 300, 200)]
+
+
+def test_retention_revives_no_row_of_a_mirror(spark, inbox, given):
+    mirror = Mirror.open(given / "mirror", VISITS)
+    rows = [visit(name, MARCH, 1) for name in ("deleted", "moved", "stays")]
+    mirror.load_snapshot(table(spark, "visits", rows))
+    moved = event("u", 20, **visit("moved", JANUARY, 2))
+    inbox.deliver(message(1, event("d", 20, id="deleted")), message(2, moved))
+    mirror.follow(inbox.feed, given / "progress").awaitTermination()
+    assert retain(mirror, 202502) == [197001, 202501]
+    assert (column(mirror.current(), "id"), mirror.months()) == (["stays"], [202503])
+    retain(mirror, 202504)
+    assert mirror.read().isEmpty()
+
+
+@pytest.mark.parametrize("batches", [[[0, 1, 2, 3, 4]], [[4, 3, 1], [2, 0]]])
+def test_a_handover_applies_deletes_however_the_feed_is_cut(inbox, given, batches):
+    polled = [visit("tied", JANUARY, 5), visit("gone", MARCH, 5), visit("back", MARCH, 9)]
+    events = [
+        event("u", 6, **visit("tied", JANUARY, 5, points=1)),
+        event("u", 7, **visit("tied", JANUARY, 5, points=2)),
+        event("d", 5, id="gone"),
+        event("d", 10, id="back"),
+        event("c", 11, **visit("back", FEBRUARY, None, points=3)),
+    ]
+    log = StreamedLog.take_over(log_of(given / "log", polled).folder)
+    for batch in batches:
+        inbox.deliver(*(message(offset, events[offset]) for offset in batch))
+    log.follow(inbox.feed, given / "progress").awaitTermination()
+    compact(log)
+    for rows in (StreamedLog(log.folder).current(), log.read()):
+        assert rows_of(rows.select("id", "points")) == [("back", 3.0), ("tied", 2.0)]
+    with pytest.raises(ValueError):
+        VersionLog.open(log.folder)
+
+
+def test_new_fields_become_columns_across_a_restart(inbox, given):
+    log_of(given / "log", [visit("old", JANUARY, 1)])
+    for offset, extra in [(7, {"tip": 2, "unset": None}), (3, {"tip": "x", "ID": [1], "a.b": ""})]:
+        inbox.deliver(message(offset, event("c", 1, id=str(offset), **extra)))
+        target = WideningLog(VersionLog.open(given / "log"))
+        target.follow(inbox.feed, given / "progress").awaitTermination()
+    found = {field.column: field.first_offset for field in target.new_fields()}
+    assert found == {"tip": 3, "ID_": 3, "a.b": 3}
+    assert rows_of(target.log.read().select("id", "tip", "ID_", "`a.b`")) == [
+        ("3", "x", "[1]", ""),
+        ("7", "2", None, None),
+        ("old", None, None, None),
+    ]

@@ -7,6 +7,7 @@ last.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidelog.functions.sums import scale_and_mantissa, worth
 from tidelog.functions.times import month_key, utc_date, window_start
 from tidelog.operators.ranking import highest_per_group
 from tidelog.operators.versions import effective_time, replacement_entries, version_history
@@ -89,26 +90,35 @@ def points_timeline(log: DataFrame) -> DataFrame:
     """Per customer and day, the `net_change` of their points and the running `total_points`.
 
     Each version books its worth to its customer and takes back what the version before had
-    booked, so corrections, soft deletes and reassigned visits all come out right.
+    booked, so corrections, soft deletes and reassigned visits all come out right. What is taken
+    back leaves no trace, however large it was.
     """
-    worth = F.when(F.col("is_deleted") == 0, F.coalesce("points", F.lit(0.0))).otherwise(0.0)
-    valued = log.withColumns({"worth": worth, "change_day": utc_date(effective_time(VISITS))})
+    points = F.when(F.col("is_deleted") == 0, F.col("points"))
+    valued = log.withColumns({"worth": points, "change_day": utc_date(effective_time(VISITS))})
     versions = version_history(valued, VISITS, ["customer_id", "worth", "change_day"])
+    previous = F.struct("previous.customer_id", "previous.worth", "change_day")
     bookings = replacement_entries(
         versions,
         new=F.struct("customer_id", "worth", "change_day"),
-        old=F.when(
-            F.isnotnull("previous"), F.struct(
-                "previous.customer_id", "previous.worth", "change_day"
-            )
-        ),
+        old=F.when(F.isnotnull("previous"), previous),
     )
-    days = bookings.groupBy("customer_id", "change_day").agg(
-        F.sum(F.col("sign") * F.col("worth")).alias("net_change")
+    day = ["customer_id", "change_day"]
+    parts = bookings.select(*day, *scale_and_mantissa(F.col("worth"), F.col("sign")))
+    parts = parts.groupBy(*day, "scale").agg(F.sum("mantissa").alias("mantissa"))
+
+    # By now even the busiest customer has just a few rows per day. Each day gets a row for every
+    # scale that the customer ever uses, to carry that scale's running sum.
+    days = parts.repartition("customer_id").groupBy(*day)
+    days = days.agg(F.map_from_entries(F.collect_list(F.struct("scale", "mantissa"))).alias("sums"))
+    used = F.collect_set(F.map_keys("sums")).over(Window.partitionBy("customer_id"))
+    scales = days.withColumn("used", F.array_distinct(F.flatten(used)))
+    scale, change = F.col("scale"), F.try_element_at("sums", "scale")
+    so_far = F.sum(change).over(Window.partitionBy("customer_id", "scale").orderBy("change_day"))
+    carried = scales.withColumn("scale", F.explode("used")).withColumn("so_far", so_far)
+    return carried.groupBy(*day).agg(
+        F.sum(worth(scale, change)).alias("net_change"),
+        F.sum(worth(scale, F.col("so_far"))).alias("total_points"),
     )
-    # By now even the busiest customer has just one row per day.
-    so_far = Window.partitionBy("customer_id").orderBy("change_day")
-    return days.withColumn("total_points", F.sum("net_change").over(so_far))
 
 
 def open_points_at_month_ends(log: DataFrame, stores: DataFrame, year: int) -> DataFrame:

@@ -14,9 +14,9 @@ from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tidelog.folders import Folder
+from tidelog.folders import Folder, scratch
 from tidelog.functions.times import HOUR_MS
 from tidelog.jobs import maintenance, reload
 from tidelog.jobs.catalog import describe, infer_spec
@@ -25,25 +25,31 @@ from tidelog.jobs.sync import (
     Source,
     TableSettings,
     adopt_new_columns,
+    set_scope,
     sync,
     sync_by_ledger,
     sync_tables,
 )
 from tidelog.jobs.verify import verify
-from tidelog.operators.reconcile import compare_months
+from tidelog.operators.delta import as_stored
+from tidelog.operators.reconcile import census, compare_months
 from tidelog.schemas import SOURCE_VISITS
 from tidelog.sources.database import Database
 from tidelog.sources.database_tables import DatabaseLog, DatabaseSource
 from tidelog.sources.dataset import discover_table
 from tidelog.sources.monthly import MonthlyTable, definition
-from tidelog.sources.state import Journal, Ledger
-from tidelog.sources.version_log import VersionLog, as_batch
+from tidelog.sources.state import EVERY_ROW, Journal, Ledger
+from tidelog.sources.version_log import Target, VersionLog, as_batch, create_views
 from tidelog.spec import MONTH, TableSpec
 from tidelog.streaming.feed import Feed
+from tidelog.streaming.handover import StreamedLog
 from tidelog.streaming.landing import FeedLog, Mirror
+from tidelog.streaming.widening import WideningLog
 
 logger = logging.getLogger(__name__)
 
+_KINDS = (MonthlyTable, VersionLog, FeedLog, Mirror, StreamedLog)
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     settings = _parser().parse_args(arguments)
@@ -73,6 +79,7 @@ def _sync(spark: SparkSession, settings: Namespace) -> dict:
         target = DatabaseLog.open(_target_database(spark, settings), spec, state)
     else:
         raise ValueError("a database target needs --state, a folder for notes on unfinished runs")
+    _apply_scope(target, settings)
     added = adopt_new_columns(spec.schema, target) if settings.add_columns else []
 
     options = {name: getattr(settings, name) for name in ("strict", "lookback_ms", "chunk_rows")}
@@ -87,14 +94,11 @@ def _sync(spark: SparkSession, settings: Namespace) -> dict:
 
 def _sync_tables(spark: SparkSession, settings: Namespace) -> dict:
     """Sync several tables of a database or folder; fail at the end if any of them did."""
-    tables = [
-        TableSettings(**{**table, "key": tuple(table["key"])}) for table in json.loads(
-            settings.tables
-        )
-    ]
+    listed = json.loads(settings.tables)
+    tables = [TableSettings(**{**table, "key": tuple(table["key"])}) for table in listed]
     read_source = partial(discover_table, spark, settings.source)
     if _is_database(settings.source):
-        read_source = _source_database(spark, settings).read
+        read_source = partial(DatabaseSource, _source_database(spark, settings))
     ledger = Ledger(Folder(spark, settings.ledger))
     outcomes = sync_tables(tables, read_source, Folder(spark, settings.target), ledger)
     report = {outcome.table_name: asdict(outcome) for outcome in outcomes}
@@ -107,7 +111,12 @@ def _merge(spark: SparkSession, settings: Namespace) -> dict:
     """Upsert the changed rows into a folder that holds each key once."""
     source, spec = _open_source(spark, settings)
     table = MonthlyTable.open(Folder(spark, settings.target), spec)
-    return {"rewritten_months": merge_sync(source, table, Ledger(Folder(spark, settings.ledger)))}
+    ledger = Ledger(Folder(spark, settings.ledger))
+    if settings.where not in (None, table.scope.condition):
+        if table.scope.condition != EVERY_ROW:
+            ledger.override(spec.name, 0)
+        table.scope.record(settings.where, None)
+    return {"rewritten_months": merge_sync(source, table, ledger)}
 
 
 def _set_mark(spark: SparkSession, settings: Namespace) -> dict:
@@ -125,8 +134,9 @@ def _backfill(spark: SparkSession, settings: Namespace) -> dict:
     """Load the whole source month by month; run it again to resume."""
     source, spec = _open_source(spark, settings)
     log = VersionLog.open(Folder(spark, settings.target), spec)
+    _apply_scope(log, settings)
     progress = Journal(Folder(spark, settings.progress))
-    return asdict(reload.backfill(_all_rows(source, spec), log, progress, settings.max_months))
+    return asdict(reload.backfill(source, log, progress, settings.max_months))
 
 
 def _catch_up(spark: SparkSession, settings: Namespace) -> dict:
@@ -153,37 +163,47 @@ def _repair(spark: SparkSession, settings: Namespace) -> dict:
 
 
 def _nightly(spark: SparkSession, settings: Namespace) -> dict:
-    """Sync, purge and compact, with a check after each stage."""
-    checks = maintenance.nightly(*_source_and_log(spark, settings))
-    return {stage: census.asDict() for stage, census in checks.items()}
+    """Sync, purge and compact with a single rewrite, and check the result against the source."""
+    source, log = _source_and_log(spark, settings)
+    synced, months = maintenance.nightly(source, log)
+    wanted = log.scope.condition
+    check = census(source.where(wanted), log.read().where(wanted), log.spec)
+    return {
+        "sync": asdict(synced),
+        "rewritten_months": months,
+        "census": check.first().asDict(),
+        "set_aside": log.set_aside(),
+    }
 
 
 def _compact(spark: SparkSession, settings: Namespace) -> dict:
     """Discard superseded and repeated rows."""
     folder = Folder(spark, settings.target)
-    return {"rewritten_months": maintenance.compact(_kind_of(folder).open(folder))}
+    table = _kind_of(folder).open(folder)
+    return {"rewritten_months": maintenance.compact(table), "set_aside": table.set_aside()}
 
 
 def _retain(spark: SparkSession, settings: Namespace) -> dict:
     """Drop the months before a cut-off."""
     folder = Folder(spark, settings.target)
     table = _kind_of(folder).open(folder)
-    return {"dropped_months": maintenance.retain(table, settings.from_month)}
+    dropped = maintenance.retain(table, settings.from_month)
+    return {"dropped_months": dropped, "set_aside": table.set_aside()}
 
 
 def _reconcile(spark: SparkSession, settings: Namespace) -> dict:
     """Name the months in which source and target differ."""
-    log = VersionLog(Folder(spark, settings.target))
-    months = compare_months(_whole_source(spark, settings, log.spec), log.read(), log.spec)
+    target = _readable_target(spark, settings)
+    source, wanted = _whole_source(spark, settings, target.spec), target.scope.condition
+    current = as_batch(as_stored(target.current().where(wanted), target.spec), 0)
+    months = compare_months(source.where(wanted), current, target.spec)
     return {"differing_months": sorted(row[MONTH] for row in months.where("NOT matches").collect())}
 
 
 def _verify(spark: SparkSession, settings: Namespace) -> dict:
     """Run the standard checks on a replica of the visits."""
     if _is_database(settings.target):
-        database = _target_database(spark, settings)
-        rows = DatabaseSource(database, settings.table).read(describe(database, settings.table))
-        log = as_batch(rows, 0)
+        log = as_batch(_readable_target(spark, settings).read(), 0)
     else:
         log = VersionLog(Folder(spark, settings.target)).read()
     return asdict(verify(log, Folder(spark, settings.reports)))
@@ -191,37 +211,45 @@ def _verify(spark: SparkSession, settings: Namespace) -> dict:
 
 def _sql(spark: SparkSession, settings: Namespace) -> dict:
     """Query a target: its table's name is the current state, NAME_versions all stored rows."""
-    folder = Folder(spark, settings.target)
-    _kind_of(folder)(folder).create_views()
-    return _deliver(spark.sql(settings.query), settings.output)
+    create_views(_readable_target(spark, settings))
+    return _deliver(spark.sql(settings.query), settings)
 
 
 def _plan(spark: SparkSession, settings: Namespace) -> dict:
     """Run one of the ready-made plans on a folder of loyalty tables."""
     module, _, name = settings.name.rpartition(".")
     plan = getattr(import_module(f"tidelog.plans.{module}"), name)
-    return _deliver(plan(spark, settings.data), settings.output)
+    return _deliver(plan(spark, settings.data), settings)
 
 
 def _follow(spark: SparkSession, settings: Namespace) -> dict:
-    """Keep a mirror of the visits from their change feed."""
+    """Keep a target up to date from a table's change feed."""
+    schema = StructType.fromDDL(settings.columns) if settings.columns else SOURCE_VISITS.schema
+    spec = infer_spec(settings.table, schema, **_roles(settings))
     options = dict(option.split("=", 1) for option in settings.option)
-    feed = Feed(SOURCE_VISITS, settings.format, options, settings.interval)
-    mirror = Mirror.open(Folder(spark, settings.target), SOURCE_VISITS)
-    mirror.follow(feed, Folder(spark, settings.progress)).awaitTermination()
-    return {"months": mirror.months()}
-
-
-def _deliver(result: DataFrame, output: str | None) -> dict:
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=False)
-    return {"columns": result.columns, "output": output}
+    feed = Feed(spec, settings.format, options, settings.interval)
+    folder, progress = Folder(spark, settings.target), Folder(spark, settings.progress)
+    if settings.mode == "widen":
+        widening = WideningLog(VersionLog.open(folder, spec))
+        widening.follow(feed, progress).awaitTermination()
+        return {"new_fields": list(map(asdict, widening.new_fields()))}
+    is_mirror = settings.mode == "mirror"
+    table = Mirror.open(folder, spec) if is_mirror else StreamedLog.take_over(folder)
+    table.follow(feed, progress).awaitTermination()
+    return {"months": table.months()}
+
+
+def _deliver(result: DataFrame, settings: Namespace) -> dict:
+    if settings.output:
+        result.write.parquet(settings.output)
+        return {"columns": result.columns, "output": settings.output}
+    rows = result.selectExpr("to_json(struct(*))").take(settings.preview + 1)
+    shown = [json.loads(row) for (row,) in rows[: settings.preview]]
+    return {"columns": result.columns, "rows": shown, "rows_left_out": len(rows) > len(shown)}
 
 
 def _kind_of(folder: Folder) -> type[MonthlyTable]:
-    kinds = {table.kind: table for table in (MonthlyTable, VersionLog, FeedLog, Mirror)}
+    kinds = {table.kind: table for table in _KINDS}
     return kinds[definition(folder)["kind"]]
 
 
@@ -239,18 +267,32 @@ def _target_database(spark: SparkSession, settings: Namespace) -> Database:
 
 def _open_source(spark: SparkSession, settings: Namespace) -> tuple[Source, TableSpec]:
     """The source, and its spec from its own columns and whatever the settings say."""
-    only = F.expr(settings.where)
-    roles = {"key": tuple(settings.key), "version": settings.version, "created": settings.created}
+    roles = _roles(settings)
     if _is_database(settings.source):
         database = _source_database(spark, settings)
         spec = describe(database, settings.table, **roles)
-        return DatabaseSource(database, settings.table, only), spec
+        return DatabaseSource(database, settings.table), spec
     rows = spark.read.parquet(settings.source)
-    return rows.where(only), infer_spec(settings.table, rows.schema, **roles)
+    return rows, infer_spec(settings.table, rows.schema, **roles)
+
+
+def _roles(settings: Namespace) -> dict:
+    return {"key": tuple(settings.key), "version": settings.version, "created": settings.created}
 
 
-def _all_rows(source: Source, spec: TableSpec) -> DataFrame:
-    return source.read(spec) if isinstance(source, DatabaseSource) else source
+def _apply_scope(target: Target, settings: Namespace) -> None:
+    """What the command line leaves unsaid stays as the target has it on record."""
+    scope = target.scope
+    set_scope(target, settings.where or scope.condition, settings.marks_by or scope.marks_by)
+
+
+def _readable_target(spark: SparkSession, settings: Namespace) -> MonthlyTable | DatabaseLog:
+    if not _is_database(settings.target):
+        folder = Folder(spark, settings.target)
+        return _kind_of(folder)(folder)
+    database = _target_database(spark, settings)
+    state = Folder(spark, settings.state) if settings.state else scratch(spark, "state")
+    return DatabaseLog(database, describe(database, settings.table), state)
 
 
 def _whole_source(spark: SparkSession, settings: Namespace, spec: TableSpec) -> DataFrame:
@@ -282,17 +324,29 @@ def _parser() -> ArgumentParser:
         options.add_argument("--key", nargs="+", default=[], help="default: the primary key")
         options.add_argument("--version", help="the column with the time of the last change")
         options.add_argument("--created", help="the column with the time of creation")
-        options.add_argument("--where", default="true", help="copy only rows that meet this SQL")
+        return options
+
+    def filtering(options: ArgumentParser) -> ArgumentParser:
+        options.add_argument("--where", help="from now on, copy only rows that meet this SQL")
+        options.set_defaults(marks_by=None)
+        return describing_table(options)
+
+    def reading_target(options: ArgumentParser) -> ArgumentParser:
+        options.add_argument("--table", default="visits", help="its name in a target database")
+        options.add_argument("--state", help="the folder with a database target's job state")
         return options
 
     def delivering(options: ArgumentParser) -> ArgumentParser:
-        options.add_argument("--output", help="a new folder for the result; else it is previewed")
+        ways = options.add_mutually_exclusive_group(required=True)
+        ways.add_argument("--output", help="a new folder for the whole result")
+        ways.add_argument("--preview", type=int, metavar="ROWS", help="print only this many rows")
         return options
 
-    options = describing_table(command("sync", _sync, "source", "target"))
+    options = filtering(command("sync", _sync, "source", "target"))
     options.add_argument("--target-table", help="its name in a target database, if different")
     options.add_argument("--state", help="a folder for job state; needed for a database target")
     options.add_argument("--ledger", help="take the mark from this folder, not from the target")
+    options.add_argument("--marks-by", help="from now on, keep a mark per value of this column")
     options.add_argument("--strict", action="store_true", help="skip the rows exactly on the mark")
     options.add_argument("--lookback-ms", type=int, default=0, help="start this far below the mark")
     options.add_argument("--chunk-rows", type=int, help="the most rows per file or insert")
@@ -303,8 +357,8 @@ def _parser() -> ArgumentParser:
     options.add_argument(
         "--tables", required=True, help='JSON: [{"name", "key": [...], "version", "created"}, ...]'
     )
-    describing_table(command("merge", _merge, "source", "target", "ledger"))
-    options = describing_table(command("backfill", _backfill, "source", "target", "progress"))
+    filtering(command("merge", _merge, "source", "target", "ledger"))
+    options = filtering(command("backfill", _backfill, "source", "target", "progress"))
     options.add_argument("--max-months", type=int, help="stop after this many months")
     options = command("catch-up", _catch_up, "source", "target", "progress")
     options.add_argument(
@@ -322,13 +376,19 @@ def _parser() -> ArgumentParser:
     command("purge", _purge, "source", "target")
     command("repair", _repair, "source", "target")
     command("nightly", _nightly, "source", "target")
-    command("reconcile", _reconcile, "source", "target")
-    options = command("verify", _verify, "target", "reports")
-    options.add_argument("--table", default="visits", help="its name in a target database")
-    delivering(command("sql", _sql, "target")).add_argument("query")
+    reading_target(command("reconcile", _reconcile, "source", "target"))
+    reading_target(command("verify", _verify, "target", "reports"))
+    delivering(reading_target(command("sql", _sql, "target"))).add_argument("query")
     options = delivering(command("plan", _plan, "data"))
     options.add_argument("name", help="its module and function, such as reports.top_phones")
-    options = command("follow", _follow, "target", "progress")
+    options = describing_table(command("follow", _follow, "target", "progress"))
+    options.add_argument("--columns", help="such as 'id string, ...'; default: those of the visits")
+    options.add_argument(
+        "--mode",
+        choices=("mirror", "take-over", "widen"),
+        default="mirror",
+        help="keep a mirror, retire the sync of a polled log, or add new fields to a log",
+    )
     options.add_argument("--format", default="kafka", help="kafka or a file format")
     options.add_argument("--option", action="append", default=[], metavar="NAME=VALUE")
     options.add_argument("--interval", help="such as '30 seconds'; without it, stop when caught up")

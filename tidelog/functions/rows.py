@@ -11,6 +11,13 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def one_of(name: str, values: Iterable[str]) -> str:
+    """The SQL condition that a text column has one of the values."""
+    escaped = (value.replace("\\", "\\\\").replace("'", "\\'") for value in values)
+    listed = ", ".join(f"'{value}'" for value in sorted(escaped))
+    return f"{quoted(name)} IN ({listed})" if listed else "false"
+
+
 def fingerprint(columns: Iterable[str]) -> Column:
     """A 64-bit hash of a row's values, for comparing rows without shuffling them.
 

@@ -6,11 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tidelog.folders import materialize
-from tidelog.jobs.sync import sync
+from tidelog.folders import materialize, workspace
+from tidelog.jobs.sync import SyncResult, sync
 from tidelog.operators import reconcile
 from tidelog.operators.delta import as_stored
-from tidelog.operators.ranking import highest_per_group, highest_where
 from tidelog.operators.versions import newest
 from tidelog.sources.monthly import MonthlyTable
 from tidelog.sources.version_log import VersionLog, as_batch
@@ -21,25 +20,28 @@ logger = logging.getLogger(__name__)
 _REPAIRS = {"missing": "added", "changed": "replaced", "orphaned": "removed"}
 
 
-def compact(log: MonthlyTable) -> list[int]:
-    """Discard superseded and repeated rows, and return the months that were rewritten.
+def compact(log: MonthlyTable, keys_of: DataFrame | None = None) -> list[int]:
+    """Discard the rows that no longer count, and return the months that were rewritten.
 
     The current state and the mark stay as they are; the history is gone afterwards. A mirror
-    keeps its deletes, so that a late event still can't revive a row.
+    keeps its deletes, so that a late event still can't revive a row. With `keys_of`, the same
+    rewrite also purges the keys that this table lacks.
     """
-    spec, stored = log.spec, log.read()
-    counting = highest_per_group(stored, spec.key, log.precedence)
-    surplus = (
-        stored.select(MONTH, F.lit(1).alias("rows"))
-        .unionByName(counting.select(MONTH, F.lit(-1).alias("rows")))
-        .groupBy(MONTH)
-        .agg(F.sum("rows"))
-    )
-    months = sorted(month for month, rows in surplus.collect() if rows)
-
-    # A key can have moved to a month that needs no rewrite, so all months are ranked.
-    winners = highest_where(stored, spec.key, log.precedence, F.col(MONTH).isin(months))
-    written = log.replace_months(months, winners)
+    spec, key = log.spec, list(log.spec.key)
+    place = [MONTH, "_file", "_row"]
+    located = "_metadata.file_name AS _file", "_metadata.row_index AS _row"
+    stored = log.read().selectExpr("*", *located)
+    with workspace(log.spark, "compact") as work:
+        # A key can have moved between months, so all are ranked, but only by a few columns.
+        winners = log.resolve(stored)
+        if keys_of is not None:
+            winners = winners.join(keys_of, key, "left_semi")
+        winners = materialize(winners.select(*place), "winners", within=work)
+        balance = stored.selectExpr(MONTH, "1 AS rows").union(winners.selectExpr(MONTH, "-1"))
+        surplus = balance.groupBy(MONTH).agg(F.sum("rows"))
+        months = sorted(month for month, rows in surplus.collect() if rows)
+        kept = stored.where(F.col(MONTH).isin(months)).join(winners, place, "left_semi")
+        written = log.replace_months(months, kept)
     logger.info("%s: compacted %d months to %d rows", spec.name, len(months), written.rows)
     return months
 
@@ -67,7 +69,7 @@ def purge(source: DataFrame, log: VersionLog, show: Sequence[str] = ()) -> DataF
 
     months = _months_of(removed)
     kept = log.read_months(months).join(orphans, key, "left_anti")
-    log.replace_months(months, kept, gather=False)
+    log.replace_months(months, kept)
     logger.info("%s: purged hard deletes from %d months", spec.name, len(months))
     last_values = (newest(name, spec).alias(name) for name in show)
     return removed.groupBy(*key).agg(*last_values, F.count("*").alias("rows_removed"))
@@ -76,14 +78,17 @@ def purge(source: DataFrame, log: VersionLog, show: Sequence[str] = ()) -> DataF
 def repair(source: DataFrame, log: VersionLog) -> DataFrame:
     """Make the current state equal to the source. Keys that agree keep their history.
 
-    Returns the other keys with their `repair`: `added`, `replaced` or `removed`.
+    Returns the other keys with their `repair`: `added`, `replaced` or `removed`. Keys whose source
+    row lies outside the log's scope are left as they are.
     """
     spec, key = log.spec, list(log.spec.key)
-    wanted = as_stored(source, spec)
+    in_scope = F.expr(log.scope.condition).eqNullSafe(True)
+    wanted = as_stored(source.where(in_scope), spec)
     pairs = reconcile.compare_fingerprints(
         reconcile.fingerprints(wanted, spec), reconcile.current_fingerprints(log.read(), spec), spec
     )
     differing = pairs.where("status <> 'equal'").select(*key, F.col("status").alias("repair"))
+    differing = differing.join(source.where(~in_scope), key, "left_anti")
     drift = materialize(differing.replace(_REPAIRS, subset="repair"), "drift")
     fresh = wanted.join(drift, key, "left_semi").withColumn(MONTH, spec.month())
     fresh = materialize(fresh, "fresh")
@@ -94,13 +99,21 @@ def repair(source: DataFrame, log: VersionLog) -> DataFrame:
     if months:
         # A live source moves on between the comparison and the reading of the fresh rows.
         log.holds.hold(position.mark)
-    log.replace_months(months, kept.unionByName(as_batch(fresh, position.next_batch)), gather=False)
+    log.replace_months(months, kept.unionByName(as_batch(fresh, position.next_batch)))
     logger.info("%s: repaired keys %s", spec.name, dict(drift.groupBy("repair").count().collect()))
     return drift
 
 
-def nightly(source: DataFrame, log: VersionLog) -> dict[str, Row]:
-    """Sync, purge and compact, and return a `census` from the start and after each stage.
+def nightly(source: DataFrame, log: VersionLog) -> tuple[SyncResult, list[int]]:
+    """Sync, then purge and compact in a single rewrite. Returns the sync and the months rewritten.
+
+    If the sync fails, nothing is rewritten.
+    """
+    return sync(source, log), compact(log, keys_of=source)
+
+
+def nightly_in_stages(source: DataFrame, log: VersionLog) -> dict[str, Row]:
+    """What `nightly` does, with a `census` from the start and after each of its three stages.
 
     A stage that fails raises its error, and the later ones don't run.
     """

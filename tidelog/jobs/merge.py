@@ -24,7 +24,8 @@ def merge_sync(source: Source, table: MonthlyTable, ledger: Ledger) -> list[int]
     repeat finds its rows in place and changes nothing.
     """
     spec = table.spec
-    delta = materialize(read_delta(source, spec, ledger.mark(spec.name)), "delta")
+    wanted = source.where(table.scope.condition)
+    delta = materialize(read_delta(wanted, spec, ledger.mark(spec.name)), "delta")
     months = _upsert(delta, table)
     ledger.advance(spec.name, marks(delta, spec).first().mark)
     logger.info("%s: merged changes into %d months", spec.name, len(months))
@@ -50,5 +51,5 @@ def _upsert(delta: DataFrame, table: MonthlyTable) -> list[int]:
 
     kept = table.read_months(months).drop(MONTH).join(winners, key, "left_anti")
     arriving = delta.join(winners, key, "left_semi")
-    table.replace_months(months, kept.unionByName(arriving), gather=False)
+    table.replace_months(months, kept.unionByName(arriving))
     return months

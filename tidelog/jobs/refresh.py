@@ -2,32 +2,44 @@
 
 from pyspark.sql import functions as F
 
-from tidelog.folders import materialize
+from tidelog.folders import materialize, workspace
 from tidelog.operators.joins import narrowed_to
 from tidelog.operators.versions import current_rows, replacement_entries
+from tidelog.sources.state import Journal
 from tidelog.sources.totals import RunningTotals
 from tidelog.sources.version_log import VersionLog
 from tidelog.spec import BATCH_ID
 
 
 def refresh_totals(log: VersionLog, totals: RunningTotals) -> int:
-    """Book the batches that were appended since the last refresh; return the last one booked.
+    """Bring the totals up to the log's current state; return the batch they are stored as.
 
-    The first refresh sums the whole current state. Later ones add each key's new row and take
-    back the row it replaces, so they shuffle only the keys that changed. After a job that
-    removes rows, such as a compaction, start new totals.
+    If the log was only appended to, this adds each changed key's new row and takes back the row it
+    replaces, and so shuffles those keys alone. The first time, and after any job took rows out of
+    the log, the whole current state is summed anew.
     """
+    last, rewrites = log.next_batch() - 1, log.rewrites()
+    revision, refreshes = last + rewrites, Journal(totals.folder / "refreshes")
+    if totals.last_batch() == revision:
+        return revision
+    before = refreshes.last() or {}
+    refreshes.append(revision=revision, last_batch=last, rewrites=rewrites)
+    if before.get("rewrites") == rewrites and before["revision"] == totals.last_batch():
+        _book_appended(log, totals, before["last_batch"], revision)
+    else:
+        totals.book(log.current().withColumn("sign", F.lit(1)), revision, anew=True)
+    return revision
+
+
+def _book_appended(log: VersionLog, totals: RunningTotals, booked: int, revision: int) -> None:
     spec, key = log.spec, list(log.spec.key)
-    booked, last = totals.last_batch(), log.position().next_batch - 1
     entry = F.struct(totals.group, totals.amount)
     stored = log.read().select(*key, spec.version, BATCH_ID, entry.alias("entry"))
-    if booked is None:
-        totals.book(current_rows(stored, spec).select("entry.*", F.lit(1).alias("sign")), last)
-    elif booked < last:
-        new = materialize(current_rows(stored.where(F.col(BATCH_ID) > booked), spec), "appended")
+    with workspace(log.spark, "refresh") as work:
+        new = current_rows(stored.where(F.col(BATCH_ID) > booked), spec)
+        new = materialize(new, "appended", within=work)
         earlier = narrowed_to(stored.where(F.col(BATCH_ID) <= booked), new, key)
         old = current_rows(earlier, spec).toDF(*key, "old_version", "old_entry")
         replaces = F.isnull("old_version") | (F.col(spec.version) >= F.col("old_version"))
         moves = new.join(old, key, "left").where(replaces)
-        totals.book(replacement_entries(moves, F.col("entry"), F.col("old_entry")), last)
-    return last
+        totals.book(replacement_entries(moves, F.col("entry"), F.col("old_entry")), revision)

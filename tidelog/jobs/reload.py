@@ -1,16 +1,24 @@
 """Loading more than one delta: resets, backfills, backlogs and migrations."""
 
 import logging
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidelog.folders import materialize
+from tidelog.folders import Folder, materialize, workspace
 from tidelog.functions.times import floor_div
-from tidelog.jobs.sync import Source, SyncResult, append_delta, read_delta, starting_position, sync
+from tidelog.jobs.sync import (
+    Source,
+    SyncResult,
+    all_rows,
+    append_delta,
+    read_delta,
+    starting_position,
+    sync,
+)
 from tidelog.operators.delta import (
     as_stored,
     change_time,
@@ -46,48 +54,80 @@ def rebuild_months(source: DataFrame, target: VersionLog, months: Collection[int
     """
     position = target.position()
     target.holds.hold(position.mark)
-    rows = as_stored(source.where(created_in(target.spec, months)), target.spec)
-    return target.replace_months(months, as_batch(rows, position.next_batch))
+    rows = source.where(target.scope.condition).where(created_in(target.spec, months))
+    batch = as_batch(as_stored(rows, target.spec), position.next_batch)
+    return target.replace_months(months, batch)
 
 
 @dataclass(frozen=True)
 class Backfill:
-    """The batch that a backfill stores its rows as, and the months it has yet to load."""
+    """The batches that a backfill has stored its rows as, and the months it has yet to load."""
 
-    batch_id: int
+    batch_ids: list[int]
     pending_months: list[int]
 
 
 def backfill(
-    source: DataFrame, target: VersionLog, progress: Journal, max_months: int | None = None
+    source: Source, target: VersionLog, progress: Journal, max_months: int | None = None
 ) -> Backfill:
     """Append the whole source, one creation month per write and oldest first.
 
     Call it again with the same `progress` to go on after a failure or after `max_months`. Every
-    row is loaded exactly once. A month is one range read, so the source should be indexed or laid
-    out by creation time; for one that isn't, `resync` does with a single pass.
+    row is loaded exactly once, and syncs may run in between. A database is read one range of
+    creation time after another; files are read once and staged by month.
     """
     spec, record = target.spec, progress.last()
+    rows = all_rows(source.where(target.scope.condition), spec)
+    # The loaded months raise the target's highest version, which must hide no other changes.
+    start = starting_position(target).mark
+    hold = None if target.holds.lowest() == start else target.holds.hold(start).name
     if record is None:
-        newest = dict(marks(source.withColumn(MONTH, spec.month()), spec, MONTH).collect())
-        # Months that are done can change again while later ones load. Syncs must not pass that by.
-        target.holds.hold(max(newest.values(), default=0))
-        batch_id, finished, pending = target.position().next_batch, [], sorted(newest)
-        progress.append(batch_id=batch_id, finished=finished, pending=pending)
-    else:
-        batch_id, finished, pending = record["batch_id"], record["finished"], record["pending"]
-    maybe_begun = pending[0] if record and pending else None
-
-    for month in pending[:max_months]:
-        rows = as_stored(source.where(created_in(spec, [month])), spec)
-        if month == maybe_begun:
-            arrived = target.read_batch(batch_id).where(F.col(MONTH) == month)
-            rows = rows.join(arrived, list(spec.key), "left_anti")
-        written = target.append(as_batch(rows, batch_id), gather=False)
-        finished, pending = [*finished, month], pending[1:]
-        progress.append(batch_id=batch_id, finished=finished, pending=pending)
-        logger.info("%s: backfilled %d with %d rows", spec.name, month, written.rows)
-    return Backfill(batch_id, pending)
+        newest = dict(marks(rows.withColumn(MONTH, spec.month()), spec, MONTH).collect())
+        record = {
+            "batch_ids": [],
+            "finished": [],
+            "pending": sorted(newest),
+            "begun": False,
+            "source_mark": max(newest.values(), default=0),
+            "hold_while_empty": None if target.months() else hold,
+        }
+        progress.append(**record)
+
+    months = record["pending"][:max_months]
+    with workspace(target.spark, "backfill") as work:
+        staging = work if isinstance(source, DataFrame) else None
+        read_month = _month_reader(rows, spec, months, staging)
+        for month in months:
+            missing = as_stored(read_month(month), spec)
+            if record["begun"]:
+                arrived = target.read_batch(*record["batch_ids"]).where(F.col(MONTH) == month)
+                missing = missing.join(arrived, list(spec.key), "left_anti")
+            # A fresh batch for each write lets it win ties against any sync that ran before it.
+            batch_id = target.reserve_batch()
+            record |= {"batch_ids": [*record["batch_ids"], batch_id], "begun": True}
+            progress.append(**record)
+            written = target.append(as_batch(missing, batch_id))
+            finished, pending = [*record["finished"], month], record["pending"][1:]
+            record |= {"finished": finished, "pending": pending, "begun": False}
+            progress.append(**record)
+            logger.info("%s: backfilled %d with %d rows", spec.name, month, written.rows)
+
+    first_hold = record["hold_while_empty"]
+    if not record["pending"] and first_hold and target.holds.is_active(first_hold):
+        # A target that began empty is now complete up to where the source stood at the start.
+        target.holds.hold(record["source_mark"])
+        target.holds.release(first_hold)
+    return Backfill(record["batch_ids"], record["pending"])
+
+
+def _month_reader(
+    rows: DataFrame, spec: TableSpec, months: list[int], staging: Folder | None
+) -> Callable[[int], DataFrame]:
+    if staging is None or not months:
+        return lambda month: rows.where(created_in(spec, [month]))
+    wanted = rows.withColumn(MONTH, spec.month()).where(F.col(MONTH).isin(months))
+    staged = materialize(wanted.hint("rebalance", MONTH), "months", MONTH, staging)
+    return lambda month: staged.where(F.col(MONTH) == month)
 
 
 @dataclass(frozen=True)
@@ -103,7 +143,7 @@ class CatchUpStep:
 
 def catch_up(
     source: DataFrame,
-    target: Target,
+    target: VersionLog,
     progress: Journal,
     span_ms: int,
     max_steps: int | None = None,
@@ -111,28 +151,36 @@ def catch_up(
     """Work off a backlog in writes that each cover `span_ms` of change time, oldest first.
 
     Stretches without changes are skipped. Call it again with the same `progress` to go on after
-    a failure or after `max_steps`.
+    a failure or after `max_steps`. A step that was cut off adds only the rows that it lacks.
     """
     if span_ms <= 0:
         raise ValueError("a step must cover some time")
-    spec, start = target.spec, starting_position(target)
-    record = progress.last() or {"steps": 0, "position": start.mark}
-    position = Position(record["position"], start.next_batch)
-    stretches = islice(_stretches(source, spec, position.mark, span_ms), max_steps)
+    spec, wanted = target.spec, source.where(target.scope.condition)
+    record = progress.last() or {"steps": 0, "position": starting_position(target).mark}
+    position, attempts = record["position"], record.get("attempts", [])
 
     steps = []
-    for number, (from_ms, last_ms, delta) in enumerate(stretches, start=record["steps"] + 1):
-        hold = target.holds.hold(position.mark)
-        written = target.append_batch(delta, position)
-        progress.append(steps=number, position=from_ms + span_ms)
-        hold.remove()
-        steps.append(CatchUpStep(number, from_ms, last_ms, written.rows, position.next_batch))
-        position = Position(from_ms + span_ms, position.next_batch + 1)
+    with workspace(target.spark, "catch_up") as work:
+        stretches = islice(_stretches(wanted, spec, position, span_ms, work), max_steps)
+        for number, (from_ms, last_ms, delta) in enumerate(stretches, start=record["steps"] + 1):
+            if attempts:
+                arrived = target.read_batch(*(batch_id for batch_id, _ in attempts))
+                delta = delta.join(arrived, [*spec.key, spec.version], "left_anti")
+            batch_id, hold = target.reserve_batch(), target.holds.hold(position)
+            begun = [*attempts, (batch_id, hold.name)]
+            progress.append(steps=number - 1, position=position, attempts=begun)
+            written = target.append_batch(delta, Position(position, batch_id))
+            hold.remove()
+            for _, earlier_hold in attempts:
+                target.holds.release(earlier_hold)
+            position, attempts = from_ms + span_ms, []
+            progress.append(steps=number, position=position)
+            steps.append(CatchUpStep(number, from_ms, last_ms, written.rows, batch_id))
     return steps
 
 
 def _stretches(
-    source: DataFrame, spec: TableSpec, mark: int, span_ms: int
+    source: DataFrame, spec: TableSpec, mark: int, span_ms: int, work: Folder
 ) -> Iterator[tuple[int, int, DataFrame]]:
     """The first and last change time and the rows of each successive stretch of changes.
 
@@ -141,7 +189,7 @@ def _stretches(
     """
     changed = change_time(spec)
     slotted = source.withColumn("_slot", floor_div(changed, span_ms))
-    slots = materialize(slotted.where(changed_between(spec, mark)), "backlog", partition_by="_slot")
+    slots = materialize(slotted.where(changed_between(spec, mark)), "backlog", "_slot", work)
     starts = sorted(start for _, start in slots.groupBy("_slot").agg(F.min(changed)).collect())
 
     from_ms = min(starts, default=None)
@@ -157,17 +205,19 @@ def _stretches(
 
 
 def prepare_migration(source: DataFrame, old: Target, new: Target) -> SyncResult:
-    """Fill a new target with the source rows that changed below the old target's mark."""
-    history = select_delta(source, new.spec, None, starting_position(old).mark)
-    return append_delta(history, new, Position(0, new.position().next_batch))
+    """Give a new target the old one's scope, and the rows that changed below the old one's mark."""
+    new.scope.record(old.scope.condition, old.scope.marks_by)
+    wanted = source.where(old.scope.condition)
+    history = select_delta(wanted, new.spec, None, starting_position(old).mark)
+    return append_delta(history, new, Position(0, new.next_batch()))
 
 
 def dual_write(source: Source, old: Target, new: Target) -> SyncResult:
     """One sync, from the old target's mark, that gives both targets the very same rows."""
-    position = starting_position(old)
-    delta = materialize(read_delta(source, old.spec, position.mark), "delta")
+    position, wanted = starting_position(old), source.where(old.scope.condition)
+    delta = materialize(read_delta(wanted, old.spec, position.mark), "delta")
     # The old target comes last, so that its mark moves only when both hold the delta.
-    append_delta(delta, new, Position(position.mark, new.position().next_batch))
+    append_delta(delta, new, Position(position.mark, new.next_batch()))
     return append_delta(delta, old, position)
 
 

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidelog.folders import Folder, materialize
+from tidelog.folders import Folder, materialize, workspace
 from tidelog.operators.conform import new_columns
-from tidelog.operators.delta import as_stored, change_time, marks, select_delta
+from tidelog.operators.delta import as_stored, change_time, changed_between, marks, select_delta
 from tidelog.session import side_by_side
 from tidelog.sources.database_tables import DatabaseSource
-from tidelog.sources.state import Ledger
+from tidelog.sources.monthly import Written
+from tidelog.sources.state import EVERY_ROW, Ledger
 from tidelog.sources.version_log import Position, Target, VersionLog
 from tidelog.spec import TableSpec
 
@@ -23,6 +24,9 @@ logger = logging.getLogger(__name__)
 
 Source = DataFrame | DatabaseSource
 
+# The most groups that are listed in a filter for the source.
+_LISTED_GROUPS = 1000
+
 
 @dataclass(frozen=True)
 class SyncResult:
@@ -51,21 +55,42 @@ def sync(
     from the same mark. Errors are raised, and never answered with a reload from 0.
 
     Args:
-        source: The table as it stands. Filter it beforehand to copy only a part.
+        source: The table as it stands. Only the rows in the target's scope are copied.
         target: Where to append. It is left untouched if nothing changed.
-        mark: Start here instead of at the target's own mark.
+        mark: Start here, without asking the target for its own mark or marks.
         strict: Pass over the rows exactly on the mark. An unchanged source then costs no write,
             but a row committed later within that millisecond is lost.
         lookback_ms: Start this much earlier, to catch late commits and lagging clocks.
         chunk_rows: The most rows per file, or per insert into a database.
         now_ms: The time at which the source was read. Rows dated after it are still copied, but
-            the next run starts from here, so that they hide no real changes.
+            the next run starts no later than here, so that they hide no real changes.
     """
-    position = starting_position(target)
-    mark = position.mark if mark is None else mark
-    from_ms = mark - lookback_ms + (1 if strict else 0)
-    delta = read_delta(source, target.spec, from_ms)
-    return append_delta(delta, target, Position(mark, position.next_batch), chunk_rows, now_ms)
+    scope, early_ms = target.scope, lookback_ms - (1 if strict else 0)
+    if mark is None and scope.marks_by:
+        return sync_per_group(source, target, scope.marks_by, early_ms, chunk_rows, now_ms)[0]
+    position = starting_position(target) if mark is None else Position(mark, target.next_batch())
+    delta = read_delta(source.where(scope.condition), target.spec, position.mark - early_ms)
+    return append_delta(delta, target, position, chunk_rows, now_ms)
+
+
+def set_scope(target: Target, condition: str = EVERY_ROW, marks_by: str | None = None) -> None:
+    """Have all later jobs copy only the source rows that meet an SQL condition.
+
+    Stored rows stay. The rows that a changed condition admits have to catch up. If it selects
+    values of the column `marks_by`, such as stores, each of them does so from its own mark.
+    Otherwise the next sync reloads everything.
+    """
+    scope = target.scope
+    if (condition, marks_by) == (scope.condition, scope.marks_by):
+        return
+    may_lag = scope.condition != EVERY_ROW or scope.marks_by
+    if may_lag and not marks_by:
+        target.holds.hold(0)
+    scope.record(condition, marks_by)
+
+
+def all_rows(source: Source, spec: TableSpec) -> DataFrame:
+    return source.read(spec) if isinstance(source, DatabaseSource) else source
 
 
 def starting_position(target: Target) -> Position:
@@ -91,19 +116,28 @@ def append_delta(
     now_ms: int | None = None,
 ) -> SyncResult:
     """Append the changes since `position.mark`, so that a failure can be made good."""
-    rows, reached = 0, position.mark
-    if not delta.isEmpty():
+    written, is_idle = Written(), delta.isEmpty()
+    if not is_idle or now_ms is not None:
         with target.holds.appending_from(position.mark):
-            written = target.append_batch(delta, position, chunk_rows)
-            rows, reached = written.rows, max(position.mark, written.newest_version or 0)
-            if now_ms is not None and reached > now_ms:
-                reached = now_ms
+            if not is_idle:
+                written = target.append_batch(delta, position, chunk_rows)
+            if now_ms is not None:
                 target.holds.hold(now_ms)
-    logger.info("%s: wrote %d rows from mark %d", target.spec.name, rows, position.mark)
-    return SyncResult(position.mark, rows, reached, position.next_batch)
+    reached = max(position.mark, written.newest_version or 0) if written.rows else position.mark
+    if now_ms is not None:
+        reached = min(reached, now_ms)
+    logger.info("%s: wrote %d rows from mark %d", target.spec.name, written.rows, position.mark)
+    return SyncResult(position.mark, written.rows, reached, position.next_batch)
 
 
-def sync_per_group(source: DataFrame, target: VersionLog, by: str) -> tuple[SyncResult, DataFrame]:
+def sync_per_group(
+    source: Source,
+    target: Target,
+    by: str,
+    lookback_ms: int = 0,
+    chunk_rows: int | None = None,
+    now_ms: int | None = None,
+) -> tuple[SyncResult, DataFrame]:
     """Sync with a mark for each value of a required column, such as the store.
 
     A group that was paused or is new catches up from its own position. Also returns the `mark`
@@ -112,14 +146,30 @@ def sync_per_group(source: DataFrame, target: VersionLog, by: str) -> tuple[Sync
     spec, held = target.spec, F.lit(target.holds.lowest())
     own_marks = marks(target.read(), spec, by).withColumn("mark", F.least("mark", held))
     own_marks = materialize(own_marks, "marks")
-    changed = source.join(own_marks.withColumnRenamed("mark", "_mark"), by, "left").where(
-        change_time(spec) >= F.coalesce("_mark", F.lit(0))
-    )
-    # Should this append die, every group goes back to the oldest change that it was to copy.
-    position = target.position()
-    oldest = changed.agg(F.least(F.min(change_time(spec)), held, F.lit(position.mark))).first()[0]
-    start = Position(oldest, position.next_batch)
-    return append_delta(as_stored(changed, spec), target, start), own_marks
+    wanted = all_rows(source.where(target.scope.condition), spec)
+    with workspace(wanted.sparkSession, "sync") as work:
+        changed = changed_per_group(wanted, own_marks, spec, by, lookback_ms)
+        changed = materialize(changed, "delta", within=work)
+        # Should this append die, every group goes back to the oldest change that it was to copy.
+        position = target.position()
+        oldest = changed.agg(F.least(F.min(change_time(spec)), held, F.lit(position.mark)))
+        start = Position(oldest.first()[0], position.next_batch)
+        return append_delta(as_stored(changed, spec), target, start, chunk_rows, now_ms), own_marks
+
+
+def changed_per_group(
+    source: DataFrame, own_marks: DataFrame, spec: TableSpec, by: str, lookback_ms: int = 0
+) -> DataFrame:
+    """The source rows that changed at or after their group's `mark`, or 0 if it has none.
+
+    The source itself is told to skip what lies below the marks of the most advanced groups.
+    """
+    listed = own_marks.orderBy(F.desc("mark")).limit(_LISTED_GROUPS).collect()
+    if listed:
+        is_recent = changed_between(spec, listed[-1].mark - lookback_ms)
+        source = source.where(is_recent | ~F.col(by).isin([row[by] for row in listed]))
+    marked = source.join(own_marks.withColumnRenamed("mark", "_mark"), by, "left")
+    return marked.where(change_time(spec) >= F.coalesce("_mark", F.lit(0)) - lookback_ms)
 
 
 def sync_by_ledger(source: Source, target: Target, ledger: Ledger, **options) -> SyncResult:
@@ -166,7 +216,7 @@ class TableOutcome:
 
 def sync_tables(
     tables: Sequence[TableSettings],
-    read_source: Callable[[str], DataFrame],
+    read_source: Callable[[str], Source],
     targets: Folder,
     ledger: Ledger,
 ) -> list[TableOutcome]:

@@ -1,6 +1,7 @@
 """The standard checks of a replica of the visits."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tidelog.analytics.reports import SAMPLE_COLUMNS, leading_phones, oldest_visits
 from tidelog.folders import Folder, materialize
 from tidelog.operators.ranking import POSITION
-from tidelog.operators.versions import current_with_counts
+from tidelog.operators.versions import current_rows
 from tidelog.schemas import VISITS
 from tidelog.session import side_by_side
 
@@ -28,15 +29,20 @@ def verify(log: DataFrame, reports: Folder) -> Verification:
     """Check that the current state holds every id once, write three reports and sum them up.
 
     The new folder `reports` gets the Parquet tables `earliest_visits`, `top_phones` and
-    `repeated_ids`. The log is read and resolved once for all of them.
+    `repeated_ids`. The current state is resolved as every reader does it, and held against ids
+    that are counted in the raw log.
     """
-    current = materialize(current_with_counts(log, VISITS, SAMPLE_COLUMNS), "current")
-    repeated = current.where("stored_rows > 1").selectExpr("id", "stored_rows AS versions")
-    counts = current.agg(
-        F.coalesce(F.sum("stored_rows"), F.lit(0)),
-        F.count("*"),
-        F.count_distinct("id"),
-        F.count_if(F.col("stored_rows") > 1),
+    resolved = current_rows(log, VISITS).select(*SAMPLE_COLUMNS)
+    counted = log.groupBy("id").agg(F.count("*").alias("versions"))
+    current, ids = side_by_side(
+        reports.spark, [partial(materialize, rows, "verify") for rows in (resolved, counted)]
+    )
+    repeated = ids.where("versions > 1")
+    counts = ids.unionByName(current.select("id"), allowMissingColumns=True).agg(
+        F.coalesce(F.sum("versions"), F.lit(0)),
+        F.count_if(F.isnull("versions")),
+        F.count("versions"),
+        F.count_if(F.col("versions") > 1),
     )
 
     def deliver(name: str, report: DataFrame) -> DataFrame:

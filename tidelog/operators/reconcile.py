@@ -13,6 +13,7 @@ from tidelog.functions.rows import fingerprint, label_list, quoted
 from tidelog.functions.times import DAY_MS, HOUR_MS, month_start, window_start
 from tidelog.operators.conform import conform
 from tidelog.operators.delta import as_stored, change_time, fill_version, select_delta
+from tidelog.operators.joins import narrowed_to
 from tidelog.operators.versions import current_rows
 from tidelog.spec import BATCH_ID, MONTH, TableSpec
 
@@ -175,7 +176,8 @@ def delta_effects(source: DataFrame, log: DataFrame, spec: TableSpec, mark: int)
     `outranked` rows that would lose to a higher stored version.
     """
     delta = fingerprints(select_delta(source, spec, mark), spec, spec.month().alias(MONTH))
-    pairs = compare_fingerprints(delta, current_fingerprints(log, spec), spec, "left")
+    stored = current_fingerprints(narrowed_to(log, delta, spec.key), spec)
+    pairs = compare_fingerprints(delta, stored, spec, "left")
     effects = {
         "new_keys": "status = 'missing'",
         "updates": "status = 'changed' AND source_version >= target_version",

@@ -36,11 +36,20 @@ class DrillFailure(Exception):
     """Raised on purpose."""
 
 
-class _UnreachableLog(VersionLog):
-    """A target that is down."""
+class _RefusingLog(VersionLog):
+    """A target that takes no rows."""
 
-    def position(self) -> Position:
-        raise DrillFailure("the target can't be reached")
+    def append_batch(
+        self, rows: DataFrame, start: Position, chunk_rows: int | None = None
+    ) -> Written:
+        raise DrillFailure("the target refused the write")
+
+
+class _RefusingLedger(Ledger):
+    """Fails the run that had no rows to write, and so got past a refusing target."""
+
+    def advance(self, table: str, mark: int) -> None:
+        raise DrillFailure("the run ended before its mark was recorded")
 
 
 class _DyingLog(VersionLog):
@@ -85,13 +94,13 @@ def ledger_sync(spark: SparkSession, data_dir: str, override: int = OPERATOR_MAR
     marks = read_table(spark, data_dir, "sync_watermarks")
     ledger = Ledger.starting_from(scratch(spark, "ledger"), marks)
 
-    def run(run_no: int, into: VersionLog) -> tuple:
+    def run(run_no: int, into: VersionLog, by: Ledger = ledger) -> tuple:
         before, outcome, written = ledger.mark("visits"), "failed", 0
         with _surviving_the_drill():
-            written, outcome = sync_by_ledger(source, into, ledger).rows_written, "ok"
+            written, outcome = sync_by_ledger(source, into, by).rows_written, "ok"
         return run_no, outcome, before, written, ledger.mark("visits"), target.read().count()
 
-    report = [run(1, _UnreachableLog(target.folder)), run(2, target)]
+    report = [run(1, _RefusingLog(target.folder), _RefusingLedger(ledger.folder)), run(2, target)]
     ledger.override("visits", override)
     return local_table(
         spark,

@@ -97,13 +97,21 @@ CUSTOMER_POINTS_TIMELINE_SQL = f"""
                CASE WHEN is_deleted = 0 THEN coalesce(points, 0) ELSE 0 END AS worth
         FROM {VERSIONS}),
     bookings AS (
-        SELECT customer_id, change_day, worth FROM valued
+        SELECT customer_id, change_day, worth, 1 AS sign FROM valued
         UNION ALL
-        SELECT lag(customer_id) OVER visit, change_day, -lag(worth) OVER visit
-        FROM valued WINDOW visit AS (PARTITION BY id ORDER BY updated_at))
-    SELECT customer_id, change_day, sum(worth) AS net_change,
-           sum(sum(worth)) OVER (PARTITION BY customer_id ORDER BY change_day) AS total_points
-    FROM bookings WHERE customer_id IS NOT NULL GROUP BY customer_id, change_day"""
+        SELECT lag(customer_id) OVER visit, change_day, lag(worth) OVER visit, -1
+        FROM valued WINDOW visit AS (PARTITION BY id ORDER BY updated_at)),
+    held AS (
+        SELECT day.customer_id, day.change_day, worth, sum(sign) AS times,
+               sum(sign) FILTER (booked.change_day = day.change_day) AS times_that_day
+        FROM (SELECT DISTINCT customer_id, change_day FROM bookings) day
+        JOIN bookings booked
+            ON booked.customer_id = day.customer_id AND booked.change_day <= day.change_day
+        GROUP BY ALL)
+    SELECT customer_id, change_day,
+           sum(if(times_that_day <> 0, times_that_day * worth, 0)) AS net_change,
+           sum(if(times <> 0, times * worth, 0)) AS total_points
+    FROM held GROUP BY customer_id, change_day"""
 
 
 def month_end_open_points(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:

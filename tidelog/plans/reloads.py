@@ -68,11 +68,11 @@ def backfill_months(spark: SparkSession, data_dir: str, pause_after: int = 3) ->
     source, target = read_table(spark, data_dir, "visits"), copied_target(spark, data_dir)
     progress = Journal(scratch(spark, "backfill"))
     reload.backfill(source, target, progress, max_months=pause_after)
-    batch_id = reload.backfill(source, target, progress).batch_id
+    batch_ids = reload.backfill(source, target, progress).batch_ids
 
     months = target.read().groupBy(MONTH)
     stored = months.agg(
-        F.count_if(F.col(BATCH_ID) == batch_id).alias("rows_loaded"),
+        F.count_if(F.col(BATCH_ID).isin(batch_ids)).alias("rows_loaded"),
         F.count("*").alias("stored_rows"),
     )
     current = target.current().groupBy(MONTH).agg(F.count("*").alias("current_rows"))

@@ -3,6 +3,7 @@
 from pyspark.sql.types import DoubleType, StringType, StructField
 
 from tidelog.schemas import SOURCE_VISITS, VISITS
+from tidelog.spec import TableSpec
 
 COLUMNS = ", ".join(VISITS.columns)
 STORED_COLUMNS = COLUMNS.replace("updated_at", "coalesce(updated_at, 0) AS updated_at")
@@ -81,12 +82,18 @@ def _image_value(column: StructField) -> str:
     return json_integer("image", path, column.dataType.simpleString())
 
 
-_IMAGE_VALUES = ", ".join(f"{_image_value(col)} AS {col.name}" for col in SOURCE_VISITS.schema)
-_WRONGLY_TYPED = " OR ".join(
-    f"({name} IS NULL AND json_type(image, '$.{name}') <> 'NULL')" for name in SOURCE_VISITS.columns
-)
+def _repeats(document: str, names: list[str]) -> str:
+    found = f"[name FOR name IN json_keys({document}) IF list_contains({names}, name)]"
+    return f"len({found}) > len(list_distinct({found}))"
 
-MESSAGES = f"""(
+
+def messages_of(spec: TableSpec) -> str:
+    """Every message with its status and its image, read as a row of the given table."""
+    values = ", ".join(f"{_image_value(column)} AS {column.name}" for column in spec.schema)
+    wrongly_typed = " OR ".join(
+        f"({name} IS NULL AND json_type(image, '$.{name}') <> 'NULL')" for name in spec.columns
+    )
+    return f"""(
     WITH documents AS MATERIALIZED (
         SELECT *, CASE WHEN json_valid(payload) THEN payload END AS document FROM visit_changes),
     envelopes AS (
@@ -95,11 +102,16 @@ MESSAGES = f"""(
                json_extract(document, if(op = 'd', '$.before', '$.after')) AS image
         FROM documents)
     SELECT *, CASE WHEN payload IS NULL THEN 'tombstone'
-                   WHEN json_type(document) IS DISTINCT FROM 'OBJECT' THEN 'bad_json'
+                   WHEN json_type(document) IS DISTINCT FROM 'OBJECT'
+                        OR {_repeats("document", ["op", "ts_ms", "before", "after"])}
+                        OR {_repeats("image", spec.columns)} THEN 'bad_json'
                    WHEN op IS NULL OR op NOT IN ('c', 'u', 'd') OR ts_ms IS NULL THEN 'bad_envelope'
-                   WHEN id IS NULL OR {_WRONGLY_TYPED} THEN 'bad_image'
+                   WHEN id IS NULL OR {wrongly_typed} THEN 'bad_image'
                    ELSE 'ok' END AS status
-    FROM (SELECT *, {_IMAGE_VALUES} FROM envelopes))"""
+    FROM (SELECT *, {values} FROM envelopes))"""
+
+
+MESSAGES = messages_of(SOURCE_VISITS)
 CHANGES = f"(SELECT * FROM {MESSAGES} WHERE status = 'ok')"
 LAST_EVENTS = f"""(SELECT * FROM {CHANGES}
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY ts_ms DESC, feed_offset DESC) = 1)"""

@@ -14,7 +14,7 @@ from tidelog.plans.targets import copied_target
 from tidelog.schemas import SOURCE_VISITS, VISIT_DELETES, VISITS
 from tidelog.session import side_by_side
 from tidelog.sources.dataset import read_table, table_path
-from tidelog.spec import MONTH
+from tidelog.spec import MONTH, TableSpec
 from tidelog.streaming.feed import Feed, replay
 from tidelog.streaming.landing import DecodedFeed, FeedLog, Mirror, follow_deletes
 from tidelog.streaming.summaries import ChangeWindows, LiveTotals, Silences
@@ -22,8 +22,9 @@ from tidelog.streaming.summaries import ChangeWindows, LiveTotals, Silences
 WINDOW_MS = 30 * MINUTE_MS
 
 
-def replayed_feed(spark: SparkSession, data_dir: str) -> Feed:
-    return replay(spark, SOURCE_VISITS, table_path(data_dir, "visit_changes"))
+def replayed_feed(spark: SparkSession, data_dir: str, spec: TableSpec = SOURCE_VISITS) -> Feed:
+    path, cores = table_path(data_dir, "visit_changes"), spark.sparkContext.defaultParallelism
+    return replay(spark, spec, path, state_partitions=cores)
 
 
 def feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:

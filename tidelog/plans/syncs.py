@@ -11,11 +11,18 @@ from tidelog.folders import scratch
 from tidelog.functions.times import MINUTE_MS
 from tidelog.jobs.merge import merge_sync
 from tidelog.jobs.refresh import refresh_totals
-from tidelog.jobs.sync import TableSettings, adopt_new_columns, sync, sync_per_group, sync_tables
+from tidelog.jobs.sync import (
+    TableSettings,
+    adopt_new_columns,
+    set_scope,
+    sync,
+    sync_per_group,
+    sync_tables,
+)
 from tidelog.operators.delta import changed_between
 from tidelog.operators.versions import current_rows
 from tidelog.plans import sql_parts as sql
-from tidelog.plans.targets import copied_target, empty_target, stored_visits
+from tidelog.plans.targets import copied_target, empty_target, listed_stores, stored_visits
 from tidelog.schemas import VISITS
 from tidelog.session import local_table
 from tidelog.sources.dataset import discover_table, read_table
@@ -166,9 +173,8 @@ LOOKBACK_SYNC_SQL = f"""
 
 def store_filtered_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a sync appends when it copies only the stores on the list."""
-    listed = read_table(spark, data_dir, "stores").where("sync_listed = 1")
-    source = read_table(spark, data_dir, "visits").join(listed, "store_id", "left_semi")
-    target = copied_target(spark, data_dir)
+    source, target = read_table(spark, data_dir, "visits"), copied_target(spark, data_dir)
+    set_scope(target, listed_stores(spark, data_dir))
     return target.read_batch(sync(source, target).batch_id).select(*VISITS.columns)
 
 

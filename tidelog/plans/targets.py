@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.folders import Folder, scratch
+from tidelog.folders import scratch
+from tidelog.functions.rows import one_of
 from tidelog.schemas import VISITS
-from tidelog.sources.dataset import read_table, table_path
+from tidelog.sources.dataset import read_table
 from tidelog.sources.version_log import VersionLog
 from tidelog.spec import BATCH_ID, MONTH
 
-# A log of this size is read by enough tasks to be copied in parallel without a shuffle.
-_BULK_BYTES = 128 * 2**20
-
 
 def empty_target(spark: SparkSession) -> VersionLog:
     return VersionLog.open(scratch(spark, "target") / VISITS.name, VISITS)
@@ -20,11 +18,16 @@ def empty_target(spark: SparkSession) -> VersionLog:
 def copied_target(spark: SparkSession, data_dir: str) -> VersionLog:
     """A copy of `visit_log`, laid out by month, that a plan is free to change."""
     target = empty_target(spark)
-    is_bulk = Folder(spark, table_path(data_dir, "visit_log")).size_bytes() >= _BULK_BYTES
-    target.append(read_table(spark, data_dir, "visit_log"), gather=not is_bulk)
+    target.append(read_table(spark, data_dir, "visit_log"))
     return target
 
 
+def listed_stores(spark: SparkSession, data_dir: str) -> str:
+    """The condition for the visits of the stores that operators have put on the sync list."""
+    listed = read_table(spark, data_dir, "stores").where("sync_listed = 1").select("store_id")
+    return one_of("store_id", [store for (store,) in listed.collect()])
+
+
 def stored_visits(target: VersionLog) -> DataFrame:
     """Every stored row with its month and without its batch."""
     return target.read().select(*VISITS.columns, MONTH)

@@ -86,9 +86,10 @@ REPAIR_DRIFT_SQL = f"""
 def nightly_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target at the start of the night and after each of sync, purge and compaction."""
     source, target = read_table(spark, data_dir, "visits"), copied_target(spark, data_dir)
+    checks = maintenance.nightly_in_stages(source, target)
     return local_table(
         spark,
-        [(stage, *census) for stage, census in maintenance.nightly(source, target).items()],
+        [(stage, *census) for stage, census in checks.items()],
         "stage string, stored_rows bigint, current_rows bigint, mark bigint, orphaned_ids bigint,"
         " missing_ids bigint",
     )

@@ -62,20 +62,15 @@ class BatchTable:
 class KeyedTable:
     """One row per key, kept up to date by batches of upserts with rising numbers.
 
-    Of a key's rows, the one with the highest values in the `newest` columns counts; by default
-    that of the latest batch. A batch stores only its own rows. After `max_batches` of them the
-    next stores all rows and becomes the new base, so a reader never merges more batches than that.
+    A batch stores only its own rows. After `max_batches` of them the next stores all rows and
+    becomes the new base, so a reader never merges more batches than that. It is meant for
+    summaries, not for tables that grow with the rows they sum up.
     """
 
     def __init__(
-        self,
-        folder: Folder,
-        schema: StructType,
-        key: Sequence[str],
-        newest: Sequence[str] = (BATCH_ID,),
-        max_batches: int = 32,
+        self, folder: Folder, schema: StructType, key: Sequence[str], max_batches: int = 32
     ) -> None:
-        self.key, self.newest, self.max_batches = key, newest, max_batches
+        self.key, self.max_batches = key, max_batches
         self._batches = BatchTable(folder, schema)
         self._bases = Journal(folder / "_bases")
 
@@ -92,7 +87,7 @@ class KeyedTable:
             self._batches.write(rows, batch_id)
             return
         numbered = rows.select(*self._batches.schema.fieldNames(), F.lit(batch_id).alias(BATCH_ID))
-        all_rows = self.resolve(self._batches.read(in_use).unionByName(numbered))
+        all_rows = self._resolve(self._batches.read(in_use).unionByName(numbered))
         self._batches.write(all_rows, batch_id)
         self._bases.append(batch_id=batch_id)
         # The batches that were just merged stay for now, as a reader may still be at them.
@@ -100,18 +95,14 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before the batch that is being written."""
-        return self.resolve(self.revisions(before))
+        return self._resolve(self.revisions(before))
 
     def revisions(self, before: int | None = None) -> DataFrame:
-        """The stored rows behind `read`, for callers who select keys before they `resolve`."""
+        """The stored rows behind `read`, with their `batch_id`."""
         return self._batches.read(self._in_use(before))
 
-    def stored_by(self, batch_id: int) -> DataFrame:
-        """The rows of one batch, and all other current rows too if it is a base."""
-        return self._batches.read([batch_id]).drop(BATCH_ID)
-
-    def resolve(self, revisions: DataFrame) -> DataFrame:
-        return highest_per_group(revisions, self.key, self.newest).drop(BATCH_ID)
+    def _resolve(self, revisions: DataFrame) -> DataFrame:
+        return highest_per_group(revisions, self.key, [BATCH_ID]).drop(BATCH_ID)
 
     def _in_use(self, before: int | None) -> list[int]:
         numbers = [

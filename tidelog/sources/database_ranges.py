@@ -4,7 +4,9 @@ Ranges of equal width would not do: one time given in seconds stretches the span
 and leaves all other rows to a single reader.
 """
 
-from itertools import accumulate, pairwise
+from collections.abc import Iterator
+from datetime import datetime
+from itertools import pairwise
 from typing import NamedTuple
 
 from tidelog.sources.database import Database, identifier, table_identifier
@@ -16,30 +18,41 @@ _BITS_PER_QUERY = 12
 
 
 class _Cell(NamedTuple):
+    """A stretch of numbers, its rows, and the value of the column with which it starts."""
+
     lowest: int
     highest: int
     rows: int
+    start: int | datetime | None
 
 
 def balanced_ranges(
     database: Database, table: str, column: str, among: str = ALL_ROWS, min_rows: int = 1
 ) -> list[str]:
-    """SQL conditions for ascending ranges of an integer column that hold every row exactly once.
+    """SQL conditions for ascending ranges of an integer or timestamp column, each row in one.
 
     The rows that meet the SQL condition `among` are spread evenly over one range per connection,
-    or over fewer if a range would get less than `min_rows`. Nulls go to the first range.
+    or over fewer if a range would get less than `min_rows`. Nulls go to the first range. A value,
+    or a second, with more than its share gets a range of its own, and the rest share the others.
     """
     name, rows = identifier(column), f"{table_identifier(table)} WHERE ({among})"
-    cells = _count(database, name, rows)
-    total = sum(cell.rows for cell in cells)
-    ranges = min(database.connections, total // min_rows)
-    if ranges > 1:
-        cells = _refine(database, name, rows, cells, too_many=total / ranges / 2)
-
-    starts: dict[int, int] = {}
-    for cell, before in zip(cells, accumulate((cell.rows for cell in cells), initial=0)):
-        starts.setdefault(before * ranges // total, cell.lowest)
-    cuts = sorted(starts.values())[1:]
+    overview = f"SELECT COUNT(*) AS n, MIN({name}) AS lowest FROM {rows}"
+    total, lowest = database.query(overview).first()
+    ranges = min(database.connections, int(total) // min_rows)
+    if ranges < 2 or lowest is None:
+        return [ALL_ROWS]
+
+    number = name
+    if isinstance(lowest, datetime):
+        number = f"{{fn TIMESTAMPDIFF(SQL_TSI_SECOND, {literal(lowest)}, {name})}}"
+    numbered = f"(SELECT {name} AS val, {number} AS num FROM {rows}) numbered"
+    cells = _count(database, numbered)
+    nulls = int(total) - sum(cell.rows for cell in cells)
+    unset = [_Cell(0, 0, nulls, None)] if nulls > 0 else []
+    while full := _too_full([*unset, *cells], ranges):
+        cells = sorted([*(set(cells) - set(full)), *_subdivide(database, numbered, full)])
+
+    cuts = list(map(literal, sorted(set(_cuts([*unset, *cells], ranges)))))
     if not cuts:
         return [ALL_ROWS]
     return [
@@ -49,24 +62,50 @@ def balanced_ranges(
     ]
 
 
-def _refine(
-    database: Database, column: str, rows: str, cells: list[_Cell], too_many: float
-) -> list[_Cell]:
-    """Have the database subdivide cells until each is small or holds a single value."""
-    while full := [cell for cell in cells if cell.rows > too_many and cell.lowest < cell.highest]:
-        # Widths that are powers of two keep each part within the cell that it came from.
-        span_bits = max(cell.highest - cell.lowest for cell in full).bit_length()
-        width = 2 ** max(0, span_bits - _BITS_PER_QUERY)
-        within = " OR ".join(f"{column} BETWEEN {cell.lowest} AND {cell.highest}" for cell in full)
-        parts = (
-            f"(SELECT {column}, {column} - MOD({column}, {width}) AS cell"
-            f" FROM {rows} AND ({within})) parts GROUP BY cell"
-        )
-        cells = sorted([*(set(cells) - set(full)), *_count(database, column, parts)])
-    return cells
-
-
-def _count(database: Database, column: str, rows: str) -> list[_Cell]:
-    figures = f"MIN({column}) AS lowest, MAX({column}) AS highest, COUNT({column}) AS n"
+def literal(value: int | datetime) -> str:
+    """A constant in the form that every JDBC library translates for its database."""
+    if isinstance(value, datetime):
+        return f"{{ts '{value.isoformat(' ', 'microseconds')}'}}"
+    return str(value)
+
+
+def _fair_share(cells: list[_Cell], ranges: int) -> float:
+    """The rows per range once each value that exceeds them has a range to itself."""
+    rows = sum(cell.rows for cell in cells)
+    for tied in sorted((cell.rows for cell in cells if cell.lowest == cell.highest), reverse=True):
+        if tied > rows / ranges:
+            rows, ranges = rows - tied, ranges - 1
+    return max(rows / ranges, 1)
+
+
+def _too_full(cells: list[_Cell], ranges: int) -> list[_Cell]:
+    limit = _fair_share(cells, ranges) / 2
+    return [cell for cell in cells if cell.rows > limit and cell.lowest < cell.highest]
+
+
+def _subdivide(database: Database, numbered: str, full: list[_Cell]) -> list[_Cell]:
+    # Widths that are powers of two keep each part within the cell that it came from.
+    span_bits = max(cell.highest - cell.lowest for cell in full).bit_length()
+    width = 2 ** max(0, span_bits - _BITS_PER_QUERY)
+    within = " OR ".join(f"num BETWEEN {cell.lowest} AND {cell.highest}" for cell in full)
+    parts = f"(SELECT val, num, num - MOD(num, {width}) AS cell FROM {numbered} WHERE {within})"
+    return _count(database, f"{parts} parts GROUP BY cell")
+
+
+def _cuts(cells: list[_Cell], ranges: int) -> Iterator[int | datetime]:
+    """Where each range but the first starts. Each takes an even share of what is left."""
+    share = _fair_share(cells, ranges)
+    weights = [min(cell.rows, share) for cell in cells]
+    left, taken = sum(weights), 0.0
+    for place, (cell, weight) in enumerate(zip(cells, weights)):
+        is_full = taken + weight / 2 > left / ranges or len(cells) - place < ranges
+        if taken and ranges > 1 and is_full:
+            yield cell.start
+            left, taken, ranges = left - taken, 0.0, ranges - 1
+        taken += weight
+
+
+def _count(database: Database, rows: str) -> list[_Cell]:
+    figures = "MIN(num) AS lowest, MAX(num) AS highest, COUNT(num) AS n, MIN(val) AS earliest"
     found = database.query(f"SELECT {figures} FROM {rows}").collect()
-    return [_Cell(*map(int, cell)) for cell in found if cell[2]]
+    return [_Cell(*map(int, cell[:3]), cell[3]) for cell in found if cell[2]]

@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tidelog.folders import Folder
+from tidelog.functions.rows import fingerprint
 from tidelog.operators.conform import conform
 from tidelog.operators.delta import select_delta
+from tidelog.operators.ranking import highest_per_group
 from tidelog.session import local_table
 from tidelog.sources.database import FETCH_ROWS, Database, identifier
-from tidelog.sources.database_ranges import ALL_ROWS, balanced_ranges
+from tidelog.sources.database_ranges import ALL_ROWS, balanced_ranges, literal
 from tidelog.sources.monthly import Written
-from tidelog.sources.state import MarkHolds
+from tidelog.sources.state import MarkHolds, Scope
 from tidelog.sources.version_log import Position
 from tidelog.spec import TableSpec
 
@@ -32,6 +35,17 @@ class DatabaseSource:
         self.table = table
         self.only = only
 
+    @property
+    def schema(self) -> StructType:
+        columns = self.database.columns(self.table)
+        if columns is None:
+            raise LookupError(f"the database has no table {self.table}")
+        return columns
+
+    def where(self, condition: str) -> DatabaseSource:
+        only = F.expr(condition) if self.only is None else self.only & F.expr(condition)
+        return DatabaseSource(self.database, self.table, only)
+
     def read(self, spec: TableSpec) -> DataFrame:
         """The whole table."""
         return conform(self._in_ranges(spec, from_ms=None), spec)
@@ -50,12 +64,11 @@ class DatabaseSource:
 
     def _in_ranges(self, spec: TableSpec, from_ms: int | None) -> DataFrame:
         """The table in ranges that share its rows, or those changed since `from_ms`, evenly."""
-        times, ranges = [name for name in (spec.version, spec.created) if name], None
-        if all(spec.schema[name].dataType == LongType() for name in times):
-            recent = " OR ".join(f"{identifier(name)} >= {from_ms}" for name in times)
-            among = ALL_ROWS if from_ms is None else recent
-            # Creation time is preferred, since a bulk update gives all its rows one version.
-            ranges = balanced_ranges(self.database, self.table, times[-1], among, FETCH_ROWS)
+        times, among = [name for name in (spec.version, spec.created) if name], ALL_ROWS
+        if from_ms is not None:
+            among = " OR ".join(_from_on(spec.schema[name], from_ms) for name in times)
+        # Creation time is preferred, since a bulk update gives all its rows one version.
+        ranges = balanced_ranges(self.database, self.table, times[-1], among, FETCH_ROWS)
         rows = self.database.read(self.table, ranges)
         return rows if self.only is None else rows.where(self.only)
 
@@ -71,6 +84,7 @@ class DatabaseLog:
         self.database = database
         self.spec = spec
         self.holds = MarkHolds(state)
+        self.scope = Scope(state / "scope")
 
     @classmethod
     def open(cls, database: Database, spec: TableSpec, state: Folder) -> DatabaseLog:
@@ -88,6 +102,9 @@ class DatabaseLog:
     def position(self) -> Position:
         return Position(self.database.highest_version(self.spec.name, self.spec))
 
+    def next_batch(self) -> int:
+        return Position.next_batch
+
     def add_columns(self, columns: Sequence[StructField]) -> None:
         self.database.add_columns(self.spec.name, columns)
         self.spec = self.spec.widened(StructField(new.name, new.dataType) for new in columns)
@@ -108,3 +125,18 @@ class DatabaseLog:
     def read(self) -> DataFrame:
         """Every stored row."""
         return DatabaseSource(self.database, self.spec.name).read(self.spec)
+
+    def current(self) -> DataFrame:
+        """The newest row of every key.
+
+        The table doesn't tell which of two rows of one version came later, so a hash of their
+        values decides, the same way in every read.
+        """
+        rows = self.read().withColumn("_tie", fingerprint(self.spec.columns))
+        return highest_per_group(rows, self.spec.key, [self.spec.version, "_tie"]).drop("_tie")
+
+
+def _from_on(column: StructField, millis: int) -> str:
+    """Only the balance of the ranges depends on this, so the database's time zone needn't match."""
+    bound = millis if column.dataType == LongType() else datetime.fromtimestamp(millis // 1000)
+    return f"{identifier(column.name)} >= {literal(bound)}"

@@ -19,21 +19,23 @@ from tidelog.folders import Folder
 from tidelog.functions.rows import quoted
 from tidelog.functions.times import month_of
 from tidelog.operators.ranking import highest_per_group
-from tidelog.sources.state import Journal
+from tidelog.sources.state import Journal, Scope
 from tidelog.spec import MONTH, TableSpec
 
 logger = logging.getLogger(__name__)
 
 _DEFINITION = "_definition"
+_REPLACED = "_replaced"
 _SWAP_PLAN = "months.json"
 
 
 @dataclass(frozen=True)
 class Written:
-    """How many rows a write stored, and their highest version in epoch milliseconds."""
+    """How many rows a write stored, their highest version in epoch milliseconds and last batch."""
 
     rows: int = 0
     newest_version: int | None = None
+    last_batch: int | None = None
 
     @staticmethod
     def aggregates(spec: TableSpec) -> list[Column]:
@@ -85,9 +87,18 @@ class MonthlyTable:
         self.spec = self.spec.widened(StructField(new.name, new.dataType) for new in columns)
         self._define(self.folder, self.spec)
 
+    @property
+    def scope(self) -> Scope:
+        return Scope(self.folder / "_scope")
+
     def months(self) -> list[int]:
         return _months_in(self.folder)
 
+    def set_aside(self) -> dict:
+        """The `path` and the `bytes` of the replaced months, which an operator may delete."""
+        kept = self.folder / _REPLACED
+        return {"path": kept.path, "bytes": kept.size_bytes() if kept.exists() else 0}
+
     def read(self) -> DataFrame:
         """Every stored row, with its `created_month`."""
         if self._unfinished_swaps():
@@ -105,12 +116,11 @@ class MonthlyTable:
 
     def current(self) -> DataFrame:
         """The stored row that counts, for every key."""
-        return highest_per_group(self.read(), self.spec.key, self.precedence)
+        return self.resolve(self.read())
 
-    def create_views(self) -> None:
-        """Let SQL see the current state as `<name>` and every stored row as `<name>_versions`."""
-        self.current().createOrReplaceTempView(quoted(self.spec.name))
-        self.read().createOrReplaceTempView(quoted(f"{self.spec.name}_versions"))
+    def resolve(self, stored: DataFrame) -> DataFrame:
+        """Those of the stored rows that count. They need only the key and the `precedence`."""
+        return highest_per_group(stored, self.spec.key, self.precedence)
 
     def read_months(self, months: Collection[int]) -> DataFrame:
         return self.read().where(F.col(MONTH).isin(list(months)))
@@ -124,19 +134,11 @@ class MonthlyTable:
             & (F.col(created) < self.spec.moment(created, until_ms))
         )
 
-    def append(
-        self, rows: DataFrame, chunk_rows: int | None = None, *, gather: bool = True
-    ) -> Written:
-        """Add rows, matched by column name, in files of at most `chunk_rows` rows.
+    def append(self, rows: DataFrame, chunk_rows: int | None = None) -> Written:
+        """Add rows, matched by column name, in files of at most `chunk_rows` rows."""
+        return self._write(rows, self.folder, chunk_rows)
 
-        Rows are gathered by month first, so that a thin delta doesn't scatter into tiny files.
-        For a bulk copy, whose tasks fill files by themselves, `gather=False` saves that shuffle.
-        """
-        return self._write(rows, self.folder, gather, chunk_rows)
-
-    def replace_months(
-        self, months: Collection[int], rows: DataFrame, *, gather: bool = True
-    ) -> Written:
+    def replace_months(self, months: Collection[int], rows: DataFrame) -> Written:
         """Make `rows` the whole content of `months`; they may be read from this very table.
 
         The old rows stay in place until the new ones are completely written. A month that gets
@@ -146,7 +148,7 @@ class MonthlyTable:
             return Written()
         swap = self._new_swap()
         try:
-            written = self._write(rows, swap / "new", gather)
+            written = self._write(rows, swap / "new")
             strays = set(_months_in(swap / "new")) - set(months)
             if strays:
                 raise ValueError(f"got rows of months that are not being replaced: {strays}")
@@ -169,18 +171,20 @@ class MonthlyTable:
         """The columns that every file begins with, whatever is added to the table later."""
         return [self.spec.schema[self.spec.version], *self.bookkeeping]
 
-    def _write(
-        self, rows: DataFrame, folder: Folder, gather: bool, chunk_rows: int | None = None
-    ) -> Written:
+    def _observed(self) -> list[Column]:
+        return Written.aggregates(self.spec)
+
+    def _months_swapped(self) -> None:
+        """Called at least once for every swap, before the table can be read again."""
+
+    def _write(self, rows: DataFrame, folder: Folder, chunk_rows: int | None = None) -> Written:
         spec = self.spec
         leading = [column.name for column in self._leading_columns()]
         columns = map(quoted, dict.fromkeys([*leading, *spec.columns]))
         rows = rows.selectExpr(*columns).withColumn(MONTH, spec.month())
-        if gather:
-            # A delta crowds into the newest month, which a rebalance splits over many tasks.
-            rows = rows.hint("rebalance", MONTH)
+        # A rebalance gathers a thin month into one file and splits a crowded one over many tasks.
         observation = Observation()
-        rows = rows.observe(observation, *Written.aggregates(spec))
+        rows = rows.hint("rebalance", MONTH).observe(observation, *self._observed())
 
         # Keys and times hardly repeat, so building dictionaries for them is wasted work.
         unique = filter(None, (*spec.key, spec.version, spec.created))
@@ -215,10 +219,11 @@ class MonthlyTable:
                 (self.folder / name).move_to(swap / "old" / name)
             if month in arriving:
                 (swap / "new" / name).move_to(self.folder / name)
+        self._months_swapped()
         if swap.made_here:
             swap.remove()
         else:
-            kept = self.folder / "_replaced" / swap.name
+            kept = self.folder / _REPLACED / swap.name
             swap.move_to(kept)
             logger.info("The replaced months are kept in %s", kept.path)
 

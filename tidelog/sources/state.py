@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 
 from tidelog.folders import Folder
 
+EVERY_ROW = "true"
+
 
 class Journal:
     """Numbered JSON records, of which the last one holds. Older ones stay as an audit trail."""
@@ -75,6 +77,21 @@ class Ledger:
         return Journal(self.folder / f"table={quote(table, safe='')}")
 
 
+class Scope:
+    """Which source rows a target takes. It is kept with the target, so that every job obeys it."""
+
+    def __init__(self, folder: Folder) -> None:
+        self._journal = Journal(folder)
+        record = self._journal.last() or {}
+        self.condition: str = record.get("condition", EVERY_ROW)
+        self.marks_by: str | None = record.get("marks_by")
+
+    def record(self, condition: str, marks_by: str | None) -> None:
+        """Store an SQL condition, and the column whose values have marks of their own, if any."""
+        self._journal.append(condition=condition, marks_by=marks_by)
+        self.condition, self.marks_by = condition, marks_by
+
+
 class MarkHolds:
     """Notes that a target is complete only up to a lower mark than its highest version.
 
@@ -94,6 +111,14 @@ class MarkHolds:
         """Have the next sync start no later than `mark`."""
         return self._active.new_child(str(mark))
 
+    def is_active(self, name: str) -> bool:
+        return (self._active / name).exists()
+
+    def release(self, name: str) -> None:
+        """End the hold of that name, unless a sync has done so already."""
+        if self.is_active(name):
+            (self._active / name).move_to(self._released / name)
+
     @contextmanager
     def appending_from(self, mark: int) -> Iterator[None]:
         """Cover an append of all changes from `mark` on. Its success releases the holds above."""
@@ -101,7 +126,7 @@ class MarkHolds:
         own = self.hold(mark)
         yield
         for name in made_good:
-            (self._active / name).move_to(self._released / name)
+            self.release(name)
         own.remove()
 
     def _marks(self) -> dict[str, int]:

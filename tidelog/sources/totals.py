@@ -2,90 +2,62 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tidelog.folders import Folder
-from tidelog.functions.numbers import is_finite
+from tidelog.functions.sums import MANTISSA_SUM, scale_and_mantissa, worth
 from tidelog.sources.batches import KeyedTable
 from tidelog.spec import BATCH_ID
 
-# A sum of doubles doesn't recover from a NaN, an infinity or a huge value that is later taken
-# back. So ordinary amounts are summed as decimals, and each other kind is tracked on its own. A
-# NaN counts as both infinities, whose sum it is.
-_ORDINARY_BELOW = 1e19
-_ORDINARY = DecimalType(29, 10)
-_PARTS = [
-    StructField("rows", LongType()),
-    StructField("ordinary_sum", DecimalType(38, 11)),
-    StructField("huge_rows", LongType()),
-    StructField("huge_sum", DoubleType()),
-    StructField("plus_infinities", LongType()),
-    StructField("minus_infinities", LongType()),
-]
+_SUMS = [StructField("rows", LongType()), StructField("mantissa", MANTISSA_SUM)]
 
 
 class RunningTotals:
     """A stored summary with the number of `rows` and the `total` of one column per group.
 
-    Null is a group like any other, and a null amount counts as 0.
+    Null is a group like any other, and a null amount counts as 0. An amount that is taken back
+    leaves no trace, however large it was.
     """
 
     def __init__(self, folder: Folder, group: StructField, amount: str) -> None:
-        self.group = group.name
-        self.amount = amount
-        self._table = KeyedTable(folder, StructType([group, *_PARTS]), [group.name])
+        self.folder, self.group, self.amount = folder, group.name, amount
+        schema = StructType([group, StructField("scale", IntegerType()), *_SUMS])
+        self._table = KeyedTable(folder / "sums", schema, [group.name, "scale"])
 
     def last_batch(self) -> int | None:
         return self._table.last_batch()
 
-    def book(self, entries: DataFrame, batch_id: int) -> None:
+    def holds(self, batch_id: int) -> bool:
+        return self._table.holds(batch_id)
+
+    def book(self, entries: DataFrame, batch_id: int, anew: bool = False) -> None:
         """Add the entries whose `sign` is 1 and take back those whose `sign` is -1.
 
-        Only the groups that the entries touch are written. Repeating a batch changes nothing.
+        Only the groups that the entries touch are written, unless all start `anew` from nothing.
+        Repeating a batch changes nothing.
         """
-        if self._table.holds(batch_id):
+        if self.holds(batch_id):
             return
+        parts = scale_and_mantissa(F.col(self.amount), F.col("sign"))
         # Stored rows have a batch number and the changes have none, so one grouping both picks
         # a group's latest stored row and adds the changes to it.
-        both = entries.select(self.group, *self._parts()).unionByName(
+        both = entries.select(self.group, F.col("sign").alias("rows"), *parts).unionByName(
             self._table.revisions(before=batch_id), allowMissingColumns=True
         )
-        sums = (
-            F.expr(
-                f"sum({part.name}) FILTER (WHERE {BATCH_ID} IS NULL)"
-                f" + coalesce(max_by({part.name}, {BATCH_ID}), 0)"
-            )
-            .cast(part.dataType)
-            .alias(part.name)
-            for part in _PARTS
-        )
-        self._table.upsert(both.groupBy(self.group).agg(*sums).where("rows IS NOT NULL"), batch_id)
+
+        def summed(part: StructField) -> Column:
+            change = F.sum(F.when(F.isnull(BATCH_ID), F.col(part.name)))
+            stored = F.coalesce(F.max_by(part.name, BATCH_ID), F.lit(0))
+            total = F.coalesce(change, F.lit(0)) if anew else change.cast(part.dataType) + stored
+            return total.cast(part.dataType).alias(part.name)
+
+        sums = both.groupBy(self.group, "scale").agg(*map(summed, _SUMS))
+        self._table.upsert(sums.where("rows IS NOT NULL"), batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The groups that have rows, now or before a batch."""
-        total = F.col("ordinary_sum").cast("double")
-        for count, value in (
-            ("huge_rows", F.col("huge_sum")),
-            ("plus_infinities", float("inf")),
-            ("minus_infinities", float("-inf")),
-        ):
-            total += F.when(F.col(count) > 0, value).otherwise(0)
-        groups = self._table.read(before).where("rows > 0")
-        return groups.select(self.group, "rows", total.alias("total"))
-
-    def _parts(self) -> list[Column]:
-        amount, sign = F.col(self.amount), F.col("sign")
-        is_ordinary = F.abs(amount) < _ORDINARY_BELOW
-        is_huge = ~is_ordinary & is_finite(amount)
-        values = [
-            sign,
-            F.when(is_ordinary, sign * amount).cast(_ORDINARY),
-            F.when(is_huge, sign),
-            F.when(is_huge, sign * amount),
-            F.when(F.isnan(amount) | (amount == float("inf")), sign),
-            F.when(F.isnan(amount) | (amount == float("-inf")), sign),
-        ]
-        return [
-            F.coalesce(value, F.lit(0)).cast(part.dataType).alias(part.name)
-            for value, part in zip(values, _PARTS, strict=True)
-        ]
+        scales = self._table.read(before).where("rows > 0")
+        return scales.groupBy(self.group).agg(
+            F.sum("rows").alias("rows"),
+            F.sum(worth(F.col("scale"), F.col("mantissa"))).alias("total"),
+        )

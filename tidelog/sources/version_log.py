@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tidelog.functions.rows import quoted
 from tidelog.session import fork_session
 from tidelog.sources.monthly import MonthlyTable, Written
-from tidelog.sources.state import MarkHolds
+from tidelog.sources.state import Journal, MarkHolds, Scope
 from tidelog.spec import BATCH_ID, TableSpec
 
+_STANDING = "_standing"
+
 # With these, Spark answers `max` from Parquet footers instead of reading the column. It finds a
 # column's statistics by position rather than by name, so only the leading columns are safe to ask.
 _FOOTER_AGGREGATES = {
@@ -32,6 +35,16 @@ class Position:
     next_batch: int = 1
 
 
+@dataclass(frozen=True)
+class _Standing:
+    """What a log has on record about its rows. `newest_version` holds only while it is `exact`."""
+
+    exact: bool = False
+    newest_version: int | None = None
+    last_batch: int | None = None
+    rewrites: int = 0
+
+
 class Target(Protocol):
     """What a sync needs of the place it copies to, be it a folder or a database table."""
 
@@ -40,8 +53,17 @@ class Target(Protocol):
     @property
     def holds(self) -> MarkHolds: ...
 
+    @property
+    def scope(self) -> Scope: ...
+
     def position(self) -> Position: ...
 
+    def next_batch(self) -> int: ...
+
+    def read(self) -> DataFrame: ...
+
+    def current(self) -> DataFrame: ...
+
     def add_columns(self, columns: Sequence[StructField]) -> None: ...
 
     def append_batch(
@@ -60,30 +82,88 @@ class VersionLog(MonthlyTable):
         return MarkHolds(self.folder / "_holds")
 
     def position(self) -> Position:
-        """Read from the stored files, at a cost that grows with their number, not their size."""
-        if not self.months():
-            return Position()
-        reader = self._footer_session.read.schema(StructType(self._leading_columns()))
-        highest = reader.parquet(self.folder.path).agg(
-            F.max(self.spec.millis(self.spec.version)), F.max(BATCH_ID)
+        """Taken from the record that the last append left, without touching any stored row.
+
+        After a rewrite or an append that died it is read from the files' footers instead.
+        """
+        standing = self._exact_standing()
+        return Position(standing.newest_version or 0, (standing.last_batch or 0) + 1)
+
+    def next_batch(self) -> int:
+        return self.position().next_batch
+
+    def reserve_batch(self) -> int:
+        """A number for the next batch that no other job gets, even if nothing is stored as it."""
+        standing = self._exact_standing()
+        batch_id = (standing.last_batch or 0) + 1
+        self._record(replace(standing, last_batch=batch_id))
+        return batch_id
+
+    def rewrites(self) -> int:
+        """A number that rises whenever stored rows may have been taken out."""
+        return self._standing().rewrites
+
+    def append(self, rows: DataFrame, chunk_rows: int | None = None) -> Written:
+        before = self._exact_standing()
+        self._record(replace(before, exact=False))
+        written = super().append(rows, chunk_rows)
+        self._record(
+            replace(
+                before,
+                newest_version=_higher(before.newest_version, written.newest_version),
+                last_batch=_higher(before.last_batch, written.last_batch),
+            )
         )
-        mark, last_batch = highest.first()
-        return Position(mark or 0, (last_batch or 0) + 1)
+        return written
 
     def append_batch(
         self, rows: DataFrame, start: Position, chunk_rows: int | None = None
     ) -> Written:
-        """Store the changes since a position as its next batch; from mark 0, a bulk copy."""
-        return self.append(as_batch(rows, start.next_batch), chunk_rows, gather=start.mark != 0)
+        """Store the changes since a position as its next batch."""
+        return self.append(as_batch(rows, start.next_batch), chunk_rows)
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one batch. Parquet statistics let Spark skip the files of all others."""
-        return self.read().where(F.col(BATCH_ID) == batch_id)
+    def read_batch(self, *batch_ids: int) -> DataFrame:
+        """The rows of some batches. Parquet statistics let Spark skip the files of all others."""
+        return self.read().where(F.col(BATCH_ID).isin(*batch_ids))
+
+    def _observed(self) -> list[Column]:
+        return [*super()._observed(), F.max(BATCH_ID).alias("last_batch")]
+
+    def _months_swapped(self) -> None:
+        standing = self._standing()
+        self._record(replace(standing, exact=False, rewrites=standing.rewrites + 1))
+
+    def _standing(self) -> _Standing:
+        record = Journal(self.folder / _STANDING).last()
+        return _Standing(**record["standing"]) if record else _Standing()
+
+    def _record(self, standing: _Standing) -> None:
+        Journal(self.folder / _STANDING).append(standing=asdict(standing))
+
+    def _exact_standing(self) -> _Standing:
+        standing, newest, last_batch = self._standing(), None, None
+        if standing.exact:
+            return standing
+        if self.months():
+            reader = self._footer_session.read.schema(StructType(self._leading_columns()))
+            highest = F.max(self.spec.millis(self.spec.version)), F.max(BATCH_ID)
+            newest, last_batch = reader.parquet(self.folder.path).agg(*highest).first()
+        return _Standing(True, newest, _higher(standing.last_batch, last_batch), standing.rewrites)
 
     @cached_property
     def _footer_session(self) -> SparkSession:
         return fork_session(self.spark, _FOOTER_AGGREGATES)
 
 
+def create_views(table: MonthlyTable | Target) -> None:
+    """Let SQL see the current state as `<name>` and every stored row as `<name>_versions`."""
+    table.current().createOrReplaceTempView(quoted(table.spec.name))
+    table.read().createOrReplaceTempView(quoted(f"{table.spec.name}_versions"))
+
+
 def as_batch(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
+
+
+def _higher(one: int | None, other: int | None) -> int | None:
+    return max((value for value in (one, other) if value is not None), default=None)

@@ -9,16 +9,17 @@ text belongs, and can't tell a broken message from one wrong field.
 """
 
 from collections import defaultdict
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
-    ByteType,
+    DoubleType,
     FractionalType,
-    IntegerType,
     IntegralType,
-    ShortType,
+    LongType,
+    StringType,
     StructField,
 )
 
@@ -32,7 +33,9 @@ EVENT_ORDER = ("ts_ms", "feed_offset")
 
 # Spark's parser ignores whatever follows the first JSON value. So the payload is parsed as the
 # first element of an array, and must be followed by its own hash, which it can't contain.
-_FRAME = "try_parse_json(concat('[', payload, ',', xxhash64(payload), ']'))"
+_FRAMED = "concat('[', payload, ',', xxhash64(payload), ']')"
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_ENVELOPE_KEYS = ("op", "ts_ms", "before", "after")
 _IS_ONE_OBJECT = (
     "try_variant_get(_frame, '$[1]', 'bigint') = xxhash64(payload)"
     r" AND payload RLIKE '\\A[ \\t\\r\\n]*[{]'"
@@ -45,10 +48,10 @@ def decode(messages: DataFrame, spec: TableSpec) -> DataFrame:
     `status` is the first of these that applies; unless it is `ok`, the other columns are null.
 
     - `tombstone`: the payload is null.
-    - `bad_json`: it isn't exactly one JSON object.
+    - `bad_json`: it isn't exactly one JSON object, or envelope or image repeats a known key.
     - `bad_envelope`: `op` is unknown or `ts_ms` isn't an integer.
     - `bad_image`: the image is no object, lacks its key or has a wrongly typed field.
-    - `ok`: absent fields are null and unknown ones are ignored.
+    - `ok`: absent fields are null and unknown ones are ignored, whatever they repeat.
     """
     names = ["op", "ts_ms", *map(quoted, spec.columns)]
     values = (f"if(status = 'ok', {name}, NULL) AS {name}" for name in names)
@@ -76,7 +79,7 @@ def payload_digest() -> Column:
 
 def _judge(messages: DataFrame, spec: TableSpec) -> DataFrame:
     """Messages with their `status` and with whatever values can be read from them."""
-    slots = ", ".join(f"{quoted(name)}: variant" for name in spec.columns)
+    slots = _slots(spec)
     fields = f"""if(op = '{DELETE}', try_variant_get(_frame, '$[0].before', 'struct<{slots}>'),
                                      try_variant_get(_frame, '$[0].after', 'struct<{slots}>'))"""
     flaw = f"""
@@ -89,7 +92,7 @@ def _judge(messages: DataFrame, spec: TableSpec) -> DataFrame:
     # The two generators yield one row each. They are there to keep Spark from copying the costly
     # parsing into every filter and column that depends on it.
     return (
-        messages.selectExpr("*", f"explode_outer(array({_FRAME})) AS _frame")
+        messages.selectExpr("*", f"explode_outer(array({_frame(spec)})) AS _frame")
         .selectExpr(
             "*",
             "try_variant_get(_frame, '$[0].op', 'string') AS op",
@@ -101,6 +104,39 @@ def _judge(messages: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+def _frame(spec: TableSpec) -> str:
+    """The payload and its hash as a variant; null if the payload is no JSON that can be used.
+
+    A variant can't hold a repeated key. So the few payloads that fail are read once more for their
+    known fields alone, provided that these are not the ones that repeat.
+    """
+
+    def once_each(document: str, names: Iterable[str]) -> str:
+        known = f"array({', '.join(map(repr, names))})"
+        keys = f"coalesce(json_object_keys({document}), array())"
+        found = f"filter({keys}, name -> array_contains({known}, name))"
+        return f"size({found}) = size(array_distinct({found}))"
+
+    slots = _slots(spec)
+    known_fields = f"op variant, ts_ms variant, before struct<{slots}>, after struct<{slots}>"
+    checked_fields = f"struct<{slots}, _corrupt_record: string>"
+    image = f"""get_json_object(payload,
+        if(get_json_object(payload, '$.op') = '{DELETE}', '$.before', '$.after'))"""
+    return f"""coalesce(
+        try_parse_json({_FRAMED}),
+        CASE WHEN get(from_json({_FRAMED}, 'array<string>', {_STRICT}), 1)
+                      = string(xxhash64(payload))
+                  AND {once_each("payload", _ENVELOPE_KEYS)} AND {once_each(image, spec.columns)}
+                  AND from_json({image}, {checked_fields!r}, {_STRICT})._corrupt_record IS NULL
+             THEN to_variant_object(array(
+                 to_variant_object(from_json(payload, {known_fields!r})),
+                 CAST(xxhash64(payload) AS variant))) END)"""
+
+
+def _slots(spec: TableSpec) -> str:
+    return ", ".join(f"{quoted(name)}: variant" for name in spec.columns)
+
+
 def _is_sound(spec: TableSpec) -> str:
     """Whether the key is set and each other field is absent, null or of its JSON type."""
     found_by_expected = defaultdict(list)
@@ -114,7 +150,7 @@ def _is_sound(spec: TableSpec) -> str:
         f"(is_variant_null({quoted(column.name)}) OR {quoted(column.name)} IS NULL"
         f" OR {_value(column)} IS NOT NULL)"
         for column in spec.schema
-        if isinstance(column.dataType, ByteType | ShortType | IntegerType)
+        if not isinstance(column.dataType, StringType | LongType | DoubleType)
     )
     keyed = (f"{_value(spec.schema[name])} IS NOT NULL" for name in spec.key)
     return " AND ".join([*keyed, *typed, *in_range])

@@ -14,8 +14,8 @@ from tidelog.schemas import FEED_MESSAGES
 from tidelog.spec import TableSpec
 from tidelog.streaming.envelope import usable_changes
 
-_MIN_MESSAGES_PER_TASK = 2000
-_MAX_MESSAGES_PER_STATE_PARTITION = 5_000_000
+# A Kafka record's partition takes the low bits of its `feed_offset`.
+_PARTITION_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -62,37 +62,41 @@ class Feed:
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. Offsets order a row's changes if the topic is keyed by row."""
+    """Kafka records as messages, each with a `feed_offset` that is unique in its topic.
+
+    Within a partition it rises with the offset, so it orders a row's changes if the topic is keyed
+    by row.
+    """
     return records.selectExpr(
-        "offset AS feed_offset",
+        f"offset * {2**_PARTITION_BITS} + partition AS feed_offset",
         "timestamp AS received_at",
         "CAST(key AS string) AS message_key",
         "CAST(value AS string) AS payload",
     )
 
 
-def replay(spark: SparkSession, spec: TableSpec, path: str, batches: int = 3) -> Feed:
-    """A feed that delivers a Parquet table of messages from its start, in at least so many batches.
+def replay(
+    spark: SparkSession,
+    spec: TableSpec,
+    path: str,
+    batch_messages: int = 50_000_000,
+    min_batches: int = 3,
+    task_messages: int = 250_000,
+    state_partitions: int | None = None,
+) -> Feed:
+    """A feed that delivers a Parquet table of messages from its start.
 
-    A table of enough files is streamed where it lies. One of fewer is first cut into more.
+    The table is first cut into files of at most `task_messages`. A batch then takes at most
+    `batch_messages`, and fewer if it would otherwise leave less than `min_batches`.
     """
     messages = spark.read.schema(FEED_MESSAGES).parquet(path)
-    files, total = len(messages.inputFiles()), messages.count()
-    per_batch = max(1, total // batches)
-    tasks = min(spark.sparkContext.defaultParallelism, ceil(per_batch / _MIN_MESSAGES_PER_TASK))
-    if files < batches:
-        cut = scratch(spark, "feed") / "messages"
-        per_file = _share(total, batches * tasks)
-        messages.write.option("maxRecordsPerFile", per_file).parquet(cut.path)
-        names = [name for name in cut.names() if name.endswith(".parquet")]
-        cut.stamp_in_order(names)
-        path, files = cut.path, len(names)
-    return Feed(
-        spec,
-        "parquet",
-        {"path": path, "maxFilesPerTrigger": str(_share(files, batches))},
-        state_partitions=max(tasks, ceil(total / _MAX_MESSAGES_PER_STATE_PARTITION)),
-    )
+    per_batch = min(batch_messages, _share(messages.count(), min_batches))
+    files_per_batch = ceil(per_batch / task_messages)
+    cut = scratch(spark, "feed") / "messages"
+    messages.write.option("maxRecordsPerFile", per_batch // files_per_batch).parquet(cut.path)
+    cut.stamp_in_order([name for name in cut.names() if name.endswith(".parquet")])
+    options = {"path": cut.path, "maxFilesPerTrigger": str(files_per_batch)}
+    return Feed(spec, "parquet", options, state_partitions=state_partitions)
 
 
 def _share(items: int, parts: int) -> int:

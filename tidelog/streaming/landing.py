@@ -4,7 +4,8 @@ None of them keeps state or sets a watermark. They append, at a cost that depend
 alone, and readers put the events in order. So no change is ever dropped for being late.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidelog.folders import Folder
+from tidelog.operators.conform import conform
 from tidelog.operators.delta import as_stored
 from tidelog.operators.ranking import highest_per_group
 from tidelog.operators.reconcile import compare_fingerprints, current_fingerprints, fingerprints
+from tidelog.session import side_by_side
 from tidelog.sources.monthly import MonthlyTable
 from tidelog.sources.version_log import Target
-from tidelog.spec import TableSpec
+from tidelog.spec import MONTH, TableSpec
 from tidelog.streaming.envelope import DELETE, EVENT_ORDER, INSERT, UPDATE, decode
 from tidelog.streaming.feed import Feed
 
@@ -34,12 +37,11 @@ class _EventLog(MonthlyTable):
     bookkeeping = EVENT_COLUMNS
     operations: tuple[str, ...]
 
-    def follow(self, feed: Feed, progress: Folder) -> StreamingQuery:
-        changes = self._stored(feed.changes(self.spark).where(F.col("op").isin(*self.operations)))
-        return feed.for_each_batch(changes, lambda rows, _: self.append(rows), progress)
-
-    def _stored(self, events: DataFrame) -> DataFrame:
-        return as_stored(events, self.spec.widened(EVENT_COLUMNS))
+    def follow(self, feed: Feed, progress: Folder, fill_versions: bool = True) -> StreamingQuery:
+        """Append the feed's events. With `fill_versions` a null version becomes 0, as in a sync."""
+        events = feed.changes(self.spark).where(F.col("op").isin(*self.operations))
+        stored = (as_stored if fill_versions else conform)(events, self.spec.widened(EVENT_COLUMNS))
+        return feed.for_each_batch(stored, lambda rows, _: self.append(rows), progress)
 
 
 class FeedLog(_EventLog):
@@ -65,11 +67,32 @@ class Mirror(_EventLog):
 
     def load_snapshot(self, rows: DataFrame) -> None:
         """Store rows that any event replaces, so that the feed may overlap with the snapshot."""
-        self.append(self._stored(rows.select(*self.spec.columns)))
+        self.append(as_stored(rows.select(*self.spec.columns), self.spec.widened(EVENT_COLUMNS)))
 
     def current(self) -> DataFrame:
         return super().current().where(~F.col("op").eqNullSafe(DELETE))
 
+    def drop_months(self, months: Collection[int]) -> None:
+        """Take months out without bringing back a row that one of their events had replaced.
+
+        If such a row lies in a month that stays, the event is first stored beside it as a delete
+        that holds nothing but the key. It then lasts as long as any month holds that key.
+        """
+        spec, leaves = self.spec, F.col(MONTH).isin(list(months))
+        if months and spec.created:
+            order = F.struct(*EVENT_ORDER)
+            keys = self.read().groupBy(*spec.key)
+            last_events = keys.agg(
+                F.max(F.when(leaves, order)).alias("_leaving"),
+                F.max(F.when(~leaves, order)).alias("_staying"),
+                F.max(F.when(~leaves, F.struct(MONTH, spec.created))).alias("_place"),
+            )
+            deletes = last_events.where("_leaving > _staying").select(
+                *spec.key, "_leaving.*", "_place.*", F.lit(DELETE).alias("op")
+            )
+            self.append(deletes.unionByName(self.read().limit(0), allowMissingColumns=True))
+        super().drop_months(months)
+
     def disagreements(self, polled: DataFrame) -> DataFrame:
         """Among the keys that had events, those on which a polled log and the mirror differ."""
         events = fingerprints(self.read().where(F.isnotnull("op")), self.spec, "op", *EVENT_ORDER)
@@ -93,11 +116,29 @@ class Mirror(_EventLog):
         ).where(F.isnotnull("finding"))
 
 
+def follow_tables(feeds: Sequence[Feed], folder: Folder) -> dict[str, Mirror]:
+    """Mirror several tables side by side, value for value, until all their streams have ended.
+
+    Each table has its own feed, and its own mirror and progress under its name. If one stream
+    fails, the others go on, and the failure is raised in the end.
+    """
+
+    def follow(feed: Feed) -> tuple[str, Mirror]:
+        own = folder / feed.spec.name
+        mirror = Mirror.open(own / "mirror", feed.spec)
+        mirror.follow(feed, own / "progress", fill_versions=False).awaitTermination()
+        return feed.spec.name, mirror
+
+    jobs = [partial(follow, feed) for feed in feeds]
+    return dict(side_by_side(folder.spark, jobs, at_once=max(len(jobs), 1)))
+
+
 def follow_into(feed: Feed, target: Target, progress: Folder) -> StreamingQuery:
     """Append inserts and updates to the very target, folder or database, that a sync has filled.
 
     Readers of the target need no change when the stream takes over from polling. It has no column
-    for the order of events, so between batches the later arrival of a version wins.
+    for the order of events, so between batches the later arrival of a version wins. A folder can
+    instead become a `handover.StreamedLog`, which keeps that order and applies hard deletes.
     """
     spec = target.spec
     changes = feed.changes(progress.spark).where(F.col("op") != DELETE)

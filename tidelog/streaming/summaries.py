@@ -4,14 +4,18 @@ Each has a folder for its tables, state and progress, can be stopped and restart
 and gives the same result however the feed is cut into batches.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable, Iterator
+from itertools import chain
+
+import pandas as pd
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from tidelog.folders import Folder
 from tidelog.functions.times import window_start
-from tidelog.operators.joins import narrowed_to
 from tidelog.operators.versions import replacement_entries
 from tidelog.session import with_settings
 from tidelog.sources.batches import KeyedTable
@@ -96,59 +100,71 @@ class Silences:
 class LiveTotals:
     """`rows` and the `total` of one column per group, over the rows that exist at the source.
 
-    The last event of every key is stored with what it added to the totals. A newer event takes
-    that back and adds its own image; an older one is ignored.
+    Spark's state store keeps the last event of every key with what it added to the totals. A newer
+    event takes that back and adds its own image; an older one is ignored. A batch thus touches only
+    the state of its own keys.
     """
 
     def __init__(self, folder: Folder, feed: Feed, group: str, amount: str) -> None:
         self.folder, self.feed = folder, feed
-        columns = feed.spec.schema
-        self._totals = RunningTotals(folder / "totals", columns[group], amount)
-        schema = StructType(
-            [
-                *(columns[name] for name in feed.spec.key),
-                *(StructField(name, LongType()) for name in EVENT_ORDER),
-                StructField("entry", StructType([columns[group], columns[amount]])),
-            ]
-        )
-        self._last = KeyedTable(folder / "last_events", schema, feed.spec.key, newest=EVENT_ORDER)
+        self._entry = StructType([feed.spec.schema[group], feed.spec.schema[amount]]).toNullable()
+        self._totals = RunningTotals(folder / "totals", self._entry[group], amount)
 
     def follow(self) -> StreamingQuery:
-        entry = F.when(F.col("op") != DELETE, F.struct(self._totals.group, self._totals.amount))
+        # As JSON, an entry of any type passes through the state function untouched.
+        entry = F.when(F.col("op") != DELETE, F.to_json(F.struct(*self._entry.names)))
         changes = self.feed.changes(self.folder.spark)
         events = changes.select(*self.feed.spec.key, *EVENT_ORDER, entry.alias("entry"))
-        return self.feed.for_each_batch(events, self._apply, self.folder / "progress")
+        moves = _replacements(events.groupBy(*self.feed.spec.key))
+        new, old = (F.from_json(name, self._entry) for name in ("new", "old"))
+        entries, totals = replacement_entries(moves, new, old), self._totals
+        progress = self.folder / "progress"
+        return _store_updates(self.feed, entries, totals.holds, totals.book, progress)
 
     def read(self) -> DataFrame:
         return self._totals.read()
 
-    def _apply(self, events: DataFrame, batch_id: int) -> None:
-        key, order = list(self.feed.spec.key), F.struct(*EVENT_ORDER)
-        self._last.upsert(self._last.resolve(events), batch_id)
 
-        new = self._last.stored_by(batch_id)
-        earlier = narrowed_to(self._last.revisions(before=batch_id), new, key)
-        old = self._last.resolve(earlier).select(
-            *key, order.alias("old_order"), F.col("entry").alias("old_entry")
-        )
-        is_newer = F.isnull("old_order") | (order > F.col("old_order"))
-        moves = new.join(old, key, "left").where(is_newer)
-        self._totals.book(replacement_entries(moves, F.col("entry"), F.col("old_entry")), batch_id)
+def _replacements(events_by_key: GroupedData) -> DataFrame:
+    """The `new` and the `old` entry of each key whose last event is in the batch."""
+
+    def replace(key: tuple, parts: Iterator[pd.DataFrame], last: GroupState) -> Iterator:
+        events = (zip(part.ts_ms, part.feed_offset, part.entry) for part in parts)
+        newest = max(chain.from_iterable(events), key=lambda event: event[:2])
+        if not last.exists or newest[:2] > last.get[:2]:
+            old = last.get[2] if last.exists else None
+            last.update(newest)
+            yield pd.DataFrame({"new": [newest[2]], "old": [old]})
+
+    state = "ts_ms bigint, feed_offset bigint, entry string"
+    return events_by_key.applyInPandasWithState(
+        replace, "new string, old string", state, "update", GroupStateTimeout.NoTimeout
+    )
 
 
 def _upsert_updates(
     feed: Feed, aggregates: DataFrame, table: KeyedTable, progress: Folder
 ) -> StreamingQuery:
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        if table.holds(batch_id):
+    return _store_updates(feed, aggregates, table.holds, table.upsert, progress)
+
+
+def _store_updates(
+    feed: Feed,
+    updates: DataFrame,
+    is_stored: Callable[[int], bool],
+    store: Callable[[DataFrame, int], None],
+    progress: Folder,
+) -> StreamingQuery:
+    def store_once(changed: DataFrame, batch_id: int) -> None:
+        if is_stored(batch_id):
             # A repeated batch is not stored again, but must run for Spark to commit its state.
             changed.write.format("noop").mode("append").save()
         else:
-            table.upsert(changed, batch_id)
+            store(changed, batch_id)
 
     settings = dict(_STATE_ON_DISK)
     if feed.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(feed.state_partitions)
     # A query takes a copy of the settings as it starts.
-    with with_settings(aggregates.sparkSession, settings):
-        return feed.for_each_batch(aggregates, upsert, progress)
+    with with_settings(updates.sparkSession, settings):
+        return feed.for_each_batch(updates, store_once, progress)
