@@ -3,22 +3,24 @@
 import json
 import os
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tidelog.llm.batches import WIDE_PORTION_BYTES, over_texts, utf8_bytes
+from tidelog.llm.batches import WIDE_PORTION_BYTES, offsets_of, over_texts, utf8_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 ID_TYPE = np.dtype("<u4")
 
 # A task forgets the words that it has encoded when they take more memory than this.
-MEMO_BYTES = 64 * 2**20
-_ENTRY_BYTES = 130
-_WORDS_AT_ONCE = 4096
+MEMO_BYTES = 32 * 2**20
+_WORDS_PER_CALL = 128
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -29,25 +31,26 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 class Encoder:
     """Gives exactly the ids that the tokenizer gives for whole texts, adding no special tokens.
 
-    A byte-level tokenizer never joins a word with the white space after it. So its texts are cut
-    there, and a task has the tokenizer encode each distinct word once, which is many times faster.
-    The file is read where the job starts and travels with the tasks.
+    A byte-level tokenizer never joins a word with the space, comma or full stop after it. So its
+    texts are cut there, and a task has it encode each distinct word once, which is many times
+    faster. The file is read where the job starts and travels with the tasks.
     """
 
     def __init__(self, path: str | Path) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
         self._by_words = _keeps_words_apart(json.loads(self._definition))
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of each text's ids."""
+        if not self._by_words:
+            return self._encode_whole(texts)
         content, text_offsets = utf8_bytes(texts)
-        cuts = _word_ends(content, text_offsets) if self._by_words else np.unique(text_offsets)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
-        words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
-        encoded = pa.array(self._ids_of(words.dictionary.to_pylist()), pa.large_binary())
-        ids, word_offsets = utf8_bytes(encoded.take(words.indices))
+        is_cut = _word_ends(content)
+        is_cut[text_offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        words = _cut_up(content, cuts, pa.large_string()).dictionary_encode()
+        ids, word_offsets = utf8_bytes(self._recall(words.dictionary).take(words.indices))
         offsets = word_offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
         return ids.view(ID_TYPE), offsets
 
@@ -59,19 +62,33 @@ class Encoder:
 
         return over_texts(lengths, "long", WIDE_PORTION_BYTES)(text)
 
-    def _ids_of(self, words: list[str]) -> list[bytes]:
-        if self._memo_bytes > MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        ids = list(map(self._memo.get, words))
-        unknown = [place for place, known in enumerate(ids) if known is None]
-        for first in range(0, len(unknown), _WORDS_AT_ONCE):
-            places = unknown[first : first + _WORDS_AT_ONCE]
-            new = [words[place] for place in places]
-            encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            for place, word, encoding in zip(places, new, encodings):
-                ids[place] = self._memo[word] = np.array(encoding.ids, ID_TYPE).tobytes()
-                self._memo_bytes += _ENTRY_BYTES + len(word) + len(ids[place])
-        return ids
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The bytes of the ids of distinct words; those that are new are encoded first."""
+        if self._words.nbytes + self._ids.nbytes > MEMO_BYTES:
+            self._forget()
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(words.take(new))])
+        return self._ids.take(places)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words that stay apart are encoded in one call, and told apart by their tokens' bytes."""
+        content, offsets = utf8_bytes(words)
+        splits = ~_word_ends(content)[offsets]
+        splits[::_WORDS_PER_CALL] = True
+        ids, _ = self._encode_whole(_cut_up(content, offsets[splits], pa.large_string()))
+        firsts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return _cut_up(ids, firsts * ID_TYPE.itemsize, pa.large_binary())
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encode = self._tokenizer.encode_batch_fast
+        lists = [encode([text], add_special_tokens=False)[0].ids for text in texts.to_pylist()]
+        return np.fromiter(chain.from_iterable(lists), ID_TYPE), offsets_of(list(map(len, lists)))
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -82,28 +99,51 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """By id. A byte-level vocabulary spells each byte as one character."""
+        vocabulary = self._tokenizer.get_vocab()
+        sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[number] = len(token.content.encode())
+        return sizes
+
 
 def _keeps_words_apart(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    """Whether this is a plain byte-level tokenizer, whose tokens spell out every byte of a text."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and not any(
-            token["rstrip"] or " " in token["content"] or "\n" in token["content"]
+            any(map(token.get, ("lstrip", "rstrip", "single_word")))
+            or set(token["content"]) & set(" \n.,")
             for token in definition.get("added_tokens", ())
         )
     )
 
 
-def _word_ends(content: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """The texts' bounds, and each space or line break that surely follows no other white space."""
-    gaps = np.flatnonzero((content == ord(" ")) | (content == ord("\n")))
+def _word_ends(content: np.ndarray) -> np.ndarray:
+    """For each place up to the end, whether no token can span it.
+
+    That holds for a space or line break after anything but white space, and for a comma or full
+    stop after a letter.
+    """
+    ends = np.zeros(len(content) + 1, bool)
+    gaps = np.flatnonzero((content[1:] == ord(" ")) | (content[1:] == ord("\n"))) + 1
     last, second, third = (content.take(gaps - back, mode="clip") for back in (1, 2, 3))
     # White space beyond ASCII is two bytes led by C2 or three led by E1 to E3.
-    doubtful = (last <= ord(" ")) | (second == 0xC2) | ((third >= 0xE1) & (third <= 0xE3))
-    cut = np.zeros(len(content) + 1, bool)
-    cut[gaps[~doubtful]] = cut[text_offsets] = True
-    return np.flatnonzero(cut)
+    ends[gaps] = (last > ord(" ")) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
+    stops = np.flatnonzero((content[1:] == ord(",")) | (content[1:] == ord("."))) + 1
+    ends[stops] = (content[stops - 1] >= ord("a")) & (content[stops - 1] <= ord("z"))
+    return ends
+
+
+def _cut_up(content: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+    return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
