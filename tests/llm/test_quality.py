@@ -63,7 +63,7 @@ def test_each_view_is_calibrated_to_the_share_of_good_documents(trained):
 def test_the_filter_keeps_what_the_scores_keep(trained, corpus):
     views, model = trained
     kept = column(model.score(views).where("kept"), "doc_id")
-    assert column(model.keep_good(corpus[0]), "doc_id") == kept
+    assert column(model.keep_good(corpus[0], views), "doc_id") == kept
 
 
 def test_training_does_not_depend_on_the_partitioning(trained):
@@ -87,8 +87,8 @@ def test_every_awkward_row_gets_a_score(spark, awkward, trained):
     views = two_views(awkward, local_table(spark, [(1, 1), (1, 1), (10, 0), (None, None)], LABELS))
     scores = co_train(views, rounds=1).score(views).collect()
     assert len(scores) == len(awkward_rows()) and all(0 < row.score < 1 for row in scores)
-    assert trained[1].keep_good(awkward).where("doc_id = 1").count() == 4
-    assert trained[1].keep_good(awkward).columns == awkward.columns
+    assert trained[1].keep_good(awkward, views).where("doc_id = 1").count() == 4
+    assert trained[1].keep_good(awkward, views).columns == awkward.columns
 
 
 def test_without_labels_everything_is_kept(spark, awkward, no_documents):

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from tidelog.folders import materialize
 from tidelog.llm.batches import as_matrix, over_texts
 from tidelog.llm.logistic import Basis, Linear, fit_logistic
-from tidelog.llm.rows import quality_labels, sample, sample_per_group, uniform
+from tidelog.llm.rows import document_key, quality_labels, sample, sample_per_group, uniform
 from tidelog.llm.text_statistics import RATIOS, ratios, text_counts
 
 CATEGORY_BUCKETS = 64
@@ -67,34 +68,39 @@ class QualityModel:
 
     def score(self, views: DataFrame, threshold: float = 0.5) -> DataFrame:
         """`doc_id`, the chance of being good by each view and by both (`score`), and `kept`."""
+        named = (score.alias(name) for name, score in self._scores().items())
+        return views.select("doc_id", *named).withColumn("kept", F.col("score") >= threshold)
+
+    def keep_good(
+        self, documents: DataFrame, views: DataFrame, threshold: float = 0.5
+    ) -> DataFrame:
+        """The rows behind `views` that `score` keeps, with all their columns."""
+        rejected = views.where(self._scores()["score"] < threshold).select("key")
+        rows = documents.select(F.struct("*").alias("row"), document_key().alias("key"))
+        return rows.join(rejected, "key", "left_anti").select("row.*")
+
+    def _scores(self) -> dict[str, Column]:
         content = self.content.log_odds(F.col("content"))
         metadata = self.metadata.log_odds(F.col("metadata"))
-        return views.select(
-            "doc_id",
-            _chance(content).alias("content_score"),
-            _chance(metadata).alias("metadata_score"),
-            self._combined(content, metadata).alias("score"),
-        ).withColumn("kept", F.col("score") >= threshold)
-
-    def keep_good(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """The rows that `score` keeps, with all their columns and without a shuffle."""
-        content = self.content.log_odds(_content_view())
-        metadata = self.metadata.log_odds(_metadata_view())
-        return documents.where(self._combined(content, metadata) >= threshold)
-
-    def _combined(self, content: Column, metadata: Column) -> Column:
         first, second = self.combination.weights.tolist()
-        return _chance(self.combination.intercept + first * content + second * metadata)
+        return {
+            "content_score": _chance(content),
+            "metadata_score": _chance(metadata),
+            "score": _chance(self.combination.intercept + first * content + second * metadata),
+        }
 
 
 def two_views(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """A stored table of `doc_id`, the vectors `content` and `metadata`, and `good` where known.
+    """A stored table of `doc_id`, `key`, the vectors `content` and `metadata`, and any `good`.
 
     The texts are read once; training and scoring need only these narrow rows. A null source or
     language is a category of its own, and a null `n_chars` is the length of the text.
     """
     views = documents.select(
-        "doc_id", _content_view().alias("content"), _metadata_view().alias("metadata")
+        "doc_id",
+        document_key().alias("key"),
+        _content_view().alias("content"),
+        _metadata_view().alias("metadata"),
     )
     known = materialize(quality_labels(labels), "labels")
     return materialize(views.join(known, "doc_id", "left"), "views")
@@ -117,7 +123,7 @@ def co_train(
             ones keep the proportion of the labels, and never outnumber the labels.
         confidence: The calibrated chance from which a classifier is sure.
     """
-    labelled = sample(views.where("good IS NOT NULL"), max_labelled, uniform("doc_id")).toArrow()
+    labelled = sample(views.where("good IS NOT NULL"), max_labelled, uniform("key")).toArrow()
     truth = labelled["good"].to_numpy()
     exchanged = min(exchanged, len(truth))
     good_quota = round(exchanged * truth.sum() / max(len(truth), 1))
@@ -129,8 +135,8 @@ def co_train(
         teachers = [classifier for classifier, _ in fitted]
         lessons = _pseudo_labels(views, teachers, quotas, confidence, round_no)
         for pupil, lesson in zip(reversed(VIEWS), lessons):
-            fresh = ~np.isin(lesson["doc_id"].to_numpy(), taught[pupil]["doc_id"].to_numpy())
-            taught[pupil] = pa.concat_tables([taught[pupil], lesson.filter(pa.array(fresh))])
+            fresh = lesson.filter(pc.invert(pc.is_in(lesson["key"], taught[pupil]["key"])))
+            taught[pupil] = pa.concat_tables([taught[pupil], fresh])
         fitted = [_fit(view, labelled, taught[view]) for view in VIEWS]
 
     classifiers, opinions = zip(*fitted)
@@ -153,13 +159,11 @@ def _pseudo_labels(
         sure.withColumn("good", F.col("log_odds") > 0),
         2 * F.col("teacher") + F.col("good").cast("int"),
         {2 * no + good: quotas[good] for no in range(len(teachers)) for good in quotas},
-        uniform(F.lit(round_no), "doc_id", "content"),
+        uniform(F.lit(round_no), "key"),
     )
-    table = drawn.toArrow().sort_by([("doc_id", "ascending"), ("log_odds", "ascending")])
-    return [
-        table.filter(pa.array(table["teacher"].to_numpy() == no)).select(views.columns)
-        for no in range(len(teachers))
-    ]
+    table = drawn.toArrow().sort_by("key")
+    lessons = (table.filter(pc.equal(table["teacher"], no)) for no in range(len(teachers)))
+    return [lesson.select(views.columns) for lesson in lessons]
 
 
 def _fit(view: View, labelled: pa.Table, taught: pa.Table) -> tuple[ViewClassifier, np.ndarray]:

@@ -54,7 +54,7 @@ def pack(
         max_per_source: The most pieces of one source in a bin; None for no limit.
         lot_pieces: About how many pieces a task packs together. More pack tighter and take longer.
     """
-    if min(capacity, lot_pieces, max_per_source or 1) < 1 or max_per_source == 0:
+    if any(size is not None and size < 1 for size in (capacity, max_per_source, lot_pieces)):
         raise ValueError("capacity, max_per_source and lot_pieces must be positive")
     tidy = items.select(
         F.col("doc_id").cast("long"),

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidelog.folders import Folder, materialize, scratch
+from tidelog.folders import Folder, materialize, workspace
 from tidelog.llm.batches import over_texts
 from tidelog.llm.mentions import BASE_KINDS, HARMLESS, find_mentions
 from tidelog.llm.rows import document_key
@@ -104,24 +104,26 @@ def extract(
         min_confidence: The share of a pattern's evidence that must speak for one kind.
         min_support: The distinct known values that a pattern needs. Copies add nothing.
     """
-    work = scratch(documents.sparkSession, "personal_data")
-    found = over_texts(_mentions, _MENTIONS)("text")
-    mentions = documents.select(document_key().alias("key"), F.inline(found))
-    mentions = materialize(mentions, "mentions", within=work)
-    edges = mentions.select(F.explode("patterns").alias("pattern"), "value").distinct()
-    edges = materialize(edges, "edges", within=work)
+    with workspace(documents.sparkSession, "personal_data") as work:
+        found = over_texts(_mentions, _MENTIONS)("text")
+        mentions = documents.select(document_key().alias("key"), F.inline(found))
+        mentions = materialize(mentions, "mentions", within=work)
+        edges = mentions.select(F.explode("patterns").alias("pattern"), "value").distinct()
+        edges = materialize(edges, "edges", within=work)
 
-    known = materialize(_seed_values(mentions, seeds), "seeds", within=work)
-    known, patterns = _bootstrap(edges, known, work, rounds, min_confidence, min_support)
+        known = materialize(_seed_values(mentions, seeds), "seeds", within=work)
+        known, patterns = _bootstrap(edges, known, work, rounds, min_confidence, min_support)
+        spans = _spans_per_document(mentions, known.where(F.col("kind") != HARMLESS))
+        return Extraction(materialize(spans, "spans"), materialize(patterns, "patterns"))
 
-    private = known.where(F.col("kind") != HARMLESS)
+
+def _spans_per_document(mentions: DataFrame, private: DataFrame) -> DataFrame:
     learned = mentions.where("NOT base").join(private, "value", "left_semi")
     spans = mentions.where("base").unionByName(learned.withColumn("seed_kind", F.lit(LEARNED_KIND)))
     rank = F.array_position(F.lit(list(KINDS)), F.col("seed_kind")).alias("rank")
     in_order = F.array_sort(F.collect_set(F.struct(rank, "start", "end", "seed_kind")))
     listed = F.transform(in_order, lambda span: F.struct(span.seed_kind, span.start, span.end))
-    per_document = spans.groupBy("key").agg(listed.cast(_SPANS).alias("spans"))
-    return Extraction(materialize(per_document, "spans", within=work), patterns)
+    return spans.groupBy("key").agg(listed.cast(_SPANS).alias("spans"))
 
 
 def _seed_values(mentions: DataFrame, seeds: DataFrame | None) -> DataFrame:
