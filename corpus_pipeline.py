@@ -16,7 +16,7 @@ from tidelog.llm import cotraining, mixing, personal_data, plans, simhash
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the co-trained classifier rejects. Repeated rows stay or go together."""
     views = cotraining.two_views(docs, plans.read_labels(spark, sf_dir))
-    return cotraining.co_train(views).keep_good(docs)
+    return cotraining.co_train(views).keep_good(docs, views)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
