@@ -118,6 +118,19 @@ def test_a_crowded_key_is_found_however_large_the_rest_is(spark, size):
     assert rows.limit(1).where(skew.crowded_keys(rows, ["key"])).count() == 1
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_spreads_crowded_keys_and_changes_no_row(spark, monkeypatch, how):
+    monkeypatch.setattr(skew, "CROWDED_ROWS", 50)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    large = fork_session(spark, settings)
+    rows = large.range(4000).selectExpr("array(-1, -2, NULL, id)[id % 4] AS key", "id")
+    lookup = large.range(-1, 2000).selectExpr("id AS key", "id * 2 AS twice")
+    joined = skew.salted_join(rows, lookup, ["key"], ["id"], how)
+    found = rows_of(joined.withColumn("task", F.spark_partition_id()))
+    assert [row[:-1] for row in found] == rows_of(rows.join(lookup, "key", how))
+    assert max(Counter((row[0], row[-1]) for row in found).values()) <= 500
+
+
 def test_a_crowded_key_is_linked_in_many_tasks_even_if_its_times_tie(spark):
     rows = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "7 AS time", "id")
     linked = with_neighbours(rows, ["key"], ["time", "id"], carry=["id"], numbered=True)

@@ -11,6 +11,7 @@ from tidelog.operators.delta import change_time, fill_version, marks
 from tidelog.operators.joins import narrowed_to
 from tidelog.operators.neighbours import with_neighbours
 from tidelog.operators.ranking import POSITION, number_all
+from tidelog.operators.skew import salted_join
 from tidelog.operators.sketches import PERCENTILE_ACCURACY
 from tidelog.spec import BATCH_ID, TableSpec
 from tidelog.streaming.envelope import (
@@ -52,8 +53,9 @@ def daily_lag(runs: DataFrame, log: DataFrame, spec: TableSpec) -> DataFrame:
     started = F.unix_millis("started_at")
     lag, percents = started - version, (50, 95, 99)
     shares = [percent / 100 for percent in percents]
+    batches = log.select(F.col(BATCH_ID).alias("run_id"))
     days = (
-        first_copies.join(runs, "run_id")
+        salted_join(first_copies, runs, ["run_id"], spec.key, measured_on=batches)
         .groupBy(utc_date(started).alias("run_day"))
         .agg(
             F.count("*").alias("versions"),

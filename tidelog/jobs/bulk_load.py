@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidelog.folders import Folder, materialize
 from tidelog.operators.conform import contested_keys, null_rules, read_text_columns
+from tidelog.operators.skew import salted_join
 from tidelog.sources.monthly import MonthlyTable
 
 logger = logging.getLogger(__name__)
@@ -50,7 +51,7 @@ def bulk_load(
         F.when(F.col("_is_existing"), "existing_key"),
         F.when(F.col("row_no") > F.col("_first_row"), "repeated_key"),
     )
-    judged = checked.join(contested, key, "left").withColumn("reason", reason)
+    judged = salted_join(checked, contested, key, ["row_no"], "left").withColumn("reason", reason)
 
     counted = Observation()
     rejected = judged.where(F.isnotnull("reason")).select("row_no", "reason", *key)

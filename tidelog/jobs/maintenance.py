@@ -10,6 +10,7 @@ from tidelog.folders import materialize, workspace
 from tidelog.jobs.sync import SyncResult, sync
 from tidelog.operators import reconcile
 from tidelog.operators.delta import as_stored
+from tidelog.operators.skew import salted_join
 from tidelog.operators.versions import newest
 from tidelog.sources.monthly import MonthlyTable
 from tidelog.sources.version_log import VersionLog, as_batch
@@ -65,10 +66,11 @@ def purge(source: DataFrame, log: VersionLog, show: Sequence[str] = ()) -> DataF
     spec, key = log.spec, list(log.spec.key)
     orphans = materialize(reconcile.orphans(source, log.read(), spec), "orphans")
     noted = dict.fromkeys([*key, *show, spec.version, BATCH_ID, MONTH])
-    removed = materialize(log.read().join(orphans, key, "left_semi").select(*noted), "removed")
+    removed = salted_join(log.read(), orphans, key, log.precedence, "left_semi")
+    removed = materialize(removed.select(*noted), "removed")
 
     months = _months_of(removed)
-    kept = log.read_months(months).join(orphans, key, "left_anti")
+    kept = salted_join(log.read_months(months), orphans, key, log.precedence, "left_anti")
     log.replace_months(months, kept)
     logger.info("%s: purged hard deletes from %d months", spec.name, len(months))
     last_values = (newest(name, spec).alias(name) for name in show)

@@ -12,6 +12,7 @@ from tidelog.functions.rows import labels, quoted
 from tidelog.functions.times import HOUR_MS
 from tidelog.operators.delta import marks
 from tidelog.session import local_table
+from tidelog.operators.skew import salted_join
 from tidelog.spec import BATCH_ID, MONTH, TableSpec
 
 # Read as milliseconds this is in 1973, read as seconds in the year 5138.
@@ -141,10 +142,10 @@ class ForeignKey:
 def broken_links(rows: DataFrame, key: Sequence[str], links: Sequence[ForeignKey]) -> DataFrame:
     """The key, the `problem` and the `bad_key` of every foreign key that doesn't hold.
 
-    Spark broadcasts the parents whose files are small. For the others, adaptive execution splits
-    the partitions of parents that have very many rows.
+    Spark broadcasts the parents whose files are small. Otherwise the rows of a parent that has very
+    many are dealt over several tasks.
     """
-    findings = []
+    findings, linked = [], rows
     for link in links:
         column, parent = f"{link.name}_id", f"_{link.name}"
         problems = {f"unknown_{link.name}": F.isnull(parent)}
@@ -153,9 +154,10 @@ def broken_links(rows: DataFrame, key: Sequence[str], links: Sequence[ForeignKey
             owner = f"{link.owner}_id"
             details = F.struct(owner)
             problems[f"{link.name}_of_other_{link.owner}"] = F.col(parent)[owner] != F.col(owner)
-        rows = rows.join(link.parents.select(column, details.alias(parent)), column, "left")
+        parents = link.parents.select(column, details.alias(parent))
+        linked = salted_join(linked, parents, [column], key, "left", measured_on=rows)
         findings += [
             F.when(test, F.struct(F.lit(problem).alias("problem"), F.col(column).alias("bad_key")))
             for problem, test in problems.items()
         ]
-    return rows.select(*key, F.inline(F.array(*findings))).where(F.isnotnull("problem"))
+    return linked.select(*key, F.inline(F.array(*findings))).where(F.isnotnull("problem"))

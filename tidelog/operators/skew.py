@@ -1,10 +1,11 @@
-"""Finding the values that hold a large share of a table's rows.
+"""Finding the values that hold a large share of a table's rows, and joining on them.
 
 Rows are first counted per hash bucket. That takes bounded memory and shuffles next to nothing,
 and a value can only be frequent if its bucket is.
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ BUCKETS = 4096
 # A key is crowded if it has more rows than this, however large the table is.
 CROWDED_ROWS = 20_000
 
+# Any further key holds less than a thousandth of the rows, and is left to adaptive execution.
+SALTED_KEYS = 1000
+
 
 def crowded_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """A condition that holds for all keys with too many rows for one task; None if none has.
@@ -23,18 +27,46 @@ def crowded_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
     It also holds for the other keys of their buckets, so it must only choose between two ways to
     the same result.
     """
-    bucket = _bucket(*map(quoted, key))
-    sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())
-    emptiest = min(sizes.get(number, 0) for number in range(BUCKETS))
-    suspects = [number for number, size in sizes.items() if size - emptiest > CROWDED_ROWS]
-    if not suspects:
-        return None
-    # In a huge table buckets differ by that much through chance, so their keys are counted.
-    keys = rows.where(_among(bucket, suspects)).groupBy(*key).count()
-    found = keys.where(F.col("count") > CROWDED_ROWS).select(F.expr(bucket)).distinct().collect()
+    bucket, counts = _bucket(*map(quoted, key)), _crowded_counts(rows, key)
+    found = [] if counts is None else counts.select(F.expr(bucket)).distinct().collect()
     return _among(bucket, [number for (number,) in found]) if found else None
 
 
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    measured_on: DataFrame | None = None,
+) -> DataFrame:
+    """Join rows to a table with few rows per key, dealing each crowded key over many tasks.
+
+    Args:
+        rows: The left side, which is scanned once more for its keys.
+        lookup: The right side. Its rows of the `SALTED_KEYS` most crowded keys are repeated.
+        key: The columns to join on, of the same types on both sides.
+        spread_by: Columns in which the rows of one key differ.
+        how: `inner`, `left`, `left_semi` or `left_anti`.
+        measured_on: A table that is cheaper to scan than `rows` and has the same crowded keys.
+    """
+    hashed = f"xxhash64({', '.join(map(quoted, key))})"
+    counts = _crowded_counts(rows if measured_on is None else measured_on, key)
+    heaviest = []
+    if counts is not None:
+        heaviest = counts.selectExpr(hashed, "count").orderBy(F.desc("count")).take(SALTED_KEYS)
+    if not heaviest:
+        return rows.join(lookup, list(key), how)
+
+    hashes, sizes = zip(*heaviest)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_ways = min(partitions, ceil(sizes[0] / CROWDED_ROWS))
+    ways = F.when(_among(hashed, hashes), most_ways).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), ways))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
+
+
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """Per column, the values found in at least `share` of the rows; null is a value too.
 
@@ -54,8 +86,21 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     )
 
 
-def _among(bucket: str, numbers: Sequence[int]) -> Column:
-    return F.expr(f"{bucket} IN ({', '.join(map(str, numbers))})")
+def _crowded_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
+    """The crowded keys with their `count`; None if the buckets already show that there is none."""
+    bucket = _bucket(*map(quoted, key))
+    sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())
+    emptiest = min(sizes.get(number, 0) for number in range(BUCKETS))
+    suspects = [number for number, size in sizes.items() if size - emptiest > CROWDED_ROWS]
+    if not suspects:
+        return None
+    # In a huge table buckets differ by that much through chance, so their keys are counted.
+    counts = rows.where(_among(bucket, suspects)).groupBy(*key).count()
+    return counts.where(F.col("count") > CROWDED_ROWS)
+
+
+def _among(expression: str, numbers: Sequence[int]) -> Column:
+    return F.expr(f"{expression} IN ({', '.join(map(str, numbers))})")
 
 
 def _bucket(*expressions: str) -> str:
