@@ -119,8 +119,11 @@ def test_an_empty_delta_touches_no_file(spark, loaded):
     assert files_in(loaded.folder) == before
 
 
-def test_an_unreadable_target_fails_instead_of_reloading(loaded, changed):
-    for path in local_path(loaded.folder).glob("*/*.parquet"):
+@pytest.mark.parametrize("damaged", ["*/*.parquet", "_standing/*.json"])
+def test_an_unreadable_target_fails_instead_of_reloading(loaded, changed, damaged):
+    # After a rewrite, the mark depends on both the log's record and its files.
+    loaded.drop_months([190001])
+    for path in local_path(loaded.folder).glob(damaged):
         path.write_bytes(b"made unreadable for this test")
     with pytest.raises(Py4JJavaError):
         sync(changed, loaded)

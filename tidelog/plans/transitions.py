@@ -83,13 +83,13 @@ def stream_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = streams.replayed_feed(spark, data_dir, VISITS)
     target.follow(feed, scratch(spark, "progress")).awaitTermination()
 
-    names = target.log.spec.columns
-    firsts = {field.column: field.first_offset for field in target.new_fields()}
-    counts = (F.count(F.col(quoted(name))) for name in names)
+    described = {name: (name, False, None) for name in VISITS.columns}
+    described |= {new.column: (new.name, True, new.first_offset) for new in target.new_fields()}
+    counts = (F.count(F.col(quoted(name))) for name in described)
     total, *filled = target.log.read().agg(F.count("*"), *counts).first()
     return local_table(
         spark,
-        [(name, name in firsts, firsts.get(name), n, total - n) for name, n in zip(names, filled)],
+        [(*facts, rows, total - rows) for facts, rows in zip(described.values(), filled)],
         "column_name string, added boolean, first_offset bigint, filled_rows bigint,"
         " null_rows bigint",
     )
