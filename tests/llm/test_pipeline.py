@@ -10,6 +10,7 @@ from tests.llm.corpus import awkward_rows, labelled_corpus, prose, table, with_c
 from tests.support import column
 from tidelog.folders import materialize
 from tidelog.llm.word_pieces import LongestMatchAutomaton
+from tidelog.session import fork_session
 
 
 def write_tables(folder, documents, labels) -> str:
@@ -29,7 +30,7 @@ def corpus_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("corpus"), everything, labels)
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, monkeypatch):
     results = [spark.read.parquet(f"{corpus_dir}/documents.parquet")]
     for name, stage in corpus_pipeline.STAGES:
         results.append(materialize(stage(spark, results[-1], corpus_dir), name))
@@ -44,7 +45,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir):
     assert mixed.select("doc_id", "text").subtract(redacted.select("doc_id", "text")).isEmpty()
     assert mixed.where("source = 'rare'").count() > 1
     assert rows_of(packed.where("start = 0").select("doc_id")) == rows_of(mixed.select("doc_id"))
-    assert rows_of(corpus_pipeline.run(spark, corpus_dir)) == rows_of(packed)
+
+    # The whole run gives the same when nothing is broadcast and every repeated key is salted.
+    monkeypatch.setattr("tidelog.operators.skew.CROWDED_ROWS", 1)
+    large = fork_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert rows_of(corpus_pipeline.run(large, corpus_dir)) == rows_of(packed)
 
 
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):

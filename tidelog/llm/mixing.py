@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidelog.folders import materialize
 from tidelog.functions.rows import quoted
 from tidelog.llm.rows import repeated, uniform
+from tidelog.operators.skew import salted_join
 from tidelog.session import local_table
 
 
@@ -66,12 +67,14 @@ def mix(documents: DataFrame, rates: DataFrame, seed: int = 0, numbered: bool =
     `shuffle_key` by which it is sorted, in place of any columns of these names. Rows of a source
     without a rate are left out. Rows that agree in `doc_id` and `text` get equally many copies.
     """
+    # Within a struct, a null source joins like any other.
+    source = F.struct("source").alias("source")
     rows = documents.select(
         F.struct("*").alias("row"),
-        "source",
+        source,
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("identity"),
     )
-    rated = rows.join(rates.selectExpr("source AS name", "rate"), F.expr("source <=> name"))
+    rated = salted_join(rows, rates.select(source, "rate"), ["source"], ["identity"])
     copies = F.arrow_udf(poisson_quantiles, "long")(uniform("identity"), "rate")
     highest = rates.agg(F.max("rate")).first()[0] or 0.0
     counted = rated.select("row", "identity", copies.alias("copies"))

@@ -22,6 +22,7 @@ from tidelog.folders import Folder, materialize, workspace
 from tidelog.llm.batches import over_texts
 from tidelog.llm.mentions import BASE_KINDS, HARMLESS, find_mentions
 from tidelog.llm.rows import document_key
+from tidelog.operators.skew import salted_join
 
 LEARNED_KIND = "identifier"
 KINDS = (*BASE_KINDS, LEARNED_KIND)
@@ -118,7 +119,7 @@ def extract(
 
 
 def _spans_per_document(mentions: DataFrame, private: DataFrame) -> DataFrame:
-    learned = mentions.where("NOT base").join(private, "value", "left_semi")
+    learned = salted_join(mentions.where("NOT base"), private, ["value"], ["key"], "left_semi")
     spans = mentions.where("base").unionByName(learned.withColumn("seed_kind", F.lit(LEARNED_KIND)))
     rank = F.array_position(F.lit(list(KINDS)), F.col("seed_kind")).alias("rank")
     in_order = F.array_sort(F.collect_set(F.struct(rank, "start", "end", "seed_kind")))
@@ -144,16 +145,13 @@ def _bootstrap(
     min_confidence: float,
     min_support: int,
 ) -> tuple[DataFrame, DataFrame]:
-    """All known values and the trusted patterns. A value is as sure as its best pattern.
-
-    Both sides of each join are stored tables, so Spark can split the rows of a frequent pattern.
-    """
+    """All known values and the trusted patterns. A value is as sure as its best pattern."""
     trusted = (F.col("confidence") >= min_confidence) & (F.col("support") >= min_support)
     trusted &= F.col("kind") != HARMLESS
     patterns = _score_patterns(edges, known).where(trusted)
     for _ in range(rounds):
         patterns = materialize(patterns, "patterns", within=work)
-        offers = edges.join(patterns, "pattern").groupBy("value")
+        offers = salted_join(edges, patterns, ["pattern"], ["value"]).groupBy("value")
         best = offers.agg(F.max(F.struct("confidence", "kind")).alias("best"))
         fresh = best.select("value", "best.*").join(known, "value", "left_anti")
         fresh = materialize(fresh, "discovered", within=work)
@@ -168,7 +166,7 @@ def _score_patterns(edges: DataFrame, known: DataFrame) -> DataFrame:
     # An exact sum gives the same verdict at the threshold in whatever order rows arrive.
     mass = F.sum(F.col("confidence").cast("decimal(8,7)"))
     by_kind = (
-        edges.join(known, "value", "left")
+        salted_join(edges, known, ["value"], ["pattern"], "left")
         .groupBy("pattern", "kind")
         .agg(mass.alias("mass"), F.count("*").alias("support"))
     )

@@ -25,6 +25,7 @@ from tidelog.llm.batches import over_texts
 from tidelog.llm.rows import document_key
 from tidelog.operators.components import connected_components
 from tidelog.operators.ranking import highest_per_group
+from tidelog.operators.skew import salted_join
 
 BITS = 64
 HASH_SEED = 42
@@ -57,7 +58,7 @@ def near_duplicate_groups(
     prints = documents.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
     prints = materialize(prints, "fingerprints")
     leaders = _leaders(prints, F.col("doc_id"), max_distance)
-    return prints.join(leaders, "fingerprint").select(
+    return salted_join(prints, leaders, ["fingerprint"], ["doc_id"]).select(
         "doc_id",
         F.lower(F.lpad(F.hex("fingerprint"), BITS // 4, "0")).alias("fingerprint"),
         F.col("leader").alias("component_id"),
@@ -129,7 +130,8 @@ def _leaders(prints: DataFrame, rank: Column, max_distance: int) -> DataFrame:
         )
         labelled = materialize(labelled, "labelled", within=work)
         lowest = labelled.groupBy("component").agg(F.min("first").alias("leader"))
-        leaders = labelled.join(materialize(lowest, "lowest", within=work), "component")
+        lowest = materialize(lowest, "lowest", within=work)
+        leaders = salted_join(labelled, lowest, ["component"], ["fingerprint"])
         return materialize(leaders.drop("component"), "leaders")
 
 
@@ -165,7 +167,8 @@ def _buckets(prints: DataFrame, n_segments: int, work: Folder) -> DataFrame:
         "xxhash64(segment, -1 - low) AS bucket", "low", "segment"
     )
     buckets = neighbours.unionByName(shared)
-    return holders.join(buckets, ["segment", "low"]).select("bucket", "fingerprint")
+    members = salted_join(holders, buckets, ["segment", "low"], ["fingerprint"])
+    return members.select("bucket", "fingerprint")
 
 
 def _split(members: DataFrame, crowded: DataFrame, parts: int) -> DataFrame:
