@@ -7,7 +7,6 @@ and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidelog.folders import materialize, scratch
 from tidelog.llm import cotraining, mixing, personal_data, plans, simhash

@@ -113,11 +113,12 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_documents(spark, data_dir))
 
 
-def pack_documents(documents: DataFrame) -> DataFrame:
-    """Pack by the lengths that the token shards store. Equal texts form a duplicate cluster."""
+def pack_documents(documents: DataFrame, **limits: int | None) -> DataFrame:
+    """`pack` by the lengths that the token shards store. Equal texts form a duplicate cluster."""
     length = Encoder(tokenizer_file(BYTE_PAIR_FILE)).length("text")
     cluster = F.xxhash64(F.coalesce("text", F.lit(""))).alias("cluster")
-    return pack(documents.select("doc_id", "source", cluster, (length + 1).alias("n_tokens")))
+    items = documents.select("doc_id", "source", cluster, (length + 1).alias("n_tokens"))
+    return pack(items, **limits)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
