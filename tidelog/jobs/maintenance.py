@@ -95,8 +95,9 @@ def repair(source: DataFrame, log: VersionLog) -> DataFrame:
     fresh = wanted.join(drift, key, "left_semi").withColumn(MONTH, spec.month())
     fresh = materialize(fresh, "fresh")
 
-    months = _months_of(fresh) | _months_of(log.read().join(drift, key, "left_semi"))
-    kept = log.read_months(months).join(drift, key, "left_anti")
+    stale = salted_join(log.read(), drift, key, log.precedence, "left_semi")
+    months = _months_of(fresh) | _months_of(stale)
+    kept = salted_join(log.read_months(months), drift, key, log.precedence, "left_anti")
     position = log.position()
     if months:
         # A live source moves on between the comparison and the reading of the fresh rows.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.folders import Folder, materialize, scratch
+from tidelog.operators.skew import salted_join
 
 
 def connected_components(edges: DataFrame, within: Folder | None = None) -> DataFrame:
@@ -15,8 +16,8 @@ def connected_components(edges: DataFrame, within: Folder | None = None) -> Data
     takes the label of the first in rank among itself and its neighbours, and nodes of one label
     become one node. With random ranks a constant share of the nodes goes in each step, so even
     a long chain needs only logarithmically many (Boegeholz, Brand and Todor, "In-database
-    connected component analysis", 2020). A node's neighbours are only ever aggregated, never
-    collected, so a hub of any size is fine.
+    connected component analysis", 2020). A node's neighbours are aggregated or dealt over many
+    tasks, never collected, so a hub of any size is fine.
 
     A step's edges are freed once the next step has its own. The result reads the steps' labels,
     which are kept `within` the given workspace.
@@ -36,7 +37,7 @@ def connected_components(edges: DataFrame, within: Folder | None = None) -> Data
 
     for labels in reversed(steps):
         later = components.withColumnRenamed("node", "label")
-        components = labels.join(later, "label", "left").select(
+        components = salted_join(labels, later, ["label"], ["node"], "left").select(
             "node", F.coalesce("component", "label").alias("component")
         )
     return components
@@ -57,9 +58,11 @@ def _choose_labels(edges: DataFrame, step: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    labelled = edges
     for end in ("a", "b"):
-        edges = edges.join(labels.toDF(end, f"label_{end}"), end)
-    return _simplified(edges, F.col("label_a"), F.col("label_b"))
+        own = labels.toDF(end, f"label_{end}")
+        labelled = salted_join(labelled, own, [end], ["a", "b"], measured_on=edges)
+    return _simplified(labelled, F.col("label_a"), F.col("label_b"))
 
 
 def _simplified(edges: DataFrame, one: Column, other: Column) -> DataFrame:

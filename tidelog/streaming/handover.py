@@ -9,6 +9,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tidelog.folders import Folder, materialize, workspace
 from tidelog.operators.delta import as_stored
+from tidelog.operators.skew import salted_join
 from tidelog.session import local_table
 from tidelog.sources.monthly import MonthlyTable, definition
 from tidelog.sources.version_log import VersionLog
@@ -43,8 +44,8 @@ class StreamedLog(MonthlyTable):
         key = list(self.spec.key)
         last = self.deletes().groupBy(*key).agg(F.max("deleted_at").alias("_deleted_at"))
         hidden = F.coalesce("ts_ms", self.spec.millis(self.spec.version)) <= F.col("_deleted_at")
-        visible = stored.join(last, key, "left").where(~hidden.eqNullSafe(True))
-        return super().resolve(visible.drop("_deleted_at"))
+        judged = salted_join(stored, last, key, self.precedence, "left")
+        return super().resolve(judged.where(~hidden.eqNullSafe(True)).drop("_deleted_at"))
 
     def deletes(self) -> DataFrame:
         """The delete log: keys and `deleted_at`. Repeats act as one."""
