@@ -79,14 +79,17 @@ def _sync(spark: SparkSession, settings: Namespace) -> dict:
         target = DatabaseLog.open(_target_database(spark, settings), spec, state)
     else:
         raise ValueError("a database target needs --state, a folder for notes on unfinished runs")
-    _apply_scope(target, settings)
+    must_reload = _apply_scope(target, settings)
     added = adopt_new_columns(spec.schema, target) if settings.add_columns else []
 
     options = {name: getattr(settings, name) for name in ("strict", "lookback_ms", "chunk_rows")}
     if settings.cap_mark:
         options["now_ms"] = time.time_ns() // 1_000_000
     if settings.ledger:
-        result = sync_by_ledger(source, target, Ledger(Folder(spark, settings.ledger)), **options)
+        ledger = Ledger(Folder(spark, settings.ledger))
+        if must_reload:
+            ledger.override(target.spec.name, 0)
+        result = sync_by_ledger(source, target, ledger, **options)
     else:
         result = sync(source, target, **options)
     return {**asdict(result), "added_columns": added}
@@ -280,10 +283,10 @@ def _roles(settings: Namespace) -> dict:
     return {"key": tuple(settings.key), "version": settings.version, "created": settings.created}
 
 
-def _apply_scope(target: Target, settings: Namespace) -> None:
+def _apply_scope(target: Target, settings: Namespace) -> bool:
     """What the command line leaves unsaid stays as the target has it on record."""
     scope = target.scope
-    set_scope(target, settings.where or scope.condition, settings.marks_by or scope.marks_by)
+    return set_scope(target, settings.where or scope.condition, settings.marks_by or scope.marks_by)
 
 
 def _readable_target(spark: SparkSession, settings: Namespace) -> MonthlyTable | DatabaseLog:

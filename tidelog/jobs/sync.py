@@ -73,20 +73,22 @@ def sync(
     return append_delta(delta, target, position, chunk_rows, now_ms)
 
 
-def set_scope(target: Target, condition: str = EVERY_ROW, marks_by: str | None = None) -> None:
+def set_scope(target: Target, condition: str = EVERY_ROW, marks_by: str | None = None) -> bool:
     """Have all later jobs copy only the source rows that meet an SQL condition.
 
     Stored rows stay. The rows that a changed condition admits have to catch up. If it selects
     values of the column `marks_by`, such as stores, each of them does so from its own mark.
-    Otherwise the next sync reloads everything.
+    Otherwise the next sync reloads everything; the result says so, for callers who keep a ledger.
     """
     scope = target.scope
     if (condition, marks_by) == (scope.condition, scope.marks_by):
-        return
-    may_lag = scope.condition != EVERY_ROW or scope.marks_by
-    if may_lag and not marks_by:
+        return False
+    may_lag = scope.condition != EVERY_ROW or scope.marks_by is not None
+    must_reload = may_lag and marks_by is None
+    if must_reload:
         target.holds.hold(0)
     scope.record(condition, marks_by)
+    return must_reload
 
 
 def all_rows(source: Source, spec: TableSpec) -> DataFrame:
