@@ -82,18 +82,22 @@ def replay(
     batch_messages: int = 50_000_000,
     min_batches: int = 3,
     task_messages: int = 250_000,
+    min_tasks: int = 3,
     state_partitions: int | None = None,
 ) -> Feed:
     """A feed that delivers a Parquet table of messages from its start.
 
-    The table is first cut into files of at most `task_messages`. A batch then takes at most
-    `batch_messages`, and fewer if it would otherwise leave less than `min_batches`.
+    A batch takes at most `batch_messages`, and fewer if there would otherwise be less than
+    `min_batches`. The table is first cut into files of at most `task_messages`, at least
+    `min_tasks` of them for each batch.
     """
     messages = spark.read.schema(FEED_MESSAGES).parquet(path)
-    per_batch = min(batch_messages, _share(messages.count(), min_batches))
-    files_per_batch = ceil(per_batch / task_messages)
+    total = messages.count()
+    per_batch = min(batch_messages, _share(total, min_batches))
+    files_per_batch = min(per_batch, max(min_tasks, ceil(per_batch / task_messages)))
+    per_file = min(batch_messages // files_per_batch, _share(total, min_batches * files_per_batch))
     cut = scratch(spark, "feed") / "messages"
-    messages.write.option("maxRecordsPerFile", per_batch // files_per_batch).parquet(cut.path)
+    messages.write.option("maxRecordsPerFile", per_file).parquet(cut.path)
     cut.stamp_in_order([name for name in cut.names() if name.endswith(".parquet")])
     options = {"path": cut.path, "maxFilesPerTrigger": str(files_per_batch)}
     return Feed(spec, "parquet", options, state_partitions=state_partitions)
