@@ -94,7 +94,8 @@ def two_views(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """A stored table of `doc_id`, `key`, the vectors `content` and `metadata`, and any `good`.
 
     The texts are read once; training and scoring need only these narrow rows. A null source or
-    language is a category of its own, and a null `n_chars` is the length of the text.
+    language is a category of its own, a null text is empty and a null `n_chars` is the text's
+    length. Every row gives one row, also a repeated one, and a null id has no label.
     """
     views = documents.select(
         "doc_id",

@@ -88,7 +88,8 @@ def apply_rules(documents: DataFrame, rules: DecisionList) -> DataFrame:
     """Judge every document by the fixed limits and then by the learned rules, without a shuffle.
 
     Returns `doc_id`, five counts, `base_failed` for the fixed limits, `kept`, and the learned
-    `rule` that rejects the text, if any. Null and empty texts fail for their few words.
+    `rule` that rejects the text, if any. Null and empty texts fail for their few words. Every row
+    gives one row, also a repeated one or one without an id, and further columns are ignored.
     """
     counted = documents.select("doc_id", text_counts("text").alias("counts"))
     described = counted.withColumns(ratios(F.col("counts"))).select("*", "counts.*")

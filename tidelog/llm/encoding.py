@@ -33,7 +33,8 @@ class Encoder:
 
     A byte-level tokenizer never joins a word with the space, comma or full stop after it. So its
     texts are cut there, and a task has it encode each distinct word once, which is many times
-    faster. The file is read where the job starts and travels with the tasks.
+    faster. The file is read where the job starts and travels with the tasks. A special token that
+    a text spells out is encoded as that token, as the tokenizer does by default.
     """
 
     def __init__(self, path: str | Path) -> None:

@@ -66,6 +66,7 @@ def mix(documents: DataFrame, rates: DataFrame, seed: int = 0, numbered: bool =
     The result has the documents' columns. If `numbered`, it also has `copy_no` from 0 and the
     `shuffle_key` by which it is sorted, in place of any columns of these names. Rows of a source
     without a rate are left out. Rows that agree in `doc_id` and `text` get equally many copies.
+    Values are copied as they are, nulls included, and no rows give no rows.
     """
     # Within a struct, a null source joins like any other.
     source = F.struct("source").alias("source")

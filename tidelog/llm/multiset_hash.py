@@ -95,7 +95,7 @@ def from_hex(digits: Column) -> Column:
 
 
 def fingerprint_documents(documents: DataFrame) -> DataFrame:
-    """`doc_id` and `fingerprint` of every row, without a shuffle."""
+    """`doc_id` and `fingerprint` of every row, repeated or not. A null text counts as empty."""
     return documents.select("doc_id", multiset_hash(F.col("text")).alias("fingerprint"))
 
 

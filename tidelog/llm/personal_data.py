@@ -61,7 +61,10 @@ class Extraction:
     patterns: DataFrame
 
     def annotate(self, documents: DataFrame) -> DataFrame:
-        """`doc_id` and `spans`, an array of `kind`, `start` and `end` that may be empty."""
+        """`doc_id` and `spans`, an array of `kind`, `start` and `end`, for every row.
+
+        The array is empty for a null or clean text. Repeated rows each get the same spans.
+        """
         return self._with_spans(documents, F.col("doc_id"))
 
     def redact(self, documents: DataFrame) -> DataFrame:

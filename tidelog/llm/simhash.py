@@ -52,8 +52,9 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """`doc_id`, `fingerprint` in hex and `component_id`, the lowest id that links lead to.
 
-    Documents link if their fingerprints differ in at most `max_distance` bits. All texts without
-    words are in one group. `component_id` is null only if no member has an id.
+    Documents link if their fingerprints differ in at most `max_distance` bits. Null, empty and
+    blank texts are in one group. Every row gives one row, also a repeated one, and `component_id`
+    is null only if no member has an id.
     """
     prints = documents.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
     prints = materialize(prints, "fingerprints")

@@ -47,8 +47,9 @@ class TokenShards:
         """Encode all documents, each followed by `end_id`, into an empty or missing folder.
 
         Documents go by ascending `doc_id`, null first, and by a hash of the text on ties; repeated
-        rows are all written. The texts are shuffled once, into ranges of ids. A task holds one
-        shard at a time and closes it once it has `shard_tokens` tokens; no document is split.
+        rows are all written. A null or empty text is the end id alone, and no rows give no shards.
+        The texts are shuffled once, into ranges of ids. A task holds one shard at a time and closes
+        it once it has `shard_tokens` tokens; no document is split, however long.
         """
         if folder.names():
             raise FileExistsError(f"{folder.path} is not empty")

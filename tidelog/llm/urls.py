@@ -137,7 +137,8 @@ def judge_urls(
 
     The longest fitting rule decides, and a block wins among equally long ones. Without a rule a
     page is blocked if the model's score exceeds the threshold. Rules become part of the query,
-    which suits a hand-written list of up to some hundred.
+    which suits a hand-written list of up to some hundred. Every row gives one row, and a null or
+    malformed address is judged by its empty host and path.
     """
     host, path = F.col("host"), F.col("path")
     fitting = [

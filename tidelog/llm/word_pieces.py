@@ -99,7 +99,7 @@ def count_tokens(documents: DataFrame, automaton: LongestMatchAutomaton) -> Data
     """`doc_id`, `n_words`, `n_tokens` and `n_unknown` of every row, without a shuffle.
 
     Words lie between ASCII white space and may have any length. One that the vocabulary can't
-    cover is a single unknown token. Null and empty texts count 0.
+    cover is a single unknown token. Null and empty texts count 0, and repeated rows all stay.
     """
 
     def count(texts: pa.Array) -> pa.StructArray:
