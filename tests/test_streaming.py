@@ -59,7 +59,7 @@ STATUSES = {
     ],
     "bad_image": [
         GOOD.replace('"c"', '"d"'),
-        with_field('"x": 1, "x": 2, "seen": 1.0'),
+        *map(with_field, ('"x": 1, "x": 2, "seen": 1.0', '"seen": {"x": 1, "x": 2}')),
         *(GOOD.replace('{"id": "a"}', image) for image in ("null", "{}", "[]", '"a"', '{"id": 7}')),
         *map(with_field, ('"seen": 1.0', '"seen": "1"', '"seen": true', '"seen": 2147483648')),
         *map(with_field, ('"is_fraud": 32768', f'"created_at": {2**63}', '"points": "NaN"')),

@@ -117,20 +117,22 @@ def _frame(spec: TableSpec) -> str:
         found = f"filter({keys}, name -> array_contains({known}, name))"
         return f"size({found}) = size(array_distinct({found}))"
 
-    slots = _slots(spec)
-    known_fields = f"op variant, ts_ms variant, before struct<{slots}>, after struct<{slots}>"
-    checked_fields = f"struct<{slots}, _corrupt_record: string>"
+    def fields(schema: str) -> str:
+        return f"to_variant_object(from_json(payload, {schema!r}))"
+
+    slots, envelope = _slots(spec), "op variant, ts_ms variant"
     image = f"""get_json_object(payload,
         if(get_json_object(payload, '$.op') = '{DELETE}', '$.before', '$.after'))"""
+    checked = f"struct<{slots}, _corrupt_record: string>"
+    damage = f"from_json({image}, {checked!r}, {_STRICT})._corrupt_record"
+    with_images = fields(f"{envelope}, before struct<{slots}>, after struct<{slots}>")
     return f"""coalesce(
         try_parse_json({_FRAMED}),
         CASE WHEN get(from_json({_FRAMED}, 'array<string>', {_STRICT}), 1)
                       = string(xxhash64(payload))
                   AND {once_each("payload", _ENVELOPE_KEYS)} AND {once_each(image, spec.columns)}
-                  AND from_json({image}, {checked_fields!r}, {_STRICT})._corrupt_record IS NULL
-             THEN to_variant_object(array(
-                 to_variant_object(from_json(payload, {known_fields!r})),
-                 CAST(xxhash64(payload) AS variant))) END)"""
+             THEN to_variant_object(array(if({damage} IS NULL, {with_images}, {fields(envelope)}),
+                                          CAST(xxhash64(payload) AS variant))) END)"""
 
 
 def _slots(spec: TableSpec) -> str:
