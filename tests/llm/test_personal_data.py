@@ -57,7 +57,7 @@ def test_the_linear_scans_find_what_the_plain_patterns_find(text):
     assert all(taken.isdisjoint(range(one.start, one.end)) for one in mentions if not one.base)
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "1 ", "a@", "+1(", "a1-", "(1) "])
+@pytest.mark.parametrize("unit", ["a", "1", "1.", "1 ", "a@", "+1(", "a1-", "(1) ", "='", ": "])
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
     list(find_mentions(unit * 100_000 + "@"))
@@ -114,6 +114,25 @@ def test_redaction_covers_overlapping_and_touching_values(spark):
     assert redacted(spark, list(texts)) == list(texts.values())
 
 
+def test_announced_credentials_go_whole_however_few_there_are(spark):
+    texts = {
+        'ACCESS_TOKEN = "0A1B2C3D4E5F"': 'ACCESS_TOKEN = "[IDENTIFIER]"',
+        '{"password": "horse&battery!"}': '{"password": "[IDENTIFIER]"}',
+        f"secret='ab{CARD}cd'": "secret='[IDENTIFIER]'",
+        "Authorization: Bearer ab12.cd34.ef56": "Authorization: Bearer [IDENTIFIER]",
+        "then send 0A1B2C3D4E5F again": "then send [IDENTIFIER] again",
+    }
+    clean = ["The secret: patience.", 'title = "Wanderings"', "token = next_token", 'token = ";"']
+    assert redacted(spark, [*texts, *clean]) == [*texts.values(), *clean]
+
+
+def test_no_credential_of_the_sample_outlives_redaction(spark, sample_dir):
+    corpus = plans.read_documents(spark, sample_dir)
+    has_credential = "text RLIKE '[0-9a-fA-F]{32}'"
+    assert not corpus.where(has_credential).isEmpty()
+    assert extract(corpus).redact(corpus).where(has_credential).isEmpty()
+
+
 def test_awkward_rows_all_stay_and_only_personal_data_changes(spark):
     private = [(None, "to a@b.cd", None, None, None)] * 2 + [(1, "a@b.cd", "en", "a", 6)]
     cleaned = [(None, "to [EMAIL]", None, None, 10)] * 2 + [(1, "[EMAIL]", "en", "a", 7)]

@@ -37,7 +37,11 @@ _DATE_OR_AMOUNT = re.compile(
     r"|[0-9]++\.[0-9]{1,2}"
 )
 # Words that announce a credential.
-_SECRET_CUE = re.compile(r"(?:password|passwd|secret|api[_-]?key)\s*[:=]\s*[\"']?$")
+_SECRET_CUE = re.compile(
+    r"(?:password|passwd|passphrase|secret|token|(?:api|access|secret|private)[_-]?key)"
+    r"[\"']?\s*[:=]\s*[\"']?$|\bbearer\s+$"
+)
+_ASSIGNED_IN_QUOTES = re.compile(r"""[:=][ \t]*+(?:"([^\s"]++)"|'([^\s']++)')""")
 
 _NEAREST_WORDS = re.compile(r"(\W*+[^\W\d]++)(\W++[^\W\d]++)?")
 _RUN = re.compile(r"[A-Za-z0-9]+")
@@ -54,16 +58,18 @@ class Mention(NamedTuple):
 
 
 def find_mentions(text: str) -> Iterator[Mention]:
-    """The base spans by kind and start, then the candidates that lie outside all of them.
+    """The base spans by kind and start, quoted credentials, and the candidates outside all these.
 
     A candidate has a digit or an @ and at least `MIN_CANDIDATE_CHARS` characters, so ordinary
     words never become one.
     """
-    if not _ANCHOR.search(text):
-        return
-    spans = list(base_spans(text))
+    anchored = _ANCHOR.search(text)
+    spans = [*(base_spans(text) if anchored else ()), *_quoted_secrets(text)]
     for kind, start, end in spans:
-        yield Mention(start, end, True, kind, text[start:end], patterns_of(text, start, end))
+        patterns = patterns_of(text, start, end)
+        yield Mention(start, end, kind in BASE_KINDS, kind, text[start:end], patterns)
+    if not anchored:
+        return
     for start, end in _candidates(text, sorted(span[1:] for span in spans)):
         kind = _seed_kind(text[start:end], _before(text, start))
         yield Mention(start, end, False, kind, text[start:end], patterns_of(text, start, end))
@@ -92,6 +98,16 @@ def patterns_of(text: str, start: int, end: int) -> list[str]:
     return patterns
 
 
+def _quoted_secrets(text: str) -> Iterator[tuple[str, int, int]]:
+    """The quotes tell where an announced credential ends, so it may hold any signs or no digit."""
+    if '"' not in text and "'" not in text:
+        return
+    for found in _ASSIGNED_IN_QUOTES.finditer(text):
+        start, end = found.span(found.lastindex)
+        if end - start >= MIN_CANDIDATE_CHARS and _SECRET_CUE.search(_before(text, start)):
+            yield SECRET, start, end
+
+
 def _candidates(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
     """Only the lines with a digit or an @ are cut into tokens."""
     place = 0
