@@ -10,6 +10,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import table
 from tidelog.llm import plans
 from tidelog.llm.mixing import mix, poisson_quantiles, repetition_rates
+from tidelog.llm.rows import repeated
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +59,31 @@ def test_only_the_seed_changes_the_mix(skewed):
     assert first != mix(skewed, rates, seed=1).collect()
 
 
+@pytest.mark.parametrize("doc_id", [-1, None])
+def test_a_row_that_is_a_third_of_the_table_keeps_its_weight_and_is_spread(spark, skewed, doc_id):
+    corpus = skewed.union(table(spark, [(doc_id, "again", "en", "copies", 5)] * 5000))
+    mixed = mix(corpus, repetition_rates(corpus, {"hot": 4, "copies": 1})).collect()
+    places = [place for place, row in enumerate(mixed) if row.source == "copies"]
+    assert len(places) == pytest.approx(3000, rel=0.1)
+    assert sorted(mixed[place].copy_no for place in places) == list(range(len(places)))
+    per_fifth = Counter(5 * place // len(mixed) for place in places)
+    assert per_fifth == pytest.approx(dict.fromkeys(range(5), 600), rel=0.2)
+
+
+def test_a_repeated_row_changes_nothing_for_the_others(spark, skewed):
+    rates = repetition_rates(skewed)
+    corpus = skewed.union(table(spark, [(-1, "again", "en", "warm", 5)] * 2))
+    assert mix(corpus, rates).where("doc_id >= 0").collect() == mix(skewed, rates).collect()
+
+
+def test_copies_are_numbered_once_each_however_many_there_are(spark):
+    sizes = [0, 1, 64, 65, 4096, 4097, 300_000]
+    rows = spark.range(1).select(F.explode(F.lit(sizes)).alias("size"))
+    copies = repeated(rows.withColumn("copies", F.col("size")), max(sizes)).groupBy("size")
+    found = copies.agg(F.count("*"), F.count_distinct("copy_no"), F.max("copy_no"))
+    assert sorted(found.collect()) == [(size, size, size, size - 1) for size in sizes if size]
+
+
 def test_awkward_rows_are_copied_whole(awkward):
     rates = repetition_rates(awkward, total=60)
     mixed = mix(awkward, rates, numbered=False)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidelog.folders import materialize
 from tidelog.functions.rows import quoted
-from tidelog.llm.rows import repeated, uniform
+from tidelog.llm.rows import details_hash, repeated, uniform
 from tidelog.operators.skew import salted_join
 from tidelog.session import local_table
 
@@ -65,19 +65,23 @@ def mix(documents: DataFrame, rates: DataFrame, seed: int = 0, numbered: bool =
 
     The result has the documents' columns. If `numbered`, it also has `copy_no` from 0 and the
     `shuffle_key` by which it is sorted, in place of any columns of these names. Rows of a source
-    without a rate are left out. Rows that agree in `doc_id` and `text` get equally many copies.
-    Values are copied as they are, nulls included, and no rows give no rows.
+    without a rate are left out. A row that is repeated n times is drawn once, at n times its rate,
+    which is the same as n independent draws. Values are copied as they are, nulls included, and no
+    rows give no rows.
     """
+    rows, most_repeats = _without_repeats(documents, seed)
     # Within a struct, a null source joins like any other.
     source = F.struct("source").alias("source")
-    rows = documents.select(
-        F.struct("*").alias("row"),
-        source,
-        F.xxhash64(F.lit(seed), "doc_id", "text").alias("identity"),
+    rated = salted_join(
+        rows.withColumn("source", F.struct("row.source")),
+        rates.select(source, "rate"),
+        ["source"],
+        ["identity"],
+        measured_on=documents.select(source),
     )
-    rated = salted_join(rows, rates.select(source, "rate"), ["source"], ["identity"])
-    copies = F.arrow_udf(poisson_quantiles, "long")(uniform("identity"), "rate")
-    highest = rates.agg(F.max("rate")).first()[0] or 0.0
+    mean = F.col("rate") * F.col("repeats")
+    copies = F.arrow_udf(poisson_quantiles, "long")(uniform("identity"), mean)
+    highest = (rates.agg(F.max("rate")).first()[0] or 0.0) * most_repeats
     counted = rated.select("row", "identity", copies.alias("copies"))
     mixed = repeated(counted, _possible_counts(highest)[-1])
     keyed = mixed.withColumn("shuffle_key", F.xxhash64("identity", "copy_no"))
@@ -100,6 +104,25 @@ def poisson_quantiles(draws: pa.Array, rates: pa.Array) -> pa.Array:
     return pa.array(found)
 
 
+def _without_repeats(documents: DataFrame, seed: int) -> tuple[DataFrame, int]:
+    """Each distinct `row` with its `identity` and its `repeats`, and an upper bound of these.
+
+    The identity comes from id and text, and only for a row without an id from its other columns
+    too. If the ids show that no row is repeated, the texts needn't be compared.
+    """
+    details = details_hash(documents)
+    identity = F.xxhash64(F.lit(seed), "doc_id", "text", F.when(F.isnull("doc_id"), details))
+    rows = documents.select(
+        F.struct("*").alias("row"), identity.alias("identity"), details.alias("details")
+    )
+    most = documents.groupBy("doc_id").count().agg(F.max("count")).first()[0] or 1
+    if most == 1:
+        return rows.select("row", "identity", F.lit(1).alias("repeats")), most
+    alike = rows.groupBy("identity", "details")
+    distinct = alike.agg(F.first("row").alias("row"), F.count("*").alias("repeats"))
+    return distinct.drop("details"), most
+
+
 def _possible_counts(rate: float) -> range:
     """Counts outside this range are less likely than a 53-bit draw can tell."""
     reach = 9 * math.sqrt(rate) + 15

@@ -2,10 +2,12 @@
 
 import math
 from collections.abc import Mapping
+from itertools import count, takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidelog.functions.rows import quoted
 from tidelog.operators.ranking import POSITION, top_per_group
 
 # No task writes more copies than this from one row.
@@ -17,6 +19,13 @@ def document_key() -> Column:
     return F.concat_ws(":", "doc_id", F.xxhash64("text"))
 
 
+def details_hash(documents: DataFrame) -> Column:
+    """A hash of all columns but `text`, whatever their types."""
+    details = F.struct(*(F.col(quoted(name)) for name in documents.columns if name != "text"))
+    # JSON tells null from "null", and the cast keeps the microseconds that JSON drops.
+    return F.xxhash64(F.to_json(details), details.cast("string"))
+
+
 def uniform(*seeds: Column | str) -> Column:
     """A number in [0, 1) that looks random and depends on the given values alone."""
     return F.shiftrightunsigned(F.xxhash64(*seeds), 11) / float(2**53)
@@ -59,14 +68,21 @@ def repeated(rows: DataFrame, most: int) -> DataFrame:
     """Every row as often as its column `copies` says, with `copy_no` from 0.
 
     `most` is an upper bound of `copies`. Rows with very many copies are first dealt out over the
-    cluster, so that no task writes them all.
+    cluster, in steps that each make at most `COPIES_PER_ROW` of one, so no task writes them all.
     """
-    few = rows.where(F.col("copies").between(1, COPIES_PER_ROW)).withColumn("first", F.lit(0))
+
+    def fanned_out(part: DataFrame, stride: int) -> DataFrame:
+        last = F.least(F.col("copy_no") + stride * COPIES_PER_ROW, F.col("copies")) - 1
+        numbers = F.sequence("copy_no", last, F.lit(stride).cast("long"))
+        return part.withColumn("copy_no", F.explode(numbers))
+
+    rows = rows.withColumn("copy_no", F.lit(0).cast("long"))
+    few = rows.where(F.col("copies").between(1, COPIES_PER_ROW))
     if most > COPIES_PER_ROW:
-        firsts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_PER_ROW))
-        many = rows.where(F.col("copies") > COPIES_PER_ROW).withColumn("first", F.explode(firsts))
+        many = rows.where(F.col("copies") > COPIES_PER_ROW)
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        few = few.unionByName(many.repartition(partitions))
-    last = F.least(F.col("first") + COPIES_PER_ROW, F.col("copies")) - 1
-    numbers = F.sequence(F.col("first").cast("long"), last.cast("long"))
-    return few.withColumn("copy_no", F.explode(numbers)).drop("first", "copies")
+        strides = takewhile(lambda stride: stride < most, (COPIES_PER_ROW**n for n in count(1)))
+        for stride in reversed(list(strides)):
+            many = fanned_out(many, stride).repartition(partitions)
+        few = few.unionByName(many)
+    return fanned_out(few, 1).drop("copies")

@@ -20,9 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.folders import Folder, materialize, workspace
-from tidelog.functions.rows import quoted
 from tidelog.llm.batches import over_texts
-from tidelog.llm.rows import document_key
+from tidelog.llm.rows import details_hash, document_key
 from tidelog.operators.components import connected_components
 from tidelog.operators.ranking import highest_per_group
 from tidelog.operators.skew import salted_join
@@ -82,11 +81,10 @@ def drop_near_duplicates(
     leaders = _leaders(materialize(prints, "fingerprints"), rank, max_distance)
     kept = leaders.where("first = leader").select("leader.key")
 
-    others = [F.col(quoted(name)) for name in documents.columns if name != "text"]
     rows = documents.select(
         F.struct("*").alias("row"),
         document_key().alias("key"),
-        F.xxhash64(F.struct(*others).cast("string")).alias("tie"),
+        details_hash(documents).alias("tie"),
     )
     return highest_per_group(rows, ["key"], ["tie"]).join(kept, "key", "left_semi").select("row.*")
 
