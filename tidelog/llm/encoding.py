@@ -3,7 +3,7 @@
 import json
 import os
 from functools import cached_property
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -63,6 +63,19 @@ class Encoder:
 
         return over_texts(lengths, "long", WIDE_PORTION_BYTES)(text)
 
+    def pieces(self, text: Column | str, end_id: int, size: int) -> Column:
+        """A text's ids and then `end_id`, as arrays of `size` ids; only the last may be shorter."""
+
+        def cut(texts: pa.Array) -> pa.Array:
+            ids, offsets = self.encode(texts)
+            tokens = np.insert(ids, offsets[1:], end_id).astype(np.int32)
+            bounds = pairwise(offsets_of(np.diff(offsets) + 1).tolist())
+            starts = [range(first, end, size) for first, end in bounds]
+            pieces = pa.ListArray.from_arrays([*chain.from_iterable(starts), len(tokens)], tokens)
+            return pa.ListArray.from_arrays(offsets_of(list(map(len, starts))), pieces)
+
+        return over_texts(cut, "array<array<int>>", WIDE_PORTION_BYTES)(text)
+
     def _recall(self, words: pa.Array) -> pa.Array:
         """The bytes of the ids of distinct words; those that are new are encoded first."""
         if self._words.nbytes + self._ids.nbytes > MEMO_BYTES:

@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 from tidelog.folders import materialize
 from tidelog.llm.rows import repeated
+from tidelog.operators.skew import salted_join
+
+CAPACITY = 2048
 
 _PIECE = "doc_id long, copy_no long, source string, cluster long, start long, n_tokens long"
 _PLACED = f"{_PIECE}, bin_id long, bin_offset long"
@@ -36,7 +39,7 @@ class _Bin:
 
 def pack(
     items: DataFrame,
-    capacity: int = 2048,
+    capacity: int = CAPACITY,
     max_per_source: int | None = 1,
     lot_pieces: int = 4096,
 ) -> DataFrame:
@@ -88,6 +91,34 @@ def pack(
     return dealt.groupBy("lot").applyInArrow(pack_lot, _PLACED)
 
 
+def assemble(placed: DataFrame, contents: DataFrame) -> DataFrame:
+    """The sequences themselves: `bin_id`, `ids`, and the `doc_ids` and `lengths` of their pieces.
+
+    A trainer needs the lengths to keep attention within each piece. Sequences are not padded, and
+    pieces without tokens are left out. A piece whose ids are missing or of another length than
+    was packed fails the job, since it would shift all that follow it.
+
+    Args:
+        placed: The result of `pack`.
+        contents: One row with the `ids` for each distinct `doc_id`, `cluster` and `start`.
+    """
+    # Within a struct, a null id or cluster joins like any other.
+    names = "doc_id", "cluster", "start"
+    piece = F.struct(*(F.col(name).cast("long").alias(name) for name in names)).alias("piece")
+    places = placed.where("n_tokens > 0").select(piece, "bin_id", "bin_offset", "n_tokens")
+    filled = salted_join(places, contents.select(piece, "ids"), ["piece"], ["bin_id"], "left")
+    mismatch = F.raise_error(F.format_string("%s has other ids than packed", F.to_json("piece")))
+    ids = F.when(F.size("ids") == F.col("n_tokens"), F.col("ids")).otherwise(mismatch)
+    part = F.struct("bin_offset", "piece.doc_id", ids.alias("ids"))
+    bins = filled.groupBy("bin_id").agg(F.sort_array(F.collect_list(part)).alias("parts"))
+    return bins.select(
+        "bin_id",
+        F.flatten("parts.ids").alias("ids"),
+        F.col("parts.doc_id").alias("doc_ids"),
+        F.transform("parts.ids", lambda own: F.size(own)).alias("lengths"),
+    )
+
+
 def best_fit(
     pieces: Iterable[tuple[int, int, int]], capacity: int, max_per_source: int | None
 ) -> Iterator[tuple[int, int]]:

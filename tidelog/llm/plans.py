@@ -11,7 +11,7 @@ from tidelog.folders import scratch
 from tidelog.llm import cotraining, decision_list, mixing, personal_data, simhash, word_pieces
 from tidelog.llm.encoding import Encoder, tokenizer_file
 from tidelog.llm.mentions import BASE_KINDS
-from tidelog.llm.packing import pack
+from tidelog.llm.packing import CAPACITY, assemble, pack
 from tidelog.llm.token_shards import TokenShards
 from tidelog.sources.dataset import discover_table
 
@@ -116,14 +116,25 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_documents(documents: DataFrame, **limits: int | None) -> DataFrame:
     """`pack` by the lengths that the token shards store. Equal texts form a duplicate cluster."""
     length = Encoder(tokenizer_file(BYTE_PAIR_FILE)).length("text")
-    cluster = F.xxhash64(F.coalesce("text", F.lit(""))).alias("cluster")
-    items = documents.select("doc_id", "source", cluster, (length + 1).alias("n_tokens"))
+    items = documents.select("doc_id", "source", _cluster(), (length + 1).alias("n_tokens"))
     return pack(items, **limits)
 
 
+def fill_sequences(documents: DataFrame, placed: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """`assemble` for a stored result of `pack_documents`. Copies of a row are encoded once."""
+    pieces = Encoder(tokenizer_file(BYTE_PAIR_FILE)).pieces("text", END_ID, capacity)
+    texts = documents.select("doc_id", _cluster(), "text").dropDuplicates(["doc_id", "cluster"])
+    cut = texts.select("doc_id", "cluster", F.posexplode(pieces).alias("number", "ids"))
+    return assemble(placed, cut.withColumn("start", F.col("number").cast("long") * capacity))
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return discover_table(spark, data_dir, "documents")
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return discover_table(spark, data_dir, "labels")
+
+
+def _cluster() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit(""))).alias("cluster")
