@@ -6,9 +6,14 @@ included. Every stage takes nulls in any column, reads a null text as empty and
 and gives no rows for no rows.
 """
 
+import argparse
+import json
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tidelog.folders import materialize, scratch
+from tidelog.folders import Folder, materialize, scratch
 from tidelog.llm import cotraining, mixing, personal_data, plans, simhash
 
 
@@ -61,3 +66,42 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             consumed.remove()
         consumed = folder
     return docs
+
+
+def prepare(spark: SparkSession, sf_dir: str, output: Folder) -> dict[str, DataFrame]:
+    """Keep each stage's result in `output` under its name, and the token ids under `sequences`.
+
+    A result appears whole or not at all, and one that is there is not made again. So a job that
+    was stopped goes on after its last finished stage; for other input, take another folder.
+    """
+    docs, results = plans.read_documents(spark, sf_dir), {}
+    for name, stage in STAGES:
+        docs = results[name] = _kept(output, name, partial(stage, spark, docs, sf_dir))
+    *_, mixed, placed = results.values()
+    results["sequences"] = _kept(output, "sequences", partial(plans.fill_sequences, mixed, placed))
+    return results
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("--data", required=True, help="holds documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="gets a Parquet table for each stage")
+    options = parser.parse_args()
+    spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
+    results = prepare(spark, options.data, Folder(spark, options.output))
+    print(json.dumps({name: rows.count() for name, rows in results.items()}))
+
+
+def _kept(output: Folder, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+    if not (output / name).exists():
+        draft = output.new_child(f"_{name}")
+        try:
+            make().write.parquet((draft / name).path)
+            (draft / name).move_to(output / name)
+        finally:
+            draft.remove()
+    return output.spark.read.parquet((output / name).path)
+
+
+if __name__ == "__main__":
+    main()

@@ -3,12 +3,15 @@ import sys
 
 import pytest
 from pyspark import cloudpickle
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.compare import rows_of
 from tests.llm.corpus import awkward_rows, labelled_corpus, prose, table, with_clashes
 from tests.support import column
 from tidelog.folders import materialize
+from tidelog.llm import plans
+from tidelog.llm.encoding import tokenizer_file
 from tidelog.llm.word_pieces import LongestMatchAutomaton
 from tidelog.session import fork_session
 
@@ -52,9 +55,33 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, monkeypa
     assert rows_of(corpus_pipeline.run(large, corpus_dir)) == rows_of(packed)
 
 
-def test_empty_tables_pass_through_all_stages(spark, tmp_path):
+def test_a_stopped_job_resumes_and_ends_with_the_redacted_tokens(
+    spark, corpus_dir, given, monkeypatch
+):
+    def broken(spark, docs, sf_dir):
+        return docs.selectExpr("string(raise_error('cut off')) AS text")
+
+    stages = corpus_pipeline.STAGES
+    failing = [(name, broken) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + failing[2:])
+    with pytest.raises(Exception, match="cut off"):
+        corpus_pipeline.prepare(spark, corpus_dir, given)
+    assert given.names() == sorted(name for name, _ in stages[:2])
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", failing[:2] + stages[2:])
+    *_, mixed, _, sequences = corpus_pipeline.prepare(spark, corpus_dir, given).values()
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(plans.BYTE_PAIR_FILE)))
+    texts = [text or "" for (text,) in mixed.select("text").collect()]
+    encoded = tokenizer.encode_batch(texts, add_special_tokens=False)
+    expected = sorted(token for text in encoded for token in [*text.ids, plans.END_ID])
+    assert sorted(token for row in sequences.collect() for token in row.ids) == expected
+
+
+def test_empty_tables_pass_through_all_stages(spark, tmp_path, given):
     folder = write_tables(tmp_path, *labelled_corpus(spark, size=0, labelled=0))
     assert corpus_pipeline.run(spark, folder).count() == 0
+    results = corpus_pipeline.prepare(spark, folder, given / "output")
+    assert all(rows.isEmpty() for rows in results.values())
 
 
 def test_task_code_runs_where_the_library_is_not_installed():
