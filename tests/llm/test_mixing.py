@@ -52,6 +52,18 @@ def test_the_mix_meets_its_weights_even_from_a_single_document(skewed):
     assert len({row.source for row in mixed[:100]}) == 4
 
 
+def test_the_texts_are_read_once(spark, skewed):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(texts: pa.Array) -> pa.Array:
+        reads.add(len(texts))
+        return texts
+
+    watched = skewed.withColumn("text", F.arrow_udf(counted, "string")("text"))
+    mix(watched, repetition_rates(watched, temperature=1)).collect()
+    assert reads.value == skewed.count()
+
+
 def test_only_the_seed_changes_the_mix(skewed):
     rates = repetition_rates(skewed)
     first = mix(skewed, rates).collect()

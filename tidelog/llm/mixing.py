@@ -87,7 +87,7 @@ def mix(documents: DataFrame, rates: DataFrame, seed: int = 0, numbered: bool =
     keyed = mixed.withColumn("shuffle_key", F.xxhash64("identity", "copy_no"))
     added = ("copy_no", "shuffle_key") if numbered else ()
     kept = [f"row.{quoted(name)}" for name in documents.columns if name.lower() not in added]
-    return keyed.orderBy("shuffle_key").select(*kept, *added)
+    return _sorted_by_hash(keyed, "shuffle_key").select(*kept, *added)
 
 
 def poisson_quantiles(draws: pa.Array, rates: pa.Array) -> pa.Array:
@@ -123,6 +123,13 @@ def _without_repeats(documents: DataFrame, seed: int) -> tuple[DataFrame, int]:
     return distinct.drop("details"), most
 
 
+def _sorted_by_hash(rows: DataFrame, key: str) -> DataFrame:
+    """Ranges of equal width are equally full, so no pass over the texts has to sample bounds."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    range_no = F.shiftright((F.shiftright(key, 32) + 2**31) * partitions, 32).cast("int")
+    return rows.repartitionById(partitions, range_no).sortWithinPartitions(key)
+
+
 def _possible_counts(rate: float) -> range:
     """Counts outside this range are less likely than a 53-bit draw can tell."""
     reach = 9 * math.sqrt(rate) + 15
