@@ -20,7 +20,7 @@ from tests.datasets import (
 )
 from tests.support import column, interrupt, log_of, physical_plan
 from tidelog.jobs.maintenance import compact, retain
-from tidelog.jobs.sync import sync
+from tidelog.jobs.sync import set_scope, sync
 from tidelog.schemas import FEED_MESSAGES, SOURCE_VISITS, VISITS
 from tidelog.session import local_table
 from tidelog.sources.batches import BatchTable
@@ -180,6 +180,17 @@ def test_a_stream_takes_over_a_polled_target(spark, inbox, given, kind):
         assert rows_of(target.read().select("updated_at", "points")) == [(1, 1.0), (2, 3.0)]
 
 
+def test_a_stream_obeys_the_filter_of_a_polled_target(inbox, given):
+    inbox.deliver(
+        message(1, event("c", 1, **visit("a", 1, 1, store_id="listed"))),
+        message(2, event("c", 2, **visit("b", 2, 2, store_id="other"))),
+    )
+    target = VersionLog.open(given / "log", VISITS)
+    set_scope(target, "store_id = 'listed'", marks_by="store_id")
+    follow_into(inbox.feed, target, given / "progress").awaitTermination()
+    assert column(target.read(), "id") == ["a"]
+
+
 def test_a_batch_that_a_restart_repeats_lands_once(inbox, given, monkeypatch):
     for offset in range(3):
         inbox.deliver(message(offset, GOOD))

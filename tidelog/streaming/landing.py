@@ -136,12 +136,14 @@ def follow_tables(feeds: Sequence[Feed], folder: Folder) -> dict[str, Mirror]:
 def follow_into(feed: Feed, target: Target, progress: Folder) -> StreamingQuery:
     """Append inserts and updates to the very target, folder or database, that a sync has filled.
 
-    Readers of the target need no change when the stream takes over from polling. It has no column
-    for the order of events, so between batches the later arrival of a version wins. A folder can
-    instead become a `handover.StreamedLog`, which keeps that order and applies hard deletes.
+    Readers of the target need no change when the stream takes over from polling, and its scope
+    still holds. It has no column for the order of events, so between batches the later arrival of
+    a version wins. A folder can instead become a `handover.StreamedLog`, which keeps that order
+    and applies hard deletes.
     """
     spec = target.spec
     changes = feed.changes(progress.spark).where(F.col("op") != DELETE)
+    changes = changes.where(target.scope.condition)
 
     def append(events: DataFrame, _: int) -> None:
         versions = highest_per_group(events, [*spec.key, spec.version], EVENT_ORDER)
