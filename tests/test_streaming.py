@@ -1,5 +1,6 @@
 """The change feed. All payloads are made up, and many are broken on purpose."""
 
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -230,6 +231,37 @@ def test_live_totals_take_back_what_changed(inbox, given, monkeypatch, after_the
     assert run_with_a_stop(totals, monkeypatch, after_the_write) == [("c", 2, 6.0)]
 
 
+def test_live_totals_update_their_state_for_many_keys_at_once(spark, inbox, given):
+    inserts = [event("c", 10, id=str(no), phone_number="first", points=1) for no in range(900)]
+    updates = [event("u", 20, id=str(no), phone_number="second", points=2) for no in range(600)]
+    deletes = [event("d", 20, id=str(no)) for no in range(100)]
+    inbox.deliver(*map(message, range(1600), [*updates[:300], *inserts, *updates[300:], *deletes]))
+    feed = replay(spark, SOURCE_VISITS, str(inbox.path), state_partitions=2)
+    totals = LiveTotals(given, feed, "phone_number", "points")
+    query = totals.follow()
+    query.awaitTermination()
+    assert rows_of(totals.read()) == [("first", 300, 300.0), ("second", 500, 1000.0)]
+    assert 0 < sum(batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress) < 20
+
+
+def test_live_totals_find_their_keys_after_a_restart_that_expects_more(inbox, given):
+    last = 2**62 + 1
+    first_run = [
+        message(last, event("c", 10, id="a", phone_number="stays", points=1)),
+        message(None, event("c", 10, id="A", phone_number="goes", points=2)),
+    ]
+    second_run = [
+        message(last - 1, event("u", 10, id="a", phone_number="stale", points=4)),
+        message(0, event("u", 10, id="A", phone_number="stays", points=8)),
+    ]
+    for expected_keys, messages in [(1, first_run), (10**9, second_run)]:
+        inbox.deliver(*messages)
+        feed = replace(inbox.feed, expected_keys=expected_keys)
+        totals = LiveTotals(given, feed, "phone_number", "points")
+        totals.follow().awaitTermination()
+    assert rows_of(totals.read()) == [("stays", 2, 9.0)]
+
+
 def test_windows_count_late_changes_and_no_redeliveries(spark, inbox, given, monkeypatch):
     windows = partial(ChangeWindows, given, inbox.feed, "points", width_ms=100)
     first = event("c", 199, id="a", points=1)

@@ -30,6 +30,8 @@ class Feed:
             off what has arrived and then ends.
         state_partitions: Over how many tasks a job spreads its state, which can't be changed after
             its first start. The default is the session's number of shuffle partitions.
+        expected_keys: Roughly how many keys the feed will ever carry. A job lays out its state by
+            this at its first start. It is no limit, and no result depends on it.
     """
 
     spec: TableSpec
@@ -37,6 +39,7 @@ class Feed:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     interval: str | None = None
     state_partitions: int | None = None
+    expected_keys: int = 50_000_000
 
     def messages(self, spark: SparkSession) -> DataFrame:
         """The stream from the oldest message on; stored progress takes precedence."""
@@ -100,7 +103,7 @@ def replay(
     messages.write.option("maxRecordsPerFile", per_file).parquet(cut.path)
     cut.stamp_in_order([name for name in cut.names() if name.endswith(".parquet")])
     options = {"path": cut.path, "maxFilesPerTrigger": str(files_per_batch)}
-    return Feed(spec, "parquet", options, state_partitions=state_partitions)
+    return Feed(spec, "parquet", options, state_partitions=state_partitions, expected_keys=total)
 
 
 def _share(items: int, parts: int) -> int:

@@ -5,7 +5,6 @@ and gives the same result however the feed is cut into batches.
 """
 
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame, GroupedData, Window
@@ -19,6 +18,7 @@ from tidelog.functions.times import window_start
 from tidelog.operators.versions import replacement_entries
 from tidelog.session import with_settings
 from tidelog.sources.batches import KeyedTable
+from tidelog.sources.state import Journal
 from tidelog.sources.totals import RunningTotals
 from tidelog.streaming.envelope import DELETE, EVENT_ORDER, payload_digest
 from tidelog.streaming.feed import Feed
@@ -31,6 +31,16 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A call of a Python state function costs milliseconds, so about this many keys share one.
+_KEYS_PER_BUCKET = 500
+
+# Keys that are times must stay apart as JSON, and read the same in every session.
+_EXACT_TIMES = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 class ChangeWindows:
     """`changes` and the `total` of one column per `op` and window of commit time.
@@ -101,8 +111,9 @@ class LiveTotals:
     """`rows` and the `total` of one column per group, over the rows that exist at the source.
 
     Spark's state store keeps the last event of every key with what it added to the totals. A newer
-    event takes that back and adds its own image; an older one is ignored. A batch thus touches only
-    the state of its own keys.
+    event takes that back and adds its own image; an older one is ignored. Keys are kept in small
+    buckets, whose number follows the feed's `expected_keys`, and a batch touches only the buckets
+    of its own keys.
     """
 
     def __init__(self, folder: Folder, feed: Feed, group: str, amount: str) -> None:
@@ -113,9 +124,16 @@ class LiveTotals:
     def follow(self) -> StreamingQuery:
         # As JSON, an entry of any type passes through the state function untouched.
         entry = F.when(F.col("op") != DELETE, F.to_json(F.struct(*self._entry.names)))
-        changes = self.feed.changes(self.folder.spark)
-        events = changes.select(*self.feed.spec.key, *EVENT_ORDER, entry.alias("entry"))
-        moves = _replacements(events.groupBy(*self.feed.spec.key))
+        key = F.to_json(F.struct(*self.feed.spec.key), _EXACT_TIMES)
+        # One null would make pandas round the numbers of all keys in its bucket to floats.
+        order = (F.coalesce(name, F.lit(-(2**63))).alias(name) for name in EVENT_ORDER)
+        events = self.feed.changes(self.folder.spark).select(
+            F.pmod(F.xxhash64(*self.feed.spec.key), F.lit(self._buckets())).alias("bucket"),
+            key.alias("key"),
+            *order,
+            entry.alias("entry"),
+        )
+        moves = _replacements(events.groupBy("bucket"))
         new, old = (F.from_json(name, self._entry) for name in ("new", "old"))
         entries, totals = replacement_entries(moves, new, old), self._totals
         progress = self.folder / "progress"
@@ -124,21 +142,33 @@ class LiveTotals:
     def read(self) -> DataFrame:
         return self._totals.read()
 
+    def _buckets(self) -> int:
+        """Their number stays that of the first start, or keys would lose their last events."""
+        layout = Journal(self.folder / "layout")
+        if layout.last() is None:
+            layout.append(buckets=self.feed.expected_keys // _KEYS_PER_BUCKET + 1)
+        return layout.last()["buckets"]
+
 
-def _replacements(events_by_key: GroupedData) -> DataFrame:
+def _replacements(events_by_bucket: GroupedData) -> DataFrame:
     """The `new` and the `old` entry of each key whose last event is in the batch."""
 
-    def replace(key: tuple, parts: Iterator[pd.DataFrame], last: GroupState) -> Iterator:
-        events = (zip(part.ts_ms, part.feed_offset, part.entry) for part in parts)
-        newest = max(chain.from_iterable(events), key=lambda event: event[:2])
-        if not last.exists or newest[:2] > last.get[:2]:
-            old = last.get[2] if last.exists else None
-            last.update(newest)
-            yield pd.DataFrame({"new": [newest[2]], "old": [old]})
-
-    state = "ts_ms bigint, feed_offset bigint, entry string"
-    return events_by_key.applyInPandasWithState(
-        replace, "new string, old string", state, "update", GroupStateTimeout.NoTimeout
+    def replace(bucket: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        keys, *fields = state.get if state.exists else [()]
+        last, old = dict(zip(keys, zip(*fields))), {}
+        for part in parts:
+            for key, event in zip(part.key, zip(part.ts_ms, part.feed_offset, part.entry)):
+                known = last.get(key)
+                if known is None or event[:2] > known[:2]:
+                    old.setdefault(key, known[2] if known else None)
+                    last[key] = event
+        if old:
+            state.update((list(last), *map(list, zip(*last.values()))))
+            yield pd.DataFrame({"new": [last[key][2] for key in old], "old": list(old.values())})
+
+    kept = "key array<string>, ts_ms array<bigint>, feed_offset array<bigint>, entry array<string>"
+    return events_by_bucket.applyInPandasWithState(
+        replace, "new string, old string", kept, "update", GroupStateTimeout.NoTimeout
     )
 
 
