@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tests.datasets import table
 from tidelog.folders import Folder
 from tidelog.schemas import VISITS
+from tidelog.sources.monthly import MonthlyTable
 from tidelog.sources.version_log import VersionLog
 
 
@@ -40,6 +41,18 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rewrite_plans(monkeypatch, stored: MonthlyTable) -> list[str]:
+    """A list that gets the plan of the new rows whenever months of the table are replaced."""
+    original, plans = stored.replace_months, []
+
+    def noted(months, rows):
+        plans.append(physical_plan(rows))
+        return original(months, rows)
+
+    monkeypatch.setattr(stored, "replace_months", noted)
+    return plans
+
+
 def interrupt(monkeypatch, owner: type, method: str, call: int = 1, after: bool = False) -> None:
     """Make the given call of a method raise `Interrupted`, before or after it does its work."""
     original, calls = getattr(owner, method), []

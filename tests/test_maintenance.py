@@ -1,10 +1,11 @@
 from itertools import groupby, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, rows_of
 from tests.datasets import FEBRUARY, JANUARY, MARCH, table, visit
-from tests.support import Interrupted, column, files_in, interrupt, log_of
+from tests.support import Interrupted, column, files_in, interrupt, log_of, rewrite_plans
 from tidelog.folders import Folder
 from tidelog.functions.rows import one_of
 from tidelog.jobs import maintenance
@@ -17,6 +18,7 @@ from tidelog.plans import sql_parts as sql
 from tidelog.plans.upkeep import recluster_by_store
 from tidelog.schemas import VISITS
 from tidelog.session import fork_session
+from tidelog.sources import places
 from tidelog.sources.monthly import MonthlyTable
 from tidelog.sources.state import Ledger
 from tidelog.sources.totals import RunningTotals
@@ -178,3 +180,30 @@ def test_a_rewrite_leaves_one_file_in_a_small_month(spark, given, job):
     else:
         getattr(maintenance, job)(source, target)
     assert len(files_in(given, "created_month=*/*.parquet")) == 2
+
+
+def test_a_night_picks_the_rows_to_keep_without_shuffling_them(spark, given, monkeypatch):
+    large = fork_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    log = log_of(Folder(large, given.path), [*LOG, visit("gone", MARCH, 1)])
+    plans = rewrite_plans(monkeypatch, log)
+    maintenance.nightly_in_stages(table(large, "visits", [MOVED, EDITED]), log)
+    assert column(log.read(), "id") == ["edited", "moved"]
+    assert ["Exchange hashpartitioning" in plan for plan in plans] == [False, False]
+
+
+@pytest.mark.parametrize(("room", "join"), [(2**20, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_purge_and_compaction_pick_the_right_rows_of_long_files(
+    spark, given, monkeypatch, room, join
+):
+    monkeypatch.setattr(places, "BROADCAST_BYTES", room)
+    template = table(spark, "visit_log", [visit("", JANUARY, 1)]).drop("id")
+    rows = spark.range(9000).selectExpr("id AS no", "string(id) AS id").crossJoin(template)
+    log = VersionLog.open(given, VISITS)
+    for batch_id, wanted in enumerate(["true", "no % 3 = 0"]):
+        log.append(rows.where(wanted).withColumn("batch_id", F.lit(batch_id).cast("long")))
+    plans = rewrite_plans(monkeypatch, log)
+    maintenance.purge(rows.where("no % 101 > 0"), log)
+    maintenance.compact(log)
+    expected = [(str(no), int(no % 3 == 0)) for no in range(9000) if no % 101]
+    assert sorted(log.read().select("id", "batch_id").collect()) == sorted(expected)
+    assert [join in plan for plan in plans] == [True, True]

@@ -13,6 +13,7 @@ from tidelog.operators.delta import as_stored
 from tidelog.operators.skew import salted_join
 from tidelog.operators.versions import newest
 from tidelog.sources.monthly import MonthlyTable
+from tidelog.sources.places import PLACE, rows_at, rows_not_at, with_places
 from tidelog.sources.version_log import VersionLog, as_batch
 from tidelog.spec import BATCH_ID, MONTH
 
@@ -29,19 +30,17 @@ def compact(log: MonthlyTable, keys_of: DataFrame | None = None) -> list[int]:
     rewrite also purges the keys that this table lacks.
     """
     spec, key = log.spec, list(log.spec.key)
-    place = [MONTH, "_file", "_row"]
-    located = "_metadata.file_name AS _file", "_metadata.row_index AS _row"
-    stored = log.read().selectExpr("*", *located)
+    stored = with_places(log.read())
     with workspace(log.spark, "compact") as work:
         # A key can have moved between months, so all are ranked, but only by a few columns.
         winners = log.resolve(stored)
         if keys_of is not None:
             winners = winners.join(keys_of, key, "left_semi")
-        winners = materialize(winners.select(*place), "winners", within=work)
+        winners = materialize(winners.select(*PLACE), "winners", within=work)
         balance = stored.selectExpr(MONTH, "1 AS rows").union(winners.selectExpr(MONTH, "-1"))
         surplus = balance.groupBy(MONTH).agg(F.sum("rows"))
         months = sorted(month for month, rows in surplus.collect() if rows)
-        kept = stored.where(F.col(MONTH).isin(months)).join(winners, place, "left_semi")
+        kept = rows_at(stored.where(F.col(MONTH).isin(months)), winners, work)
         written = log.replace_months(months, kept)
     logger.info("%s: compacted %d months to %d rows", spec.name, len(months), written.rows)
     return months
@@ -65,13 +64,15 @@ def purge(source: DataFrame, log: VersionLog, show: Sequence[str] = ()) -> DataF
     """
     spec, key = log.spec, list(log.spec.key)
     orphans = materialize(reconcile.orphans(source, log.read(), spec), "orphans")
-    noted = dict.fromkeys([*key, *show, spec.version, BATCH_ID, MONTH])
-    removed = salted_join(log.read(), orphans, key, log.precedence, "left_semi")
+    noted = dict.fromkeys([*key, *show, spec.version, BATCH_ID, *PLACE])
+    stored = with_places(log.read())
+    removed = salted_join(stored, orphans, key, log.precedence, "left_semi")
     removed = materialize(removed.select(*noted), "removed")
 
     months = _months_of(removed)
-    kept = salted_join(log.read_months(months), orphans, key, log.precedence, "left_anti")
-    log.replace_months(months, kept)
+    with workspace(log.spark, "purge") as work:
+        kept = rows_not_at(stored.where(F.col(MONTH).isin(months)), removed, work)
+        log.replace_months(months, kept)
     logger.info("%s: purged hard deletes from %d months", spec.name, len(months))
     last_values = (newest(name, spec).alias(name) for name in show)
     return removed.groupBy(*key).agg(*last_values, F.count("*").alias("rows_removed"))
