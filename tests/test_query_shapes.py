@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from tests.datasets import FEBRUARY, JANUARY, MARCH, visit
-from tests.support import log_of, physical_plan
+from tests.datasets import FEBRUARY, JANUARY, MARCH, table, visit
+from tests.support import column, log_of, physical_plan, rewrite_plans
+from tidelog.folders import Folder
 from tidelog.jobs.maintenance import compact
 from tidelog.jobs.sync import changed_per_group
 from tidelog.operators.delta import created_in, select_delta
@@ -14,6 +15,7 @@ from tidelog.schemas import VISITS
 from tidelog.session import fork_session, local_table
 from tidelog.sources.dataset import read_table
 from tidelog.sources.monthly import Written
+from tidelog.streaming.handover import StreamedLog
 
 
 @pytest.fixture
@@ -86,3 +88,13 @@ def test_compaction_does_not_rank_again_for_its_write(given, monkeypatch):
     log, plans = log_of(given, [visit("a", JANUARY, 1), visit("a", JANUARY, 2)]), []
     monkeypatch.setattr(log, "replace_months", lambda _, rows: plans.append(rows) or Written())
     assert compact(log) == [202501] and "Window" not in physical_plan(*plans)
+
+
+def test_compacting_a_streamed_log_drops_hidden_rows_without_a_shuffle(large, given, monkeypatch):
+    polled = [visit("a", JANUARY, 1), visit("a", JANUARY, 2), visit("gone", JANUARY, 3)]
+    log = StreamedLog.take_over(log_of(Folder(large, given.path), polled).folder)
+    log.log_deletes(table(large, "visit_deletes", [{"id": "gone", "deleted_at": 3}]))
+    plans = rewrite_plans(monkeypatch, log)
+    compact(log)
+    assert column(log.read(), "updated_at") == [2]
+    assert ["Exchange hashpartitioning" in plan for plan in plans] == [False]
