@@ -3,18 +3,22 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.datasets import FEBRUARY, JANUARY, MARCH, table, visit
 from tests.support import column, log_of, physical_plan, rewrite_plans
 from tidelog.folders import Folder
-from tidelog.jobs.maintenance import compact
+from tidelog.jobs.maintenance import compact, purge
 from tidelog.jobs.sync import changed_per_group
 from tidelog.operators.delta import created_in, select_delta
 from tidelog.plans import audits, history, reports
+from tidelog.plans.targets import copied_target
 from tidelog.schemas import VISITS
 from tidelog.session import fork_session, local_table
-from tidelog.sources.dataset import read_table
-from tidelog.sources.monthly import Written
+from tidelog.sources.dataset import read_table, table_path
+from tidelog.sources.monthly import MonthlyTable, Written
+from tidelog.sources.version_log import Position, VersionLog
 from tidelog.streaming.handover import StreamedLog
 
 
@@ -98,3 +102,64 @@ def test_compacting_a_streamed_log_drops_hidden_rows_without_a_shuffle(large, gi
     compact(log)
     assert column(log.read(), "updated_at") == [2]
     assert ["Exchange hashpartitioning" in plan for plan in plans] == [False]
+
+
+def test_reading_a_streamed_log_shuffles_no_whole_rows(large, given):
+    polled = [visit("a", JANUARY, 1), visit("a", MARCH, 2), visit("gone", JANUARY, 3)]
+    log = StreamedLog.take_over(log_of(Folder(large, given.path), polled).folder)
+    assert column(log.current(), "updated_at") == [2, 3]
+    log.log_deletes(table(large, "visit_deletes", [{"id": "gone", "deleted_at": 3}]))
+    current = log.current()
+    assert "Exchange hashpartitioning" not in physical_plan(current)
+    assert (current.schema, column(current, "updated_at")) == (log.read().schema, [2])
+
+
+@pytest.mark.parametrize(("own", "used"), [("1g", 16 * 2**20), ("2m", 2 * 2**20)])
+def test_places_are_ranked_in_small_tasks_and_the_session_stays_as_it_was(spark, given, own, used):
+    sizes = ["spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    caller = fork_session(spark, dict.fromkeys(sizes, own))
+    log = log_of(Folder(caller, given.path), [visit("a", JANUARY, 1), visit("a", MARCH, 2)])
+    places = log.current_places()
+    assert column(places, "created_month") == [202503]
+    assert [places.sparkSession.conf.get(name) for name in sizes] == [str(used)] * 2
+    assert [caller.conf.get(name) for name in sizes] == [own] * 2
+
+
+def long_and_short_batches(spark) -> list[DataFrame]:
+    """January's visits 0 to 11,999 as batch 1, and three more in each of the batches 2 and 3."""
+    template = table(spark, "visit_log", [visit("", JANUARY, 1)]).drop("id", "batch_id")
+    spans = {1: (0, 12_000), 2: (12_000, 12_003), 3: (12_003, 12_006)}
+    return [
+        spark.range(*span, numPartitions=1)
+        .selectExpr("string(id) AS id", f"{batch_id}L AS batch_id")
+        .crossJoin(template)
+        for batch_id, span in spans.items()
+    ]
+
+
+def batches_by_file(log: MonthlyTable) -> list[list[int]]:
+    files = log.read().groupBy(F.input_file_name())
+    return column(files.agg(F.sort_array(F.collect_set("batch_id")).alias("batches")), "batches")
+
+
+def test_a_copy_shuffles_only_the_rows_that_lie_scattered(spark, given):
+    for batch in long_and_short_batches(spark):
+        batch.write.parquet(table_path(given.path, "visit_log"), mode="append")
+    log = copied_target(spark, given.path)
+    assert batches_by_file(log) == [[1], [2, 3]]
+    assert column(log.read(), "id") == sorted(map(str, range(12_006)))
+    assert log.position() == Position(mark=1, next_batch=4)
+
+
+@pytest.mark.parametrize("job", ["compact", "purge"])
+def test_a_rewrite_shuffles_only_the_rows_of_small_files(spark, given, job):
+    log = VersionLog.open(given, VISITS)
+    for batch in long_and_short_batches(spark):
+        log.append(batch)
+    source = spark.range(1, 12_005).selectExpr("string(id) AS id")
+    if job == "compact":
+        compact(log, keys_of=source)
+    else:
+        purge(source, log)
+    assert batches_by_file(log) == [[1], [2, 3]]
+    assert column(log.read(), "id") == sorted(map(str, range(1, 12_005)))

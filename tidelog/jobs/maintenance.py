@@ -30,17 +30,17 @@ def compact(log: MonthlyTable, keys_of: DataFrame | None = None) -> list[int]:
     rewrite also purges the keys that this table lacks.
     """
     spec, key = log.spec, list(log.spec.key)
-    stored = with_places(log.read())
+    stored = log.read()
     with workspace(log.spark, "compact") as work:
         # A key can have moved between months, so all are ranked, but only by a few columns.
-        winners = log.resolve(stored)
+        winners = log.current_places()
         if keys_of is not None:
             winners = winners.join(keys_of, key, "left_semi")
         winners = materialize(winners.select(*PLACE), "winners", within=work)
         balance = stored.selectExpr(MONTH, "1 AS rows").union(winners.selectExpr(MONTH, "-1"))
         surplus = balance.groupBy(MONTH).agg(F.sum("rows"))
         months = sorted(month for month, rows in surplus.collect() if rows)
-        kept = rows_at(stored.where(F.col(MONTH).isin(months)), winners, work)
+        kept = rows_at(log.read_to_rewrite(months), winners, work)
         written = log.replace_months(months, kept)
     logger.info("%s: compacted %d months to %d rows", spec.name, len(months), written.rows)
     return months
@@ -71,7 +71,7 @@ def purge(source: DataFrame, log: VersionLog, show: Sequence[str] = ()) -> DataF
 
     months = _months_of(removed)
     with workspace(log.spark, "purge") as work:
-        kept = rows_not_at(stored.where(F.col(MONTH).isin(months)), removed, work)
+        kept = rows_not_at(log.read_to_rewrite(months), removed, work)
         log.replace_months(months, kept)
     logger.info("%s: purged hard deletes from %d months", spec.name, len(months))
     last_values = (newest(name, spec).alias(name) for name in show)

@@ -7,6 +7,7 @@ from tidelog.folders import scratch
 from tidelog.functions.rows import one_of
 from tidelog.schemas import VISITS
 from tidelog.sources.dataset import read_table
+from tidelog.sources.places import for_rewriting, with_places
 from tidelog.sources.version_log import VersionLog
 from tidelog.spec import BATCH_ID, MONTH
 
@@ -18,7 +19,7 @@ def empty_target(spark: SparkSession) -> VersionLog:
 def copied_target(spark: SparkSession, data_dir: str) -> VersionLog:
     """A copy of `visit_log`, laid out by month, that a plan is free to change."""
     target = empty_target(spark)
-    target.append(read_table(spark, data_dir, "visit_log"))
+    target.append(with_places(read_table(for_rewriting(spark), data_dir, "visit_log")))
     return target
 
 

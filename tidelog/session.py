@@ -42,6 +42,13 @@ def fork_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return fork
 
 
+def fork_within(spark: SparkSession, sizes: Iterable[str], most_bytes: int) -> SparkSession:
+    """A `fork_session` in which none of the settings named in `sizes` exceeds `most_bytes`."""
+    as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    lowered = {name: str(min(as_bytes(spark.conf.get(name)), most_bytes)) for name in sizes}
+    return fork_session(spark, lowered)
+
+
 @contextmanager
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change some of the session's settings for the length of a block, one thread at a time."""

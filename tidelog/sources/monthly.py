@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 from operator import attrgetter
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -19,6 +19,7 @@ from tidelog.folders import Folder
 from tidelog.functions.rows import quoted
 from tidelog.functions.times import month_of
 from tidelog.operators.ranking import highest_per_group
+from tidelog.sources.places import PLACE, for_ranking, for_rewriting, gathered_by_month, with_places
 from tidelog.sources.state import Journal, Scope
 from tidelog.spec import MONTH, TableSpec
 
@@ -101,13 +102,12 @@ class MonthlyTable:
 
     def read(self) -> DataFrame:
         """Every stored row, with its `created_month`."""
-        if self._unfinished_swaps():
-            raise RuntimeError(
-                f"months of {self.folder.path} are being swapped; if that job has died, the next"
-                " one that opens the table for writing completes the swap"
-            )
-        columns = [*self.spec.schema, *self.bookkeeping, StructField(MONTH, IntegerType())]
-        return self.spark.read.schema(StructType(columns)).parquet(self.folder.path)
+        return self._read(self.spark)
+
+    def read_to_rewrite(self, months: Collection[int]) -> DataFrame:
+        """The rows of some months `with_places`, so that writing them again shuffles few."""
+        stored = with_places(self._read(for_rewriting(self.spark)))
+        return stored.where(F.col(MONTH).isin(list(months)))
 
     @property
     def precedence(self) -> tuple[str, ...]:
@@ -118,6 +118,11 @@ class MonthlyTable:
         """The stored row that counts, for every key."""
         return self.resolve(self.read())
 
+    def current_places(self) -> DataFrame:
+        """The key and the `PLACE` of each row that `resolve` keeps, found from a few columns."""
+        stored = with_places(self._read(for_ranking(self.spark)))
+        return self.resolve(stored).select(*self.spec.key, *PLACE)
+
     def resolve(self, stored: DataFrame) -> DataFrame:
         """Those of the stored rows that count. They need only the key and the `precedence`."""
         return highest_per_group(stored, self.spec.key, self.precedence)
@@ -177,14 +182,22 @@ class MonthlyTable:
     def _months_swapped(self) -> None:
         """Called at least once for every swap, before the table can be read again."""
 
+    def _read(self, spark: SparkSession) -> DataFrame:
+        if self._unfinished_swaps():
+            raise RuntimeError(
+                f"months of {self.folder.path} are being swapped; if that job has died, the next"
+                " one that opens the table for writing completes the swap"
+            )
+        columns = [*self.spec.schema, *self.bookkeeping, StructField(MONTH, IntegerType())]
+        return spark.read.schema(StructType(columns)).parquet(self.folder.path)
+
     def _write(self, rows: DataFrame, folder: Folder, chunk_rows: int | None = None) -> Written:
         spec = self.spec
         leading = [column.name for column in self._leading_columns()]
-        columns = map(quoted, dict.fromkeys([*leading, *spec.columns]))
-        rows = rows.selectExpr(*columns).withColumn(MONTH, spec.month())
-        # A rebalance gathers a thin month into one file and splits a crowded one over many tasks.
+        columns = map(quoted, dict.fromkeys([*leading, *spec.columns, MONTH]))
+        rows = gathered_by_month(rows.withColumn(MONTH, spec.month())).selectExpr(*columns)
         observation = Observation()
-        rows = rows.hint("rebalance", MONTH).observe(observation, *self._observed())
+        rows = rows.observe(observation, *self._observed())
 
         # Keys and times hardly repeat, so building dictionaries for them is wasted work.
         unique = filter(None, (*spec.key, spec.version, spec.created))

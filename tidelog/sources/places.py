@@ -1,14 +1,16 @@
 """Keeping or dropping the rows of a monthly table by where they lie, without shuffling them.
 
 A job decides on a few narrow columns which rows it means. Their places then take one bit per stored
-row, which is little enough to send to the tasks that scan the whole rows.
+row, which is little enough to send to the tasks that scan the whole rows. Places also tell which
+rows lie together by month already, and so can be written by the task that scans them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.folders import Folder, materialize
 from tidelog.operators.joins import BROADCAST_BYTES
+from tidelog.session import fork_within, local_table
 from tidelog.spec import MONTH
 
 PLACE = (MONTH, "_file", "_row")
@@ -22,9 +24,29 @@ _BIT = "shiftleft(1L, int(_row % 64))"
 # What a block takes in a broadcast hash table, with the name of its file.
 _BLOCK_BYTES = 8 * _WORDS + 200
 
+# A run is what a stretch of a file holds of one month. A long one is worth a file of its own.
+LONG_RUN_ROWS = 10_000
+_STRETCH_ROWS = 100_000
+_RUN = f"xxhash64({MONTH}, _file, _row div {_STRETCH_ROWS})"
+
+# Spark sizes tasks by compressed bytes, but in a sort the rows take about ten times as much room.
+_SORT_INPUT_BYTES = 16 * 2**20
+_SCAN_SIZE = "spark.sql.files.maxPartitionBytes"
+_SHUFFLE_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
+
+def for_rewriting(spark: SparkSession) -> SparkSession:
+    """A session whose scans give a task few enough rows to sort in memory and write them itself."""
+    return fork_within(spark, [_SCAN_SIZE], _SORT_INPUT_BYTES)
+
+
+def for_ranking(spark: SparkSession) -> SparkSession:
+    """A session whose tasks get few enough places to sort in memory, before and after a shuffle."""
+    return fork_within(spark, [_SCAN_SIZE, _SHUFFLE_SIZE], _SORT_INPUT_BYTES)
+
 
 def with_places(stored: DataFrame) -> DataFrame:
-    """Rows as they are read from a monthly table, with the columns of their `PLACE`."""
+    """Rows as they are read from Parquet files, with the `_file` and `_row` of their `PLACE`."""
     return stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _row")
 
 
@@ -38,6 +60,25 @@ def rows_not_at(stored: DataFrame, places: DataFrame, work: Folder) -> DataFrame
     return _join(stored, places, "left_anti", work)
 
 
+def gathered_by_month(rows: DataFrame) -> DataFrame:
+    """The same rows, dealt over tasks so that writing them by month gives few small files.
+
+    A rebalance gathers a thin month into one file and splits a crowded one over many tasks. Rows
+    `with_places` can be scanned more than once, so their long runs are found and spared that
+    shuffle. Only one number for each long run is collected.
+    """
+    found = []
+    if set(PLACE) <= set(rows.columns):
+        runs = rows.groupBy(F.expr(_RUN).alias("_run")).count()
+        found = runs.where(F.col("count") >= LONG_RUN_ROWS).select("_run").collect()
+    if not found:
+        return rows.hint("rebalance", MONTH)
+    long_runs = F.broadcast(local_table(rows.sparkSession, found, "_run bigint"))
+    is_listed = F.expr(f"{_RUN} = _run")
+    scattered = rows.join(long_runs, is_listed, "left_anti").hint("rebalance", MONTH)
+    return rows.join(long_runs, is_listed, "left_semi").union(scattered)
+
+
 def _join(stored: DataFrame, places: DataFrame, how: str, work: Folder) -> DataFrame:
     bitmaps = materialize(_bitmaps(places), "bitmaps", within=work)
     # Bitmaps compress too well for Spark to tell from their files whether they fit a broadcast.

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tidelog.folders import Folder, materialize, workspace
+from tidelog.folders import Folder, materialize, scratch, workspace
 from tidelog.operators.delta import as_stored
 from tidelog.operators.skew import salted_join
 from tidelog.session import local_table
 from tidelog.sources.monthly import MonthlyTable, definition
+from tidelog.sources.places import rows_at, with_places
 from tidelog.sources.version_log import VersionLog
 from tidelog.spec import BATCH_ID
 from tidelog.streaming.envelope import DELETE, EVENT_ORDER
@@ -40,6 +41,11 @@ class StreamedLog(MonthlyTable):
     def precedence(self) -> tuple[str, ...]:
         return (self.spec.version, *EVENT_ORDER, BATCH_ID)
 
+    def current(self) -> DataFrame:
+        """Keys and times alone meet the delete log and are ranked; whole rows are only scanned."""
+        stored, work = with_places(self.read()), scratch(self.spark, "current")
+        return rows_at(stored, self.current_places(), work).drop("_file", "_row")
+
     def resolve(self, stored: DataFrame) -> DataFrame:
         key = list(self.spec.key)
         last = self.deletes().groupBy(*key).agg(F.max("deleted_at").alias("_deleted_at"))
